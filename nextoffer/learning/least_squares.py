@@ -1,0 +1,36 @@
+"""The arithmetic of implicit-feedback ALS (Hu, Koren and Volinsky, 2008) on one batch of baskets.
+
+A batch has a row per basket, with the ``owned`` product numbers and their purchase ``counts``.
+"""
+
+import numpy as np
+import pandas as pd
+
+
+def count_matrix(batch: pd.DataFrame, products: int) -> np.ndarray:
+    """The batch as a dense basket-by-product matrix."""
+    counts = np.zeros((len(batch), products))
+    rows = np.repeat(np.arange(len(batch)), batch.owned.map(len))
+    counts[rows, np.concatenate(batch.owned.values)] = np.concatenate(batch.counts.values)
+    return counts
+
+
+def normal_equations(
+    counts: np.ndarray, other_side: np.ndarray, trust: float, weights: np.ndarray | float = 1.0
+) -> np.ndarray:
+    """For each row of ``counts``, its system ``[A | b]`` given the factors of the columns.
+
+    Systems of the same row from different batches add up.
+    """
+    rank = other_side.shape[1]
+    confidence = (1 + trust * np.log1p(counts)) * weights
+    squares = np.einsum("ij,ik->ijk", other_side, other_side).reshape(-1, rank * rank)
+    left = (confidence @ squares).reshape(-1, rank, rank)
+    right = (confidence * (counts > 0)) @ other_side
+    return np.concatenate([left, right[..., None]], axis=2)
+
+
+def solve(systems: np.ndarray, penalty: float) -> np.ndarray:
+    """The ridge solution of each system."""
+    ridge = penalty * np.eye(systems.shape[1])
+    return np.linalg.solve(systems[..., :-1] + ridge, systems[..., -1:])[..., 0]
