@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STEP_DIGITS = 13
+_STEP_DIGITS = 6
 
 
 def quotient(dividend: Column, divisor: Column) -> Column:
@@ -19,15 +19,16 @@ def exact_product(left: Column, right: Column) -> Column:
     return left.cast("decimal(18,0)") * right.cast("decimal(18,0)")
 
 
-def fraction_key(numerator: Column, denominator: Column, digits: int = 25) -> Column:
+def fraction_key(numerator: Column, denominator: Column, digits: int = 12) -> Column:
     """A sort key that orders positive fractions exactly, where doubles would tie or drift.
 
     Two different fractions whose denominators have at most ``digits`` digits differ within the
     first ``2 * digits`` decimals. The key is the whole part and those decimals, by long division.
+    Up to 12 digits it runs on bigints; longer denominators must be decimals.
     """
     groups = [quotient(numerator, denominator)]
     for _ in range(math.ceil(2 * digits / _STEP_DIGITS)):
-        numerator = (numerator % denominator).cast("decimal(25,0)") * 10**_STEP_DIGITS
+        numerator = numerator % denominator * 10**_STEP_DIGITS
         groups.append(quotient(numerator, denominator))
     return F.array(*groups)
 

@@ -18,7 +18,7 @@ from nextoffer.learning import kdtree
 from nextoffer.learning.scaling import Scaler
 from nextoffer.operators.features import FEATURES
 from nextoffer.operators.joins import lookup_join
-from nextoffer.operators.ordering import top_per_group
+from nextoffer.operators.ordering import explode_ranked, top_per_group
 from nextoffer.session import checkpoint
 
 # The tree code travels with the tasks, so executors need no copy of this package.
@@ -113,10 +113,8 @@ def similar_customers(customers: DataFrame, k: int = 5) -> DataFrame:
     others = F.filter("nearby", lambda entry: entry.neighbour_id != F.col("customer_id"))
     return (
         lookup_join(customers, checkpoint(nearby), FEATURES, facts_stored=True)
-        .select("customer_id", F.posexplode(F.slice(others, 1, k)).alias("index", "entry"))
-        .select(
-            "customer_id", (F.col("index") + 1).alias("place"), "entry.neighbour_id", "entry.distance"
-        )
+        .transform(explode_ranked, F.slice(others, 1, k), "place", "entry")
+        .select("customer_id", "place", "entry.neighbour_id", "entry.distance")
     )
 
 

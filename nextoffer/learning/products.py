@@ -18,7 +18,7 @@ from nextoffer.operators.bookings import catalogue
 from nextoffer.operators.features import FEATURES
 from nextoffer.operators.histories import purchase_order
 from nextoffer.operators.joins import lookup_join
-from nextoffer.operators.ordering import following, over_ordered_groups, rows_before
+from nextoffer.operators.ordering import explode_ranked, following, over_ordered_groups, rows_before
 from nextoffer.session import checkpoint
 
 # All of a customer's purchases are learned from, but together they weigh at most this much, so
@@ -134,8 +134,8 @@ def predict_next_items(purchases: DataFrame, places: int = 3) -> DataFrame:
     ranked = F.sort_array(F.arrays_zip(scores, _names(items).alias("item")), asc=False)
     return (
         model.transform(current)
-        .select("customer_id", F.posexplode(F.slice(ranked, 1, places)).alias("index", "entry"))
-        .select("customer_id", (F.col("index") + 1).alias("place"), "entry.item", "entry.score")
+        .transform(explode_ranked, F.slice(ranked, 1, places), "place", "entry")
+        .select("customer_id", "place", "entry.item", "entry.score")
     )
 
 

@@ -17,6 +17,7 @@ from nextoffer.operators.histories import build_histories, first_purchases
 from nextoffer.operators.joins import lookup_join
 from nextoffer.operators.matrix import matrix_lists
 from nextoffer.operators.metrics import histogram_quality
+from nextoffer.operators.ordering import explode_ranked
 from nextoffer.operators.ranking import Ranking
 from nextoffer.operators.transitions import count_transitions
 from nextoffer.rules import DEFAULT_RULES, Rules
@@ -112,8 +113,8 @@ def offer_conversions(histories: DataFrame, matrix: DataFrame, purchases: DataFr
     buyers = F.coalesce(F.try_element_at(F.map_from_entries("buyers"), "item"), F.lit(0))
     return (
         per_key.join(matrix_lists(matrix, distinct=True).hint("merge"), "history_key")
-        .select("customers", "buyers", F.posexplode("recs").alias("index", "item"))
-        .groupBy("item", (F.col("index") + 1).alias("rank"))
+        .transform(explode_ranked, "recs", "rank", "item")
+        .groupBy("item", "rank")
         .agg(F.sum("customers").alias("offers"), F.sum(buyers).alias("converted"))
         .withColumn("rate", F.col("converted") / F.col("offers"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nextoffer.functions.lists import numbered_columns
 from nextoffer.operators.joins import lookup_join
+from nextoffer.operators.ordering import explode_ranked
 from nextoffer.operators.transitions import split_prefix_next
 from nextoffer.rules import DEFAULT_RULES, EMPTY_SLOT, Rules
 from nextoffer.session import checkpoint
@@ -44,15 +45,12 @@ def unpivot_matrix(matrix: DataFrame) -> DataFrame:
     numbers = F.lit([_rank_number(name) for name in rank_columns(matrix)]).cast("array<int>")
     listed = F.array_distinct(F.array_compact("cells"))
     first_cell = F.array_position("cells", F.col("item")).cast("int")
+    source_column = F.element_at(numbers, first_cell).alias("source_column")
     return (
         matrix.select("history_key", _cells(matrix).alias("cells"))
-        .select("*", F.posexplode(listed).alias("index", "item"))
-        .select(
-            "history_key",
-            (F.col("index") + 1).alias("rank"),
-            "item",
-            F.element_at(numbers, first_cell).alias("source_column"),
-        )
+        .withColumn("recs", listed)
+        .transform(explode_ranked, "recs", "rank", "item")
+        .select("history_key", "rank", "item", source_column)
     )
 
 
@@ -167,23 +165,18 @@ def decode_keys(matrix: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         .withColumn("letter", F.left("word", F.lit(1)))
     )
     key, start, word = F.col("history_key"), F.col("start"), F.col("word")
-    offsets = matrix.select(key, F.explode(F.sequence(F.lit(0), F.length(key))).alias("start"))
-    tails = offsets.withColumn("tail", F.substr(key, start + 1)).withColumn(
-        "letter", F.left("tail", F.lit(1))
-    )
-    found = (
-        lookup_join(tails, words, ["letter"], facts_stored=True)
-        .where(F.startswith("tail", word))
-        .groupBy(key)
-        .agg(F.sort_array(F.collect_list(F.struct(start, word))).alias("found"))
-        .select(key, _readings(F.col("found"), F.length(key), rules.key_slots).alias("readings"))
-    )
-    count = F.array_size("readings")
+    letters = matrix.select(key, F.posexplode_outer(F.split(key, "")).alias("start", "letter"))
+    fits = F.substr(key, start + 1, F.length(word)) == word
+    found = F.sort_array(F.collect_list(F.when(fits, F.struct(start, word))))
+
+    count = F.size("readings")
     outcome = F.when(count == 1, "unique").when(count > 1, "ambiguous").otherwise("unknown")
     prefix = F.transform(F.get("readings", 0), lambda name: F.when(name != EMPTY_SLOT, name))
     return (
-        matrix.select(key)
-        .join(found, "history_key", "left")
+        lookup_join(letters, words, ["letter"], "left", facts_stored=True)
+        .where(fits | (F.coalesce(start, F.lit(0)) == 0))
+        .groupBy(key)
+        .agg(_readings(found, F.length(key), rules.key_slots).alias("readings"))
         .select(key, outcome.alias("outcome"), F.when(count == 1, prefix).alias("prefix"))
     )
 
@@ -204,12 +197,13 @@ def _readings(found: Column, key_length: Column, max_words: int) -> Column:
             F.slice(F.sort_array(open_here), 1, 2),
             lambda r: reading(F.array_append(r.words, match.word), r.end + F.length(match.word)),
         )
-        return F.concat(partial, longer)
+        return F.concat(F.filter(partial, lambda r: r.end >= match.start), longer)
 
     empty = F.array(reading(F.array(), F.lit(0))).cast(
         "array<struct<size: int, end: int, words: array<string>>>"
     )
-    return F.filter(F.aggregate(found, empty, extend), lambda r: r.end == key_length)["words"]
+    chained = F.aggregate(found, empty, extend)
+    return F.filter(chained, lambda r: (r.end == key_length) & (r.size > 0))["words"]
 
 
 def _cells(matrix: DataFrame) -> Column:

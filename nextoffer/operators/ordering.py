@@ -40,6 +40,13 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     return top_per_group(df, keys, [F.desc(name) for name in order], 1, "_place").drop("_place")
 
 
+def explode_ranked(df: DataFrame, items: Column | str, rank: str, name: str) -> DataFrame:
+    """One row per element of a list, as column ``name``, with its ``rank`` from 1."""
+    # For a plain explode Catalyst adds an emptiness filter that computes the list twice more.
+    rows = df.select("*", F.posexplode_outer(items).alias(rank, name))
+    return rows.where(F.col(rank).isNotNull()).withColumn(rank, F.col(rank) + 1)
+
+
 def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Sort the table and number its rows from 1. The result stays in that order."""
     chunks = _sorted_chunks(df, order)

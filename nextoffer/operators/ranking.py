@@ -23,6 +23,7 @@ from nextoffer.functions.numeric import exact_product, fraction_key, percent
 from nextoffer.operators.histories import build_histories
 from nextoffer.operators.joins import lookup_join
 from nextoffer.operators.matrix import widen
+from nextoffer.operators.ordering import explode_ranked
 from nextoffer.operators.percentiles import QUARTILES, with_band
 from nextoffer.operators.transitions import count_transitions, item_popularity
 from nextoffer.rules import DEFAULT_RULES, Rules
@@ -56,7 +57,7 @@ class Ranking:
         """
         item, n, n_item, tier = map(F.col, ["next_item", "n", "n_item", "tier"])
         # For a fixed key, lift rises exactly as n_item / n falls.
-        by_lift = F.when(tier == 1, fraction_key(n_item, n, digits=13))
+        by_lift = F.when(tier == 1, fraction_key(n_item, n))
         per_key = (
             self.observed()
             .groupBy(*self.keys)
@@ -87,16 +88,9 @@ class Ranking:
     def table(self, depth: int | None = None) -> DataFrame:
         """One row per key and product with its evidence and ``rank``, down to rank ``depth``."""
         recs = F.col("recs") if depth is None else F.slice("recs", 1, depth)
-        ranked = (
-            self.orderings()
-            .select(*self.keys, "n_key", "counts", F.posexplode(recs).alias("index", "next_item"))
-            .select(
-                *self.keys,
-                "next_item",
-                F.coalesce(F.try_element_at("counts", "next_item"), F.lit(0)).alias("n"),
-                "n_key",
-                (F.col("index") + 1).alias("rank"),
-            )
+        n = F.coalesce(F.try_element_at("counts", "next_item"), F.lit(0)).alias("n")
+        ranked = explode_ranked(self.orderings(), recs, "rank", "next_item").select(
+            *self.keys, "next_item", n, "n_key", "rank"
         )
         return with_lift(self._with_totals(ranked))
 

@@ -12,7 +12,7 @@ from nextoffer.operators.cleaning import clean_subscriptions
 from nextoffer.operators.histories import build_histories, owned_items
 from nextoffer.operators.joins import fits_broadcast, lookup_join
 from nextoffer.operators.matrix import matrix_lists, rank_columns
-from nextoffer.operators.ordering import top_per_group
+from nextoffer.operators.ordering import explode_ranked, top_per_group
 from nextoffer.operators.ranking import Ranking, lift_fraction
 from nextoffer.operators.transitions import count_transitions
 from nextoffer.rules import DEFAULT_RULES, Rules
@@ -55,7 +55,7 @@ def recommend_with_fallback(
         .count()
         .agg(collect_ordered(F.col("item"), -F.col("count")))
     )
-    lists = matrix_lists(matrix, distinct=True).where(F.size("recs") > 0)
+    lists = matrix_lists(matrix.dropna("all", subset=rank_columns(matrix)), distinct=True)
 
     length = F.col("index") + 1
     starts = (
@@ -89,15 +89,11 @@ def top_unowned_offers(
     customers = _customers(cleaned, rules).select("customer_id", "history_key", "owned")
     barred = F.concat("owned", F.lit(list(rules.excluded_items)))
     best = F.slice(F.array_except("recs", barred), 1, offers)
+    matrix_rank = place_in(F.col("recs"), F.col("item")).alias("matrix_rank")
     return (
         lookup_join(customers, matrix_lists(matrix, distinct=True), ["history_key"])
-        .select("customer_id", "recs", F.posexplode(best).alias("index", "item"))
-        .select(
-            "customer_id",
-            (F.col("index") + 1).alias("offer_no"),
-            "item",
-            place_in(F.col("recs"), F.col("item")).alias("matrix_rank"),
-        )
+        .transform(explode_ranked, best, "offer_no", "item")
+        .select("customer_id", "offer_no", "item", matrix_rank)
     )
 
 
@@ -128,8 +124,8 @@ def rollout_offers(
         )
     return (
         lookup_join(customers, checkpoint(plans), ["prefix"], facts_stored=True)
-        .select("customer_id", F.posexplode("series").alias("step", "item"))
-        .withColumn("step", F.col("step") + 1)
+        .transform(explode_ranked, "series", "step", "item")
+        .select("customer_id", "step", "item")
     )
 
 
@@ -164,7 +160,7 @@ def campaign_audiences(
             "prefix",
             F.col("next_item").alias("item"),
             "lift",
-            fraction_key(numerator, denominator).alias("exact_lift"),
+            fraction_key(numerator, denominator, digits=24).alias("exact_lift"),
         )
     )
     prospects = (

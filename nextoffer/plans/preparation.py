@@ -7,7 +7,8 @@ from nextoffer.operators.cleaning import clean_subscriptions, unreadable_prices
 from nextoffer.operators.histories import as_of, build_histories, wide_histories
 from nextoffer.operators.timeline import subscription_timeline
 from nextoffer.rules import DEFAULT_RULES, Rules
-from nextoffer.sources.export_files import DEFAULT_FORMAT, ExportFormat, read_export
+from nextoffer.sources.export_files import read_export
+from nextoffer.sources.export_format import DEFAULT_FORMAT, ExportFormat
 from nextoffer.sources.storage import OutputFolder
 
 CLEAN_COLUMNS = (

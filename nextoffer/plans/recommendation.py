@@ -11,7 +11,7 @@ from nextoffer.operators.scoring import campaign_audiences, matrix_rows, score_c
 from nextoffer.plans.preparation import ingest_export
 from nextoffer.rules import DEFAULT_RULES, Rules
 from nextoffer.session import checkpoint
-from nextoffer.sources.export_files import DEFAULT_FORMAT, ExportFormat
+from nextoffer.sources.export_format import DEFAULT_FORMAT, ExportFormat
 from nextoffer.sources.models import MODEL_TABLE, load_model, save_model
 from nextoffer.sources.storage import OutputFolder, fingerprint
 

@@ -9,11 +9,14 @@ from nextoffer.queries.cleaning import CLEAN_RECORDS_SQL, PRICE_SQL
 from nextoffer.queries.histories import HISTORIES_OF_CLEANED_SQL
 from nextoffer.queries.inputs import export_folder
 from nextoffer.session import fresh_folder
-from nextoffer.sources import export_files, tables
+from nextoffer.sources import tables
+from nextoffer.sources.export_archive import archived_records, audit_archive
+from nextoffer.sources.export_files import read_export
+from nextoffer.sources.export_format import DEFAULT_FORMAT, ExportFormat
 
-_NAMES = export_files.DEFAULT_FORMAT.names
+_NAMES = DEFAULT_FORMAT.names
 _TIMES = [name for name in _NAMES if name.endswith("_at")]
-_AS_TEXT = export_files.ExportFormat(tuple(StructField(name, StringType()) for name in _NAMES))
+_AS_TEXT = ExportFormat(tuple(StructField(name, StringType()) for name in _NAMES))
 
 LINES_SQL = """
 SELECT file_name, line_no, line, CASE
@@ -36,8 +39,7 @@ _FIELDS_SQL = ", ".join(
 
 def skip_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived lines that loading keeps, split into text fields and padded."""
-    lines = export_files.archived_lines(tables.export_lines(spark, data_dir), _AS_TEXT)
-    return export_files.kept_lines(lines).select("file_name", "line_no", *_NAMES)
+    return archived_records(tables.export_lines(spark, data_dir), _AS_TEXT)
 
 
 SKIP_BAD_LINES_SQL = f"""
@@ -63,8 +65,8 @@ SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times on each of those lines; impossible and day-first dates are null."""
-    lines = export_files.archived_lines(tables.export_lines(spark, data_dir))
-    return export_files.kept_lines(lines).select("file_name", "line_no", *_TIMES)
+    records = archived_records(tables.export_lines(spark, data_dir))
+    return records.select("file_name", "line_no", *_TIMES)
 
 
 PARSE_DATES_SQL = f"SELECT file_name, line_no, {', '.join(_TIMES)} FROM ({TYPED_LINES_SQL})"
@@ -72,7 +74,7 @@ PARSE_DATES_SQL = f"SELECT file_name, line_no, {', '.join(_TIMES)} FROM ({TYPED_
 
 def read_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files' records in file order, with every field left as text."""
-    export = export_files.read_export(spark, export_folder(spark, data_dir), _AS_TEXT)
+    export = read_export(spark, export_folder(spark, data_dir), _AS_TEXT)
     return export.numbered_records().drop("unreadable")
 
 
@@ -90,8 +92,7 @@ INGEST_EXPORT_SQL = f"{_NUMBERED_SQL} FROM ({TYPED_LINES_SQL})"
 
 def audit_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file, how many lines loading skips, pads or cannot fully read."""
-    lines = export_files.archived_lines(tables.export_lines(spark, data_dir))
-    return export_files.audit_lines(lines)
+    return audit_archive(tables.export_lines(spark, data_dir))
 
 
 _LOST_SQL = " OR ".join(f"given.{name} IS NOT NULL AND typed.{name} IS NULL" for name in _NAMES)

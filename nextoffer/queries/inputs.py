@@ -11,7 +11,7 @@ from nextoffer.operators.ranking import Ranking
 from nextoffer.operators.transitions import count_transitions
 from nextoffer.session import fresh_folder
 from nextoffer.sources import tables
-from nextoffer.sources.export_files import unpack_archive
+from nextoffer.sources.export_archive import unpack_archive
 
 CUTOFF = date(2017, 1, 1)
 WINDOW_MONTHS = 6

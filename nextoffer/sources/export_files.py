@@ -1,129 +1,84 @@
-"""Delimited export files: their lines, what is wrong with each, and the typed records.
+"""Export files in a folder, read in parallel splits without losing the order of their lines."""
 
-Spark's CSV reader cannot skip long lines while padding short ones, and it guesses at broken quotes.
-So files are read as splittable text, and each line is checked and split by expressions.
-"""
-
-import re
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
-from nextoffer.functions.numeric import quotient
-from nextoffer.functions.parsing import is_unreadable, parse_id, parse_price, parse_time
 from nextoffer.operators.joins import lookup_join
 from nextoffer.session import checkpoint
-
-# The fields of a line, in file order.
-RECORD_FIELDS = (
-    T.StructField("customer_id", T.LongType()),
-    T.StructField("subscription_id", T.LongType()),
-    T.StructField("item", T.StringType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("price", T.DoubleType()),
-    T.StructField("billing_period", T.StringType()),
-    T.StructField("installed_at", T.TimestampNTZType()),
-    T.StructField("service_ref", T.StringType()),
-    T.StructField("deactivated_at", T.TimestampNTZType()),
-    T.StructField("ended_at", T.TimestampNTZType()),
-    T.StructField("reactivated_at", T.TimestampNTZType()),
-    T.StructField("first_service_at", T.TimestampNTZType()),
+from nextoffer.sources.export_format import (
+    DEFAULT_FORMAT,
+    ExportFormat,
+    is_kept,
+    is_rejected,
+    parse_lines,
 )
 
-# Field values that stand for a missing value.
-NULL_TOKENS = ("", "NA", "N/A", "NULL", "NaN", "nan", "null")
-
-REJECTED_SHAPES = ("bad_quotes", "too_long")
-KEPT_SHAPES = ("too_short", "complete")
-
 _VOLUME_PATH = r"/file_name=([^/]+)/volume=([0-9]+)/[^/]+\z"
 
 
-@dataclass(frozen=True)
-class ExportFormat:
-    """How the files are written. ``time_pattern`` defaults to ISO dates, time optional."""
-
-    fields: tuple[T.StructField, ...] = RECORD_FIELDS
-    separator: str = ";"
-    encoding: str = "ISO-8859-1"
-    line_end: str = "\n"
-    null_tokens: tuple[str, ...] = NULL_TOKENS
-    time_pattern: str | None = None
-
-    @property
-    def names(self) -> list[str]:
-        """The field names in file order."""
-        return [field.name for field in self.fields]
+def scan_files(
+    reader: DataFrameReader | DataStreamReader, folder: str, layout: ExportFormat = DEFAULT_FORMAT
+) -> DataFrame:
+    """Each ``raw_line`` under ``folder``, with its file's ``path`` and the ``block`` it lies in.
 
-
-DEFAULT_FORMAT = ExportFormat()
-
-
-def scan_files(reader, folder: str, layout: ExportFormat = DEFAULT_FORMAT) -> DataFrame:
-    """Lines from a batch or stream ``reader``, with their ``file_name``, ``volume`` and ``block``.
-
-    Any file under ``folder`` is an export file. One that is stored in pieces lies in
+    Any file there is an export file. One that is stored in pieces lies in
     ``file_name=<name>/volume=<n>/``, and only its volume 0 starts with a header.
     """
-    path = F.col("_metadata.file_path")
-    volume = F.regexp_extract(path, _VOLUME_PATH, 2).try_cast("long")
-    pieced_name = _unescape(_unescape(F.regexp_extract(path, _VOLUME_PATH, 1)))
-    plain_name = _unescape(F.substring_index(path, "/", -1))
     return reader.text(folder, lineSep=layout.line_end, recursiveFileLookup=True).select(
-        F.when(volume.isNull(), plain_name).otherwise(pieced_name).alias("file_name"),
-        F.coalesce(volume, F.lit(0)).alias("volume"),
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.decode(F.col("value").cast("binary"), layout.encoding).alias("line"),
+        F.col("value").cast("binary").alias("raw_line"),
     )
 
 
 class Export:
-    """The lines of a file scan, parsed once, as records, rejected lines and counts."""
+    """The lines of a file scan, parsed once, as records and rejected lines."""
 
     def __init__(self, scanned: DataFrame, layout: ExportFormat = DEFAULT_FORMAT):
-        self.layout = layout
+        self._columns = [*layout.names, "unreadable"]
         in_order = scanned.withColumn("seq", F.monotonically_increasing_id())
-        self.lines = checkpoint(parse_lines(in_order, layout))
-        header_kept = F.min_by(_is_kept(), _opening_seq()).alias("header_kept")
-        self._headers = _find_headers(self.lines, header_kept)
+        self._lines = checkpoint(parse_lines(in_order, layout))
+        self._files = checkpoint(_describe_files(self._lines))
 
     def files(self) -> DataFrame:
-        """The names of the files that were read."""
-        return self._headers.select("file_name")
+        """The ``file_name`` of each file or volume that was read."""
+        return self._files.select("file_name")
 
     def records(self) -> DataFrame:
         """The kept lines as typed fields, with the names of those that are ``unreadable``."""
-        kept = _drop_headers(self.lines.where(_is_kept()), self._headers)
-        return kept.select("file_name", *self.layout.names, "unreadable")
+        return self._after_header(is_kept()).select("file_name", *self._columns)
 
     def numbered_records(self) -> DataFrame:
         """The same with ``record_no``, which counts from 1 in each file.
 
         The checkpoint holds each block's lines in order, so only per-block counts are shuffled.
         """
-        block = ["file_name", "volume", "block"]
-        kept = self.lines.where(_is_kept()).withColumn("ordinal", F.monotonically_increasing_id())
+        kept = self._lines.where(is_kept()).withColumn("ordinal", F.monotonically_increasing_id())
         up_to_here = F.sum("count").over(Window.partitionBy("file_name").orderBy("volume", "block"))
-        shifts = checkpoint(
-            kept.groupBy(*block)
+        header = F.when((F.col("block") == 0) & F.col("header_kept"), 1).otherwise(0)
+        blocks = checkpoint(
+            kept.groupBy("path", "block")
             .agg(F.count("*").alias("count"), F.max("ordinal").alias("last"))
-            .select(*block, (up_to_here - F.col("last")).alias("shift"))
-            .join(self._headers, "file_name")
+            .join(self._files, "path")
+            .withColumn("count", F.col("count") - header)
+            .withColumn("shift", up_to_here - F.col("last"))
         )
-        header = F.coalesce(F.col("header_kept").cast("int"), F.lit(0))
-        record_no = F.col("ordinal") + F.col("shift") - header
+        record_no = (F.col("ordinal") + F.col("shift")).alias("record_no")
         return (
-            lookup_join(kept, shifts, block, facts_stored=True)
+            lookup_join(kept, blocks, ["path", "block"], facts_stored=True)
             .where(~_is_header())
-            .select("file_name", record_no.alias("record_no"), *self.layout.names, "unreadable")
+            .select("file_name", record_no, *self._columns)
         )
 
     def rejected(self) -> DataFrame:
         """The skipped non-empty lines, with their file and the ``reason``."""
-        bad = _drop_headers(self.lines.where(F.col("shape").isin(*REJECTED_SHAPES)), self._headers)
-        return bad.select("file_name", F.col("shape").alias("reason"), "line")
+        reason = F.col("shape").alias("reason")
+        return self._after_header(is_rejected()).select("file_name", reason, "line")
+
+    def _after_header(self, wanted: Column) -> DataFrame:
+        lines = lookup_join(self._lines.where(wanted), self._files, ["path"], facts_stored=True)
+        return lines.where(~_is_header())
 
 
 def read_export(spark: SparkSession, folder: str, layout: ExportFormat = DEFAULT_FORMAT) -> Export:
@@ -131,144 +86,23 @@ def read_export(spark: SparkSession, folder: str, layout: ExportFormat = DEFAULT
     return Export(scan_files(spark.read, folder, layout), layout)
 
 
-def unpack_archive(
-    archive: DataFrame, folder: str, lines_per_volume: int = 1_000_000, line_end: str = "\n"
-) -> str:
-    """Turn archived lines (``file_name, line_no, raw_line``) back into files, byte for byte.
-
-    A long file is written as several volumes, so that no task has to write all of it.
-    """
-    starts = checkpoint(archive.groupBy("file_name").agg(F.min("line_no").alias("start")))
-    (
-        lookup_join(archive, starts, ["file_name"], facts_stored=True)
-        .withColumn("volume", quotient(F.col("line_no") - F.col("start"), F.lit(lines_per_volume)))
-        .repartition("file_name", "volume")
-        .sortWithinPartitions("file_name", "volume", "line_no")
-        .select(F.col("raw_line").cast("string"), "file_name", "volume")
-        .write.partitionBy("file_name", "volume")
-        .text(folder, lineSep=line_end)
-    )
-    return folder
-
-
-def archived_lines(archive: DataFrame, layout: ExportFormat = DEFAULT_FORMAT) -> DataFrame:
-    """Parse archived lines where they are, without unpacking the files."""
-    lines = archive.select(
-        "file_name",
-        F.lit(0).alias("volume"),
-        F.lit(0).alias("block"),
-        "line_no",
-        F.col("line_no").alias("seq"),
-        F.decode("raw_line", layout.encoding).alias("line"),
-    )
-    return parse_lines(lines, layout)
-
-
-def kept_lines(lines: DataFrame) -> DataFrame:
-    """The parsed lines that hold a record: no headers, and nothing empty or rejected."""
-    return _drop_headers(lines.where(_is_kept()), _find_headers(lines))
-
-
-def audit_lines(lines: DataFrame) -> DataFrame:
-    """Per file, its parsed lines after the header by shape, and those with unreadable values."""
-    shape = F.col("shape")
-    kinds = {
-        "lines": F.lit(True),
-        "empty_lines": shape == "empty",
-        **{name: shape == name for name in REJECTED_SHAPES + KEPT_SHAPES},
-        "bad_values": _is_kept() & (F.size("unreadable") > 0),
-    }
-    header = [F.coalesce(F.min_by(name, _opening_seq()), F.lit(0)) for name in kinds]
-    return (
-        lines.withColumns({name: condition.cast("int") for name, condition in kinds.items()})
-        .groupBy("file_name")
-        .agg(*[(F.sum(name) - in_header).alias(name) for name, in_header in zip(kinds, header)])
-    )
-
-
-def parse_lines(lines: DataFrame, layout: ExportFormat = DEFAULT_FORMAT) -> DataFrame:
-    """Add each line's ``shape``, its typed fields and the names of the ``unreadable`` ones.
-
-    Short lines are padded with nulls. The text of ``line`` is kept only for rejected lines.
-    """
-    count, expected = F.array_size("fields"), len(layout.fields)
-    shape = (
-        F.when(F.col("line") == "", "empty")
-        .when(count.isNull(), "bad_quotes")
-        .when(count > expected, "too_long")
-        .when(count < expected, "too_short")
-        .otherwise("complete")
-    )
-    texts = {field.name: _text(index, layout) for index, field in enumerate(layout.fields)}
-    values = {field.name: _typed(texts[field.name], field, layout) for field in layout.fields}
-    failed = [F.when(is_unreadable(texts[name], F.col(name)), name).otherwise("") for name in texts]
-    return (
-        lines.withColumn("fields", split_fields(F.col("line"), layout.separator))
-        .withColumns({"shape": shape, **values})
-        .withColumns(
-            {
-                "unreadable": F.array_remove(F.array(*failed), ""),
-                "line": F.when(F.col("shape").isin(*REJECTED_SHAPES), F.col("line")),
-            }
-        )
-        .drop("fields")
-    )
-
-
-def split_fields(line: Column, separator: str) -> Column:
-    """A line's unquoted fields; null unless each has no quote or is wholly enclosed in quotes."""
-    sep = re.escape(separator)
-    # Possessive quantifiers keep matching linear, and off the stack, on very long fields.
-    field = f'(?:"(?:[^"]++|"")*+"|[^"{sep}]*+)'
-    enclosed = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(f"({field}){sep}"))
-
-    def unquote(text: Column) -> Column:
-        inner = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
-        return F.when(text.startswith('"'), inner).otherwise(text)
-
-    return F.when(~line.contains('"'), F.split(line, sep)).when(
-        line.rlike(rf"\A{field}(?:{sep}{field})*+\z"), F.transform(enclosed, unquote)
+def _describe_files(lines: DataFrame) -> DataFrame:
+    """Per path: its file name and volume, which line is a header, and if that looks like a record."""
+    volume = F.regexp_extract("path", _VOLUME_PATH, 2).try_cast("long")
+    pieced_name = _unescape(_unescape(F.regexp_extract("path", _VOLUME_PATH, 1)))
+    plain_name = _unescape(F.substring_index("path", "/", -1))
+    opening = F.when(F.col("block") == 0, F.col("seq"))
+    has_header = F.coalesce(volume, F.lit(0)) == 0
+    return lines.groupBy("path").agg(
+        F.when(volume.isNull(), plain_name).otherwise(pieced_name).alias("file_name"),
+        F.coalesce(volume, F.lit(0)).alias("volume"),
+        F.when(has_header, F.min(opening)).alias("header_seq"),
+        F.when(has_header, F.min_by(is_kept(), opening)).alias("header_kept"),
     )
 
 
-def _is_kept() -> Column:
-    return F.col("shape").isin(*KEPT_SHAPES)
-
-
-def _opening_seq() -> Column:
-    """``seq`` for the lines of the block that a file starts with, else null."""
-    return F.when((F.col("volume") == 0) & (F.col("block") == 0), F.col("seq"))
-
-
 def _is_header() -> Column:
-    return (_opening_seq() == F.col("header_seq")).eqNullSafe(True)
-
-
-def _find_headers(lines: DataFrame, *more: Column) -> DataFrame:
-    header_seq = F.min(_opening_seq()).alias("header_seq")
-    return checkpoint(lines.groupBy("file_name").agg(header_seq, *more))
-
-
-def _drop_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    return lookup_join(lines, headers, ["file_name"], facts_stored=True).where(~_is_header())
-
-
-def _text(index: int, layout: ExportFormat) -> Column:
-    text = F.get("fields", index)
-    return F.when(~text.isin(*layout.null_tokens), text)
-
-
-def _typed(text: Column, field: T.StructField, layout: ExportFormat) -> Column:
-    match field.dataType:
-        case T.StringType():
-            return text
-        case T.LongType():
-            return parse_id(text)
-        case T.DoubleType():
-            return parse_price(text)
-        case T.TimestampNTZType():
-            return parse_time(text, layout.time_pattern)
-    return text.try_cast(field.dataType)
+    return F.col("seq").eqNullSafe(F.col("header_seq"))
 
 
 def _unescape(text: Column) -> Column:

@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nextoffer.functions.billing import state_of
 from nextoffer.rules import DEFAULT_RULES, Rules
-from nextoffer.sources.export_files import DEFAULT_FORMAT, Export, ExportFormat, scan_files
+from nextoffer.sources.export_files import Export, scan_files
+from nextoffer.sources.export_format import DEFAULT_FORMAT, ExportFormat
 from nextoffer.sources.keyed_table import KeyedTable
 from nextoffer.sources.storage import OutputFolder
 from nextoffer.streaming import feeds
