@@ -25,10 +25,11 @@ def churn_propensity(
     The model learns from the window of the same length that closes at ``cutoff``. A record's status
     is not an input, since it already tells the outcome.
     """
-    latest = keep_last(records.dropna(subset="subscription_id"), ["subscription_id"], ["source_order"])
+    key = ["subscription_id"]
+    latest = with_price(keep_last(records.dropna(subset=key), key, ["source_order"]))
     period = period_months(F.col("billing_period"), rules).cast("string").alias("period")
     times = ["installed_at", "deactivated_at", "first_service_at"]
-    latest = checkpoint(with_price(latest).select("subscription_id", "item", "price", period, *times))
+    latest = checkpoint(latest.select(*key, "item", "price", period, *times))
 
     earlier = _running(latest, add_months(cutoff, -months), months).withColumn("weight", F.lit(1))
     model = fit_logistic(earlier, _HASHED_FEATURES, penalty=0.03)

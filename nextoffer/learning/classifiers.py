@@ -92,8 +92,14 @@ class Forest:
 
     def fit(self, customers: DataFrame) -> MllibModel:
         examples = with_prior(_with_vector(customers).withColumn("weight", F.lit(1)), len(FEATURES))
+        # MLlib ends a branch when the features drawn for it give no split. With so few features
+        # that stunts many trees, so each split sees them all.
         forest = RandomForestClassifier(
-            numTrees=self.trees, maxDepth=self.depth, seed=self.seed, weightCol="weight"
+            numTrees=self.trees,
+            maxDepth=self.depth,
+            featureSubsetStrategy="all",
+            weightCol="weight",
+            seed=self.seed,
         )
         return MllibModel(forest.fit(examples))
 

@@ -24,7 +24,7 @@ cloudpickle.register_pickle_by_value(least_squares)
 
 
 def customer_baskets(purchases: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Each customer's ``owned`` product numbers and their ``counts``, and the numbered catalogue."""
+    """Each customer's ``owned`` product numbers and ``counts``, and the numbered catalogue."""
     counts = checkpoint(purchases.groupBy("customer_id", "item").count())
     items = catalogue(counts)
     number = F.array_position(F.lit(items).cast("array<string>"), F.col("item")) - 1
@@ -123,5 +123,6 @@ class Factors:
                 total += normal_equations(counts.T, customers, trust, batch.weight.to_numpy())
             yield pd.DataFrame({"cell": np.arange(total.size), "value": total.ravel()})
 
-        sums = distinct.mapInPandas(partial_sums, "cell long, value double").groupBy("cell").sum("value")
-        return np.array([value for _, value in sorted(sums.collect())]).reshape(count, rank, -1)
+        partials = distinct.mapInPandas(partial_sums, "cell long, value double")
+        sums = partials.groupBy("cell").sum("value").collect()
+        return np.array([value for _, value in sorted(sums)]).reshape(count, rank, -1)

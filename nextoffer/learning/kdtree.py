@@ -10,7 +10,7 @@ _MAX_BLOCK = 2_000_000
 
 
 class Node(NamedTuple):
-    """Covers ``order[start:stop]``. An inner node sends values up to ``cut`` to its ``low`` side."""
+    """Covers ``order[start:stop]``. An inner node sends values up to ``cut`` to ``low``."""
 
     start: int
     stop: int

@@ -25,7 +25,7 @@ def fit_logistic(
     examples: DataFrame, size: int, classes: int = 2, penalty: float = 1e-3
 ) -> LogisticRegressionModel:
     """Fit on feature vectors of length ``size`` with labels from 0 to ``classes - 1``."""
-    estimator = LogisticRegression(weightCol="weight", regParam=penalty, tol=1e-5)
+    estimator = LogisticRegression(weightCol="weight", regParam=penalty, tol=1e-4, maxIter=40)
     return estimator.fit(with_prior(examples, size, max(classes, 2)))
 
 

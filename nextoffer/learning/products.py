@@ -111,7 +111,9 @@ def predict_next_items(purchases: DataFrame, places: int = 3) -> DataFrame:
         steps.groupBy("customer_id", "item")
         .agg(F.min("position").alias("since"), F.count("*").alias("count"))
         .groupBy("customer_id")
-        .agg(F.collect_list(F.struct("item", "since")).alias("firsts"), F.sum("count").alias("total"))
+        .agg(
+            F.collect_list(F.struct("item", "since")).alias("firsts"), F.sum("count").alias("total")
+        )
     )
     owned = F.filter("firsts", lambda first: first.since <= F.col("position"))["item"]
     situations = lookup_join(steps, customers, ["customer_id"], facts_stored=True).withColumns(

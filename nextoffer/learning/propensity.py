@@ -59,8 +59,7 @@ def compare_classifiers(
 ) -> DataFrame:
     """Per ``candidate`` number: the mean ROC area and F1 over the folds, and the area's spread."""
     scores = out_of_fold_scores(labelled, classifiers, folds)
-    return (
-        classifier_quality(scores, ["candidate", "fold"], base_rate(scores))
-        .groupBy("candidate")
-        .agg(F.avg("auc").alias("auc"), F.stddev("auc").alias("auc_spread"), F.avg("f1").alias("f1"))
+    per_fold = classifier_quality(scores, ["candidate", "fold"], base_rate(scores))
+    return per_fold.groupBy("candidate").agg(
+        F.avg("auc").alias("auc"), F.stddev("auc").alias("auc_spread"), F.avg("f1").alias("f1")
     )

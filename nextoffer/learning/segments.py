@@ -16,11 +16,11 @@ def segment_customers(customers: DataFrame, segments: int = 6, starts: int = 2)
     Equal customers are clustered as one weighted point. The best of ``starts`` runs is kept.
     """
     customers = checkpoint(customers.select("customer_id", *FEATURES))
-    if customers.isEmpty():
-        return customers.withColumns({"segment": F.lit(1), "distance": F.lit(0.0)})
     vector = Scaler.fit(customers).vector()
     features = array_to_vector(vector).alias("features")
     points = checkpoint(customers.groupBy(*FEATURES).count().select(features, "count"))
+    if points.count() < 2:
+        return customers.withColumns({"segment": F.lit(1), "distance": F.lit(0.0)})
 
     kmeans = KMeans(k=segments, weightCol="count", maxIter=50, tol=1e-2)
     runs = [kmeans.fit(points, {kmeans.seed: seed}) for seed in range(starts)]

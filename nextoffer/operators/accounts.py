@@ -67,10 +67,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _smallest_neighbours(links: DataFrame) -> DataFrame:
-    smallest = F.min("low")
-    return checkpoint(
-        links.groupBy("high").agg(smallest.alias("smallest"), (smallest < F.max("low")).alias("forks"))
-    )
+    forks = (F.min("low") < F.max("low")).alias("forks")
+    return checkpoint(links.groupBy("high").agg(F.min("low").alias("smallest"), forks))
 
 
 def _settled(links: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def unpivot_counts(wide: DataFrame) -> DataFrame:
 def rolling_booking_counts(cleaned: DataFrame, cutoffs: Sequence[date], months: int) -> DataFrame:
     """Long booking counts for many cut-offs from one pass over the purchases."""
     installed = F.col("installed_at")
-    covering = [F.when(in_month_window(installed, day, months), day) for day in sorted(set(cutoffs))]
+    covering = [F.when(in_month_window(installed, day, months), day) for day in set(cutoffs)]
     return (
         cleaned.dropna(subset=["customer_id", "item"])
         .withColumn("cutoff", F.explode(F.array(*covering)))

@@ -94,7 +94,7 @@ def new_purchases(updates: DataFrame, export: DataFrame, rules: Rules = DEFAULT_
 
 
 def offer_conversions(histories: DataFrame, matrix: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Per product and rank: the offers that the matrix makes, and those the customer then bought."""
+    """Per product and rank: the offers that the matrix makes, and those that were then bought."""
     bought = purchases.groupBy("customer_id").agg(F.collect_set("item").alias("bought"))
     # Every customer counts once under a null item, and once under each product they bought.
     entries = F.array_append(F.coalesce("bought", F.array()), F.lit(None))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextoffer.session import checkpoint
@@ -18,9 +18,13 @@ def fits_broadcast(table: DataFrame) -> bool:
     Spark's own estimate goes by file size, which understates repetitive product lists many times
     over. Measuring scans the table, so pass one that is stored or checkpointed.
     """
-    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
+    settings = table.sparkSession.conf
+    limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+    # Counting stored rows is cheap, and rules out a large table without reading its columns.
+    if table.inputFiles() and table.count() * _ROW_OVERHEAD_BYTES > limit:
+        return False
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= int(limit)
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def lookup_join(
@@ -55,11 +59,14 @@ def _salted_join(facts: DataFrame, table: DataFrame, on: list[str], how: str) ->
         .select(key.alias("_hot"), F.ceil(F.col("count") / rows_per_salt).alias("_salts"))
     )
 
-    def salted(side: DataFrame, salt) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.withColumn("_hot", key).join(F.broadcast(hot_keys), "_hot", "left")
         return marked.withColumn("_salt", salt).drop("_hot", "_salts")
 
+    # Unlike a random salt, this one comes out the same when a lost task is run again.
+    hashable = [name for name, kind in facts.dtypes if "map<" not in kind]
+    row_hash = F.xxhash64(F.spark_partition_id(), *hashable)
     salts = F.coalesce("_salts", F.lit(1))
-    spread = salted(facts, F.pmod(F.xxhash64(*facts.columns), salts))
+    spread = salted(facts, F.when(salts > 1, F.pmod(row_hash, salts)).otherwise(0))
     copies = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")

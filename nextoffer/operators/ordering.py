@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from nextoffer.session import checkpoint
 
+_SMALL_LIMIT = 64
 _TOP_SALTS = 256
 
 
@@ -22,16 +23,18 @@ def top_per_group(
 ) -> DataFrame:
     """Each group's first ``limit`` rows, numbered from 1 in column ``name``.
 
-    Spark cuts small limits before the shuffle, so a hot group sends only ``limit`` rows per map
-    task. Limits too large for that are first applied to salted parts of the group.
+    Spark applies the limit before the shuffle too, so a hot group sends only ``limit`` rows per
+    task. Where even that adds up, the group is first cut down in salted parts.
     """
 
-    def first_rows(rows: DataFrame, *keys) -> DataFrame:
+    def first_rows(rows: DataFrame, *keys: str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return rows.withColumn(name, place).where(F.col(name) <= limit)
 
-    if limit > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        df = first_rows(df, *group, F.pmod(F.xxhash64(*df.columns), F.lit(_TOP_SALTS)))
+    cut_early = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    if limit > min(_SMALL_LIMIT, cut_early):
+        salted = df.withColumn("_salt", F.spark_partition_id() % _TOP_SALTS)
+        df = first_rows(salted, *group, "_salt").drop("_salt", name)
     return first_rows(df, *group)
 
 
@@ -120,14 +123,14 @@ def over_ordered_groups(
     )
 
     inside = Window.partitionBy(*group, "_chunk").orderBy("_row")
-    local = chunks.withColumns({name: m.over(m.value, inside) for name, m in measures.items()})
+    # Hashing could send several chunks of a hot group to the same task.
+    spread = chunks.repartitionById(max(chunks.rdd.getNumPartitions(), 1), "_chunk")
+    local = spread.withColumns({name: m.over(m.value, inside) for name, m in measures.items()})
+    whole = [m.combine(F.col(name), F.col(f"_{name}")).alias(name) for name, m in measures.items()]
     return (
         local.select("*", key)
         .join(F.broadcast(carried), ["_group", "_chunk"], "left")
-        .select(
-            *df.columns,
-            *[m.combine(F.col(name), F.col(f"_{name}")).alias(name) for name, m in measures.items()],
-        )
+        .select(*df.columns, *whole)
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from nextoffer.functions.billing import period_months
 from nextoffer.functions.dates import in_month_window, midnight, month_diff, shift_months
 from nextoffer.rules import DEFAULT_RULES, Rules
+from nextoffer.session import checkpoint
 
 # Each tenure column, with the times it runs from and to.
 TENURES = {
@@ -64,6 +65,7 @@ def renewal_schedule(
 
 def price_and_spend(cleaned: DataFrame) -> DataFrame:
     """Two measures as ``measure, value``: each subscription's price and each customer's total."""
+    cleaned = checkpoint(cleaned.select("customer_id", "price"))
     prices = cleaned.select(F.lit("price").alias("measure"), F.col("price").alias("value"))
     spend = (
         cleaned.where(F.col("customer_id").isNotNull())

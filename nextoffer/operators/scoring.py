@@ -31,9 +31,16 @@ def score_customers(histories: DataFrame, model: DataFrame, how: str = "inner")
 
 
 def matrix_rows(histories: DataFrame, matrix: DataFrame) -> DataFrame:
-    """Ranks, key and customer for everyone whose key a wide matrix has. Cells stay unchanged."""
-    cells = [*rank_columns(matrix), "history_key"]
-    return score_customers(histories, matrix.select(*cells)).select(*cells, "customer_id")
+    """Ranks, key and customer for everyone whose key a wide matrix has. Cells stay unchanged.
+
+    A matrix with a ``level`` column may hold the same text at several levels. A customer then gets
+    the row for their own number of products.
+    """
+    on = [name for name in ("level", "history_key") if name in matrix.columns]
+    ranks = rank_columns(matrix)
+    customers = histories.withColumn("level", F.size("prefix") + 1).select("customer_id", *on)
+    scored = lookup_join(customers, matrix.select(*on, *ranks), on)
+    return scored.select(*ranks, "history_key", "customer_id")
 
 
 def recommend(records: DataFrame, matrix: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

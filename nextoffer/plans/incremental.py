@@ -6,12 +6,11 @@ replayed after a stop has the same effect. The batch jobs and the streams share
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextoffer.operators.cleaning import deciding_records, offerable
 from nextoffer.operators.histories import build_histories
-from nextoffer.operators.joins import lookup_join
 from nextoffer.operators.matrix import matrix_lists, rank_columns
 from nextoffer.operators.scoring import score_customers
 from nextoffer.operators.transitions import count_transitions
@@ -34,24 +33,20 @@ def from_updates(updates: DataFrame) -> DataFrame:
     return updates.withColumns({"origin": F.lit("update"), "record_id": F.col("update_id")})
 
 
-def superseding(rows: DataFrame, table: KeyedTable, order: Iterable[str], keep=F.max_by) -> DataFrame:
-    """The ``rows`` that beat the table's row for their key, which is added as struct ``replaced``.
+def superseding(rows: DataFrame, table: KeyedTable, precedence: Column) -> DataFrame:
+    """The ``rows``, one per key, that are new to the table or outrank its row by ``precedence``.
 
-    ``keep`` picks the winner by ``order``. The table is filtered to the keys before any shuffle.
+    The stored row, if any, is added as the struct ``replaced``.
     """
     rows = checkpoint(rows)
-    key, row, rank = F.struct(*table.keys).alias("key"), F.struct(*rows.columns), F.struct(*order)
-    stored = lookup_join(
-        table.read().select("*", key), rows.select(key), ["key"], "left_semi", facts_stored=True
+    key = F.struct(*table.keys)
+    stored = table.read(matching=rows.select(*table.keys)).select(
+        key.alias("_key"), precedence.alias("_precedence"), F.struct("*").alias("replaced")
     )
-    is_stored = F.col("is_stored")
     return (
-        rows.withColumn("is_stored", F.lit(False))
-        .unionByName(stored.select(*rows.columns, F.lit(True).alias("is_stored")))
-        .groupBy(key)
-        .agg(keep(row, rank).alias("winner"), F.max(F.when(is_stored, row)).alias("replaced"))
-        .where(~F.col("winner").eqNullSafe(F.col("replaced")))
-        .select("winner.*", "replaced")
+        rows.join(stored, key == F.col("_key"), "left")
+        .where(F.isnull("replaced") | (precedence > F.col("_precedence")))
+        .drop("_key", "_precedence")
     )
 
 
@@ -75,12 +70,13 @@ class SubscriptionTable:
         rows = deciding_records(records, self.rules, RECORD_ORDER).select(*self.COLUMNS)
         former = F.col("customer_id")
         if self.table.has(0):
-            rows, former = superseding(rows, self.table, RECORD_ORDER), F.col("replaced.customer_id")
+            rows = superseding(rows, self.table, F.struct(*RECORD_ORDER))
+            former = F.col("replaced.customer_id")
         self.table.commit(version, rows.select(*self.COLUMNS, former.alias("former_customer_id")))
 
-    def cleaned(self, as_of: int | None = None) -> DataFrame:
-        """What cleaning gives for all records up to version ``as_of``."""
-        return offerable(self.table.read(as_of).select(*self.COLUMNS), self.rules)
+    def cleaned(self, as_of: int | None = None, customers: DataFrame | None = None) -> DataFrame:
+        """What cleaning gives for the records up to a version, for all or some customers."""
+        return offerable(self.table.read(as_of, customers).select(*self.COLUMNS), self.rules)
 
     def affected_customers(self, version: int) -> DataFrame:
         """The customers who gained, changed or lost a subscription in ``version``."""
@@ -89,8 +85,7 @@ class SubscriptionTable:
 
     def histories(self, as_of: int, customers: DataFrame | None = None) -> DataFrame:
         """Histories at a version, of all customers or only the given ones."""
-        rows = self.cleaned(as_of)
-        return build_histories(rows if customers is None else _of(rows, customers), self.rules)
+        return build_histories(self.cleaned(as_of, customers), self.rules)
 
 
 class TransitionCounts:
@@ -125,12 +120,12 @@ class TransitionCounts:
     def _moved_counts(self, before: int, after: int) -> DataFrame:
         customers = self.subscriptions.affected_customers(after)
         old, new = (
-            self.subscriptions.histories(as_of, customers).select("items", F.lit(sign).alias("sign"))
+            self.subscriptions.histories(as_of, customers).withColumn("sign", F.lit(sign))
             for as_of, sign in [(before, -1), (after, 1)]
         )
         net = count_transitions(old.union(new), self.rules, weight=F.col("sign"))
         net = checkpoint(net.where(F.col("n") != 0))
-        stored = lookup_join(self.read(), net, _PAIR, "left_semi", facts_stored=True)
+        stored = self.table.read(matching=net.select(*_PAIR)).select(*_PAIR, "n")
         return (
             stored.withColumn("n_before", F.col("n"))
             .unionByName(net.withColumn("n_before", F.lit(0)))
@@ -178,7 +173,8 @@ class Recommendations:
 
     def _rescored(self, version: int) -> DataFrame:
         customers = self.subscriptions.affected_customers(version)
-        old = _of(self.read().select("customer_id", F.col("history_key").alias("old_key")), customers)
+        published = self.table.read(matching=customers)
+        old = published.select("customer_id", F.col("history_key").alias("old_key"))
         new = score_customers(self.subscriptions.histories(version, customers), self.lists)
         changed = ~F.col("old_key").eqNullSafe(F.col("history_key"))
         return new.join(old, "customer_id", "full").where(changed)
@@ -210,7 +206,3 @@ def merge_matrix(matrix: DataFrame, version: int, folder: str) -> DataFrame:
     merged = table.read(version)
     action = F.when(F.col("merged_in") == version, F.col("action")).otherwise("kept")
     return merged.select("history_key", action.alias("action"), *rank_columns(merged))
-
-
-def _of(rows: DataFrame, customers: DataFrame) -> DataFrame:
-    return lookup_join(rows, customers, ["customer_id"], "left_semi", facts_stored=True)

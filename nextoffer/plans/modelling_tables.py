@@ -13,7 +13,7 @@ from nextoffer.sources.storage import OutputFolder
 
 
 def store_booking_counts(cleaned: DataFrame, folder: str, cutoff: date, months: int) -> DataFrame:
-    """Write ``booking_counts``: purchases in the window, a row per customer, a column per product."""
+    """Write ``booking_counts``: the purchases in the window, as a customer-by-product table."""
     wide = one_hot_counts(bookings(cleaned, cutoff, months))
     return OutputFolder(cleaned.sparkSession, folder).write("booking_counts", wide)
 

@@ -1,6 +1,6 @@
 """Jobs that publish recommendations."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextoffer.operators.cleaning import clean_subscriptions
@@ -45,9 +45,7 @@ def export_recommendations(
 ) -> DataFrame:
     """Score cleaned subscriptions with a wide matrix, write the dated CSV and read it back."""
     output = OutputFolder(cleaned.sparkSession, folder)
-    histories = checkpoint(
-        build_histories(cleaned, rules).select("customer_id", "history_key", "latest_at")
-    )
+    histories = checkpoint(build_histories(cleaned, rules).drop("items"))
     stamp = as_of(histories).first().stamp
     return _stamped(_publish(matrix_rows(histories, matrix), output, stamp), stamp)
 
@@ -72,9 +70,8 @@ def train_and_recommend(
     model = load_model(spark, folder).drop("level")
 
     scored = score_customers(histories, model).select("customer_id", "history_key", "recs")
-    output.run_once(
-        export_name(stamp), inputs, lambda: _publish(widen(scored, list_width(model)), output, stamp)
-    )
+    wide = widen(scored, list_width(model))
+    output.run_once(export_name(stamp), inputs, lambda: _publish(wide, output, stamp))
     return _stamped(scored, stamp)
 
 
@@ -99,18 +96,28 @@ def store_audiences(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Write the campaign ``audiences``, partitioned so that one product's list reads alone."""
-    # A partition value cannot be empty text, so the folders go by a derived name.
-    audiences = campaign_audiences(cleaned, size, min_customers, rules).withColumn(
-        "campaign", F.concat(F.lit("for-"), F.left(F.url_encode("item"), F.lit(64)))
-    )
+    audiences = campaign_audiences(cleaned, size, min_customers, rules)
+    named = audiences.withColumn("campaign", _campaign(F.col("item")))
     output = OutputFolder(cleaned.sparkSession, folder)
-    return output.write("audiences", audiences, partition_by=["campaign"]).drop("campaign")
+    return output.write("audiences", named, partition_by=["campaign"]).drop("campaign")
+
+
+def load_audience(spark: SparkSession, folder: str, item: str) -> DataFrame:
+    """One product's stored audience; the other products' files are not read."""
+    audiences = spark.read.parquet(OutputFolder(spark, folder).path("audiences"))
+    wanted = (F.col("campaign") == _campaign(F.lit(item))) & (F.col("item") == item)
+    return audiences.where(wanted).drop("campaign")
+
+
+def _campaign(item: Column) -> Column:
+    """A folder name for a product, whose own name may be empty or too long for one."""
+    return F.concat(F.lit("for-"), F.left(F.url_encode(item), F.lit(64)))
 
 
 def _publish(wide: DataFrame, output: OutputFolder, stamp: str | None) -> DataFrame:
     rows = wide.select(*rank_columns(wide), "history_key", "customer_id")
     written = output.write_csv(export_name(stamp), rows)
-    shape = {"name": export_name(stamp), "rows": written.count(), "columns": len(written.columns)}
+    shape = {"name": export_name(stamp), "rows": rows.count(), "columns": len(rows.columns)}
     output.report("export_report", shape)
     return written
 

@@ -7,3 +7,24 @@ returns what the job stored.
 Where SQL can state a result, a ``*_SQL`` constant beside the function does so in the plainest way,
 for DuckDB over views named after the tables. The tests compare the two; Spark never runs it.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def named_queries() -> dict[str, Query]:
+    """All queries by name."""
+    topics = [topic.name for topic in pkgutil.iter_modules(__path__) if topic.name != "inputs"]
+    modules = [import_module(f"{__name__}.{topic}") for topic in topics]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -63,7 +63,8 @@ def frequent_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders in which many customers buy products, wherever they stand in the history."""
     histories = inputs.histories(spark, data_dir)
     found = affinity.frequent_sequences(histories, MIN_SUPPORT, MIN_CUSTOMERS)
-    return found.select(as_json("pattern"), F.size("pattern").alias("length"), "customers", "support")
+    length = F.size("pattern").alias("length")
+    return found.select(as_json("pattern"), length, "customers", "support")
 
 
 FREQUENT_SEQUENCES_SQL = f"""

@@ -15,7 +15,8 @@ _RECORD = ("source_order", "subscription_id", "customer_id", "item")
 
 PRICE_SQL = """CASE WHEN regexp_full_match(monthly_price, ' *-?[0-9]{1,9}([,.][0-9]+)? *')
     THEN replace(trim(monthly_price), ',', '.')::DOUBLE END"""
-ACTIVE_SQL = "coalesce(status IN ('Ativo', 'Atendido', 'Em ativação', 'Aguardando ativação'), false)"
+ACTIVE_SQL = """coalesce(status IN
+    ('Ativo', 'Atendido', 'Em ativação', 'Aguardando ativação'), false)"""
 STATE_SQL = f"CASE WHEN {ACTIVE_SQL} THEN 'ativo' ELSE 'inativo' END"
 EXCLUDED_SQL = """coalesce(item IN
     ('Descontinuados', 'Parcerias', 'One Drive', 'STREAMING_AUDIO_VIDEO', 'Orago', 'WR'), false)"""

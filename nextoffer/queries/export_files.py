@@ -1,7 +1,6 @@
 """Delimited export files, from their archived lines to typed records and recommendations."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from nextoffer.plans import preparation, recommendation
@@ -43,7 +42,8 @@ def skip_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SKIP_BAD_LINES_SQL = f"""
-SELECT file_name, line_no, {_FIELDS_SQL} FROM ({LINES_SQL}) WHERE line <> '' AND len(fields) <= 12"""
+SELECT file_name, line_no, {_FIELDS_SQL} FROM ({LINES_SQL})
+WHERE line <> '' AND len(fields) <= 12"""
 
 _IDS_SQL = ", ".join(
     f"CASE WHEN regexp_full_match({name}, '[0-9]+') THEN TRY_CAST({name} AS BIGINT) END AS {name}"
@@ -110,7 +110,7 @@ GROUP BY file_name"""
 
 
 def recommend_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scoring job: from export files and the stored matrix to a dated CSV of ranked products."""
+    """The scoring job: from export files and the stored matrix to a dated CSV of ranks."""
     return recommendation.recommend_from_files(
         spark,
         export_folder(spark, data_dir),

@@ -100,7 +100,9 @@ BAND_UPTAKE_SQL = f"""
 WITH long AS (
     UNPIVOT ({CUSTOMER_FEATURES_SQL}) ON owned, recent, spend_cents, tenure_months, idle_months
     INTO NAME feature VALUE value
-), curves AS (SELECT feature, quantile_cont(value, [0.25, 0.5, 0.75]) AS cuts FROM long GROUP BY ALL)
+), curves AS (
+    SELECT feature, quantile_cont(value, [0.25, 0.5, 0.75]) AS cuts FROM long GROUP BY ALL
+)
 SELECT feature, 1 + len(list_filter(cuts, lambda cut: cut <= value))::INT AS band,
        min(value) AS low, max(value) AS high, count(*) AS customers,
        count(*) FILTER (bought > 0) AS buyers, avg((bought > 0)::INT) AS rate

@@ -32,7 +32,8 @@ POSITIONS_SQL = f"WITH cleaned AS ({CLEANED_SQL}) {POSITIONS_OF_CLEANED_SQL}"
 HISTORIES_SQL = f"WITH cleaned AS ({CLEANED_SQL}) {HISTORIES_OF_CLEANED_SQL}"
 CONSECUTIVE_SQL = f"""
 WITH positions AS ({POSITIONS_SQL})
-SELECT a.item AS last_item, b.item AS next_item, a.installed_at AS last_at, b.installed_at AS next_at
+SELECT a.item AS last_item, b.item AS next_item,
+       a.installed_at AS last_at, b.installed_at AS next_at
 FROM positions a JOIN positions b ON a.customer_id = b.customer_id AND b.position = a.position + 1
 WHERE a.item IS NOT NULL AND b.item IS NOT NULL"""
 

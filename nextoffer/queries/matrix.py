@@ -105,7 +105,9 @@ WITH RECURSIVE words AS (
     FROM readings JOIN words ON starts_with(rest, word) WHERE len(reading) < 10
 )
 SELECT history_key,
-       CASE count(reading) WHEN 0 THEN 'unknown' WHEN 1 THEN 'unique' ELSE 'ambiguous' END AS outcome,
+       CASE count(reading) WHEN 0 THEN 'unknown' WHEN 1 THEN 'unique' ELSE 'ambiguous' END
+           AS outcome,
        CASE count(reading) WHEN 1 THEN to_json(any_value(reading))::VARCHAR END AS prefix
-FROM stored_matrix LEFT JOIN (FROM readings WHERE rest = '' AND len(reading) > 0) USING (history_key)
+FROM stored_matrix
+LEFT JOIN (FROM readings WHERE rest = '' AND len(reading) > 0) USING (history_key)
 GROUP BY history_key"""

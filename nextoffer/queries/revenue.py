@@ -91,8 +91,8 @@ RENEWAL_SCHEDULE_SQL = f"""
 SELECT source_order, renewal_no, subscription_id,
        installed_at + to_months(renewal_no * period) AS renews_at, price * period AS amount
 FROM (
-    SELECT *, unnest(range(1, datediff('month', installed_at, DATE '2018-04-01') // period + 1))::INT
-        AS renewal_no
+    SELECT unnest(range(1, datediff('month', installed_at, DATE '2018-04-01') // period + 1))::INT
+        AS renewal_no, *
     FROM (SELECT *, {PERIOD_SQL} AS period FROM ({CLEANED_SQL}))
 )
 WHERE renews_at >= '2017-11-01' AND renews_at < '2018-04-01'"""

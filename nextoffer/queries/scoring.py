@@ -68,7 +68,8 @@ SELECT *, (SELECT stamp FROM ({AS_OF_DATE_SQL})) AS stamp FROM ({RECOMMEND_SQL})
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of rows and columns that those recommendations have."""
     scored = recommend(spark, data_dir)
-    return scored.agg(F.count("*").alias("row_count"), F.lit(len(scored.columns)).alias("column_count"))
+    column_count = F.lit(len(scored.columns)).alias("column_count")
+    return scored.agg(F.count("*").alias("row_count"), column_count)
 
 
 TABLE_SHAPE_SQL = f"""
@@ -95,13 +96,15 @@ WITH lists AS (
     SELECT customer_id, prefix, unnest(range(len(prefix) + 1))::INT AS k FROM ({HISTORIES_SQL})
 )
 SELECT customer_id, k AS used_length, to_json(coalesce(recs, (FROM best_sellers)))::VARCHAR AS recs
-FROM starts LEFT JOIN lists ON history_key = CASE WHEN k > 0 THEN array_to_string(prefix[1:k], '') END
+FROM starts
+LEFT JOIN lists ON history_key = CASE WHEN k > 0 THEN array_to_string(prefix[1:k], '') END
 WHERE k = 0 OR recs IS NOT NULL QUALIFY k = max(k) OVER (PARTITION BY customer_id)"""
 
 
 def top_unowned_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's three best listed products that they lack and that may be offered."""
-    return scoring.top_unowned_offers(inputs.cleaned(spark, data_dir), stored_matrix(spark, data_dir))
+    cleaned = inputs.cleaned(spark, data_dir)
+    return scoring.top_unowned_offers(cleaned, stored_matrix(spark, data_dir))
 
 
 TOP_UNOWNED_OFFERS_SQL = f"""

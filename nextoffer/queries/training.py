@@ -126,7 +126,8 @@ def train_wide_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 TRAIN_WIDE_MATRIX_SQL = f"""
 WITH transitions AS (
     SELECT part, level,
-           array_to_string(list_transform(prefix, lambda slot: coalesce(slot, 'fim')), '') AS prefix,
+           array_to_string(list_transform(prefix, lambda slot: coalesce(slot, 'fim')), '')
+               AS prefix,
            next_item, sum(n)::BIGINT AS n
     FROM ({TRANSITIONS_SQL}) GROUP BY ALL
 ), ranking AS ({RANKING_OF_TRANSITIONS_SQL})

@@ -47,7 +47,7 @@ WITH cleaned AS ({MERGE_SUBSCRIPTION_UPDATES_SQL}) {HISTORIES_OF_CLEANED_SQL}"""
 
 
 def update_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored transition counts that the updates move, worked out from changed customers only."""
+    """The stored transition counts that the updates move, from the changed customers only."""
     counts = TransitionCounts(spark, fresh_folder(spark, "update-counts"))
     counts.apply(0, from_export(subscriptions(spark, data_dir)))
     counts.apply(1, from_updates(subscription_updates(spark, data_dir)))

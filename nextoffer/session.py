@@ -13,6 +13,7 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.execution.replaceHashWithSortAgg": "true",
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,7 +23,7 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start a session tuned for these jobs. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("nextoffer").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

@@ -23,9 +23,11 @@ def unpack_archive(
 
     A long file is written as several volumes, so that no task has to write all of it.
     """
+    volumes = F.ceil(F.col("file_lines") / lines_per_volume)
+    numbers_per_volume = quotient(F.col("last_no") - F.col("header_no"), volumes) + 1
     (
-        _with_offsets(archive)
-        .withColumn("volume", quotient(F.col("offset"), F.lit(lines_per_volume)))
+        _with_file_extent(archive)
+        .withColumn("volume", quotient(F.col("line_no") - F.col("header_no"), numbers_per_volume))
         .repartition("file_name", "volume")
         .sortWithinPartitions("file_name", "volume", "line_no")
         .select(F.col("raw_line").cast("string"), "file_name", "volume")
@@ -37,8 +39,8 @@ def unpack_archive(
 
 def archived_records(archive: DataFrame, layout: ExportFormat = DEFAULT_FORMAT) -> DataFrame:
     """The lines that hold a record, parsed where they are, without unpacking the files."""
-    lines = parse_lines(_with_offsets(archive).where(F.col("offset") > 0), layout)
-    return lines.where(is_kept()).select("file_name", "line_no", *layout.names)
+    body = _with_file_extent(archive).where(F.col("line_no") > F.col("header_no"))
+    return parse_lines(body, layout).where(is_kept()).select("file_name", "line_no", *layout.names)
 
 
 def audit_archive(archive: DataFrame, layout: ExportFormat = DEFAULT_FORMAT) -> DataFrame:
@@ -59,7 +61,10 @@ def audit_archive(archive: DataFrame, layout: ExportFormat = DEFAULT_FORMAT) ->
     )
 
 
-def _with_offsets(archive: DataFrame) -> DataFrame:
-    headers = checkpoint(archive.groupBy("file_name").agg(F.min("line_no").alias("header_no")))
-    lines = lookup_join(archive, headers, ["file_name"], facts_stored=True)
-    return lines.withColumn("offset", F.col("line_no") - F.col("header_no"))
+def _with_file_extent(archive: DataFrame) -> DataFrame:
+    extents = archive.groupBy("file_name").agg(
+        F.min("line_no").alias("header_no"),
+        F.max("line_no").alias("last_no"),
+        F.count("*").alias("file_lines"),
+    )
+    return lookup_join(archive, checkpoint(extents), ["file_name"], facts_stored=True)

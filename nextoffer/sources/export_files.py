@@ -87,7 +87,7 @@ def read_export(spark: SparkSession, folder: str, layout: ExportFormat = DEFAULT
 
 
 def _describe_files(lines: DataFrame) -> DataFrame:
-    """Per path: its file name and volume, which line is a header, and if that looks like a record."""
+    """Per path: file name, volume, which line is a header, and whether it looks like a record."""
     volume = F.regexp_extract("path", _VOLUME_PATH, 2).try_cast("long")
     pieced_name = _unescape(_unescape(F.regexp_extract("path", _VOLUME_PATH, 1)))
     plain_name = _unescape(F.substring_index("path", "/", -1))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nextoffer.operators.ordering import keep_last
+from nextoffer.operators.joins import lookup_join
 from nextoffer.sources.storage import OutputFolder, is_complete, list_folder
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
@@ -61,29 +61,34 @@ class KeyedTable:
         if len(needed) >= self._compact_after:
             self._write(version, _SNAPSHOT, self._resolve(version))
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The rows after version ``as_of``; by default the current ones."""
-        return self._resolve(as_of).drop("deleted", "version")
+    def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The rows after version ``as_of``; by default the current ones.
+
+        ``matching`` is a stored table of distinct values of some columns. Only rows with one of
+        them are read on, so the rest of the table is never shuffled for a small lookup.
+        """
+        return self._resolve(as_of, matching).drop("deleted", "version")
 
     def changes(self, version: int) -> DataFrame:
         """The rows that ``version`` committed, with their ``deleted`` flag."""
         name = min(name for found, name in self._newest_first(version, version))
         return self._scan([name]).drop("version")
 
-    def _resolve(self, as_of: int | None) -> DataFrame:
+    def _resolve(self, as_of: int | None, matching: DataFrame | None = None) -> DataFrame:
         needed = self._needed(as_of)
         if not needed:
             raise FileNotFoundError(f"nothing is committed in {self._folder.root}")
-        *commits, snapshot = needed
-        rows = self._scan([snapshot], schema_of=needed[0])
-        if commits:
-            # Only the changes are ranked; the snapshot just loses the keys that they name.
-            key = F.struct(*self.keys).alias("_key")
-            changed = self._scan(commits)
-            rows = rows.select("*", key).join(changed.select(key), "_key", "left_anti").drop("_key")
-            latest = keep_last(changed, self.keys, ["version"]) if commits[1:] else changed
-            rows = rows.unionByName(latest)
-        return rows.where(~F.col("deleted"))
+        rows = self._scan(needed).where(~F.col("deleted"))
+        if matching is not None:
+            value = F.struct(*matching.columns).alias("_value")
+            rows, wanted = rows.select("*", value), matching.select(value)
+            rows = lookup_join(rows, wanted, ["_value"], "left_semi", facts_stored=True)
+        if commits := needed[:-1]:
+            key = F.struct(*self.keys)
+            later = self._scan(commits).select(key.alias("_key"), F.col("version").alias("_later"))
+            replaced = (key == F.col("_key")) & (F.col("version") < F.col("_later"))
+            rows = rows.join(later, replaced, "left_anti")
+        return rows.drop("_value")
 
     def _needed(self, as_of: int | None = None) -> list[str]:
         """The folders that make up a version, newest first, down to a snapshot."""

@@ -12,6 +12,10 @@ from nextoffer.sources.keyed_table import KeyedTable
 from nextoffer.sources.storage import OutputFolder
 from nextoffer.streaming import feeds
 
+_TOTALS_SCHEMA = (
+    "file_name string, state string, records long, paid long, latest_install timestamp_ntz"
+)
+
 
 class ExportLoader:
     """Appends to ``records`` and ``rejected_lines``, a partition per batch, and keeps file totals.
@@ -43,6 +47,8 @@ class ExportLoader:
 
     def read(self) -> DataFrame:
         """Per file and state: its records, those that are paid, and the latest installation."""
+        if not self.table.has(0):
+            return self.output.spark.createDataFrame([], _TOTALS_SCHEMA)
         return self.table.read()
 
     def _load(self, lines: DataFrame, batch: int) -> None:

@@ -120,7 +120,7 @@ class OfferHits:
         purchases = new_purchases(updates, self.export, self.rules).select(*columns).dropna()
         first = top_per_group(purchases, ["customer_id"], [F.asc("update_id")], 1).select(*columns)
         if self.table.has(0):
-            first = superseding(first, self.table, ["update_id"], keep=F.min_by).select(*columns)
+            first = superseding(first, self.table, -F.col("update_id")).select(*columns)
         keyed = lookup_join(
             self.customers.read(), checkpoint(first), ["customer_id"], facts_stored=True
         )
