@@ -39,7 +39,7 @@ def percent(part: Column, whole: Column) -> Column:
 
 
 def band_of(value: Column, cuts: Sequence[Column | float]) -> Column:
-    """1 plus the number of cuts at or below ``value``; null for a missing value or NaN."""
+    """1 plus the number of cuts, in any order, at or below ``value``; null for null and NaN."""
     if not cuts:
         raise ValueError("banding needs at least one cut")
     passed = sum((value >= cut).cast("int") for cut in cuts)

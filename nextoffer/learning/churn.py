@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from nextoffer.functions.billing import period_months
 from nextoffer.functions.dates import add_months, in_month_window, midnight, month_diff
 from nextoffer.learning.logistic import chances, fit_logistic
-from nextoffer.operators.cleaning import with_price
-from nextoffer.operators.ordering import keep_last
+from nextoffer.operators.cleaning import last_records, with_price
 from nextoffer.rules import DEFAULT_RULES, Rules
 from nextoffer.session import checkpoint
 
@@ -25,11 +24,10 @@ def churn_propensity(
     The model learns from the window of the same length that closes at ``cutoff``. A record's status
     is not an input, since it already tells the outcome.
     """
-    key = ["subscription_id"]
-    latest = with_price(keep_last(records.dropna(subset=key), key, ["source_order"]))
+    latest = with_price(last_records(records))
     period = period_months(F.col("billing_period"), rules).cast("string").alias("period")
     times = ["installed_at", "deactivated_at", "first_service_at"]
-    latest = checkpoint(latest.select(*key, "item", "price", period, *times))
+    latest = checkpoint(latest.select("subscription_id", "item", "price", period, *times))
 
     earlier = _running(latest, add_months(cutoff, -months), months).withColumn("weight", F.lit(1))
     model = fit_logistic(earlier, _HASHED_FEATURES, penalty=0.03)

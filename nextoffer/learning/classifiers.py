@@ -37,7 +37,7 @@ class MllibModel:
         return scored.select(*customers.columns, chances()[1].alias("score"))
 
     def save(self, output: OutputFolder) -> None:
-        self.model.write().overwrite().save(output.path(MODEL_NAME))
+        output.publish(MODEL_NAME, self.model.save)
 
 
 @dataclass(frozen=True)

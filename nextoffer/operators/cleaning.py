@@ -45,6 +45,12 @@ def alias_items(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return records.withColumn("item", canonical_item(F.col("item"), rules))
 
 
+def last_records(records: DataFrame) -> DataFrame:
+    """Each identified subscription's last record, whatever its status or price."""
+    identified = records.where(F.col("subscription_id").isNotNull())
+    return keep_last(identified, ["subscription_id"], ["source_order"])
+
+
 def deciding_records(
     records: DataFrame, rules: Rules = DEFAULT_RULES, order: Sequence[str] = ("source_order",)
 ) -> DataFrame:

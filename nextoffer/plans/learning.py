@@ -9,6 +9,7 @@ from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nextoffer.functions.dates import add_months
 from nextoffer.learning.classifiers import Classifier, Forest, Logistic, Neighbours
@@ -106,7 +107,9 @@ def item_propensity(purchases: DataFrame, folder: str, cutoff: date, months: int
     output = OutputFolder(purchases.sparkSession, folder)
     model, customers = fit_item_propensity(purchases, cutoff, months)
     scores = output.write("item_scores", model.score(customers))
-    output.write("item_quality", classifier_quality(scores, ["item"]).drop("f1"))
+    # Scores within 0.1% of each other count as tied, so the report sorts a small histogram.
+    binned = scores.withColumn("score", F.floor(F.log1p(F.col("score") * 1e12) * 1000))
+    output.write("item_quality", classifier_quality(binned, ["item"]).drop("f1"))
     return scores
 
 

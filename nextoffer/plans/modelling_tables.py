@@ -4,11 +4,9 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from nextoffer.operators.bookings import bookings, one_hot_counts, rolling_booking_counts
 from nextoffer.operators.features import complete_purchases, customer_features
-from nextoffer.session import checkpoint
 from nextoffer.sources.storage import OutputFolder
 
 
@@ -33,14 +31,6 @@ def backfill_booking_counts(
 
     Other cut-offs are left as they are.
     """
-    spark = cleaned.sparkSession
-    table = OutputFolder(spark, f"{folder}/rolling_bookings")
-    counts = checkpoint(rolling_booking_counts(cleaned, cutoffs, months))
-    writer = counts.write.option("partitionOverwriteMode", "dynamic").partitionBy("cutoff")
-    writer.parquet(table.root, mode="overwrite")
-
-    # A dynamic overwrite would leave the old rows of a cut-off that now has none.
-    filled = counts.agg(F.collect_set("cutoff")).first()[0]
-    for cutoff in set(cutoffs).difference(filled):
-        table.write(f"cutoff={cutoff}", counts.drop("cutoff").limit(0))
-    return spark.read.schema(counts.schema).parquet(table.root).select(*counts.columns)
+    counts = rolling_booking_counts(cleaned, cutoffs, months)
+    output = OutputFolder(cleaned.sparkSession, folder)
+    return output.write_days("rolling_bookings", counts, "cutoff", cutoffs)

@@ -63,7 +63,7 @@ def train_and_recommend(
 
     built = build_histories(clean_subscriptions(spark.read.parquet(export_path), rules), rules)
     output.run_once("histories", inputs, lambda: output.write("histories", built))
-    histories = spark.read.schema(built.schema).parquet(output.path("histories"))
+    histories = output.read_like("histories", built)
     stamp = as_of(histories).first().stamp
 
     output.run_once(MODEL_TABLE, inputs, lambda: save_model(train_model(histories, rules), folder))

@@ -15,6 +15,7 @@ _RECORD = ("source_order", "subscription_id", "customer_id", "item")
 
 PRICE_SQL = """CASE WHEN regexp_full_match(monthly_price, ' *-?[0-9]{1,9}([,.][0-9]+)? *')
     THEN replace(trim(monthly_price), ',', '.')::DOUBLE END"""
+CENTS_SQL = "round(replace(trim(monthly_price), ',', '.')::DECIMAL(33, 24) * 100)"
 ACTIVE_SQL = """coalesce(status IN
     ('Ativo', 'Atendido', 'Em ativação', 'Aguardando ativação'), false)"""
 STATE_SQL = f"CASE WHEN {ACTIVE_SQL} THEN 'ativo' ELSE 'inativo' END"

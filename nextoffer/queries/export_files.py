@@ -64,7 +64,7 @@ SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The times on each of those lines; impossible and day-first dates are null."""
+    """The times on each kept line of the archive; impossible and day-first dates are null."""
     records = archived_records(tables.export_lines(spark, data_dir))
     return records.select("file_name", "line_no", *_TIMES)
 

@@ -10,7 +10,7 @@ from nextoffer.operators import bookings, features
 from nextoffer.operators.correlation import kendall_tau
 from nextoffer.plans import modelling_tables
 from nextoffer.queries import inputs
-from nextoffer.queries.cleaning import CLEANED_SQL
+from nextoffer.queries.cleaning import CENTS_SQL, CLEANED_SQL
 from nextoffer.queries.inputs import CUTOFF, WINDOW_MONTHS
 from nextoffer.session import fresh_folder
 from nextoffer.sources import tables
@@ -43,7 +43,7 @@ def one_hot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def booking_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells of that table, zeros included."""
+    """Each customer's purchases of each product in the booking window, zeros included."""
     return bookings.unpivot_counts(one_hot_counts(spark, data_dir))
 
 
@@ -82,8 +82,7 @@ WITH purchases AS ({PURCHASES_SQL}), later AS (
     SELECT customer_id, count(*) AS n FROM purchases WHERE {IN_WINDOW_SQL} GROUP BY customer_id
 )
 SELECT customer_id, count(*) AS owned, count(*) FILTER (installed_at >= '2016-01-01') AS recent,
-       sum(round(replace(trim(monthly_price), ',', '.')::DECIMAL(33, 24) * 100))::BIGINT
-           AS spend_cents,
+       sum({CENTS_SQL})::BIGINT AS spend_cents,
        datediff('month', min(installed_at), DATE '2017-01-01')::INT AS tenure_months,
        datediff('month', max(installed_at), DATE '2017-01-01')::INT AS idle_months,
        coalesce(max(n), 0) AS bought

@@ -158,7 +158,7 @@ FROM ({POSITIONS_SQL}) WHERE position < 11 GROUP BY customer_id"""
 
 
 def attach_next_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each history together with that slot. One aggregation gives both, so no join is needed."""
+    """Each history with the slot that its next purchase would fill, from one aggregation."""
     return inputs.histories(spark, data_dir).select("customer_id", as_json("items"), "next_level")
 
 
@@ -176,7 +176,7 @@ PIVOT_HISTORY_SQL = f"SELECT customer_id, {_SLOTS_SQL} FROM ({HISTORIES_SQL})"
 
 
 def pad_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same with the empty slots spelled out."""
+    """Histories with a column for each slot, and the empty slots spelled out."""
     return histories.pad_histories(pivot_history(spark, data_dir))
 
 

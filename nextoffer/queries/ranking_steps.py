@@ -74,7 +74,7 @@ JOIN ({TRANSITIONS_SQL}) other USING (level) WHERE own.prefix <> other.prefix GR
 
 
 def complement_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those counts as percentages of everything that followed the other histories."""
+    """For each history, each product's percentage of what followed all other histories."""
     table = inputs.ranking(spark, data_dir).table()
     return _pairs(table.where(F.col("complement_share") > 0), "complement_share")
 
@@ -90,7 +90,7 @@ def _comparable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both shares, for the products that followed a history and also some other."""
+    """A product's share after a history and after the others, where it followed both."""
     return _pairs(_comparable(spark, data_dir), "share", "complement_share")
 
 
@@ -100,7 +100,7 @@ JOIN ({COMPLEMENT_SHARE_SQL}) USING (level, prefix, next_item)"""
 
 
 def lift_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ratio of those two shares."""
+    """A product's share after a history, divided by its share after the other histories."""
     return _pairs(_comparable(spark, data_dir), "lift")
 
 
@@ -109,7 +109,7 @@ SELECT level, prefix, next_item, share / complement_share AS lift FROM ({JOIN_SH
 
 
 def assign_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each such product's tier, and the score that orders it there: its lift or its share."""
+    """The tier of each product that has a lift, and the lift or share that orders it there."""
     score = F.when(F.col("tier") == 1, F.col("lift")).otherwise(F.col("share"))
     return _pairs(_comparable(spark, data_dir), "tier", score.alias("score"))
 
@@ -129,7 +129,7 @@ RANK_CANDIDATES_SQL = f"SELECT {_PAIR_SQL}, tier, rank FROM ({RANKING_SQL}) WHER
 
 
 def backfill_popular(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rest of each list, with the popularity that orders it."""
+    """The products that fill up each list, with the popularity that orders them."""
     table = inputs.ranking(spark, data_dir).table()
     return _pairs(table.where(F.col("tier") == 3), "n_item", "rank")
 

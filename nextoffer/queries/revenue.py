@@ -1,4 +1,4 @@
-"""Prices, billing periods, tenures and renewals."""
+"""Prices, billing periods, tenures, renewals and retention."""
 
 from datetime import date
 
@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from nextoffer.functions import dates
 from nextoffer.functions.billing import period_months
-from nextoffer.operators import percentiles, revenue
+from nextoffer.operators import percentiles, retention, revenue
 from nextoffer.operators.cleaning import with_price
 from nextoffer.queries import inputs
-from nextoffer.queries.cleaning import CLEANED_SQL, PRICED_SQL
+from nextoffer.queries.cleaning import CENTS_SQL, CLEANED_SQL, EXCLUDED_SQL, ITEM_SQL, PRICED_SQL
 from nextoffer.session import checkpoint
 from nextoffer.sources.tables import subscriptions
 
 CURVE = (1, 5, 10, 25, 50, 75, 90, 95, 99)
-RENEWALS_FROM, RENEWAL_MONTHS = date(2017, 11, 1), 5
+AFTER_EXPORT = date(2017, 11, 1)
+RENEWAL_MONTHS = 5
 
 PERIOD_SQL = """CASE billing_period WHEN 'Trienal' THEN 36 WHEN 'Anual' THEN 12
     WHEN 'Semestral' THEN 6 WHEN 'Trimestral' THEN 3 ELSE 1 END"""
@@ -84,7 +85,7 @@ FROM ({CLEANED_SQL}) WHERE item IS NOT NULL GROUP BY ALL"""
 
 def renewal_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The renewals due in the months after the export, with their amounts."""
-    return revenue.renewal_schedule(inputs.cleaned(spark, data_dir), RENEWALS_FROM, RENEWAL_MONTHS)
+    return revenue.renewal_schedule(inputs.cleaned(spark, data_dir), AFTER_EXPORT, RENEWAL_MONTHS)
 
 
 RENEWAL_SCHEDULE_SQL = f"""
@@ -98,6 +99,53 @@ FROM (
 WHERE renews_at >= '2017-11-01' AND renews_at < '2018-04-01'"""
 
 
+def subscription_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, the share of subscriptions that outlive each month of age."""
+    return retention.survival_curves(subscriptions(spark, data_dir), AFTER_EXPORT)
+
+
+LIFETIMES_SQL = f"""
+SELECT {ITEM_SQL} AS item, CASE WHEN price > 0 THEN {CENTS_SQL} END AS cents, installed_at,
+       CASE WHEN reactivated_at >= deactivated_at AND reactivated_at < '2017-11-01' THEN NULL
+            WHEN deactivated_at < '2017-11-01' THEN deactivated_at END AS stopped_at
+FROM (FROM ({PRICED_SQL})
+      QUALIFY source_order = max(source_order) OVER (PARTITION BY subscription_id))
+WHERE subscription_id IS NOT NULL AND item IS NOT NULL AND NOT {EXCLUDED_SQL} AND cents > 0
+  AND installed_at < '2017-11-01' AND coalesce(deactivated_at >= installed_at, true)"""
+SUBSCRIPTION_SURVIVAL_SQL = f"""
+WITH ages AS (
+    SELECT *, datediff('month', installed_at, coalesce(stopped_at, DATE '2017-11-01')) AS age
+    FROM ({LIFETIMES_SQL})
+), months AS (
+    SELECT item, age_months, count(*) AS at_risk,
+           count(stopped_at) FILTER (age = age_months) AS stopped
+    FROM (SELECT *, unnest(range(age + 1))::INT AS age_months FROM ages)
+    GROUP BY item, age_months HAVING min(age) = age_months
+)
+SELECT *, product(1 - stopped / at_risk) OVER (PARTITION BY item ORDER BY age_months) AS survival
+FROM months"""
+
+
+def recurring_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product and month, the monthly revenue that was gained, lost and left running."""
+    return retention.recurring_revenue(subscriptions(spark, data_dir), AFTER_EXPORT)
+
+
+RECURRING_REVENUE_SQL = f"""
+WITH gains AS (
+    SELECT item, date_trunc('month', installed_at)::DATE AS month, sum(cents) AS gained
+    FROM ({LIFETIMES_SQL}) GROUP BY ALL
+), losses AS (
+    SELECT item, date_trunc('month', stopped_at)::DATE AS month, sum(cents) AS lost
+    FROM ({LIFETIMES_SQL}) WHERE stopped_at IS NOT NULL GROUP BY ALL
+)
+SELECT item, month, coalesce(gained, 0)::BIGINT AS gained_cents,
+       coalesce(lost, 0)::BIGINT AS lost_cents,
+       (sum(gained_cents - lost_cents) OVER (PARTITION BY item ORDER BY month))::BIGINT
+           AS running_cents
+FROM gains FULL JOIN losses USING (item, month)"""
+
+
 def tenure_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar-month distances between the dates of every exported record."""
     records = revenue.with_tenures(subscriptions(spark, data_dir))

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextoffer.functions.lists import as_json
-from nextoffer.operators import scoring
+from nextoffer.operators import scoring, smoothing
 from nextoffer.plans import recommendation
 from nextoffer.queries import inputs
 from nextoffer.queries.cleaning import CLEANED_SQL, EXCLUDED_SQL
 from nextoffer.queries.histories import AS_OF_DATE_SQL, HISTORIES_SQL
 from nextoffer.queries.matrix import IMPORT_STORED_MATRIX_SQL, STORED_LISTS_SQL
-from nextoffer.queries.training import MODEL_SQL, RANKING_SQL
+from nextoffer.queries.training import MODEL_SQL, RANKING_SQL, TRANSITIONS_SQL
 from nextoffer.session import fresh_folder
 from nextoffer.sources.tables import stored_matrix, subscriptions, table_path
 
@@ -55,7 +55,7 @@ FROM ({HISTORIES_SQL}) JOIN stored_matrix USING (history_key)"""
 
 
 def export_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same rows as another system reads them back from the dated CSV."""
+    """Each matched customer's ranks, as another system reads them back from the dated CSV."""
     return recommendation.export_recommendations(
         inputs.cleaned(spark, data_dir), stored_matrix(spark, data_dir), fresh_folder(spark, "csv")
     )
@@ -133,6 +133,32 @@ WITH RECURSIVE series(customer_id, step, item, assumed) AS (
 SELECT customer_id, step, item FROM series WHERE step > 0"""
 
 
+def smoothed_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's three likeliest next products, leaning on peers where a history is rare."""
+    return smoothing.smoothed_offers(inputs.histories(spark, data_dir))
+
+
+SMOOTHED_OFFERS_SQL = f"""
+WITH counts AS (SELECT prefix, prefix[-1] AS last, next_item AS item, n FROM ({TRANSITIONS_SQL})),
+chances AS (
+    SELECT customer_id, item,
+           (coalesce(n_last, 0) + 50 * overall) / (coalesce(all_last, 0) + 50) AS after_last,
+           (coalesce(n, 0) + 50 * after_last) / (coalesce(all_own, 0) + 50) AS chance
+    FROM (SELECT *, prefix[-1] AS last, unnest((SELECT list(DISTINCT item) FROM counts)) AS item
+          FROM ({HISTORIES_SQL}))
+    JOIN (SELECT item, sum(n) / sum(sum(n)) OVER () AS overall FROM counts GROUP BY item)
+        USING (item)
+    LEFT JOIN (SELECT last, item, sum(n) AS n_last FROM counts GROUP BY ALL) USING (last, item)
+    LEFT JOIN (SELECT last, sum(n) AS all_last FROM counts GROUP BY ALL) USING (last)
+    LEFT JOIN (SELECT prefix, item, n FROM counts) USING (prefix, item)
+    LEFT JOIN (SELECT prefix, sum(n) AS all_own FROM counts GROUP BY ALL) USING (prefix)
+)
+SELECT customer_id,
+       row_number() OVER (PARTITION BY customer_id ORDER BY chance DESC, item)::INT AS place,
+       item, chance
+FROM chances QUALIFY place <= 3"""
+
+
 def explain_top_offer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's first recommendation, with the evidence behind it."""
     return scoring.explain_top_offer(inputs.cleaned(spark, data_dir))

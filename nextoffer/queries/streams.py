@@ -1,7 +1,5 @@
 """The streaming jobs run as a backfill: a stored feed is replayed through them to its end."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from nextoffer.functions.lists import as_json
@@ -18,20 +16,25 @@ from nextoffer.session import fresh_folder
 from nextoffer.sources.tables import stored_matrix, subscription_updates, subscriptions
 from nextoffer.streaming import updates
 from nextoffer.streaming.exports import ExportLoader
-from nextoffer.streaming.feeds import replay_stream
+from nextoffer.streaming.feeds import files_per_trigger, replay_stream
+
+_NOT_READ = ("service_ref", "deactivated_at", "ended_at", "reactivated_at", "first_service_at")
+
+
+def _stream(feed: DataFrame) -> DataFrame:
+    folder = fresh_folder(feed.sparkSession, "feed")
+    return replay_stream(feed.drop(*_NOT_READ), REPLAY_BATCHES, folder)
 
 
 def _update_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    feed = subscription_updates(spark, data_dir)
-    return replay_stream(feed, "delivered_at", REPLAY_BATCHES, fresh_folder(spark, "feed"))
+    return _stream(subscription_updates(spark, data_dir))
 
 
 def stream_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per file and state, kept while export files are loaded as they arrive."""
     files = export_folder(spark, data_dir)
-    count = len(spark.read.text(files, recursiveFileLookup=True).inputFiles())
     loader = ExportLoader(spark, fresh_folder(spark, "loaded"))
-    loader.start(files, max(math.ceil(count / REPLAY_BATCHES), 1)).awaitTermination()
+    loader.start(files, files_per_trigger(spark, files, REPLAY_BATCHES)).awaitTermination()
     return loader.read()
 
 
@@ -70,10 +73,8 @@ FROM ({UPDATED_HISTORIES_SQL}) JOIN ({STORED_LISTS_SQL}) USING (history_key)"""
 
 def stream_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transition counts, kept current while the export streams in and overturns earlier counts."""
-    export = subscriptions(spark, data_dir)
-    stream = replay_stream(export, "source_order", REPLAY_BATCHES, fresh_folder(spark, "feed"))
     counts = TransitionCounts(spark, fresh_folder(spark, "counts"))
-    updates.follow_export(counts, stream).awaitTermination()
+    updates.follow_export(counts, _stream(subscriptions(spark, data_dir))).awaitTermination()
     return counts.read().withColumn("prefix", as_json("prefix"))
 
 

@@ -23,11 +23,9 @@ from nextoffer.streaming.feeds import replay_deliveries
 
 def merge_subscription_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned table after upserting the late and repeated deliveries in arrival order."""
-    folder = fresh_folder(spark, "merge-updates")
-    deliveries = replay_deliveries(
-        subscription_updates(spark, data_dir), "delivered_at", REPLAY_BATCHES, f"{folder}/feed"
-    )
-    return merge_updates(subscriptions(spark, data_dir), deliveries, folder)
+    feed = subscription_updates(spark, data_dir)
+    deliveries = replay_deliveries(feed, "delivered_at", REPLAY_BATCHES)
+    return merge_updates(subscriptions(spark, data_dir), deliveries, fresh_folder(spark, "merged"))
 
 
 MERGE_SUBSCRIPTION_UPDATES_SQL = f"""

@@ -2,7 +2,10 @@
 
 import json
 import logging
-from collections.abc import Callable, Sequence
+import posixpath
+import uuid
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,8 +45,9 @@ def fingerprint(spark: SparkSession, path: str) -> int | None:
 class OutputFolder:
     """The folder that a job writes its named tables and reports into.
 
-    Writing a table again replaces it, so a rerun after a stop leaves one complete copy. The folder
-    itself, and anything else in it, is left alone.
+    A rerun leaves one complete output under each name. An earlier one, finished or not, stays in
+    place until its successor is complete and then moves to ``_replaced``. Nothing is deleted;
+    expiring ``_replaced`` and ``_staging`` is left to the storage's retention rules.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -54,20 +58,42 @@ class OutputFolder:
         """Where the output called ``name`` lies."""
         return f"{self.root}/{name}"
 
+    def publish(self, name: str, save: Callable[[str], None]) -> str:
+        """Have ``save`` fill a folder that does not exist yet, and make it the output ``name``."""
+        if _exists(self.spark, self.path(name)):
+            staged = self._unused_path("_staging")
+            save(staged)
+            self._swap_in(staged, name)
+        else:
+            save(self.path(name))
+        return self.path(name)
+
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``df`` as Parquet and return the stored table."""
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(self.path(name))
-        stored = self.spark.read.schema(df.schema).parquet(self.path(name))
-        return stored.select(*df.columns) if partition_by else stored
+        self.publish(name, df.write.partitionBy(*partition_by).parquet)
+        return self.read_like(name, df)
+
+    def write_days(self, name: str, df: DataFrame, by: str, days: Iterable[date]) -> DataFrame:
+        """Replace the partitions for ``days``, also those that ``df`` has no rows for.
+
+        Returns the whole table, which is partitioned by the date column ``by``.
+        """
+        staged = self._unused_path("_staging")
+        df.write.partitionBy(by).parquet(staged)
+        _make_folder(self.spark, self.path(name))
+        for day in set(days):
+            self._swap_in(f"{staged}/{by}={day}", f"{name}/{by}={day}")
+        return self.read_like(name, df)
 
     def write_csv(self, name: str, df: DataFrame) -> DataFrame:
         """Store ``df`` as UTF-8 CSV parts with a header, and return what they read back as."""
-        df.write.csv(self.path(name), mode="overwrite", **_CSV_OPTIONS)
+        path = self.publish(name, df.write.options(**_CSV_OPTIONS).csv)
         # With an unused null marker the reader keeps quoted empty text apart from a missing value.
-        return self.spark.read.csv(
-            self.path(name), df.schema, multiLine=True, nullValue="\0", **_CSV_OPTIONS
-        )
+        return self.spark.read.csv(path, df.schema, multiLine=True, nullValue="\0", **_CSV_OPTIONS)
+
+    def read_like(self, name: str, df: DataFrame) -> DataFrame:
+        """The stored table ``name`` with the columns of ``df``, even if it has no rows."""
+        return self.spark.read.schema(df.schema).parquet(self.path(name)).to(df.schema.toNullable())
 
     def report(self, name: str, figures: dict) -> dict:
         """Log a few figures and keep them as ``<name>.json``."""
@@ -79,7 +105,7 @@ class OutputFolder:
     def run_once(self, name: str, inputs: object, write: Callable[[], object]) -> None:
         """Call ``write`` unless it has already produced ``name`` from the same ``inputs``.
 
-        The mark lies inside the output, so it disappears as soon as a rewrite begins.
+        The mark lies inside the output, so it leaves with the output when that is replaced.
         """
         mark = f"{self.path(name)}/_INPUTS"
         if _exists(self.spark, mark) and _read_text(self.spark, mark) == repr(inputs):
@@ -88,6 +114,13 @@ class OutputFolder:
         write()
         _write_text(self.spark, mark, repr(inputs))
 
+    def _swap_in(self, staged: str, name: str) -> None:
+        _move_if_there(self.spark, self.path(name), f"{self._unused_path('_replaced')}/{name}")
+        _move_if_there(self.spark, staged, self.path(name))
+
+    def _unused_path(self, area: str) -> str:
+        return self.path(f"{area}/{date.today()}-{uuid.uuid4().hex}")
+
 
 def _locate(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -99,6 +132,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def _make_folder(spark: SparkSession, path: str) -> None:
+    file_system, hadoop_path = _locate(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
+def _move_if_there(spark: SparkSession, source: str, target: str) -> None:
+    if not _exists(spark, source):
+        return
+    _make_folder(spark, posixpath.dirname(target))
+    file_system, source_path = _locate(spark, source)
+    if not file_system.rename(source_path, _locate(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
     file_system, hadoop_path = _locate(spark, path)
     stream = file_system.create(hadoop_path)

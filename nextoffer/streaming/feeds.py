@@ -1,10 +1,15 @@
 """Starting streams, and replaying an archived feed through them for a backfill."""
 
+import math
 from collections.abc import Callable
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from nextoffer.functions.dates import midnight
+
 
 def start(
     stream: DataFrame,
@@ -23,23 +28,30 @@ def start(
     return writer.start(checkpointLocation=f"{folder}/progress")
 
 
-def replay_deliveries(feed: DataFrame, arrival: str, batches: int, folder: str) -> list[DataFrame]:
-    """Cut a feed into up to ``batches`` deliveries of similar size, in ``arrival`` order."""
-    reader = feed.sparkSession.read.schema(feed.schema)
-    files, per_batch = _spool(feed, arrival, batches, folder)
-    return [reader.parquet(*files[i : i + per_batch]) for i in range(0, len(files), per_batch)]
-
+def replay_deliveries(feed: DataFrame, arrival: str, batches: int) -> list[DataFrame]:
+    """Cut a stored feed into deliveries that cover equal spans of the time column ``arrival``.
 
-def replay_stream(feed: DataFrame, arrival: str, batches: int, folder: str) -> DataFrame:
-    """The same deliveries as a stream. Spark takes up files by age, so in no fixed order."""
-    _, per_batch = _spool(feed, arrival, batches, folder)
+    The cuts depend on the data alone, so a restarted backfill meets the same deliveries.
+    """
+    seconds = F.timestamp_diff("second", midnight(date.min), F.col(arrival))
+    first, last = feed.agg(F.min(seconds), F.max(seconds)).first()
+    if first is None:
+        return []
+    span = (last - first) // batches + 1
+    starts = range(first, last + 1, span)
+    return [feed.where(seconds.between(begin, begin + span - 1)) for begin in starts]
+
+
+def replay_stream(feed: DataFrame, batches: int, folder: str) -> DataFrame:
+    """A stored feed as a stream of about ``batches`` batches, through files in a new ``folder``."""
+    rows_per_file = math.ceil(feed.count() / batches / max(feed.rdd.getNumPartitions(), 1))
+    feed.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     reader = feed.sparkSession.readStream.schema(feed.schema)
-    return reader.option("maxFilesPerTrigger", per_batch).parquet(folder)
+    limit = files_per_trigger(feed.sparkSession, folder, batches)
+    return reader.option("maxFilesPerTrigger", limit).parquet(folder)
 
 
-def _spool(feed: DataFrame, arrival: str, batches: int, folder: str) -> tuple[list[str], int]:
-    """Write the feed as files whose names follow arrival order; also say how many make a batch."""
-    per_batch = max(feed.rdd.getNumPartitions(), 1)
-    feed.repartitionByRange(batches * per_batch, arrival).write.parquet(folder)
-    spooled = feed.sparkSession.read.schema(feed.schema).parquet(folder)
-    return sorted(spooled.inputFiles()), per_batch
+def files_per_trigger(spark: SparkSession, folder: str, batches: int) -> int:
+    """How many files to take at a time to get through ``folder`` in ``batches`` batches."""
+    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True).inputFiles()
+    return max(math.ceil(len(files) / batches), 1)

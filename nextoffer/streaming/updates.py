@@ -75,11 +75,17 @@ class DailyActivity:
             "inactive": ~is_active(status, self.rules),
             "late": F.col("delivered_at") > due,
         }
-        counts = (
+        rows = (
             with_price(updates.dropna(subset=["item"]))
             .withColumns(flags)
             .select("update_id", F.col("changed_at").cast("date").alias("day"), "item", *flags)
-            .dropDuplicates(["update_id"])
+        )
+        # Streaming deduplication has no map-side step, so a flood of copies is thinned out first.
+        thinned = rows.mapInPandas(
+            lambda batches: (batch.drop_duplicates("update_id") for batch in batches), rows.schema
+        )
+        counts = (
+            thinned.dropDuplicates(["update_id"])
             .groupBy("day", "item")
             .agg(F.count("*").alias("updates"), *[F.count_if(name).alias(name) for name in flags])
         )

@@ -13,6 +13,7 @@ from nextoffer.operators.histories import build_histories
 from nextoffer.plans import modelling_tables, preparation, recommendation, training
 from nextoffer.session import shared_folder
 from nextoffer.sources.models import load_model
+from nextoffer.sources.storage import OutputFolder
 from tests.support import (
     assert_rows,
     by_key,
@@ -44,6 +45,18 @@ def stored(df, path):
     return str(path)
 
 
+def test_an_output_stays_until_its_successor_is_complete_and_is_never_deleted(spark, tmp_path):
+    output = OutputFolder(spark, str(tmp_path))
+    first = output.write("table", spark.range(1))
+    with pytest.raises(Exception, match="lost"):
+        output.write("table", spark.range(9).where("assert_true(id < 8, 'lost') IS NULL"))
+    assert_rows(first, [(0,)])
+
+    assert_rows(output.write("table", spark.range(5, 6)), [(5,)])
+    (replaced,) = tmp_path.glob("_replaced/*/table")
+    assert_rows(spark.read.parquet(str(replaced)), [(0,)])
+
+
 def test_scoring_files_writes_one_exact_dated_csv(spark, tmp_path):
     lines = ["1;1;Domínio;Ativo;1;;2017-03-01", "2;2;;Ativo;1", "3;3;Domínio;Ativo;1"]
     write_lines(tmp_path / "in" / "1.csv", lines)

@@ -4,12 +4,11 @@ from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from nextoffer.plans.incremental import Recommendations, TransitionCounts
+from nextoffer.streaming import feeds
 from nextoffer.streaming import updates as streams
 from nextoffer.streaming.exports import ExportLoader
-from nextoffer.streaming.feeds import replay_deliveries
 from tests.support import (
     EXPORT_SCHEMA,
     UPDATE_SCHEMA,
@@ -156,8 +155,18 @@ def test_each_file_is_loaded_once(spark, tmp_path):
     assert spark.read.parquet(str(out / "rejected_lines")).count() == 1
 
 
-def test_a_replay_keeps_every_row_in_arrival_order(spark, tmp_path):
-    feed = spark.range(100).select((99 - F.col("id")).alias("arrival"))
-    deliveries = replay_deliveries(feed, "arrival", 3, str(tmp_path / "feed"))
-    arrivals = [sorted(row.arrival for row in delivery.collect()) for delivery in deliveries]
-    assert len(arrivals) == 3 and sum(arrivals, []) == list(range(100))
+def test_deliveries_keep_every_row_in_arrival_order(spark):
+    times = [day(1) + timedelta(milliseconds=700 * i) for i in range(100)]
+    feed = frame(spark, [(time,) for time in reversed(times)], "at timestamp_ntz")
+    deliveries = feeds.replay_deliveries(feed, "at", 3)
+    arrivals = [sorted(row.at for row in delivery.collect()) for delivery in deliveries]
+    assert len(arrivals) == 3 and sum(arrivals, []) == times
+    assert feeds.replay_deliveries(feed.limit(0), "at", 3) == []
+
+
+def test_a_replayed_stream_brings_every_row_once_in_several_batches(spark, tmp_path):
+    stream, batches = feeds.replay_stream(spark.range(100), 3, str(tmp_path / "feed")), []
+    query = feeds.start(stream, lambda rows, _: batches.append(rows.collect()), str(tmp_path))
+    query.awaitTermination()
+    assert len(batches) == 3
+    assert sorted(row.id for batch in batches for row in batch) == list(range(100))
