@@ -23,10 +23,11 @@ class Scaler:
     @classmethod
     def fit(cls, customers: DataFrame) -> "Scaler":
         """Measure the features of ``customers``."""
-        means, deviations = customers.agg(
-            F.array(*map(F.avg, log_features())), F.array(*map(F.stddev_pop, log_features()))
-        ).first()
-        return cls(means, deviations)
+        means = [F.avg(value) for value in log_features()]
+        # Rounding can leave a constant with a deviation just above zero.
+        deviations = [F.when(F.min(v) < F.max(v), F.stddev_pop(v)) for v in log_features()]
+        measured = [F.array(*map(F.zeroifnull, values)) for values in (means, deviations)]
+        return cls(*customers.agg(*measured).first())
 
     def vector(self) -> Column:
         """The scaled features as an array; a constant feature becomes 0."""

@@ -12,15 +12,13 @@ TRACKED = ("customer_id", "item", "active", "price")
 
 
 def subscription_timeline(updates: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per period in which a subscription's tracked values held (a type 2 dimension).
-
-    A redelivered update equals the row before it, so it starts no version and needs no extra step.
-    """
+    """One row per period in which a subscription's tracked values held (a type 2 dimension)."""
     group, order = ["subscription_id"], ["update_id"]
     rows = (
         with_price(updates.dropna(subset=group))
         .withColumn("active", is_active(F.col("status"), rules))
         .select(*group, *order, *TRACKED, F.col("changed_at").alias("valid_from"))
+        .distinct()
     )
     values = F.struct(*TRACKED)
     starts = (

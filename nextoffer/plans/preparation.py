@@ -7,7 +7,7 @@ from nextoffer.operators.cleaning import clean_subscriptions, unreadable_prices
 from nextoffer.operators.histories import as_of, build_histories, wide_histories
 from nextoffer.operators.timeline import subscription_timeline
 from nextoffer.rules import DEFAULT_RULES, Rules
-from nextoffer.sources.export_files import read_export
+from nextoffer.sources.export_files import Export, read_export
 from nextoffer.sources.export_format import DEFAULT_FORMAT, ExportFormat
 from nextoffer.sources.storage import OutputFolder
 
@@ -25,26 +25,24 @@ CLEAN_COLUMNS = (
 def ingest_export(
     spark: SparkSession, export_folder: str, folder: str, layout: ExportFormat = DEFAULT_FORMAT
 ) -> DataFrame:
-    """Load export files into ``records``, with skipped lines in ``rejected_lines``.
-
-    ``ingest_report.json`` counts the skipped lines by reason and the unreadable values by column.
-    """
+    """Load export files into ``records``, set bad lines aside, and count unreadable values."""
     output = OutputFolder(spark, folder)
     export = read_export(spark, export_folder, layout)
+    store_rejected_lines(export, output)
     records = output.write("records", export.numbered_records())
-    rejected = output.write("rejected_lines", export.rejected())
 
     unreadable = records.select(F.explode("unreadable").alias("name")).groupBy("name").count()
-    output.report(
-        "ingest_report",
-        {
-            "rejected_lines": dict(rejected.groupBy("reason").count().collect()),
-            "unreadable_values": dict.fromkeys(layout.names, 0) | dict(unreadable.collect()),
-        },
-    )
+    output.report("unreadable_values", dict.fromkeys(layout.names, 0) | dict(unreadable.collect()))
     return records.drop("unreadable")
 
 
+def store_rejected_lines(export: Export, output: OutputFolder) -> DataFrame:
+    """Write the skipped lines as ``rejected_lines``, and report how many there are per reason."""
+    rejected = output.write("rejected_lines", export.rejected())
+    output.report("rejected_lines", dict(rejected.groupBy("reason").count().collect()))
+    return rejected
+
+
 def store_clean(records: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Write ``clean_subscriptions``, and the records with a bad price as ``unreadable_prices``."""
     output = OutputFolder(records.sparkSession, folder)

@@ -8,13 +8,16 @@ from nextoffer.operators.histories import as_of, build_histories
 from nextoffer.operators.matrix import list_width, matrix_lists, rank_columns, widen
 from nextoffer.operators.ranking import train_model
 from nextoffer.operators.scoring import campaign_audiences, matrix_rows, score_customers
-from nextoffer.plans.preparation import ingest_export
+from nextoffer.plans.preparation import store_rejected_lines
 from nextoffer.rules import DEFAULT_RULES, Rules
 from nextoffer.session import checkpoint
+from nextoffer.sources.export_files import LINE_ORDER, read_export
 from nextoffer.sources.export_format import DEFAULT_FORMAT, ExportFormat
 from nextoffer.sources.models import MODEL_TABLE, load_model, save_model
 from nextoffer.sources.storage import OutputFolder, fingerprint
 
+_SCORING_FIELDS = ("customer_id", "subscription_id", "item", "status", "price", "installed_at")
+
 
 def export_name(stamp: str | None) -> str:
     """The name of the CSV output for histories that run up to the date ``stamp``."""
@@ -32,11 +35,12 @@ def recommend_from_files(
     """The scoring job: export files and a wide matrix in, a dated CSV of ranked products out.
 
     Returns the exported rows with the date ``stamp``. Customers whose key the matrix lacks get no
-    row. The typed records, rejected lines and reports are stored beside the CSV.
+    row. The rejected lines and the reports are stored beside the CSV.
     """
     matrix = spark.read.parquet(matrix_path)
-    records = ingest_export(spark, export_folder, folder, layout)
-    cleaned = clean_subscriptions(records, rules, order=["file_name", "record_no"])
+    export = read_export(spark, export_folder, layout, _SCORING_FIELDS)
+    store_rejected_lines(export, OutputFolder(spark, folder))
+    cleaned = clean_subscriptions(export.records(), rules, order=LINE_ORDER)
     return export_recommendations(cleaned, matrix, folder, rules)
 
 

@@ -1,5 +1,7 @@
 """Export files in a folder, read in parallel splits without losing the order of their lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -14,6 +16,8 @@ from nextoffer.sources.export_format import (
     parse_lines,
 )
 
+LINE_ORDER = ("file_name", "volume", "block", "seq")
+
 _VOLUME_PATH = r"/file_name=([^/]+)/volume=([0-9]+)/[^/]+\z"
 
 
@@ -33,12 +37,21 @@ def scan_files(
 
 
 class Export:
-    """The lines of a file scan, parsed once, as records and rejected lines."""
+    """The lines of a file scan, parsed once, as records and rejected lines.
+
+    Records have the typed fields and the names of the ``unreadable`` ones, or only ``columns``.
+    """
 
-    def __init__(self, scanned: DataFrame, layout: ExportFormat = DEFAULT_FORMAT):
-        self._columns = [*layout.names, "unreadable"]
-        in_order = scanned.withColumn("seq", F.monotonically_increasing_id())
-        self._lines = checkpoint(parse_lines(in_order, layout))
+    def __init__(
+        self,
+        scanned: DataFrame,
+        layout: ExportFormat = DEFAULT_FORMAT,
+        columns: Sequence[str] | None = None,
+    ):
+        self._columns = columns or [*layout.names, "unreadable"]
+        lines = parse_lines(scanned.withColumn("seq", F.monotonically_increasing_id()), layout)
+        lines = lines.select("path", "block", "seq", "shape", "line", *self._columns)
+        self._lines = checkpoint(lines)
         self._files = checkpoint(_describe_files(self._lines))
 
     def files(self) -> DataFrame:
@@ -46,11 +59,11 @@ class Export:
         return self._files.select("file_name")
 
     def records(self) -> DataFrame:
-        """The kept lines as typed fields, with the names of those that are ``unreadable``."""
-        return self._after_header(is_kept()).select("file_name", *self._columns)
+        """The kept lines, with the ``LINE_ORDER`` columns that sort them as in the export."""
+        return self._after_header(is_kept()).select(*LINE_ORDER, *self._columns)
 
     def numbered_records(self) -> DataFrame:
-        """The same with ``record_no``, which counts from 1 in each file.
+        """The kept lines, with their ``file_name`` and a ``record_no`` from 1 in each file.
 
         The checkpoint holds each block's lines in order, so only per-block counts are shuffled.
         """
@@ -81,9 +94,14 @@ class Export:
         return lines.where(~_is_header())
 
 
-def read_export(spark: SparkSession, folder: str, layout: ExportFormat = DEFAULT_FORMAT) -> Export:
+def read_export(
+    spark: SparkSession,
+    folder: str,
+    layout: ExportFormat = DEFAULT_FORMAT,
+    columns: Sequence[str] | None = None,
+) -> Export:
     """Read all export files in ``folder``."""
-    return Export(scan_files(spark.read, folder, layout), layout)
+    return Export(scan_files(spark.read, folder, layout), layout, columns)
 
 
 def _describe_files(lines: DataFrame) -> DataFrame:

@@ -109,8 +109,8 @@ class KeyedTable:
             if in_range and is_complete(self.spark, self._folder.path(name)):
                 yield version, name
 
-    def _scan(self, names: list[str], schema_of: str | None = None) -> DataFrame:
-        newest = schema_of or names[0]
+    def _scan(self, names: list[str]) -> DataFrame:
+        newest = names[0]
         if newest not in self._schemas:
             self._schemas[newest] = self.spark.read.parquet(self._folder.path(newest)).schema
         return self.spark.read.schema(self._schemas[newest]).parquet(*map(self._folder.path, names))

@@ -1,5 +1,6 @@
 """Builders for small made-up tables, and comparisons of results."""
 
+import json
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -82,6 +83,11 @@ def write_lines(path, lines):
     Path(path).write_bytes("".join(f"{line}\n" for line in ["header", *lines]).encode("latin-1"))
 
 
+def report(folder, name):
+    """The figures that a job reported under that name."""
+    return json.loads((folder / f"{name}.json").read_text("utf-8"))
+
+
 def in_order(rows):
     """Rows as tuples in a fixed order that rounding noise does not affect."""
     return sorted(map(tuple, rows), key=lambda row: repr([v for v in row if type(v) is not float]))

@@ -1,4 +1,3 @@
-import json
 import random
 from datetime import datetime
 
@@ -8,7 +7,7 @@ from nextoffer.plans.preparation import ingest_export
 from nextoffer.sources.export_archive import audit_archive, unpack_archive
 from nextoffer.sources.export_files import read_export
 from nextoffer.sources.export_format import ExportFormat
-from tests.support import assert_rows, frame, write_lines
+from tests.support import assert_rows, frame, report, write_lines
 
 ARCHIVE_SCHEMA = "file_name string, line_no long, raw_line binary"
 
@@ -44,9 +43,9 @@ def test_lines_are_kept_padded_or_set_aside(spark, tmp_path):
         spark.read.parquet(str(tmp_path / "out" / "rejected_lines")),
         [("a+b c.csv", reason, DAMAGED_LINES[index]) for index, reason in reasons.items()],
     )
-    report = json.loads((tmp_path / "out" / "ingest_report.json").read_text())
-    assert report["rejected_lines"] == {"too_long": 1, "bad_quotes": 3}
-    unreadable = {name: count for name, count in report["unreadable_values"].items() if count}
+    assert report(tmp_path / "out", "rejected_lines") == {"too_long": 1, "bad_quotes": 3}
+    per_column = report(tmp_path / "out", "unreadable_values")
+    unreadable = {name: count for name, count in per_column.items() if count}
     assert unreadable == {"customer_id": 1, "price": 1, "installed_at": 1}
 
 

@@ -1,5 +1,4 @@
 import csv
-import json
 from datetime import date, datetime
 from types import SimpleNamespace
 
@@ -18,9 +17,11 @@ from tests.support import (
     assert_rows,
     by_key,
     export_of,
+    frame,
     matrix_of,
     purchases_of,
     record,
+    report,
     write_lines,
 )
 
@@ -32,10 +33,6 @@ def csv_rows(folder):
     return [row for part in parts for row in csv.DictReader(part.read_text("utf-8").splitlines())]
 
 
-def report(folder, name):
-    return json.loads((folder / f"{name}.json").read_text())
-
-
 def part_files(folder):
     return set(folder.rglob("part-*"))
 
@@ -57,6 +54,13 @@ def test_an_output_stays_until_its_successor_is_complete_and_is_never_deleted(sp
     assert_rows(spark.read.parquet(str(replaced)), [(0,)])
 
 
+def test_any_text_survives_csv(spark, tmp_path):
+    texts = [None, "", " ", "#a", '"', '""', "a\\", '\\"', "a\nb", "a\r\nb", "\r", "\t", "null"]
+    rows = [(text, number, text) for number, text in enumerate(texts)]
+    table = frame(spark, rows, "first string, number long, last string")
+    assert_rows(OutputFolder(spark, str(tmp_path)).write_csv("texts", table), rows)
+
+
 def test_scoring_files_writes_one_exact_dated_csv(spark, tmp_path):
     lines = ["1;1;Domínio;Ativo;1;;2017-03-01", "2;2;;Ativo;1", "3;3;Domínio;Ativo;1"]
     write_lines(tmp_path / "in" / "1.csv", lines)

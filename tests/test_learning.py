@@ -1,6 +1,5 @@
 """Learned models: held-out accuracy on the sample tables, and brute force on small rows."""
 
-import json
 from datetime import date, datetime
 
 import numpy as np
@@ -29,6 +28,7 @@ from tests.support import (
     frame,
     purchases_of,
     record,
+    report,
     roc_area,
 )
 
@@ -80,7 +80,7 @@ def test_buy_again_scores_beat_recency(spark, sample, customers, tmp_path):
     assert scored.score.between(0, 1).all() and (scored.label == (scored.bought > 0)).all()
     area = roc_area(scored.score, scored.label)
     assert area >= roc_area(scored.recent, scored.label) + 0.02
-    assert json.loads((tmp_path / "quality.json").read_text())["auc"] == pytest.approx(area)
+    assert report(tmp_path, "quality")["auc"] == pytest.approx(area)
 
 
 def test_folds_are_stratified_and_beat_recency(spark, sample, customers, tmp_path):
