@@ -2,46 +2,52 @@
 
 import argparse
 import logging
+import tomllib
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from nextoffer.plans import preparation, recommendation, training
 from nextoffer.plans.incremental import Recommendations
 from nextoffer.queries import named_queries
+from nextoffer.rules import Rules
 from nextoffer.session import build_session
+from nextoffer.sources.export_format import DEFAULT_FORMAT, ExportFormat
 from nextoffer.streaming.exports import ExportLoader
 from nextoffer.streaming.updates import follow_updates
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load delimited export files into a typed table, setting bad lines aside."""
-    preparation.ingest_export(spark, args.export_folder, args.output)
+    preparation.ingest_export(spark, args.export_folder, args.output, args.layout)
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train a model of ranked next products on a Parquet export."""
-    training.train(spark.read.parquet(args.export), args.output, args.levels)
+    training.train(spark.read.parquet(args.export), args.output, args.levels, args.rules)
 
 
 def train_matrix(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train the wide matrix that scoring loads."""
-    training.train_wide_matrix(spark.read.parquet(args.export), args.output)
+    training.train_wide_matrix(spark.read.parquet(args.export), args.output, args.rules)
 
 
 def recommend(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score export files with a wide matrix and write the dated CSV."""
-    recommendation.recommend_from_files(spark, args.export_folder, args.matrix, args.output)
+    recommendation.recommend_from_files(
+        spark, args.export_folder, args.matrix, args.output, args.rules, args.layout
+    )
 
 
 def train_and_recommend(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train on a Parquet export, score it and write the dated CSV; resumes after a stop."""
-    recommendation.train_and_recommend(spark, args.export, args.output)
+    recommendation.train_and_recommend(spark, args.export, args.output, args.rules)
 
 
 def watch_exports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load export files as they arrive, each exactly once."""
-    loader = ExportLoader(spark, args.output)
+    loader = ExportLoader(spark, args.output, args.rules, args.layout)
     loader.start(args.export_folder, interval=args.every).awaitTermination()
 
 
@@ -50,7 +56,7 @@ def watch_updates(spark: SparkSession, args: argparse.Namespace) -> None:
     export = spark.read.parquet(args.export)
     schema = export.withColumnRenamed("source_order", "update_id").schema
     updates = spark.readStream.schema(schema).parquet(args.update_folder)
-    published = Recommendations(spark.read.parquet(args.matrix), args.output)
+    published = Recommendations(spark.read.parquet(args.matrix), args.output, args.rules)
     follow_updates(published, export, updates, args.every).awaitTermination()
 
 
@@ -67,6 +73,7 @@ def build_parser() -> argparse.ArgumentParser:
     """A sub-command for each job."""
     parser = argparse.ArgumentParser(prog="nextoffer", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
+    parser.add_argument("--settings", help="a TOML file of business rules and the file format")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(job: Callable, *paths: str) -> argparse.ArgumentParser:
@@ -93,9 +100,20 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def read_settings(path: str | None) -> tuple[Rules, ExportFormat]:
+    """The ``[rules]`` and ``[format]`` of a TOML file; what it leaves out keeps its default."""
+    settings = tomllib.loads(Path(path).read_text("utf-8")) if path else {}
+    layout = {"columns": DEFAULT_FORMAT.names} | settings.get("format", {})
+    return Rules(**settings.get("rules", {})), ExportFormat.with_columns(**layout)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments and run the job. Its reports go to the log."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if args.settings and args.job is query:
+        parser.error("named queries always use the default settings")
+    args.rules, args.layout = read_settings(args.settings)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("nextoffer").setLevel(logging.INFO)
     args.job(build_session(args.master), args)

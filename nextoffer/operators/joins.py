@@ -1,5 +1,6 @@
 """Joins for keys that many rows share, such as a one-product history or a reseller's id."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from nextoffer.session import checkpoint
 BROADCAST_LIMIT_SETTING = "spark.nextoffer.broadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 32
+_SAMPLE_PER_SALT = 100
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -18,13 +20,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     Spark's own estimate goes by file size, which understates repetitive product lists many times
     over. Measuring scans the table, so pass one that is stored or checkpointed.
     """
-    settings = table.sparkSession.conf
-    limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
     # Counting stored rows is cheap, and rules out a large table without reading its columns.
-    if table.inputFiles() and table.count() * _ROW_OVERHEAD_BYTES > limit:
+    if table.inputFiles() and table.count() * _ROW_OVERHEAD_BYTES > _broadcast_limit(table):
         return False
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= _broadcast_limit(table)
 
 
 def lookup_join(
@@ -34,33 +34,49 @@ def lookup_join(
     how: str = "inner",
     facts_stored: bool = False,
 ) -> DataFrame:
-    """Join ``facts``, however skewed, to a ``table`` with few rows per key.
+    """Join ``facts``, however skewed, to a stored or checkpointed ``table`` with few rows per key.
 
-    A small table is broadcast. Otherwise both sides are shuffled, and the facts of each hot key
-    are spread over several tasks. ``how`` is inner, left, left_semi or left_anti. Finding hot keys
-    takes a pass over the facts, so they are checkpointed unless ``facts_stored`` says that reading
-    them again is cheap.
+    A small table is broadcast. Otherwise both sides are shuffled, with the facts of each hot key
+    spread over several tasks; if the facts are few, the table is first filtered to their keys.
+    ``how`` is inner, left, left_semi or left_anti. A shuffled join reads the facts several times,
+    so it checkpoints them unless ``facts_stored`` says that reading them again is cheap.
     """
     on = list(on)
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), on, how)
-    return _salted_join(facts if facts_stored else checkpoint(facts), table, on, how)
-
-
-def _salted_join(facts: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows_per_salt = facts.count() // (4 * partitions) + 1
-    key = F.struct(*on)
-    # Each of these keys holds over 1 / (4 * partitions) of the rows, which bounds their number.
-    hot_keys = checkpoint(
-        facts.groupBy(*on)
-        .count()
-        .where(F.col("count") > rows_per_salt)
-        .select(key.alias("_hot"), F.ceil(F.col("count") / rows_per_salt).alias("_salts"))
+
+    facts = facts if facts_stored else checkpoint(facts)
+    keys, total = facts.select(*on), facts.count()
+    if total * _ROW_OVERHEAD_BYTES <= _broadcast_limit(table) and fits_broadcast(keys.distinct()):
+        table = table.join(F.broadcast(keys.distinct()), on, "left_semi")
+    return _salted_join(facts, table, on, how, _hot_keys(keys, max(total, 1)))
+
+
+def _broadcast_limit(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+
+
+def _hot_keys(keys: DataFrame, total: int) -> DataFrame:
+    """The keys that fill over a quarter of an average partition, with the salts that each needs.
+
+    There can be only about four such keys per shuffle partition. They are estimated from a sample,
+    which affects how evenly the join is spread but never its rows.
+    """
+    quarters = 4 * int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sampled = min(total, quarters * _SAMPLE_PER_SALT)
+    return checkpoint(
+        keys.sample(sampled / total, seed=0)
+        .groupBy(F.struct(*keys.columns).alias("_hot"))
+        .agg(F.ceil(F.count("*") / math.ceil(sampled / quarters)).alias("_salts"))
+        .where(F.col("_salts") > 1)
     )
 
+
+def _salted_join(
+    facts: DataFrame, table: DataFrame, on: list[str], how: str, hot_keys: DataFrame
+) -> DataFrame:
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_hot", key).join(F.broadcast(hot_keys), "_hot", "left")
+        marked = side.withColumn("_hot", F.struct(*on)).join(F.broadcast(hot_keys), "_hot", "left")
         return marked.withColumn("_salt", salt).drop("_hot", "_salts")
 
     # Unlike a random salt, this one comes out the same when a lost task is run again.

@@ -16,6 +16,8 @@ from nextoffer.session import checkpoint
 
 _SMALL_LIMIT = 64
 _TOP_SALTS = 256
+# Spark documents a rising id as the partition number, followed by this many bits of row number.
+_ROW_ID_BITS = 33
 
 
 def top_per_group(
@@ -53,13 +55,10 @@ def explode_ranked(df: DataFrame, items: Column | str, rank: str, name: str) ->
 def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Sort the table and number its rows from 1. The result stays in that order."""
     chunks = _sorted_chunks(df, order)
-    extents = chunks.groupBy("_chunk").agg(F.count("*"), F.min("_row")).collect()
-    sizes = {chunk: size for chunk, size, _ in extents}
-    first_rows = {chunk: first for chunk, _, first in extents}
-    starts = accumulate((sizes.get(chunk, 0) for chunk in range(max(sizes, default=0))), initial=1)
-    shifts = [start - first_rows.get(chunk, 0) for chunk, start in enumerate(starts)]
-    shift = F.get(F.from_json(F.lit(str(shifts)), "array<bigint>"), "_chunk")
-    return chunks.withColumn(name, F.col("_row") + shift).drop("_chunk", "_row")
+    sizes = dict(chunks.groupBy("_chunk").count().collect())
+    earlier_sizes = (sizes.get(chunk, 0) for chunk in range(max(sizes, default=0)))
+    starts = F.from_json(F.lit(str(list(accumulate(earlier_sizes, initial=1)))), "array<bigint>")
+    return chunks.withColumn(name, F.get(starts, "_chunk") + F.col("_row")).drop("_chunk", "_row")
 
 
 class Measure(NamedTuple):
@@ -103,40 +102,41 @@ def over_ordered_groups(
 ) -> DataFrame:
     """Add a column per measure, as a window over ``group`` sorted by ``order`` would."""
     chunks = _sorted_chunks(df, [*group, *order])
-    key = F.struct(*group).alias("_group")
-
-    # A group that spans chunks opens at least one, so both broadcasts hold at most two rows
-    # per chunk.
-    opens_chunk = F.col("_row") == F.shiftleft(F.col("_chunk").cast("long"), 33)
-    spanning = chunks.where(opens_chunk).select(key)
-    across = Window.partitionBy("_group").orderBy("_chunk")
-    carried = (
-        chunks.select("*", key)
-        .join(F.broadcast(spanning), "_group", "left_semi")
-        .groupBy("_group", "_chunk")
-        .agg(*[m.summarise_chunk(m.value).alias(name) for name, m in measures.items()])
-        .select(
-            "_group",
-            "_chunk",
-            *[m.over(F.col(name), across).alias(f"_{name}") for name, m in measures.items()],
-        )
-    )
-
+    chunk_count = max(chunks.rdd.getNumPartitions(), 1)
     inside = Window.partitionBy(*group, "_chunk").orderBy("_row")
     # Hashing could send several chunks of a hot group to the same task.
-    spread = chunks.repartitionById(max(chunks.rdd.getNumPartitions(), 1), "_chunk")
-    local = spread.withColumns({name: m.over(m.value, inside) for name, m in measures.items()})
+    local = chunks.repartitionById(chunk_count, "_chunk").withColumns(
+        {name: m.over(m.value, inside) for name, m in measures.items()}
+    )
     whole = [m.combine(F.col(name), F.col(f"_{name}")).alias(name) for name, m in measures.items()]
     return (
-        local.select("*", key)
-        .join(F.broadcast(carried), ["_group", "_chunk"], "left")
+        local.withColumn("_group", F.struct(*group))
+        .join(F.broadcast(_carried(chunks, group, measures)), ["_group", "_chunk"], "left")
         .select(*df.columns, *whole)
     )
 
 
+def _carried(chunks: DataFrame, group: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
+    """For each chunk of a group that spans several, what the other chunks add to each measure.
+
+    Such a group opens at least one chunk, so there are at most two rows per chunk to broadcast.
+    """
+    chunks = chunks.withColumn("_group", F.struct(*group))
+    opening = chunks.where(F.col("_row") == 0).select("_group")
+    across = Window.partitionBy("_group").orderBy("_chunk")
+    from_others = [m.over(F.col(name), across).alias(f"_{name}") for name, m in measures.items()]
+    return (
+        chunks.join(F.broadcast(opening), "_group", "left_semi")
+        .groupBy("_group", "_chunk")
+        .agg(*[m.summarise_chunk(m.value).alias(name) for name, m in measures.items()])
+        .select("_group", "_chunk", *from_others)
+    )
+
+
 def _sorted_chunks(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort, and pin each row's chunk and a rising id, since a rerun could cut elsewhere."""
-    marks = {"_chunk": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    """Sort, and pin each row's chunk and its number there, since a rerun could cut elsewhere."""
+    row = F.monotonically_increasing_id() % 2**_ROW_ID_BITS
+    marks = {"_chunk": F.spark_partition_id(), "_row": row}
     return checkpoint(df.orderBy(*order).withColumns(marks))
 
 

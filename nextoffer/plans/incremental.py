@@ -135,7 +135,10 @@ class TransitionCounts:
 
 
 class Recommendations:
-    """Each matched customer's list from a wide matrix, following a ``SubscriptionTable``."""
+    """Each matched customer's list from a wide matrix, following a ``SubscriptionTable``.
+
+    Only changed customers are looked up again, so a new matrix needs a new ``folder``.
+    """
 
     def __init__(self, matrix: DataFrame, folder: str, rules: Rules = DEFAULT_RULES):
         spark = matrix.sparkSession

@@ -5,6 +5,7 @@ So lines are read as text, and checked and split by expressions.
 """
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -47,6 +48,13 @@ class ExportFormat:
     null_tokens: tuple[str, ...] = NULL_TOKENS
     time_pattern: str | None = None
 
+    @classmethod
+    def with_columns(cls, columns: Sequence[str], **options) -> "ExportFormat":
+        """A layout from column names in file order. Columns that are not record fields are text."""
+        known = {field.name: field for field in RECORD_FIELDS}
+        fields = (known.get(name, T.StructField(name, T.StringType())) for name in columns)
+        return cls(tuple(fields), **options)
+
     @property
     def names(self) -> list[str]:
         """The field names in file order."""

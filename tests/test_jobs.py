@@ -230,6 +230,26 @@ def test_a_trained_matrix_scores_files_from_the_command_line(spark, tmp_path, mo
     ]
 
 
+def test_a_settings_file_changes_rules_and_format(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    (tmp_path / "settings.toml").write_text(
+        """
+        rules.excluded_items = ["Legacy"]
+        format.time_pattern = "dd/MM/yyyy"
+        format.columns = [
+            "region", "item", "customer_id", "subscription_id", "status", "price", "installed_at"
+        ]
+        """
+    )
+    write_lines(tmp_path / "in" / "1.csv", ["S;WR;7;1;Ativo;1;09/03/2017", "S;Legacy;7;2;Ativo;1"])
+    paths = [str(tmp_path / "in"), stored(matrix_of(spark, {"WR": "x"}, 1), tmp_path / "matrix")]
+
+    cli.main(["--settings", str(tmp_path / "settings.toml"), "recommend", *paths, str(tmp_path)])
+
+    expected = [{"rec_1": "x", "history_key": "WR", "customer_id": "7"}]
+    assert csv_rows(tmp_path / "recommendations_2017_3_9") == expected
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

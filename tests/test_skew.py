@@ -85,6 +85,14 @@ def test_salting_spreads_a_hot_key(spark, facts, nothing_broadcast):
     assert largest_partition_share(lookup_join(facts, table, ["key"])) < 0.4
 
 
+def test_few_facts_filter_a_large_table_before_its_shuffle(spark, facts, configure):
+    configure(BROADCAST_LIMIT_SETTING, "100000")
+    table = spark.range(5, 50_000).select(F.col("id").alias("key"), F.hex("id").alias("name"))
+    joined = lookup_join(facts, table, ["key"], "left")
+    assert "SortMergeJoin" in physical_plan(joined) and "LeftSemi" in physical_plan(joined)
+    assert_rows(joined, facts.join(table, "key", "left").collect())
+
+
 def test_broadcasting_goes_by_uncompressed_size(spark, configure, tmp_path):
     path = str(tmp_path / "table")
     spark.range(1000, numPartitions=1).select(F.repeat(F.lit("x"), 1000)).write.parquet(path)
