@@ -5,6 +5,7 @@ adds the chance of label 1, its ``save`` stores it, and the classifier's ``load`
 """
 
 from dataclasses import asdict, dataclass
+from typing import get_args
 
 from pyspark.ml.classification import (
     LogisticRegressionModel,
@@ -126,6 +127,19 @@ class Neighbours:
 Classifier = Logistic | Forest | Neighbours
 
 
+def fit_and_save(classifier: Classifier, customers: DataFrame, output: OutputFolder) -> None:
+    """Store the fitted model as ``classifier``, and its kind and settings beside it."""
+    classifier.fit(customers).save(output)
+    output.report(MODEL_NAME, {"kind": type(classifier).__name__, "settings": asdict(classifier)})
+
+
+def load_saved(output: OutputFolder) -> MllibModel | NeighbourModel:
+    """The model that ``fit_and_save`` stored, whichever kind it is."""
+    saved = output.read_report(MODEL_NAME)
+    kinds = {kind.__name__: kind for kind in get_args(Classifier)}
+    return kinds[saved["kind"]](**saved["settings"]).load(output)
+
+
 def _with_vector(customers: DataFrame) -> DataFrame:
     return customers.withColumn("features", array_to_vector(F.array(*log_features())))
 

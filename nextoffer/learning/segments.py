@@ -19,10 +19,12 @@ def segment_customers(customers: DataFrame, segments: int = 6, starts: int = 2)
     vector = Scaler.fit(customers).vector()
     features = array_to_vector(vector).alias("features")
     points = checkpoint(customers.groupBy(*FEATURES).count().select(features, "count"))
-    if points.count() < 2:
+    segments = min(segments, points.count())
+    if segments < 2:
         return customers.withColumns({"segment": F.lit(1), "distance": F.lit(0.0)})
 
-    kmeans = KMeans(k=segments, weightCol="count", maxIter=50, tol=1e-2)
+    # MLlib fails if seeding finds fewer than k distinct points, so seeding gets a step for each.
+    kmeans = KMeans(k=segments, initSteps=segments, weightCol="count", maxIter=50, tol=1e-2)
     runs = [kmeans.fit(points, {kmeans.seed: seed}) for seed in range(starts)]
     best = min(runs, key=lambda run: run.summary.trainingCost)
     assigned = best.transform(customers.select("*", features, vector.alias("vector")))

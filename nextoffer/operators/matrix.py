@@ -7,12 +7,24 @@ from pyspark.sql import functions as F
 
 from nextoffer.functions.lists import numbered_columns
 from nextoffer.operators.joins import lookup_join
-from nextoffer.operators.ordering import explode_ranked
+from nextoffer.operators.ordering import explode_ranked, top_per_group
 from nextoffer.operators.transitions import split_prefix_next
 from nextoffer.rules import DEFAULT_RULES, EMPTY_SLOT, Rules
 from nextoffer.session import checkpoint
 
 
+def key_columns(matrix: DataFrame) -> list[str]:
+    """What identifies a row: the text key, and in a freshly trained matrix also the ``level``."""
+    return [name for name in ("level", "history_key") if name in matrix.columns]
+
+
+def without_levels(matrix: DataFrame) -> DataFrame:
+    """One row per text key. Where a trained matrix has it at several levels, the lowest stays."""
+    if "level" not in matrix.columns:
+        return matrix
+    return top_per_group(matrix, ["history_key"], [F.asc("level")], 1).drop("level", "place")
+
+
 def rank_columns(matrix: DataFrame) -> list[str]:
     """The matrix's own rank columns, best first."""
     names = [name for name in matrix.columns if re.fullmatch(r"rec_[0-9]+", name)]
@@ -27,7 +39,7 @@ def filled_cells(matrix: DataFrame) -> Column:
 def matrix_lists(matrix: DataFrame, distinct: bool = False) -> DataFrame:
     """Each key's filled cells as ``recs``; ``distinct`` keeps a product's first place only."""
     recs = F.array_distinct(filled_cells(matrix)) if distinct else filled_cells(matrix)
-    return matrix.select("history_key", recs.alias("recs"))
+    return without_levels(matrix).select("history_key", recs.alias("recs"))
 
 
 def list_width(lists: DataFrame) -> int:
@@ -47,7 +59,8 @@ def unpivot_matrix(matrix: DataFrame) -> DataFrame:
     first_cell = F.array_position("cells", F.col("item")).cast("int")
     source_column = F.element_at(numbers, first_cell).alias("source_column")
     return (
-        matrix.select("history_key", _cells(matrix).alias("cells"))
+        without_levels(matrix)
+        .select("history_key", _cells(matrix).alias("cells"))
         .withColumn("recs", listed)
         .transform(explode_ranked, "recs", "rank", "item")
         .select("history_key", "rank", "item", source_column)
@@ -58,7 +71,8 @@ def matrix_issues(matrix: DataFrame) -> DataFrame:
     """Keys whose list is empty, has a hole or repeats a product."""
     filled = F.size("filled")
     return (
-        matrix.select("history_key", _cells(matrix).alias("cells"))
+        without_levels(matrix)
+        .select("history_key", _cells(matrix).alias("cells"))
         .withColumn("filled", F.array_compact("cells"))
         .select(
             "history_key",
@@ -129,7 +143,7 @@ def matrix_coverage(
     distinct = checkpoint(histories.groupBy("items", "prefix", "history_key").count())
     continued = split_prefix_next(distinct, rules).where(F.col("next_item").isNotNull())
     trained = continued.select("prefix", F.lit(True).alias("trained")).distinct()
-    stored = matrix.select("history_key", F.lit(True).alias("stored"))
+    stored = without_levels(matrix).select("history_key", F.lit(True).alias("stored"))
 
     def customers_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("n")).otherwise(0))
@@ -158,6 +172,7 @@ def decode_keys(matrix: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     Words are found by a join on the first letter at every offset of a key, so the vocabulary
     need not fit in memory.
     """
+    matrix = without_levels(matrix)
     words = checkpoint(
         matrix.select(F.explode(F.array_append(_cells(matrix), EMPTY_SLOT)).alias("word"))
         .where(F.col("word") != "")

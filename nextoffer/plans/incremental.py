@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from nextoffer.operators.cleaning import deciding_records, offerable
 from nextoffer.operators.histories import build_histories
-from nextoffer.operators.matrix import matrix_lists, rank_columns
+from nextoffer.operators.matrix import matrix_lists, rank_columns, without_levels
 from nextoffer.operators.scoring import score_customers
 from nextoffer.operators.transitions import count_transitions
 from nextoffer.rules import DEFAULT_RULES, Rules
@@ -204,7 +204,8 @@ def merge_matrix(matrix: DataFrame, version: int, folder: str) -> DataFrame:
         known = (table.read() if table.has(0) else matrix.limit(0)).select(
             "history_key", F.lit("replaced").alias("action")
         )
-        rows = matrix.join(known, "history_key", "left").fillna("inserted", ["action"])
+        rows = without_levels(matrix).join(known, "history_key", "left")
+        rows = rows.fillna("inserted", ["action"])
         table.commit(version, rows.withColumn("merged_in", F.lit(version)))
     merged = table.read(version)
     action = F.when(F.col("merged_in") == version, F.col("action")).otherwise("kept")

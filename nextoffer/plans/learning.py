@@ -5,14 +5,20 @@
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextoffer.functions.dates import add_months
-from nextoffer.learning.classifiers import Classifier, Forest, Logistic, Neighbours
+from nextoffer.learning.classifiers import (
+    Classifier,
+    Forest,
+    Logistic,
+    Neighbours,
+    fit_and_save,
+    load_saved,
+)
 from nextoffer.learning.factors import Factors, customer_baskets
 from nextoffer.learning.products import ItemPropensity
 from nextoffer.learning.propensity import (
@@ -45,9 +51,9 @@ def purchase_propensity(
     training = checkpoint(
         with_label(customer_features(purchases, add_months(cutoff, -months), months))
     )
-    classifier.fit(training).save(output)
+    fit_and_save(classifier, training, output)
 
-    scored = classifier.load(output).score(with_label(customer_features(purchases, cutoff, months)))
+    scored = load_saved(output).score(with_label(customer_features(purchases, cutoff, months)))
     scores = output.write("scores", scored.select("customer_id", "label", "score"))
     quality = classifier_quality(scores, threshold=base_rate(training)).first()
     output.report("quality", quality.asDict() if quality else {})
@@ -69,7 +75,7 @@ def select_propensity_model(
 ) -> DataFrame:
     """Compare candidates by cross-validated ROC area, then F1; refit the best on all and save it.
 
-    Returns the stored ``comparison``. ``selected.json`` names the saved classifier's settings.
+    Returns the stored ``comparison``. ``load_saved`` brings the winner back.
     """
     output = OutputFolder(customers.sparkSession, folder)
     labelled = checkpoint(with_label(customers))
@@ -78,8 +84,7 @@ def select_propensity_model(
         key=lambda row: (-(row.auc or 0), -(row.f1 or 0), row.candidate),
     )
     best = candidates[results[0].candidate if results else 0]
-    best.fit(labelled).save(output)
-    output.report("selected", {"model": type(best).__name__, "settings": asdict(best)})
+    fit_and_save(best, labelled, output)
 
     comparison = output.spark.createDataFrame(
         [

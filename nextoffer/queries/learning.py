@@ -1,4 +1,7 @@
-"""Learned scores for the booking window. No purchase from the cut-off on informs a forecast."""
+"""Learned scores for the booking window.
+
+Forecasts learn only from before the cut-off. Cross-validation holds out customers instead.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

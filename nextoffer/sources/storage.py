@@ -102,6 +102,10 @@ class OutputFolder:
         _write_text(self.spark, self.path(f"{name}.json"), text)
         return figures
 
+    def read_report(self, name: str) -> dict:
+        """The figures that were reported under ``name``."""
+        return json.loads(_read_text(self.spark, self.path(f"{name}.json")))
+
     def run_once(self, name: str, inputs: object, write: Callable[[], object]) -> None:
         """Call ``write`` unless it has already produced ``name`` from the same ``inputs``.
 

@@ -1,10 +1,13 @@
 """Builders for small made-up tables, and comparisons of results."""
 
 import json
+import math
 from datetime import datetime, timedelta
+from itertools import combinations
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
@@ -93,9 +96,10 @@ def in_order(rows):
     return sorted(map(tuple, rows), key=lambda row: repr([v for v in row if type(v) is not float]))
 
 
-def assert_rows(df, expected):
-    """The DataFrame holds exactly these rows, in any order; floats may differ by rounding."""
-    actual, expected = in_order(df.collect()), in_order(expected)
+def assert_rows(result, expected):
+    """The result holds exactly these rows, in any order; floats may differ by rounding."""
+    rows = result if isinstance(result, list) else result.collect()
+    actual, expected = in_order(rows), in_order(expected)
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
         if got != wanted:
@@ -122,5 +126,15 @@ def roc_area(scores, labels):
     return (ranks[positive].sum() - ones * (ones + 1) / 2) / (ones * zeros)
 
 
+def kendall_by_pairs(columns):
+    """Tau-b of every two columns, with the number of rows, by looking at every pair of rows."""
+    signs = {name: np.sign(np.subtract.outer(*[np.asarray(v)] * 2)) for name, v in columns.items()}
+    results = []
+    for (first, x), (second, y) in combinations(signs.items(), 2):
+        scale = math.sqrt(np.abs(x).sum() * np.abs(y).sum())
+        results.append((first, second, float((x * y).sum() / scale) if scale else None, len(x)))
+    return results
+
+
 def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()

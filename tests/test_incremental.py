@@ -105,6 +105,14 @@ def test_rescoring_inserts_updates_and_deletes_once(spark, tmp_path):
     assert_rows(published.read(), [(1, "ab", ["z"]), (3, "a", ["x", "y"]), (4, "a", ["x", "y"])])
 
 
+def test_text_at_two_levels_of_a_matrix_gives_one_list(spark, tmp_path):
+    rows = [(3, "ab", "long"), (2, "ab", "short")]
+    matrix = frame(spark, rows, "level int, history_key string, rec_1 string")
+    published = Recommendations(matrix, str(tmp_path))
+    published.apply(0, from_export(export_of(spark, [record(1, 1, "ab")])))
+    assert_rows(published.read(), [(1, "ab", ["short"])])
+
+
 def test_matrix_versions_merge_by_whole_rows(spark, tmp_path):
     merge_matrix(matrix_of(spark, {"a": "xy", "b": "xy"}, width=2), 0, str(tmp_path))
     newer = matrix_of(spark, {"a": "z", "c": "xyz"})

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from nextoffer.learning import kdtree
 from nextoffer.learning.churn import churn_propensity
-from nextoffer.learning.classifiers import Forest, Logistic, Neighbours
+from nextoffer.learning.classifiers import Forest, Logistic, Neighbours, fit_and_save, load_saved
 from nextoffer.learning.neighbours import nearest, similar_customers
 from nextoffer.learning.products import predict_next_items
 from nextoffer.learning.propensity import with_label
@@ -212,7 +212,7 @@ def test_selection_saves_the_model_that_fits_the_pattern(spark, tmp_path):
     expected = {repr(candidates[0]): False, repr(candidates[1]): True}
     assert by_key(comparison, "model", "selected") == expected
 
-    scored = Forest().load(OutputFolder(spark, str(tmp_path))).score(table).toPandas()
+    scored = load_saved(OutputFolder(spark, str(tmp_path))).score(table).toPandas()
     assert roc_area(scored.score, scored.bought) > 0.95
 
 
@@ -220,8 +220,8 @@ def test_neighbour_scores_survive_saving(spark, tmp_path):
     spends = [(1, 1), (1, 0), (1, 1), (40, 0), (900, 1), (1000, 1)]
     rows = [(i, 1, 0, spend, 1, 1, bought) for i, (spend, bought) in enumerate(spends)]
     table, output = frame(spark, rows, CUSTOMER_SCHEMA), OutputFolder(spark, str(tmp_path))
-    Neighbours(k=2).fit(with_label(table)).save(output)
-    scored = Neighbours(k=2).load(output).score(table)
+    fit_and_save(Neighbours(k=2), with_label(table), output)
+    scored = load_saved(output).score(table)
     expected = {1: 2 / 3, 40: 2 / 4, 900: 1.0, 1000: 1.0}
     assert by_key(scored, "spend_cents", "score") == pytest.approx(expected)
 

@@ -1,6 +1,8 @@
 """Each named query against the SQL beside it, on the smallest sample tables plus awkward rows."""
 
 import inspect
+import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pyarrow as pa
@@ -13,6 +15,7 @@ from tests.support import (
     assert_rows,
     database,
     day,
+    kendall_by_pairs,
     physical_plan,
     purchases_of,
     record,
@@ -79,17 +82,45 @@ def data_dir(data_root, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request):
+    """The selected queries, run side by side because small ones mostly wait on Spark's planning."""
+
+    def run(name):
+        result = QUERIES[name](spark, data_dir)
+        return result, result.collect()
+
+    compare = test_a_query_equals_its_sql_and_needs_no_slow_operator
+    names = [item.callspec.id for item in request.session.items if item.function is compare]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_a_query_equals_its_sql_and_needs_no_slow_operator(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
+def test_a_query_equals_its_sql_and_needs_no_slow_operator(results, data_dir, name):
+    result, rows = results[name].result()
     expected = database(data_dir).execute(STATED_IN_SQL[name])
     assert result.columns == [column[0] for column in expected.description]
-    assert_rows(result, expected.fetchall())
+    assert_rows(rows, expected.fetchall())
 
     plan = physical_plan(result)
     assert not any(slow in plan for slow in ("Cartesian", "NestedLoop", "EvalPython"))
 
 
+def test_the_wide_ranking_holds_the_model(spark, data_dir):
+    model = database(data_dir).execute(STATED_IN_SQL["train_model"]).fetchall()
+    lists = [(level, prefix, json.loads(recs)) for level, prefix, recs in model]
+    width = max(len(recs) for _, _, recs in lists)
+    padded = [(*key, *recs, *[None] * (width - len(recs))) for *key, recs in lists]
+    assert_rows(QUERIES["pivot_ranking"](spark, data_dir), padded)
+
+
+def test_feature_correlations_equal_a_count_over_all_pairs(spark, data_dir):
+    customers = database(data_dir).execute(STATED_IN_SQL["customer_features"]).df()
+    expected = kendall_by_pairs({name: customers[name] for name in sorted(customers.columns[1:])})
+    assert_rows(QUERIES["feature_rank_correlation"](spark, data_dir), expected)
+
+
 def test_histories_take_two_shuffles_and_cut_hot_keys_before_each(spark, data_dir, configure):
     configure("spark.sql.maxMetadataStringLength", "2000")
     plan = physical_plan(inputs.histories(spark, data_dir))

@@ -2,7 +2,6 @@
 
 import math
 import random
-from itertools import combinations
 
 import numpy as np
 import pytest
@@ -13,7 +12,16 @@ from nextoffer.operators.matrix import decode_keys
 from nextoffer.operators.metrics import classifier_quality
 from nextoffer.operators.percentiles import approx_percentile_cuts, percentile_cuts
 from nextoffer.operators.reach import approx_distinct_buyers
-from tests.support import assert_rows, day, export_of, frame, matrix_of, record, roc_area
+from tests.support import (
+    assert_rows,
+    day,
+    export_of,
+    frame,
+    kendall_by_pairs,
+    matrix_of,
+    record,
+    roc_area,
+)
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -82,15 +90,9 @@ def test_kendall_tau_equals_a_count_over_all_pairs(spark):
         "wide": base * 10**11 + generator.integers(0, 10**12, 300),
         "wider": generator.integers(-(10**15), 10**15, 300),
     }
-    expected = []
-    for first, second in combinations(columns, 2):
-        x, y = (np.sign(np.subtract.outer(columns[c], columns[c])) for c in (first, second))
-        scale = math.sqrt(np.abs(x).sum() * np.abs(y).sum())
-        expected.append((first, second, float((x * y).sum() / scale) if scale else None, 300))
-
     rows = np.column_stack(list(columns.values())).tolist() + [(1, None, 1, 1, 1)]
     table = frame(spark, rows, ", ".join(f"{name} long" for name in columns))
-    assert_rows(kendall_tau(table, list(columns)), expected)
+    assert_rows(kendall_tau(table, list(columns)), kendall_by_pairs(columns))
     assert_rows(kendall_tau(table.limit(0), ["few", "wide"]), [("few", "wide", None, 0)])
 
 
