@@ -12,8 +12,9 @@ from nextoffer.plans import preparation, recommendation, training
 from nextoffer.plans.incremental import Recommendations
 from nextoffer.queries import named_queries
 from nextoffer.rules import Rules
-from nextoffer.session import build_session
+from nextoffer.session import build_session, size_shuffles
 from nextoffer.sources.export_format import DEFAULT_FORMAT, ExportFormat
+from nextoffer.sources.storage import stored_bytes
 from nextoffer.streaming.exports import ExportLoader
 from nextoffer.streaming.updates import follow_updates
 
@@ -79,7 +80,7 @@ def build_parser() -> argparse.ArgumentParser:
     def command(job: Callable, *paths: str) -> argparse.ArgumentParser:
         name = job.__name__.replace("_", "-")
         options = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        options.set_defaults(job=job)
+        options.set_defaults(job=job, main_input=paths[0])
         for path in paths:
             options.add_argument(path)
         return options
@@ -116,4 +117,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.rules, args.layout = read_settings(args.settings)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("nextoffer").setLevel(logging.INFO)
-    args.job(build_session(args.master), args)
+    spark = build_session(args.master)
+    size_shuffles(spark, stored_bytes(spark, getattr(args, args.main_input)))
+    args.job(spark, args)

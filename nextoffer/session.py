@@ -11,9 +11,13 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Ranking expands each shuffled row into a whole list, so small shuffles still merit all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Histories are aggregated straight after a window has sorted them.
     "spark.sql.execution.replaceHashWithSortAgg": "true",
+    # The JVM never compiles a longer method, which makes generated code slower than none.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Every micro-batch runs the same few hundred pieces of generated code.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -23,6 +27,9 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# The first shuffle of a Parquet export is about as large as its files.
+INPUT_BYTES_PER_PARTITION = 128 * 1024 * 1024
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start a session tuned for these jobs. Leave ``master`` unset under ``spark-submit``."""
@@ -30,6 +37,13 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Raise the number of shuffle partitions to suit the input. Spark merges any excess again."""
+    setting = "spark.sql.shuffle.partitions"
+    needed = input_bytes // INPUT_BYTES_PER_PARTITION
+    spark.conf.set(setting, max(int(spark.conf.get(setting)), needed))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 

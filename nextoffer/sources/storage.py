@@ -36,6 +36,12 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(folder))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def fingerprint(spark: SparkSession, path: str) -> int | None:
     """A number that changes when any file under ``path`` does. No file is opened."""
     files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
@@ -95,12 +101,11 @@ class OutputFolder:
         """The stored table ``name`` with the columns of ``df``, even if it has no rows."""
         return self.spark.read.schema(df.schema).parquet(self.path(name)).to(df.schema.toNullable())
 
-    def report(self, name: str, figures: dict) -> dict:
+    def report(self, name: str, figures: dict) -> None:
         """Log a few figures and keep them as ``<name>.json``."""
         text = json.dumps(figures, ensure_ascii=False, default=str)
         log.info("%s: %s", name, text)
         _write_text(self.spark, self.path(f"{name}.json"), text)
-        return figures
 
     def read_report(self, name: str) -> dict:
         """The figures that were reported under ``name``."""

@@ -10,7 +10,7 @@ from nextoffer.operators.bookings import unpivot_counts
 from nextoffer.operators.cleaning import clean_subscriptions
 from nextoffer.operators.histories import build_histories
 from nextoffer.plans import modelling_tables, preparation, recommendation, training
-from nextoffer.session import shared_folder
+from nextoffer.session import shared_folder, size_shuffles
 from nextoffer.sources.models import load_model
 from nextoffer.sources.storage import OutputFolder
 from tests.support import (
@@ -250,6 +250,13 @@ def test_a_settings_file_changes_rules_and_format(spark, tmp_path, monkeypatch):
     assert csv_rows(tmp_path / "recommendations_2017_3_9") == expected
 
 
+@pytest.mark.parametrize(("input_bytes", "partitions"), [(1000, "8"), (2**40, "8192")])
+def test_shuffles_grow_with_the_input_but_never_shrink(spark, configure, input_bytes, partitions):
+    configure("spark.sql.shuffle.partitions", "8")
+    size_shuffles(spark, input_bytes)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
