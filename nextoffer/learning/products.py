@@ -18,7 +18,14 @@ from nextoffer.operators.bookings import catalogue
 from nextoffer.operators.features import FEATURES
 from nextoffer.operators.histories import purchase_order
 from nextoffer.operators.joins import lookup_join
-from nextoffer.operators.ordering import explode_ranked, following, over_ordered_groups, rows_before
+from nextoffer.operators.ordering import (
+    bits_before,
+    explode_ranked,
+    following,
+    over_ordered_groups,
+    rows_before,
+    total_after,
+)
 from nextoffer.session import checkpoint
 
 # All of a customer's purchases are learned from, but together they weigh at most this much, so
@@ -97,57 +104,65 @@ def predict_next_items(purchases: DataFrame, places: int = 3) -> DataFrame:
     count. Each purchase leaves the customer in one: an example if another purchase follows, and
     otherwise the one to score.
     """
-    steps = checkpoint(
-        over_ordered_groups(
-            purchases.select("customer_id", "subscription_id", "item", "installed_at"),
-            ["customer_id"],
-            purchase_order(),
-            position=rows_before(),
-            next_item=following(F.col("item")),
-        ).drop("subscription_id", "installed_at")
-    )
-    items = catalogue(steps)
-    customers = checkpoint(
-        steps.groupBy("customer_id", "item")
-        .agg(F.min("position").alias("since"), F.count("*").alias("count"))
-        .groupBy("customer_id")
-        .agg(
-            F.collect_list(F.struct("item", "since")).alias("firsts"), F.sum("count").alias("total")
-        )
-    )
-    owned = F.filter("firsts", lambda first: first.since <= F.col("position"))["item"]
-    situations = lookup_join(steps, customers, ["customer_id"], facts_stored=True).withColumns(
-        {"owned_items": F.sort_array(owned), "magnitude": F.floor(F.log2(F.col("position") + 1))}
-    )
-
-    is_last = [(F.col("item") == item).cast("double") for item in items]
-    features = array_to_vector(F.array(F.log1p("magnitude"), *is_last, *_owns(items)))
+    purchases = checkpoint(purchases.drop("cents"))
+    items = catalogue(purchases)
+    situations, situation = _situations(purchases, items)
+
+    numbers = range(len(items))
+    is_last = [(F.col("last") == number).cast("int") for number in numbers]
+    owns = [F.getbit(f"owned_{number // 64}", F.lit(number % 64)) for number in numbers]
+    features = array_to_vector(F.array(F.log1p("magnitude"), *is_last, *owns))
     examples = (
-        situations.where(F.col("next_item").isNotNull())
-        .groupBy("item", "owned_items", "magnitude", "next_item")
+        situations.where(F.col("label").isNotNull())
+        .groupBy(*situation, "label")
         .agg(F.sum(F.least(F.lit(1), MAX_CUSTOMER_WEIGHT / F.col("total"))).alias("weight"))
         .withColumn("features", features)
-        .withColumn("label", F.array_position(_names(items), F.col("next_item")) - 1)
     )
     model = fit_logistic(examples, 1 + 2 * len(items), len(items), penalty=0.01)
 
-    current = situations.where(F.col("next_item").isNull()).withColumn("features", features)
+    current = situations.where(F.col("label").isNull()).select("customer_id", *situation)
+    distinct = current.select(*situation).distinct().withColumn("features", features)
     scores = F.slice(chances(), 1, len(items)).alias("score")
     ranked = F.sort_array(F.arrays_zip(scores, _names(items).alias("item")), asc=False)
+    best = model.transform(distinct).select(*situation, F.slice(ranked, 1, places).alias("best"))
     return (
-        model.transform(current)
-        .transform(explode_ranked, F.slice(ranked, 1, places), "place", "entry")
+        lookup_join(current, checkpoint(best), situation, facts_stored=True)
+        .transform(explode_ranked, "best", "place", "entry")
         .select("customer_id", "place", "entry.item", "entry.score")
     )
 
 
-def _names(items: Sequence[str]) -> Column:
-    return F.lit(list(items)).cast("array<string>")
+def _situations(purchases: DataFrame, items: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """One row per purchase, and the names of the columns that make up its situation.
+
+    Products are numbers here, and the owned ones are bits in 64-bit words. ``label`` is the next
+    product, and ``total`` the customer's number of purchases.
+    """
+    last = F.col("last")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), last % 64)
+    own_bit = {
+        f"owned_{first // 64}": F.when(last.between(first, first + 63), bit).otherwise(0)
+        for first in range(0, len(items), 64)
+    }
+    number = F.array_position(_names(items), F.col("item")).cast("int") - 1
+    steps = over_ordered_groups(
+        purchases.withColumn("last", number).drop("item"),
+        ["customer_id"],
+        purchase_order(),
+        earlier=rows_before(),
+        later=total_after(F.lit(1)),
+        label=following(last),
+        **{word: bits_before(value) for word, value in own_bit.items()},
+    ).withColumns({word: F.col(word).bitwiseOR(value) for word, value in own_bit.items()})
+    so_far = F.col("earlier") + 1
+    situation = ["last", "magnitude", *own_bit]
+    steps = steps.withColumns({"magnitude": F.floor(F.log2(so_far)), "total": so_far + steps.later})
+    return checkpoint(steps.select("customer_id", *situation, "label", "total")), situation
 
 
-def _owns(items: Sequence[str]) -> list[Column]:
-    return [F.array_contains("owned_items", item).cast("double") for item in items]
+def _names(items: Sequence[str]) -> Column:
+    return F.lit(list(items)).cast("array<string>")
 
 
 def _inputs(items: Sequence[str]) -> list[Column]:
-    return log_features() + _owns(items)
+    return log_features() + [F.array_contains("owned_items", item).cast("double") for item in items]

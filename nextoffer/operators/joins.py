@@ -11,6 +11,7 @@ from nextoffer.session import checkpoint
 BROADCAST_LIMIT_SETTING = "spark.nextoffer.broadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 32
+_FIRST_ROWS = 2_000
 _SAMPLE_PER_SALT = 100
 
 
@@ -20,11 +21,15 @@ def fits_broadcast(table: DataFrame) -> bool:
     Spark's own estimate goes by file size, which understates repetitive product lists many times
     over. Measuring scans the table, so pass one that is stored or checkpointed.
     """
-    # Counting stored rows is cheap, and rules out a large table without reading its columns.
-    if table.inputFiles() and table.count() * _ROW_OVERHEAD_BYTES > _broadcast_limit(table):
-        return False
+    limit = _broadcast_limit(table)
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= _broadcast_limit(table)
+    first_bytes = [size for (size,) in table.select(row_bytes).take(_FIRST_ROWS)]
+    if len(first_bytes) < _FIRST_ROWS:
+        return sum(first_bytes) <= limit
+    # Files are cheap to count, and an estimate is enough to refuse them. Accepting takes every row.
+    if table.inputFiles() and table.count() * sum(first_bytes) / _FIRST_ROWS > limit:
+        return False
+    return table.agg(F.sum(row_bytes)).first()[0] <= limit
 
 
 def lookup_join(

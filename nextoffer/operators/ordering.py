@@ -62,7 +62,10 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
 
 
 class Measure(NamedTuple):
-    """A window function that can be put together from the chunks of a group."""
+    """A window function that can be put together from the chunks of a group.
+
+    ``over`` runs on rows and also on chunk summaries, so it must leave out the current one.
+    """
 
     value: Column
     over: Callable[[Column, WindowSpec], Column]
@@ -87,6 +90,16 @@ def rows_before() -> Measure:
     return total_before(F.lit(1))
 
 
+def bits_before(bits: Column) -> Measure:
+    """The bitwise OR of ``bits`` over the group's earlier rows."""
+    return Measure(
+        bits,
+        lambda v, window: F.bit_or(v).over(window.rowsBetween(Window.unboundedPreceding, -1)),
+        F.bit_or,
+        lambda local, carried: F.zeroifnull(local).bitwiseOR(F.zeroifnull(carried)),
+    )
+
+
 def previous(value: Column) -> Measure:
     """``value`` in the group's previous row."""
     return _neighbour(value, F.lag, F.max_by)
@@ -145,7 +158,7 @@ def _sum_over(start: int, end: int) -> Callable[[Column, WindowSpec], Column]:
 
 
 def _add(local: Column, carried: Column) -> Column:
-    return F.coalesce(local, F.lit(0)) + F.coalesce(carried, F.lit(0))
+    return F.zeroifnull(local) + F.zeroifnull(carried)
 
 
 def _neighbour(value: Column, shift: Callable, edge: Callable) -> Measure:

@@ -115,6 +115,15 @@ def test_next_products_beat_the_best_sellers(spark, sample, earlier, later):
     assert len(targets.merge(listed)) / len(targets) >= baseline + 0.03
 
 
+def test_a_product_owned_earlier_decides_the_next_in_a_large_catalogue(spark, many_partitions):
+    fillers = {100 + number: [f"m{number}"] for number in range(70)}
+    paths = {c: [["a", "hub", "after a"], ["z", "hub", "after z"]][c % 2] for c in range(40)}
+    records = purchases_of(fillers | paths | {50: ["a", "hub"], 51: ["z", "hub"]})
+    first = predict_next_items(purchases_from(spark, records), places=1)
+    waiting = first.where("customer_id IN (50, 51)")
+    assert by_key(waiting, "customer_id", "item") == {50: "after a", 51: "after z"}
+
+
 def test_factor_offers_follow_the_saved_factors(spark, sample, earlier, later, tmp_path):
     known = purchased_before(inputs.purchases(spark, sample), CUTOFF)
     offers = jobs.latent_factor_offers(known, str(tmp_path)).toPandas().sort_values("place")
