@@ -32,6 +32,8 @@ from nextoffer.session import checkpoint
 # that one reseller does not set the ranking for everybody.
 MAX_CUSTOMER_WEIGHT = 10
 
+_SITUATION = ("last", "owned", "magnitude")
+
 
 @dataclass(frozen=True)
 class ItemPropensity:
@@ -50,13 +52,13 @@ class ItemPropensity:
         bought = F.array_intersect("bought_items", _names(items))
         classes = F.transform(bought, lambda item: F.array_position(_names(items), item))
         examples = customers.withColumns(
-            {"features": array_to_vector(F.array(*_inputs(items))), "weight": F.lit(1)}
+            {"features": array_to_vector(_inputs(items)), "weight": F.lit(1)}
         ).withColumn("label", F.explode(F.array_prepend(classes, F.lit(0).cast("long"))))
         return cls(items, fit_logistic(examples, len(FEATURES) + len(items), len(items) + 1))
 
     def score(self, customers: DataFrame) -> DataFrame:
         """One row per customer and product, with whether they bought it and the chance of that."""
-        vectors = customers.withColumn("features", array_to_vector(F.array(*_inputs(self.items))))
+        vectors = customers.withColumn("features", array_to_vector(_inputs(self.items)))
         rate = F.exp(F.get("margins", F.col("index") + 1) - F.get("margins", 0))
         return (
             self.model.transform(vectors)
@@ -79,12 +81,13 @@ class ItemPropensity:
         weights = self.model.coefficientMatrix.toArray()
         slopes = weights if len(weights) == 1 else weights[1:] - weights[0]
         names = [*FEATURES, *[f"owns {item}" for item in self.items]]
-        spreads = customers.agg(F.array(*map(F.stddev_pop, _inputs(self.items)))).first()[0]
+        values = customers.select(F.posexplode(_inputs(self.items)).alias("index", "value"))
+        spreads = dict(values.groupBy("index").agg(F.stddev_pop("value")).collect())
         effects = customers.sparkSession.createDataFrame(
             [
-                (item, name, float(slope) * (spread or 0.0))
+                (item, name, float(slope) * spreads.get(index, 0.0))
                 for item, row in zip(self.items, slopes)
-                for name, slope, spread in zip(names, row, spreads)
+                for index, (name, slope) in enumerate(zip(names, row))
             ],
             "item string, feature string, effect double",
         )
@@ -106,43 +109,44 @@ def predict_next_items(purchases: DataFrame, places: int = 3) -> DataFrame:
     """
     purchases = checkpoint(purchases.drop("cents"))
     items = catalogue(purchases)
-    situations, situation = _situations(purchases, items)
+    situations = checkpoint(_situations(purchases, items))
+
+    def is_owned(number: Column) -> Column:
+        return F.getbit(F.get("owned", F.shiftright(number, 6)), number % 64)
 
-    numbers = range(len(items))
-    is_last = [(F.col("last") == number).cast("int") for number in numbers]
-    owns = [F.getbit(f"owned_{number // 64}", F.lit(number % 64)) for number in numbers]
-    features = array_to_vector(F.array(F.log1p("magnitude"), *is_last, *owns))
+    is_last = F.transform(_names(items), lambda _, number: (number == F.col("last")).cast("int"))
+    owns = F.transform(_names(items), lambda _, number: is_owned(number))
+    features = array_to_vector(F.concat(F.array(F.log1p("magnitude")), is_last, owns))
     examples = (
         situations.where(F.col("label").isNotNull())
-        .groupBy(*situation, "label")
+        .groupBy(*_SITUATION, "label")
         .agg(F.sum(F.least(F.lit(1), MAX_CUSTOMER_WEIGHT / F.col("total"))).alias("weight"))
         .withColumn("features", features)
     )
     model = fit_logistic(examples, 1 + 2 * len(items), len(items), penalty=0.01)
 
-    current = situations.where(F.col("label").isNull()).select("customer_id", *situation)
-    distinct = current.select(*situation).distinct().withColumn("features", features)
+    current = situations.where(F.col("label").isNull()).select("customer_id", *_SITUATION)
+    distinct = current.select(*_SITUATION).distinct().withColumn("features", features)
     scores = F.slice(chances(), 1, len(items)).alias("score")
     ranked = F.sort_array(F.arrays_zip(scores, _names(items).alias("item")), asc=False)
-    best = model.transform(distinct).select(*situation, F.slice(ranked, 1, places).alias("best"))
+    best = model.transform(distinct).select(*_SITUATION, F.slice(ranked, 1, places).alias("best"))
     return (
-        lookup_join(current, checkpoint(best), situation, facts_stored=True)
+        lookup_join(current, checkpoint(best), _SITUATION, facts_stored=True)
         .transform(explode_ranked, "best", "place", "entry")
         .select("customer_id", "place", "entry.item", "entry.score")
     )
 
 
-def _situations(purchases: DataFrame, items: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """One row per purchase, and the names of the columns that make up its situation.
+def _situations(purchases: DataFrame, items: Sequence[str]) -> DataFrame:
+    """Per purchase: its situation, the next product as ``label``, and the customer's ``total``.
 
-    Products are numbers here, and the owned ones are bits in 64-bit words. ``label`` is the next
-    product, and ``total`` the customer's number of purchases.
+    Products are numbers here, and the ``owned`` ones are bits in an array of 64-bit words.
     """
     last = F.col("last")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), last % 64)
-    own_bit = {
-        f"owned_{first // 64}": F.when(last.between(first, first + 63), bit).otherwise(0)
-        for first in range(0, len(items), 64)
+    words = {
+        f"word_{first}": F.when(last.between(first, first + 63), bit).otherwise(0)
+        for first in range(0, len(items) + 1, 64)
     }
     number = F.array_position(_names(items), F.col("item")).cast("int") - 1
     steps = over_ordered_groups(
@@ -152,17 +156,25 @@ def _situations(purchases: DataFrame, items: Sequence[str]) -> tuple[DataFrame,
         earlier=rows_before(),
         later=total_after(F.lit(1)),
         label=following(last),
-        **{word: bits_before(value) for word, value in own_bit.items()},
-    ).withColumns({word: F.col(word).bitwiseOR(value) for word, value in own_bit.items()})
+        **{word: bits_before(own_bit) for word, own_bit in words.items()},
+    )
     so_far = F.col("earlier") + 1
-    situation = ["last", "magnitude", *own_bit]
-    steps = steps.withColumns({"magnitude": F.floor(F.log2(so_far)), "total": so_far + steps.later})
-    return checkpoint(steps.select("customer_id", *situation, "label", "total")), situation
+    owned = F.array(*[own_bit.bitwiseOR(F.col(word)) for word, own_bit in words.items()])
+    return steps.select(
+        "customer_id",
+        "last",
+        owned.alias("owned"),
+        F.floor(F.log2(so_far)).alias("magnitude"),
+        "label",
+        (so_far + F.col("later")).alias("total"),
+    )
 
 
 def _names(items: Sequence[str]) -> Column:
     return F.lit(list(items)).cast("array<string>")
 
 
-def _inputs(items: Sequence[str]) -> list[Column]:
-    return log_features() + [F.array_contains("owned_items", item).cast("double") for item in items]
+def _inputs(items: Sequence[str]) -> Column:
+    """The log features, then a flag for each product that the customer owns."""
+    owns = F.transform(_names(items), lambda item: F.array_contains("owned_items", item))
+    return F.concat(F.array(*log_features()), owns.cast("array<double>"))

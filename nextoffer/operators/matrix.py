@@ -22,7 +22,8 @@ def without_levels(matrix: DataFrame) -> DataFrame:
     """One row per text key. Where a trained matrix has it at several levels, the lowest stays."""
     if "level" not in matrix.columns:
         return matrix
-    return top_per_group(matrix, ["history_key"], [F.asc("level")], 1).drop("level", "place")
+    lowest = top_per_group(matrix, ["history_key"], [F.asc("level")], 1)
+    return checkpoint(lowest.drop("level", "place"))
 
 
 def rank_columns(matrix: DataFrame) -> list[str]:

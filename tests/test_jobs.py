@@ -115,6 +115,7 @@ def test_a_stopped_run_resumes_and_a_changed_export_starts_over(spark, tmp_path,
 
 def test_a_model_loads_by_level_and_only_when_complete(spark, tmp_path):
     export, folder = export_of(spark, purchases_of(HISTORIES)), str(tmp_path)
+    # A made-up broken file, as a stopped run could leave behind.
     (tmp_path / "model" / "level=9").mkdir(parents=True)
     (tmp_path / "model" / "level=9" / "part-unfinished.parquet").write_text("cut off")
     with pytest.raises(FileNotFoundError):
