@@ -6,22 +6,66 @@ Results are flat; long outputs such as token lists are shown by their SHA-256 di
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextoffer.llm import bpe, decontamination, language
+from nextoffer.llm import (
+    bpe,
+    decontamination,
+    embeddings,
+    language,
+    minhash,
+    pii,
+    quality,
+    secret_scan,
+    url_filter,
+)
+from nextoffer.llm.pii_examples import starter_annotations
+from nextoffer.llm.spans import spans_as_text
 from nextoffer.llm.tables import read_table
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+# Host, path and verdict of each URL rule.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language, learned without the quarter marked ``held_out``."""
     docs = read_table(spark, data_dir, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    model = language.train_language_model(docs.where(~held_out))
+    model = language.train_language_model(docs.where(~_held_out()))
     return language.identify_languages(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+        "doc_id", _held_out().alias("held_out"), "lang_pred", "score"
     )
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, linked by sharing 80% of their word pairs."""
+    return minhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=2)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality scores, learned without the labels of the ``held_out`` quarter."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out())
+    scores = quality.score_quality(read_table(spark, data_dir, "documents"), labels).scores
+    return scores.withColumns({"kept": F.col("score") >= 0.5, "held_out": _held_out()})
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of the rule-based ones."""
+    model = pii.train_span_model(starter_annotations(spark))
+    found = pii.find_personal_data(read_table(spark, data_dir, "documents"), model)
+    return _span_report(found, pii.RULE_KINDS, "chance")
+
+
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of secrets, with counts and a digest of the rule-based ones."""
+    found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
+    return _span_report(found, secret_scan.RULE_KINDS, "p_value")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words repeat ten-word passages of which benchmark items."""
     hits = decontamination.find_contamination(
@@ -48,6 +92,36 @@ def byte_pair_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's host and path, with the rule that decides it; without one it is allowed."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), rules)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of neighbours at a cosine of 0.95 or more, and its group."""
+    return embeddings.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def _span_report(found: DataFrame, rule_kinds: tuple[str, ...], evidence: str) -> DataFrame:
+    """Flatten ``spans``, of which those from a rule have no value in the field ``evidence``."""
+    from_rules = F.filter("spans", lambda span: span[evidence].isNull())
+
+    def of_kind(kind: str) -> Column:
+        return _count(F.filter(from_rules, lambda span: span["kind"] == kind)).alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(of_kind, rule_kinds),
+        F.sha2(spans_as_text(from_rules), 256).alias("base_sha256"),
+        spans_as_text(F.col("spans")).alias("spans"),
+    )
+
+
 def _count(values: Column | str) -> Column:
     return F.size(values).cast("long")
 

@@ -105,9 +105,16 @@ def sort_spans(spans: Column, key: Callable[[Column], Sequence[Column]]) -> Colu
     return F.transform(F.sort_array(F.transform(spans, keyed)), lambda entry: entry["span"])
 
 
-def reach_before(spans: Column) -> Column:
-    """For each span, the furthest end of the spans before it."""
-    return running(F.transform(spans, lambda span: span["end"]), F.greatest)
+def outermost(spans: Column, keep: Callable[[Column], Column]) -> Column:
+    """Drop the spans that lie within another, unless ``keep`` holds for them."""
+
+    def uncovered(ordered: Column, reach: Column) -> Column:
+        return F.filter(ordered, lambda span, i: keep(span) | (span["end"] > reach[i]))
+
+    return let(
+        sort_spans(spans, lambda span: [span["start"], -span["end"], ~keep(span)]),
+        lambda ordered: let(_reach_before(ordered), lambda reach: uncovered(ordered, reach)),
+    )
 
 
 def merge_spans(spans: Column) -> Column:
@@ -121,7 +128,7 @@ def merge_spans(spans: Column) -> Column:
 
     return let(
         sort_spans(spans, lambda span: [span["start"], -span["end"]]),
-        lambda ordered: let(reach_before(ordered), lambda reach: united(ordered, reach)),
+        lambda ordered: let(_reach_before(ordered), lambda reach: united(ordered, reach)),
     )
 
 
@@ -169,3 +176,8 @@ def spans_as_text(spans: Column) -> Column:
     """``kind:start:end`` for each span, joined by commas."""
     parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
     return F.array_join(parts, ",")
+
+
+def _reach_before(spans: Column) -> Column:
+    """For each span, the furthest end of the spans before it."""
+    return running(F.transform(spans, lambda span: span["end"]), F.greatest)

@@ -53,5 +53,11 @@ def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
     return single.select(*columns).union(chosen)
 
 
+def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """All rows if there are at most ``limit``, else about that many, chosen by a hash of ``key``."""
+    total = max(rows.count(), 1)
+    return rows.where(F.pmod(F.xxhash64(key), F.lit(total)) < limit).orderBy(key).limit(limit)
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
