@@ -1,6 +1,7 @@
 """The corpus operators over the tables of a data folder: functions of ``(spark, data_dir)``.
 
-Results are flat; long outputs such as token lists are shown by their SHA-256 digests.
+Results are flat; long outputs such as token lists are shown by their SHA-256 digests. Where SQL can
+state a result, a ``*_SQL`` constant does so for DuckDB, and the tests compare the two.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +31,7 @@ URL_RULES = [
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 ]
+_LOWER_SQL = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +48,28 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return minhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=2)
 
 
+NEAR_DUPLICATE_DOCUMENTS_SQL = rf"""
+WITH RECURSIVE shingles AS (
+    SELECT DISTINCT doc_id, array_to_string(words[start:start + 1], ' ') AS shingle
+    FROM (SELECT doc_id, regexp_extract_all({_LOWER_SQL.format("text")}, '[^ \t-\r]+') AS words
+          FROM documents), unnest(range(1, greatest(len(words), 2))) starts(start)
+    WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL
+), links AS (
+    SELECT one, other
+    FROM (SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+          FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL)
+    JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared >= 80 * (a.n + b.n - shared)
+), reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM sizes
+    UNION SELECT doc_id, links.other FROM reached JOIN links ON one = reached.other
+)
+SELECT doc_id, n AS n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n"""
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality scores, learned without the labels of the ``held_out`` quarter."""
     labels = read_table(spark, data_dir, "labels").where(~_held_out())
@@ -81,6 +105,29 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_WORDS_SQL = rf"""coalesce(
+    regexp_extract_all({_LOWER_SQL.format("text")}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'), [])"""
+BENCHMARK_CONTAMINATION_SQL = f"""
+WITH docs AS (SELECT doc_id, {_WORDS_SQL} AS words FROM documents), phrases AS (
+    SELECT item_id, size, words[start:start + size - 1] AS phrase
+    FROM (SELECT item_id::VARCHAR AS item_id, {_WORDS_SQL} AS words, least(len(words), 10) AS size
+          FROM benchmark), unnest(range(1, len(words) - size + 2)) starts(start)
+    WHERE size > 0
+), passages AS (
+    SELECT doc_id, start, size, words[start:start + size - 1] AS phrase
+    FROM docs, (SELECT DISTINCT size FROM phrases),
+         unnest(range(1, len(words) - size + 2)) starts(start)
+), hits AS (
+    SELECT doc_id, item_id, unnest(range(start, start + size)) AS word
+    FROM passages JOIN phrases USING (size, phrase)
+)
+SELECT doc_id, len(any_value(words)) AS n_words, count(DISTINCT word) AS n_hit,
+       count(DISTINCT item_id) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
+       n_hit > 0 AS contaminated
+FROM docs LEFT JOIN hits USING (doc_id) GROUP BY doc_id"""
+
+
 def byte_pair_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, with digests of its token ids and of what they decode to."""
     docs = read_table(spark, data_dir, "documents")
@@ -98,6 +145,18 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"), rules)
 
 
+URL_VERDICTS_SQL = f"""
+WITH rules(domain, start, verdict) AS (VALUES {", ".join(map(str, URL_RULES))}), urls AS (
+    SELECT page_id, {_LOWER_SQL.format("parts.host")} AS host, parts.path
+    FROM (SELECT page_id,
+                 regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS parts
+          FROM pages)
+)
+SELECT page_id, host, path, domain || start AS rule, coalesce(verdict, 'allow') AS verdict
+FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, start)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1"""
+
+
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's number of neighbours at a cosine of 0.95 or more, and its group."""
     return embeddings.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
