@@ -7,6 +7,8 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from nextoffer.llm.spans import let
+
 _NODES = "array<struct<feature: int, cut: int, low: int, high: int, value: double>>"
 
 
@@ -87,24 +89,29 @@ def forest_column(forest: list[Split | float], features: Column) -> Column:
     nodes = []
 
     def listed(tree: Split | float) -> tuple[int, int]:
-        if not isinstance(tree, Split):
-            nodes.append({"feature": 0, "cut": 0, "low": len(nodes), "high": len(nodes), "value": tree})
-            return len(nodes) - 1, 0
-        (low, low_depth), (high, high_depth) = listed(tree.low), listed(tree.high)
-        nodes.append({"feature": tree.feature, "cut": tree.cut, "low": low, "high": high})
-        return len(nodes) - 1, 1 + max(low_depth, high_depth)
+        """Append a tree's nodes, and return its root and depth. A leaf leads to itself."""
+        if isinstance(tree, Split):
+            (low, low_depth), (high, high_depth) = listed(tree.low), listed(tree.high)
+            nodes.append({"feature": tree.feature, "cut": tree.cut, "low": low, "high": high})
+            return len(nodes) - 1, 1 + max(low_depth, high_depth)
+        nodes.append({"feature": 0, "cut": 0, "low": len(nodes), "high": len(nodes), "value": tree})
+        return len(nodes) - 1, 0
 
     roots, depths = zip(*map(listed, forest or [0.0]))
-    table = F.from_json(F.lit(json.dumps(nodes)), _NODES)
+    steps = F.array_repeat(F.lit(0), max(depths))
+
+    def summed(table: Column) -> Column:
+        def step_down(place: Column, _: Column) -> Column:
+            node = table[place]
+            goes_low = features[node["feature"]] <= node["cut"]
+            return F.when(goes_low, node["low"]).otherwise(node["high"])
 
-    def step_down(place: Column, _: Column) -> Column:
-        node = table[place]
-        return F.when(features[node["feature"]] <= node["cut"], node["low"]).otherwise(node["high"])
+        def add_tree(total: Column, root: Column) -> Column:
+            return total + table[F.aggregate(steps, root, step_down)]["value"]
 
-    def add_tree(total: Column, root: Column) -> Column:
-        return total + table[F.aggregate(F.array_repeat(F.lit(0), max(depths)), root, step_down)]["value"]
+        return F.aggregate(F.lit(list(roots)), F.lit(0.0), add_tree)
 
-    return F.aggregate(F.lit(list(roots)), F.lit(0.0), add_tree)
+    return let(F.from_json(F.lit(json.dumps(nodes)), _NODES), summed)
 
 
 def _grow(

@@ -163,8 +163,9 @@ def _odd_sketches(samples: np.ndarray) -> np.ndarray:
 
 def _with_originals(sketched: DataFrame) -> DataFrame:
     """Add ``original``, the first document with the very same text. Only originals are compared."""
-    repeated = sketched.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("digest").alias("n"))
-    repeated = stored(repeated.where("n > 1").drop("n"), "repeated-texts")
+    texts = sketched.where(F.col("n_shingles") > 0).groupBy("digest")
+    repeated = texts.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    repeated = stored(repeated.where(F.col("copies") > 1).drop("copies"), "repeated-texts")
     marked = lookup_join(sketched, repeated, ["digest"], "left", facts_stored=True)
     marked = marked.withColumn("original", F.coalesce("first", "doc_id"))
     return stored(marked.drop("digest", "first"), "originals")

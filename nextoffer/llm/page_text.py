@@ -20,7 +20,8 @@ _HIDDEN = re.compile(
     r"<(?:!--.*?(?:-->|\Z)|(script|style|template|noscript)(?![\w-]).*?(?:</\1\s*>|\Z))", re.I | re.S
 )
 _TITLE = re.compile(rf"<title(?![\w-]){_REST_OF_TAG}([^<]*)(?:</title\s*>)?", re.I)
-_LINK = re.compile(r"""<a\s(?:[^<>]*?\s)?href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_ANCHOR = re.compile(rf"<a\s({_REST_OF_TAG})", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=>]++)\s*+(?:=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?""")
 _BLOCK_TAG = re.compile(rf"</?(?:{_BLOCKS})(?![\w-]){_REST_OF_TAG}", re.I)
 _TAG = re.compile(rf"<[A-Za-z/!?]{_REST_OF_TAG}")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.I)
@@ -76,5 +77,10 @@ def _read_html(markup: str) -> dict:
     return {
         "title": title and plain(title[1]),
         "text": "\n".join(filter(None, map(plain, blocks))),
-        "links": ["".join(forms).replace("&amp;", "&") for forms in _LINK.findall(visible)],
+        "links": [
+            "".join(value).replace("&amp;", "&")
+            for attributes in _ANCHOR.findall(visible)
+            for name, *value in _ATTRIBUTE.findall(attributes)
+            if name.lower() == "href"
+        ],
     }

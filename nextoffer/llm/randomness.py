@@ -31,7 +31,7 @@ _SMALLEST_P = 1e-300
 
 
 def battery(token: Column) -> Column:
-    """The token's inferred ``encoding`` and the ``p_value`` of all tests, combined as by Fisher.
+    """The token's inferred ``encoding`` and the ``p_value`` of all tests together.
 
     The encoding is the smallest alphabet that holds the token; both fields are null if none does.
     """
@@ -53,7 +53,7 @@ def battery(token: Column) -> Column:
                 serial_correlation(values, size),
             ),
         )
-        p_value = F.when(encoding.isNotNull(), _fisher(p_values))
+        p_value = F.when(encoding.isNotNull(), _combined(p_values))
         return F.struct(encoding["name"].alias("encoding"), p_value.alias("p_value"))
 
     return let(F.get(fitting, 0), tested)
@@ -118,7 +118,10 @@ def _chi_squared_tail(statistic: Column, freedom: Column) -> Column:
     return _normal_tail((F.cbrt(statistic / freedom) - 1 + spread) / F.sqrt(spread))
 
 
-def _fisher(p_values: Column) -> Column:
-    """The chance that four independent p-values have so small a product."""
+def _combined(p_values: Column) -> Column:
+    """Fisher's product rule as Brown (1975) corrects it for tests that depend on each other.
+
+    Runs and serial correlation overlap so much that the four tests are worth three.
+    """
     surprise = _total(F.transform(p_values, lambda p: -F.log(F.greatest(p, F.lit(_SMALLEST_P)))))
-    return let(surprise, lambda x: F.exp(-x) * (1 + x + x * x / 2 + x * x * x / 6))
+    return let(surprise * 3 / 4, lambda x: F.exp(-x) * (1 + x + x * x / 2))
