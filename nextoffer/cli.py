@@ -4,16 +4,19 @@ import argparse
 import logging
 import tomllib
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from nextoffer.plans import preparation, recommendation, training
+from nextoffer.operators.cleaning import clean_subscriptions
+from nextoffer.plans import modelling_tables, preparation, recommendation, release, training
 from nextoffer.plans.incremental import Recommendations
 from nextoffer.queries import named_queries
 from nextoffer.rules import Rules
 from nextoffer.session import build_session, size_shuffles
 from nextoffer.sources.export_format import DEFAULT_FORMAT, ExportFormat
+from nextoffer.sources.matrices import MatrixFormat, Releases, load_matrix
 from nextoffer.sources.storage import stored_bytes
 from nextoffer.streaming.exports import ExportLoader
 from nextoffer.streaming.updates import follow_updates
@@ -35,10 +38,26 @@ def train_matrix(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def recommend(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Score export files with a wide matrix and write the dated CSV."""
-    recommendation.recommend_from_files(
-        spark, args.export_folder, args.matrix, args.output, args.rules, args.layout
-    )
+    """Score export files with a wide matrix, or a release folder's, and write the dated CSV."""
+    paths = (args.export_folder, args.matrix, args.output)
+    recommendation.recommend_from_files(spark, *paths, args.rules, args.layout, args.matrix_layout)
+
+
+def promote(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Retrain the matrix, test it against stored ones on later updates, and publish the best."""
+    paths = (args.export, args.updates, dict(args.stored), args.releases)
+    release.promote_best_matrix(spark, *paths, args.rules, args.matrix_layout).show()
+
+
+def make_current(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make a saved version, such as an earlier one, the current matrix of a release folder."""
+    Releases(spark, args.releases).make_current(args.version)
+
+
+def booking_counts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count each customer's purchases per product in the months from a cut-off date."""
+    cleaned = clean_subscriptions(spark.read.parquet(args.export), args.rules)
+    modelling_tables.store_booking_counts(cleaned, args.output, args.cutoff, args.months)
 
 
 def train_and_recommend(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -57,7 +76,8 @@ def watch_updates(spark: SparkSession, args: argparse.Namespace) -> None:
     export = spark.read.parquet(args.export)
     schema = export.withColumnRenamed("source_order", "update_id").schema
     updates = spark.readStream.schema(schema).parquet(args.update_folder)
-    published = Recommendations(spark.read.parquet(args.matrix), args.output, args.rules)
+    matrix = load_matrix(spark, args.matrix, args.matrix_layout)
+    published = Recommendations(matrix, args.output, args.rules)
     follow_updates(published, export, updates, args.every).awaitTermination()
 
 
@@ -74,7 +94,7 @@ def build_parser() -> argparse.ArgumentParser:
     """A sub-command for each job."""
     parser = argparse.ArgumentParser(prog="nextoffer", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
-    parser.add_argument("--settings", help="a TOML file of business rules and the file format")
+    parser.add_argument("--settings", help="a TOML file of business rules and file formats")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(job: Callable, *paths: str) -> argparse.ArgumentParser:
@@ -90,6 +110,13 @@ def build_parser() -> argparse.ArgumentParser:
     command(train_matrix, "export", "output")
     command(recommend, "export_folder", "matrix", "output")
     command(train_and_recommend, "export", "output")
+    command(promote, "export", "updates", "releases").add_argument(
+        "--stored", nargs=2, action="append", default=[], metavar=("NAME", "MATRIX")
+    )
+    command(make_current, "releases", "version")
+    bookings = command(booking_counts, "export", "output")
+    bookings.add_argument("--cutoff", type=date.fromisoformat, required=True)
+    bookings.add_argument("--months", type=int, default=6)
     for stream in (
         command(watch_exports, "export_folder", "output"),
         command(watch_updates, "export", "update_folder", "matrix", "output"),
@@ -101,11 +128,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def read_settings(path: str | None) -> tuple[Rules, ExportFormat]:
-    """The ``[rules]`` and ``[format]`` of a TOML file; what it leaves out keeps its default."""
+def read_settings(path: str | None) -> tuple[Rules, ExportFormat, MatrixFormat]:
+    """A TOML file's ``[rules]``, ``[format]`` and ``[matrix]``; the rest keeps its defaults."""
     settings = tomllib.loads(Path(path).read_text("utf-8")) if path else {}
     layout = {"columns": DEFAULT_FORMAT.names} | settings.get("format", {})
-    return Rules(**settings.get("rules", {})), ExportFormat.with_columns(**layout)
+    return (
+        Rules(**settings.get("rules", {})),
+        ExportFormat.with_columns(**layout),
+        MatrixFormat(**settings.get("matrix", {})),
+    )
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -114,7 +145,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.settings and args.job is query:
         parser.error("named queries always use the default settings")
-    args.rules, args.layout = read_settings(args.settings)
+    args.rules, args.layout, args.matrix_layout = read_settings(args.settings)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("nextoffer").setLevel(logging.INFO)
     spark = build_session(args.master)

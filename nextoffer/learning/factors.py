@@ -1,128 +1,157 @@
 """Latent customer and product factors from purchase counts, by alternating least squares.
 
-MLlib's ALS solves each product in one task that receives all its buyers' factors, which does not
-scale for a short catalogue that most customers buy from. Here customers are solved where they lie,
-and only per-product sums are shuffled.
+This is the implicit-feedback model of Hu, Koren and Volinsky (2008). MLlib's version solves each
+product in one task that receives all its buyers' factors, which does not scale for a product that
+most customers buy. Here each side's equations are sums that Spark adds up before the shuffle, both
+sides' factors are tables, and only purchases that happened are ever rows.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
+from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextoffer.learning import least_squares
-from nextoffer.learning.least_squares import count_matrix, normal_equations, solve
-from nextoffer.operators.bookings import catalogue
+from nextoffer.operators.joins import lookup_join
+from nextoffer.operators.ordering import top_per_group
 from nextoffer.session import checkpoint
 
-# The arithmetic travels with the tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(least_squares)
-
-
-def customer_baskets(purchases: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Each customer's ``owned`` product numbers and ``counts``, and the numbered catalogue."""
-    counts = checkpoint(purchases.groupBy("customer_id", "item").count())
-    items = catalogue(counts)
-    number = F.array_position(F.lit(items).cast("array<string>"), F.col("item")) - 1
-    entries = F.sort_array(F.collect_list(F.struct(number.alias("number"), "count")))
-    baskets = counts.groupBy("customer_id").agg(
-        entries["number"].alias("owned"), entries["count"].alias("counts")
-    )
-    return checkpoint(baskets), items
+_BLOCK_PRODUCTS = 50_000
+_SCORED_AT_ONCE = 4_000_000
 
 
 @dataclass(frozen=True)
 class Factors:
-    """Product factors, one row per product, from which any customer's factors follow."""
+    """The fitted model. Customers who bought the same share a ``basket``, which is solved once.
 
-    items: Sequence[str]
-    products: np.ndarray
-    trust: float
-    penalty: float
+    The tables are ``customer_id, basket``; ``basket, owned, factors``; and ``item, factors``.
+    """
+
+    customers: DataFrame
+    baskets: DataFrame
+    products: DataFrame
 
     @classmethod
     def fit(
         cls,
-        baskets: DataFrame,
-        items: Sequence[str],
+        purchases: DataFrame,
         rank: int = 4,
         passes: int = 6,
         trust: float = 10.0,
         penalty: float = 0.3,
     ) -> "Factors":
-        """Learn from baskets. ``trust`` is how much more a purchase weighs than its absence."""
-        start = np.random.default_rng(0).normal(size=(len(items), rank))
-        factors = cls(items, start, trust, penalty)
-        distinct = checkpoint(baskets.groupBy("owned", "counts").agg(F.count("*").alias("weight")))
-        customers = distinct.agg(F.sum("weight")).first()[0]
-        for _ in range(passes if customers else 0):
-            products = solve(factors._product_systems(distinct), penalty * customers)
-            factors = replace(factors, products=products)
-        return factors
-
-    def product_table(self, spark: SparkSession) -> DataFrame:
-        """``item, factors``."""
-        rows = list(zip(self.items, self.products.tolist()))
-        return spark.createDataFrame(rows, "item string, factors array<double>").coalesce(1)
-
-    def customer_table(self, baskets: DataFrame) -> DataFrame:
-        """``customer_id, owned, factors``."""
-        solve_batch = self._customer_solver()
-
-        def with_factors(batches):
-            for batch in batches:
-                yield batch[["customer_id", "owned"]].assign(factors=list(solve_batch(batch)[1]))
-
-        schema = baskets.select("customer_id", "owned", F.lit([0.0]).alias("factors")).schema
-        return baskets.mapInPandas(with_factors, schema.toNullable())
-
-    def offers(self, customers: DataFrame, places: int) -> DataFrame:
-        """Each customer's unowned products with the highest inner product of factors."""
-        products, names = self.products, np.array(self.items, dtype=object)
-
-        def best_unowned(batches):
-            for batch in batches:
-                scores = np.stack(batch.factors) @ products.T
-                owners = np.repeat(np.arange(len(batch)), batch.owned.map(len))
-                scores[owners, np.concatenate(batch.owned.values)] = -np.inf
+        """Learn from purchases. ``trust`` is how much more a purchase weighs than its absence."""
+        contents = F.sort_array(F.collect_list(F.struct("item", "count"))).alias("contents")
+        customers = purchases.groupBy(
+            "customer_id", "item"
+        ).count().groupBy("customer_id").agg(contents)
+        customers = checkpoint(customers.withColumn("basket", F.md5(F.to_json("contents"))))
+        baskets = checkpoint(
+            customers.groupBy("basket", "contents").agg(F.count("*").alias("weight"))
+        )
+        cells = baskets.select("basket", F.col("weight").alias("customers"), F.inline("contents"))
+
+        start = [F.xxhash64("item", F.lit(axis)) / 2.0**62 for axis in range(rank)]
+        products = cells.select("item").distinct()
+        products = checkpoint(
+            products.withColumns({"weight": F.lit(1), "factors": F.array(*start)})
+        )
+        solver = _Solver(cells, rank, trust, penalty)
+        for _ in range(passes):
+            products = solver.solve(
+                "item", F.lit(1), solver.solve("basket", F.max("customers"), products)
+            )
+        solved = solver.solve("basket", F.max("customers"), products).drop("weight")
+        owned = baskets.select("basket", F.col("contents.item").alias("owned"))
+        return cls(
+            customers.drop("contents"),
+            checkpoint(owned.join(solved, "basket")),
+            products.drop("weight"),
+        )
+
+    def customer_factors(self) -> DataFrame:
+        """``customer_id, factors``."""
+        return self._per_customer(self.baskets.drop("owned"))
+
+    def offers(self, places: int) -> DataFrame:
+        """Each customer's unowned products with the highest inner product of factors.
+
+        The products are broadcast a bounded block at a time, and the blocks' best are compared.
+        """
+        blocks = max(math.ceil(self.products.count() / _BLOCK_PRODUCTS), 1)
+        block = F.pmod(F.xxhash64("item"), F.lit(blocks))
+        parts = [self._best_of(self.products.where(block == i), places) for i in range(blocks)]
+        order = [F.desc("score"), F.asc("item")]
+        best = top_per_group(reduce(DataFrame.union, parts), ["basket"], order, places)
+        return self._per_customer(checkpoint(best)).select("customer_id", "place", "item", "score")
+
+    def _per_customer(self, table: DataFrame) -> DataFrame:
+        return lookup_join(self.customers, table, ["basket"], facts_stored=True).drop("basket")
+
+    def _best_of(self, products: DataFrame, places: int) -> DataFrame:
+        block = products.sparkSession.sparkContext.broadcast(products.toArrow().sort_by("item"))
+
+        def best_unowned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            names = pd.Index(block.value["item"].to_pylist())
+            if names.empty:
+                return
+            factors, step = np.array(
+                block.value["factors"].to_pylist()
+            ), _SCORED_AT_ONCE // len(names)
+            for rows in (b.iloc[at : at + step] for b in batches for at in range(0, len(b), step)):
+                scores = np.stack(rows.factors) @ factors.T
+                owners = np.repeat(np.arange(len(rows)), rows.owned.map(len))
+                owned = names.get_indexer(np.concatenate(rows.owned.values))
+                scores[owners[owned >= 0], owned[owned >= 0]] = -np.inf
                 best = np.argsort(-scores, axis=1, kind="stable")[:, :places]
                 row, place = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
+                chosen = best[row, place]
                 yield pd.DataFrame(
                     {
-                        "customer_id": batch.customer_id.to_numpy()[row],
-                        "place": place + 1,
-                        "item": names[best[row, place]],
-                        "score": scores[row, best[row, place]],
+                        "basket": rows.basket.values[row],
+                        "item": names[chosen],
+                        "score": scores[row, chosen],
                     }
                 )
 
-        schema = "customer_id long, place int, item string, score double"
-        return customers.mapInPandas(best_unowned, schema)
+        return self.baskets.mapInPandas(best_unowned, "basket string, item string, score double")
 
-    def _customer_solver(self):
-        products, trust, penalty = self.products, self.trust, self.penalty * len(self.items)
 
-        def solve_batch(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-            counts = count_matrix(batch, len(products))
-            return counts, solve(normal_equations(counts, products, trust), penalty)
-
-        return solve_batch
-
-    def _product_systems(self, distinct: DataFrame) -> np.ndarray:
-        solve_batch, trust = self._customer_solver(), self.trust
-        count, rank = self.products.shape
+@dataclass(frozen=True)
+class _Solver:
+    """Solves one side given the other. ``cells`` has ``basket, customers, item, count``."""
 
-        def partial_sums(batches):
-            total = np.zeros((count, rank, rank + 1))
-            for batch in batches:
-                counts, customers = solve_batch(batch)
-                total += normal_equations(counts.T, customers, trust, batch.weight.to_numpy())
-            yield pd.DataFrame({"cell": np.arange(total.size), "value": total.ravel()})
+    cells: DataFrame
+    rank: int
+    trust: float
+    penalty: float
 
-        partials = distinct.mapInPandas(partial_sums, "cell long, value double")
-        sums = partials.groupBy("cell").sum("value").collect()
-        return np.array([value for _, value in sorted(sums)]).reshape(count, rank, -1)
+    def solve(self, key: str, weight: Column, other: DataFrame) -> DataFrame:
+        """``key, weight, factors``, from the other side's table of the same shape.
+
+        Every pair counts once as "not bought", which is one small matrix shared by all equations.
+        """
+        rank, other_weight = self.rank, F.col("weight")
+        factors = [F.col("factors")[axis] for axis in range(rank)]
+        squares = [other_weight * one * another for one, another in product(factors, repeat=2)]
+        sums = other.agg(*(F.zeroifnull(F.sum(term)) for term in [other_weight, *squares])).first()
+        shared = np.reshape(sums[1:], (rank, rank)) + self.penalty * sums[0] * np.eye(rank)
+
+        @F.pandas_udf("array<double>")
+        def solution(left: pd.Series, right: pd.Series) -> pd.Series:
+            systems = np.stack(left).reshape(-1, rank, rank) + shared
+            return pd.Series(list(np.linalg.solve(systems, np.stack(right)[..., None])[..., 0]))
+
+        extra = self.trust * F.log1p("count")
+        left = F.array(*(F.sum(extra * square) for square in squares))
+        right = F.array(*(F.sum((1 + extra) * other_weight * factor) for factor in factors))
+        joined = lookup_join(self.cells, other, other.columns[:1], facts_stored=True)
+        equations = joined.groupBy(key).agg(
+            weight.alias("weight"), left.alias("a"), right.alias("b")
+        )
+        return checkpoint(equations.select(key, "weight", solution("a", "b").alias("factors")))

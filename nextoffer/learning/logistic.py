@@ -10,23 +10,21 @@ from nextoffer.session import checkpoint
 _PRIOR_WEIGHT = 0.01
 
 
-def with_prior(examples: DataFrame, size: int, classes: int = 2) -> DataFrame:
-    """Checkpointed ``features, label, weight`` rows, with a faint example of every class.
+def with_prior(examples: DataFrame, size: int) -> DataFrame:
+    """Checkpointed ``features, label, weight`` rows, with a faint example of both classes.
 
     This smoothing keeps chances defined for a class that never occurs, or with no rows at all.
     """
-    prior = examples.sparkSession.range(classes, numPartitions=1).select(
+    prior = examples.sparkSession.range(2, numPartitions=1).select(
         array_to_vector(F.array_repeat(F.lit(0.0), size)), "id", F.lit(_PRIOR_WEIGHT)
     )
     return checkpoint(examples.select("features", "label", "weight").union(prior))
 
 
-def fit_logistic(
-    examples: DataFrame, size: int, classes: int = 2, penalty: float = 1e-3
-) -> LogisticRegressionModel:
-    """Fit on feature vectors of length ``size`` with labels from 0 to ``classes - 1``."""
+def fit_logistic(examples: DataFrame, size: int, penalty: float = 1e-3) -> LogisticRegressionModel:
+    """Fit on feature vectors of length ``size`` with the labels 0 and 1."""
     estimator = LogisticRegression(weightCol="weight", regParam=penalty, tol=1e-4, maxIter=40)
-    return estimator.fit(with_prior(examples, size, max(classes, 2)))
+    return estimator.fit(with_prior(examples, size))
 
 
 def chances() -> Column:

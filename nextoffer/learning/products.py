@@ -1,180 +1,194 @@
-"""Which product a customer buys: within a time window, or as their next purchase.
+"""Each product's chance of being bought in a time window, as a sparse log-linear model.
 
-Each question is one multinomial regression over the whole catalogue, so the number of passes over
-the data does not grow with the number of products.
+A customer's purchase rate for a product is the product of three parts: how many products such a
+customer buys, how much this product's buyers resemble them, and its lift among the owners of what
+they own. Only the first has parameters on the driver. The others are tables with a row per product
+and per observed pair of products, so the catalogue may be of any size.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nextoffer.learning.logistic import chances, fit_logistic
+from nextoffer.learning.logistic import fit_logistic
 from nextoffer.learning.scaling import log_features
-from nextoffer.operators.bookings import catalogue
 from nextoffer.operators.features import FEATURES
-from nextoffer.operators.histories import purchase_order
-from nextoffer.operators.joins import lookup_join
-from nextoffer.operators.ordering import (
-    bits_before,
-    explode_ranked,
-    following,
-    over_ordered_groups,
-    rows_before,
-    total_after,
-)
+from nextoffer.operators.joins import lookup_join, with_every_product
 from nextoffer.session import checkpoint
 
-# All of a customer's purchases are learned from, but together they weigh at most this much, so
-# that one reseller does not set the ranking for everybody.
-MAX_CUSTOMER_WEIGHT = 10
-
-_SITUATION = ("last", "owned", "magnitude")
+# Every estimate starts from "like everybody else", with the weight of this many purchases.
+PRIOR_PURCHASES = 30
+_RIDGE = 0.01
 
 
 @dataclass(frozen=True)
 class ItemPropensity:
-    """Each product's chance of being bought, from the features and the products owned.
+    """The fitted model.
 
-    Every customer is an example of class 0, and once more of each product that they bought. The
-    odds of a product against class 0 then estimate the rate at which such customers buy it.
+    ``products`` has each ``item`` with an ``intercept``, ``slopes`` on the log features, and the
+    ``dilution`` that owning it brings to the lift of every product. ``pairs`` has the ``boost``
+    that outweighs this for each ``item`` that was bought by owners of ``owned_item``.
     """
 
-    items: Sequence[str]
-    model: LogisticRegressionModel
+    products: DataFrame
+    pairs: DataFrame
 
     @classmethod
-    def fit(cls, customers: DataFrame, items: Sequence[str]) -> "ItemPropensity":
-        """Learn from customer features that include the sets of owned and bought products."""
-        bought = F.array_intersect("bought_items", _names(items))
-        classes = F.transform(bought, lambda item: F.array_position(_names(items), item))
-        examples = customers.withColumns(
-            {"features": array_to_vector(_inputs(items)), "weight": F.lit(1)}
-        ).withColumn("label", F.explode(F.array_prepend(classes, F.lit(0).cast("long"))))
-        return cls(items, fit_logistic(examples, len(FEATURES) + len(items), len(items) + 1))
+    def fit(cls, customers: DataFrame, catalogue: DataFrame) -> "ItemPropensity":
+        """Learn the ``item`` values of ``catalogue`` from features with owned and bought sets."""
+        customers, catalogue = checkpoint(customers), checkpoint(catalogue)
+        bought = customers.select("customer_id", *FEATURES, F.explode("bought_items").alias("item"))
+        bought = lookup_join(bought, catalogue, ["item"], "left_semi", facts_stored=True)
+        bought, size = checkpoint(bought), catalogue.count()
+        slopes, intercept = _fit_activity(customers, bought)
+        products = checkpoint(_feature_terms(bought, catalogue, size, slopes, intercept))
+
+        # A purchase, real or expected, is credited in equal parts to the products its buyer owned.
+        expected = F.least(F.exp(intercept + _dot(log_features(), slopes)), F.lit(size))
+        holdings = _holdings(customers.withColumn("expected", expected), "customer_id", "expected")
+        credits = lookup_join(holdings, bought.drop(*FEATURES), ["customer_id"], facts_stored=True)
+        credits = credits.groupBy("owned_item", "item").agg(F.sum("part").alias("credit"))
+        pairs = lookup_join(credits, products.select("item", "share"), ["item"])
+        boost = F.log1p(F.col("credit") / PRIOR_PURCHASES / F.col("share")).alias("boost")
+        dilutions = holdings.groupBy(F.col("owned_item").alias("item")).agg(
+            F.log1p(F.sum(F.col("part") * F.col("expected")) / PRIOR_PURCHASES).alias("dilution")
+        )
+        return cls(
+            checkpoint(products.join(dilutions, "item", "left").fillna(0.0, ["dilution"])),
+            checkpoint(pairs.select("owned_item", "item", boost)),
+        )
 
     def score(self, customers: DataFrame) -> DataFrame:
-        """One row per customer and product, with whether they bought it and the chance of that."""
-        vectors = customers.withColumn("features", array_to_vector(_inputs(self.items)))
-        rate = F.exp(F.get("margins", F.col("index") + 1) - F.get("margins", 0))
-        return (
-            self.model.transform(vectors)
-            .withColumn("margins", vector_to_array(F.col("rawPrediction")))
-            .select("*", F.posexplode(_names(self.items)).alias("index", "item"))
-            .select(
-                "customer_id",
-                "item",
-                F.array_contains("bought_items", F.col("item")).cast("int").alias("label"),
-                (-F.expm1(-rate)).alias("score"),
+        """One row per customer and product, with whether they bought it and the chance of that.
+
+        Lifts are worked out once for each distinct set of owned products.
+        """
+        basket = F.md5(F.to_json(F.sort_array("owned_items")))
+        customers = checkpoint(customers.withColumn("basket", basket))
+        holdings = checkpoint(_holdings(customers.dropDuplicates(["basket"]), "basket"))
+
+        def mean_over_owned(table: DataFrame, name: str, *by: str) -> DataFrame:
+            joined = lookup_join(holdings, table, ["owned_item"], facts_stored=True)
+            return checkpoint(
+                joined.groupBy(*by).agg(F.sum(F.col("part") * F.col(name)).alias(name))
             )
+
+        diluted = mean_over_owned(self._dilutions(), "dilution", "basket")
+        boosts = mean_over_owned(self.pairs, "boost", "basket", "item")
+        rows = lookup_join(
+            customers.drop("owned_items"), diluted, ["basket"], "left", facts_stored=True
+        )
+        cells = with_every_product(rows, self.products.select("item", "intercept", "slopes"))
+
+        linear = sum(F.col("slopes")[i] * value for i, value in enumerate(log_features()))
+        log_lift = F.zeroifnull("boost") - F.zeroifnull("dilution")
+        return lookup_join(cells, boosts, ["basket", "item"], "left", facts_stored=True).select(
+            "customer_id",
+            "item",
+            F.array_contains("bought_items", F.col("item")).cast("int").alias("label"),
+            (-F.expm1(-F.exp(F.col("intercept") + linear + log_lift))).alias("score"),
         )
 
     def importance(self, customers: DataFrame) -> DataFrame:
         """What drives each product's chance among ``customers``.
 
         ``effect`` is the change in the log purchase rate per standard deviation of an input, and
-        ``importance`` its share of the product's absolute effects.
+        ``importance`` its share of the product's absolute effects. An owned product is listed if
+        its owners bought the product, or should have at least once by its share of all purchases.
         """
-        weights = self.model.coefficientMatrix.toArray()
-        slopes = weights if len(weights) == 1 else weights[1:] - weights[0]
-        names = [*FEATURES, *[f"owns {item}" for item in self.items]]
-        values = customers.select(F.posexplode(_inputs(self.items)).alias("index", "value"))
-        spreads = dict(values.groupBy("index").agg(F.stddev_pop("value")).collect())
-        effects = customers.sparkSession.createDataFrame(
-            [
-                (item, name, float(slope) * spreads.get(index, 0.0))
-                for item, row in zip(self.items, slopes)
-                for index, (name, slope) in enumerate(zip(names, row))
-            ],
-            "item string, feature string, effect double",
+        customers = checkpoint(customers)
+        total, *spreads = customers.agg(F.count("*"), *map(F.stddev_pop, log_features())).first()
+        slopes = [
+            F.struct(
+                F.lit(name).alias("feature"), (F.col("slopes")[i] * (spread or 0.0)).alias("effect")
+            )
+            for i, (name, spread) in enumerate(zip(FEATURES, spreads))
+        ]
+        mean, square = (F.sum(F.pow("part", power)) / max(total, 1) for power in (1, 2))
+        spread = F.sqrt(F.greatest(square - mean**2, F.lit(0.0))).alias("spread")
+        owners = _holdings(customers).groupBy("owned_item").agg(spread)
+        owners = checkpoint(owners.join(self._dilutions(), "owned_item"))
+
+        credit = PRIOR_PURCHASES * F.expm1("dilution")
+        missed = (
+            with_every_product(owners.where(credit >= 1), self.products.select("item", "share"))
+            .where(credit * F.col("share") >= 1)
+            .select("owned_item", "item")
+        )
+        pairs = self.pairs.join(missed, ["owned_item", "item"], "full")
+        effects = lookup_join(pairs, owners, ["owned_item"]).select(
+            "item",
+            F.concat(F.lit("owns "), "owned_item").alias("feature"),
+            ((F.zeroifnull("boost") - F.col("dilution")) * F.col("spread")).alias("effect"),
         )
         size, same_item = F.abs("effect"), Window.partitionBy("item")
-        return effects.withColumns(
+        return effects.union(self.products.select("item", F.inline(F.array(*slopes)))).withColumns(
             {
                 "importance": F.coalesce(F.try_divide(size, F.sum(size).over(same_item)), F.lit(0)),
                 "place": F.row_number().over(same_item.orderBy(size.desc(), "feature")),
             }
         )
 
+    def _dilutions(self) -> DataFrame:
+        return self.products.select(F.col("item").alias("owned_item"), "dilution")
 
-def predict_next_items(purchases: DataFrame, places: int = 3) -> DataFrame:
-    """Learn what follows a customer's situation, and list each customer's likeliest next products.
-
-    A situation is the last product, the set of products owned and the magnitude of the purchase
-    count. Each purchase leaves the customer in one: an example if another purchase follows, and
-    otherwise the one to score.
-    """
-    purchases = checkpoint(purchases.drop("cents"))
-    items = catalogue(purchases)
-    situations = checkpoint(_situations(purchases, items))
-
-    def is_owned(number: Column) -> Column:
-        return F.getbit(F.get("owned", F.shiftright(number, 6)), number % 64)
 
-    is_last = F.transform(_names(items), lambda _, number: (number == F.col("last")).cast("int"))
-    owns = F.transform(_names(items), lambda _, number: is_owned(number))
-    features = array_to_vector(F.concat(F.array(F.log1p("magnitude")), is_last, owns))
-    examples = (
-        situations.where(F.col("label").isNotNull())
-        .groupBy(*_SITUATION, "label")
-        .agg(F.sum(F.least(F.lit(1), MAX_CUSTOMER_WEIGHT / F.col("total"))).alias("weight"))
-        .withColumn("features", features)
-    )
-    model = fit_logistic(examples, 1 + 2 * len(items), len(items), penalty=0.01)
-
-    current = situations.where(F.col("label").isNull()).select("customer_id", *_SITUATION)
-    distinct = current.select(*_SITUATION).distinct().withColumn("features", features)
-    scores = F.slice(chances(), 1, len(items)).alias("score")
-    ranked = F.sort_array(F.arrays_zip(scores, _names(items).alias("item")), asc=False)
-    best = model.transform(distinct).select(*_SITUATION, F.slice(ranked, 1, places).alias("best"))
-    return (
-        lookup_join(current, checkpoint(best), _SITUATION, facts_stored=True)
-        .transform(explode_ranked, "best", "place", "entry")
-        .select("customer_id", "place", "entry.item", "entry.score")
-    )
+def _holdings(customers: DataFrame, *columns: str) -> DataFrame:
+    part = F.try_divide(F.lit(1), F.size("owned_items")).alias("part")
+    return customers.select(*columns, part, F.explode("owned_items").alias("owned_item"))
 
 
-def _situations(purchases: DataFrame, items: Sequence[str]) -> DataFrame:
-    """Per purchase: its situation, the next product as ``label``, and the customer's ``total``.
+def _feature_terms(
+    bought: DataFrame,
+    catalogue: DataFrame,
+    size: int,
+    common_slopes: list[float],
+    common_intercept: float,
+) -> DataFrame:
+    """Per product: its ``share`` of purchases, and the ``intercept`` and ``slopes`` of its rate.
 
-    Products are numbers here, and the ``owned`` ones are bits in an array of 64-bit words.
+    A product's slopes differ from the common ones by the linear discriminant of its buyers against
+    all buyers, which needs only their mean features.
     """
-    last = F.col("last")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), last % 64)
-    words = {
-        f"word_{first}": F.when(last.between(first, first + 63), bit).otherwise(0)
-        for first in range(0, len(items) + 1, 64)
-    }
-    number = F.array_position(_names(items), F.col("item")).cast("int") - 1
-    steps = over_ordered_groups(
-        purchases.withColumn("last", number).drop("item"),
-        ["customer_id"],
-        purchase_order(),
-        earlier=rows_before(),
-        later=total_after(F.lit(1)),
-        label=following(last),
-        **{word: bits_before(own_bit) for word, own_bit in words.items()},
-    )
-    so_far = F.col("earlier") + 1
-    owned = F.array(*[own_bit.bitwiseOR(F.col(word)) for word, own_bit in words.items()])
-    return steps.select(
-        "customer_id",
-        "last",
-        owned.alias("owned"),
-        F.floor(F.log2(so_far)).alias("magnitude"),
-        "label",
-        (so_far + F.col("later")).alias("total"),
+    values = log_features()
+    covariances = [F.zeroifnull(F.covar_pop(one, other)) for one in values for other in values]
+    averages = [F.zeroifnull(F.avg(value)) for value in values]
+    moments = bought.agg(F.count("*"), F.array(*averages), F.array(*covariances))
+    total, means, covariance = moments.first()
+    covariance = np.reshape(covariance, (len(values), -1))
+    precision = np.linalg.inv(covariance + _RIDGE * np.eye(len(values)))
+
+    sums = [F.sum(value - mean).alias(name) for name, value, mean in zip(FEATURES, values, means)]
+    buyers = F.zeroifnull("buyers")
+    shifts = [F.zeroifnull(name) / (buyers + PRIOR_PURCHASES) for name in FEATURES]
+    tilts = [_dot(shifts, row) for row in precision.tolist()]
+    share = (buyers + 0.5) / (total + 0.5 * size)
+    intercept = common_intercept + F.log(share) - _dot(tilts, means) - _dot(tilts, shifts) / 2
+    slopes = F.array(*(tilt + slope for tilt, slope in zip(tilts, common_slopes)))
+    return catalogue.join(
+        bought.groupBy("item").agg(F.count("*").alias("buyers"), *sums), "item", "left"
+    ).select("item", share.alias("share"), intercept.alias("intercept"), slopes.alias("slopes"))
+
+
+def _fit_activity(customers: DataFrame, bought: DataFrame) -> tuple[list[float], float]:
+    """The slopes and intercept of the log number of products that a customer buys.
+
+    Every customer is an example of class 0, and of class 1 once per product, so the odds are that
+    number.
+    """
+    examples = (
+        customers.select(*FEATURES, F.lit(0).alias("label"))
+        .union(bought.select(*FEATURES, F.lit(1)))
+        .groupBy(*FEATURES, "label")
+        .agg(F.count("*").alias("weight"))
+        .withColumn("features", array_to_vector(F.array(*log_features())))
     )
+    model = fit_logistic(examples, len(FEATURES))
+    return model.coefficients.toArray().tolist(), model.intercept
 
 
-def _names(items: Sequence[str]) -> Column:
-    return F.lit(list(items)).cast("array<string>")
-
-
-def _inputs(items: Sequence[str]) -> Column:
-    """The log features, then a flag for each product that the customer owns."""
-    owns = F.transform(_names(items), lambda item: F.array_contains("owned_items", item))
-    return F.concat(F.array(*log_features()), owns.cast("array<double>"))
+def _dot(columns: list[Column], factors: list[Column] | list[float]) -> Column:
+    return sum(column * factor for column, factor in zip(columns, factors))

@@ -7,18 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextoffer.functions.dates import in_month_window
+from nextoffer.operators.joins import with_every_product
 from nextoffer.session import checkpoint
 
-MAX_CATALOGUE = 10_000
-
-
-def catalogue(rows: DataFrame, column: str = "item") -> list[str]:
-    """The sorted product names, for results that need a column or a coefficient for each."""
-    names = rows.select(column).dropna().distinct().take(MAX_CATALOGUE + 1)
-    if len(names) > MAX_CATALOGUE:
-        raise ValueError(f"over {MAX_CATALOGUE} distinct values in {column}: not a catalogue")
-    return sorted(name for (name,) in names)
-
 
 def bookings(cleaned: DataFrame, cutoff: date, months: int) -> DataFrame:
     """Purchases of a named product in the ``months`` from ``cutoff``."""
@@ -26,38 +17,39 @@ def bookings(cleaned: DataFrame, cutoff: date, months: int) -> DataFrame:
     return cleaned.where(in_window & F.col("item").isNotNull())
 
 
-def one_hot_counts(purchases: DataFrame, items: Sequence[str] | None = None) -> DataFrame:
-    """One row per customer and one ``bought_<item>`` count per product, zeros filled in.
-
-    ``items`` defaults to the products that occur. Each column's metadata holds its exact product
-    name, because names that differ only in case need a suffix to be distinct columns.
-    """
-    counts = purchases.groupBy("customer_id", "item").count()
-    if items is None:
-        counts = checkpoint(counts)
-        items = catalogue(counts)
-    per_customer = (
-        counts.dropna(subset=["customer_id", "item"])
-        .groupBy("customer_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("item", "count"))).alias("counts"))
-    )
-    cells = [
-        F.coalesce(F.col("counts")[item], F.lit(0)).alias(name, metadata={"item": item})
-        for item, name in _column_names(items).items()
-    ]
-    return per_customer.select("customer_id", *cells)
-
-
-def unpivot_counts(wide: DataFrame) -> DataFrame:
-    """The cells of a ``one_hot_counts`` table as ``customer_id, item, bought``."""
-    cells = [
-        F.struct(F.lit(field.metadata["item"]), F.col(f"`{field.name.replace('`', '``')}`"))
-        .cast("struct<item: string, bought: bigint>")
-        for field in wide.schema
-        if "item" in field.metadata
-    ]
-    typed = F.array(*cells).cast("array<struct<item: string, bought: bigint>>")
-    return wide.select("customer_id", F.inline(typed))
+class BookingCounts:
+    """How often each customer bought each product that occurs in ``purchases``, zeros included."""
+
+    def __init__(self, purchases: DataFrame):
+        counts = checkpoint(purchases.dropna(subset="item").groupBy("customer_id", "item").count())
+        self._products = checkpoint(counts.select("item").distinct())
+        self._customers = (
+            counts.dropna(subset="customer_id")
+            .groupBy("customer_id")
+            .agg(F.map_from_entries(F.collect_list(F.struct("item", "count"))).alias("counts"))
+        )
+
+    def cells(self) -> DataFrame:
+        """``customer_id, item, bought``, for a catalogue of any size."""
+        bought = F.zeroifnull(F.try_element_at("counts", "item")).alias("bought")
+        return with_every_product(self._customers, self._products).select(
+            "customer_id", "item", bought
+        )
+
+    def wide(self, items: Sequence[str] | None = None) -> DataFrame:
+        """A row per customer and a ``bought_<item>`` column for each product, or each of ``items``.
+
+        Columns are part of the plan, so the names come to the driver. Each column's metadata holds
+        its exact product, because names that differ only in case need a suffix to be distinct.
+        """
+        if items is None:
+            items = sorted(item for (item,) in self._products.collect())
+        counts = F.col("counts")
+        cells = [
+            F.zeroifnull(counts[item]).alias(name, metadata={"item": item})
+            for item, name in _column_names(items).items()
+        ]
+        return self._customers.select("customer_id", *cells)
 
 
 def rolling_booking_counts(cleaned: DataFrame, cutoffs: Sequence[date], months: int) -> DataFrame:

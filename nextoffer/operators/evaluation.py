@@ -17,12 +17,14 @@ from nextoffer.operators.histories import build_histories, first_purchases
 from nextoffer.operators.joins import lookup_join
 from nextoffer.operators.matrix import matrix_lists
 from nextoffer.operators.metrics import histogram_quality
-from nextoffer.operators.ordering import explode_ranked
+from nextoffer.operators.ordering import explode_ranked, top_per_group
 from nextoffer.operators.ranking import Ranking
 from nextoffer.operators.transitions import count_transitions
 from nextoffer.rules import DEFAULT_RULES, Rules
 from nextoffer.session import checkpoint
 
+_PURCHASE = ("customer_id", "update_id", "item", "changed_at")
+
 
 def backtest_ranking(
     cleaned: DataFrame, cutoff: date, months: int, rules: Rules = DEFAULT_RULES
@@ -83,16 +85,37 @@ def cross_validate_ranking(
     )
 
 
+def paid_updates(updates: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The checkpointed active, paid updates that name their subscription."""
+    paid = alias_items(filter_active_paid(updates, rules), rules).dropna(subset="subscription_id")
+    return checkpoint(paid.select("subscription_id", *_PURCHASE))
+
+
 def new_purchases(updates: DataFrame, export: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Active, paid updates of subscriptions that the stored ``export`` does not mention at all."""
-    on = ["subscription_id"]
-    paid = alias_items(filter_active_paid(updates, rules), rules).dropna(subset=on)
-    paid = checkpoint(paid.select(*on, "update_id", "changed_at", "customer_id", "item"))
+    on, paid = ["subscription_id"], paid_updates(updates, rules)
     updated = paid.select(*on).distinct()
     known = lookup_join(export.select(*on), updated, on, "left_semi", facts_stored=True)
     return lookup_join(paid, checkpoint(known.distinct()), on, "left_anti", facts_stored=True)
 
 
+def first_new_purchases(purchases: DataFrame) -> DataFrame:
+    """Each customer's new purchase of a named product with the lowest ``update_id``."""
+    named = purchases.select(*_PURCHASE).dropna(subset=["customer_id", "item"])
+    return top_per_group(named, ["customer_id"], [F.asc("update_id")], 1).select(*_PURCHASE)
+
+
+def matrix_accuracy(cases: DataFrame, matrix: DataFrame) -> DataFrame:
+    """One row on how a matrix ranks stored purchases, given as ``history_key, item, cases``."""
+    ranked = cases.join(matrix_lists(matrix, distinct=True).hint("merge"), "history_key", "left")
+    figures = ranked.withColumn("place", place_in(F.col("recs"), F.col("item"))).agg(
+        F.sum("cases").alias("cases"),
+        _cases_where(F.size("recs") > 0).alias("covered"),
+        *_hit_measures([1, 3]),
+    )
+    return figures.fillna(0, ["cases", "covered", "hits_1", "hits_3"])
+
+
 def offer_conversions(histories: DataFrame, matrix: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per product and rank: the offers that the matrix makes, and those that were then bought."""
     bought = purchases.groupBy("customer_id").agg(F.collect_set("item").alias("bought"))

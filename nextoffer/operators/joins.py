@@ -13,6 +13,7 @@ _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 32
 _FIRST_ROWS = 2_000
 _SAMPLE_PER_SALT = 100
+_SHELF_PRODUCTS = 1_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -57,6 +58,17 @@ def lookup_join(
     return _salted_join(facts, table, on, how, _hot_keys(keys, max(total, 1)))
 
 
+def with_every_product(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Each of ``rows`` with each row of a stored table of ``item`` values, for a dense result.
+
+    The catalogue is joined a bounded shelf at a time, so it need not fit in one task.
+    """
+    shelves = max(math.ceil(products.count() / _SHELF_PRODUCTS), 1)
+    asking = rows.withColumn("_shelf", F.explode(F.sequence(F.lit(0), F.lit(shelves - 1))))
+    shelved = products.withColumn("_shelf", F.pmod(F.hash("item"), F.lit(shelves)))
+    return lookup_join(asking, shelved, ["_shelf"], facts_stored=True).drop("_shelf")
+
+
 def _broadcast_limit(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 

@@ -1,4 +1,7 @@
-"""The wide recommendation matrix: a text ``history_key`` and one ``rec_<n>`` column per rank."""
+"""The wide recommendation matrix: a text ``history_key`` and one ``rec_<n>`` column per rank.
+
+Each key occurs once, and every job matches on its text alone.
+"""
 
 import re
 
@@ -7,23 +10,21 @@ from pyspark.sql import functions as F
 
 from nextoffer.functions.lists import numbered_columns
 from nextoffer.operators.joins import lookup_join
-from nextoffer.operators.ordering import explode_ranked, top_per_group
+from nextoffer.operators.ordering import explode_ranked
 from nextoffer.operators.transitions import split_prefix_next
 from nextoffer.rules import DEFAULT_RULES, EMPTY_SLOT, Rules
 from nextoffer.session import checkpoint
 
 
-def key_columns(matrix: DataFrame) -> list[str]:
-    """What identifies a row: the text key, and in a freshly trained matrix also the ``level``."""
-    return [name for name in ("level", "history_key") if name in matrix.columns]
-
-
-def without_levels(matrix: DataFrame) -> DataFrame:
-    """One row per text key. Where a trained matrix has it at several levels, the lowest stays."""
-    if "level" not in matrix.columns:
-        return matrix
-    lowest = top_per_group(matrix, ["history_key"], [F.asc("level")], 1)
-    return checkpoint(lowest.drop("level", "place"))
+def scoring_matrix(table: DataFrame) -> DataFrame:
+    """The key and rank columns of ``table``, which is refused unless it is a scoring matrix."""
+    if "level" in table.columns:
+        raise ValueError(
+            "a table of all levels repeats keys; score with the matrix saved beside it"
+        )
+    if "history_key" not in table.columns or not rank_columns(table):
+        raise ValueError(f"a matrix needs history_key and rec_1 onwards, but has {table.columns}")
+    return table.select("history_key", *rank_columns(table))
 
 
 def rank_columns(matrix: DataFrame) -> list[str]:
@@ -40,12 +41,7 @@ def filled_cells(matrix: DataFrame) -> Column:
 def matrix_lists(matrix: DataFrame, distinct: bool = False) -> DataFrame:
     """Each key's filled cells as ``recs``; ``distinct`` keeps a product's first place only."""
     recs = F.array_distinct(filled_cells(matrix)) if distinct else filled_cells(matrix)
-    return without_levels(matrix).select("history_key", recs.alias("recs"))
-
-
-def list_width(lists: DataFrame) -> int:
-    """The length of the longest ``recs``."""
-    return lists.agg(F.max(F.array_size("recs"))).first()[0] or 0
+    return scoring_matrix(matrix).select("history_key", recs.alias("recs"))
 
 
 def widen(lists: DataFrame, width: int) -> DataFrame:
@@ -60,7 +56,7 @@ def unpivot_matrix(matrix: DataFrame) -> DataFrame:
     first_cell = F.array_position("cells", F.col("item")).cast("int")
     source_column = F.element_at(numbers, first_cell).alias("source_column")
     return (
-        without_levels(matrix)
+        scoring_matrix(matrix)
         .select("history_key", _cells(matrix).alias("cells"))
         .withColumn("recs", listed)
         .transform(explode_ranked, "recs", "rank", "item")
@@ -72,7 +68,7 @@ def matrix_issues(matrix: DataFrame) -> DataFrame:
     """Keys whose list is empty, has a hole or repeats a product."""
     filled = F.size("filled")
     return (
-        without_levels(matrix)
+        scoring_matrix(matrix)
         .select("history_key", _cells(matrix).alias("cells"))
         .withColumn("filled", F.array_compact("cells"))
         .select(
@@ -144,7 +140,7 @@ def matrix_coverage(
     distinct = checkpoint(histories.groupBy("items", "prefix", "history_key").count())
     continued = split_prefix_next(distinct, rules).where(F.col("next_item").isNotNull())
     trained = continued.select("prefix", F.lit(True).alias("trained")).distinct()
-    stored = without_levels(matrix).select("history_key", F.lit(True).alias("stored"))
+    stored = scoring_matrix(matrix).select("history_key", F.lit(True).alias("stored"))
 
     def customers_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("n")).otherwise(0))
@@ -170,29 +166,36 @@ def decode_keys(matrix: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Split text keys back into the products that the matrix names.
 
     ``outcome`` is unique, ambiguous or unknown; ``prefix`` is the reading when it is unique.
-    Words are found by a join on the first letter at every offset of a key, so the vocabulary
-    need not fit in memory.
+    Words are found by joining on the pieces of a key that are as long as some word, so the work
+    does not grow with the vocabulary.
     """
-    matrix = without_levels(matrix)
+    matrix = scoring_matrix(matrix)
     words = checkpoint(
         matrix.select(F.explode(F.array_append(_cells(matrix), EMPTY_SLOT)).alias("word"))
         .where(F.col("word") != "")
         .distinct()
-        .withColumn("letter", F.left("word", F.lit(1)))
     )
-    key, start, word = F.col("history_key"), F.col("start"), F.col("word")
-    letters = matrix.select(key, F.posexplode_outer(F.split(key, "")).alias("start", "letter"))
-    fits = F.substr(key, start + 1, F.length(word)) == word
-    found = F.sort_array(F.collect_list(F.when(fits, F.struct(start, word))))
+    key, start, size = F.col("history_key"), F.col("start"), F.col("size")
+    sizes = words.agg(F.collect_set(F.length("word"))).first()[0]
+    pieces = (
+        matrix.select(key, F.explode(F.lit(sizes).cast("array<int>")).alias("size"))
+        .where(size <= F.length(key))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.length(key) - size)))
+        .select(key, start, F.substr(key, start + 1, size).alias("word"))
+    )
+    found = F.sort_array(F.collect_list(F.struct(start, "word")))
+    readings = (
+        lookup_join(pieces, words, ["word"], "left_semi", facts_stored=True)
+        .groupBy(key)
+        .agg(_readings(found, F.length(key), rules.key_slots).alias("readings"))
+    )
 
     count = F.size("readings")
     outcome = F.when(count == 1, "unique").when(count > 1, "ambiguous").otherwise("unknown")
     prefix = F.transform(F.get("readings", 0), lambda name: F.when(name != EMPTY_SLOT, name))
     return (
-        lookup_join(letters, words, ["letter"], "left", facts_stored=True)
-        .where(fits | (F.coalesce(start, F.lit(0)) == 0))
-        .groupBy(key)
-        .agg(_readings(found, F.length(key), rules.key_slots).alias("readings"))
+        matrix.select(key)
+        .join(readings, "history_key", "left")
         .select(key, outcome.alias("outcome"), F.when(count == 1, prefix).alias("prefix"))
     )
 

@@ -14,6 +14,7 @@ group is larger than the product catalogue.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from nextoffer.functions.lists import collect_ordered
 from nextoffer.functions.numeric import exact_product, fraction_key, percent
 from nextoffer.operators.histories import build_histories
-from nextoffer.operators.joins import lookup_join
+from nextoffer.operators.joins import fits_broadcast, lookup_join
 from nextoffer.operators.matrix import widen
 from nextoffer.operators.ordering import explode_ranked
 from nextoffer.operators.percentiles import QUARTILES, with_band
@@ -50,30 +51,31 @@ class Ranking:
         n_key = F.sum("n").over(Window.partitionBy(*self.keys))
         return with_lift(self._with_totals(self.transitions).withColumn("n_key", n_key))
 
+    def candidates(self) -> DataFrame:
+        """The observed pairs of the first two tiers, with their ``rank``."""
+        in_order = Window.partitionBy(*self.keys).orderBy(*_evidence_order(), "next_item")
+        return self.observed().where("tier < 3").withColumn("rank", F.row_number().over(in_order))
+
     def orderings(self) -> DataFrame:
         """One row per key: the ranked ``recs``, and two simpler orders to compare them with.
 
         Only observed pairs are sorted; the rest of each list is its level's popularity order.
         """
         item, n, n_item, tier = map(F.col, ["next_item", "n", "n_item", "tier"])
-        # For a fixed key, lift rises exactly as n_item / n falls.
-        by_lift = F.when(tier == 1, fraction_key(n_item, n))
         per_key = (
             self.observed()
             .groupBy(*self.keys)
             .agg(
                 F.sum("n").alias("n_key"),
                 F.map_from_entries(F.collect_list(F.struct(item, n))).alias("counts"),
-                collect_ordered(item, tier, by_lift, F.when(tier == 2, -n), where=tier < 3).alias(
-                    "recs"
-                ),
+                collect_ordered(item, *_evidence_order(), where=tier < 3).alias("recs"),
                 collect_ordered(item, -n, -n_item).alias("by_count"),
             )
         )
         popular = self.popularity.groupBy(*self.scope).agg(
             collect_ordered(item, F.col("rank")).alias("by_popularity")
         )
-        return lookup_join(per_key, popular, self.scope).withColumns(
+        return self._look_up(per_key, popular, self.scope).withColumns(
             {name: F.array_union(name, "by_popularity") for name in ("recs", "by_count")}
         )
 
@@ -81,9 +83,13 @@ class Ranking:
         """The model: per key, all products of its level in rank order as ``recs``."""
         return self.orderings().select(*self.keys, "recs")
 
+    def width(self) -> int:
+        """The length of the longest list."""
+        return self.popularity.agg(F.max("rank")).first()[0] or 0
+
     def wide(self) -> DataFrame:
         """The model with one column per rank, as wide as its longest list."""
-        return widen(self.lists(), self.popularity.agg(F.max("rank")).first()[0] or 0)
+        return widen(self.lists(), self.width())
 
     def table(self, depth: int | None = None) -> DataFrame:
         """One row per key and product with its evidence and ``rank``, down to rank ``depth``."""
@@ -96,8 +102,23 @@ class Ranking:
 
     def _with_totals(self, pairs: DataFrame) -> DataFrame:
         on = [*self.scope, "next_item"]
-        totals = self.popularity.select(*on, "n_item", "n_level")
-        return lookup_join(pairs, totals, on, facts_stored=pairs is self.transitions)
+        return self._look_up(pairs, self.popularity.select(*on, "n_item", "n_level"), on)
+
+    def _look_up(self, rows: DataFrame, totals: DataFrame, on: list[str]) -> DataFrame:
+        """Join to a part of ``popularity``, which is measured only once."""
+        if self._popularity_is_small:
+            return rows.join(F.broadcast(totals), on)
+        return lookup_join(rows, totals, on, facts_stored=rows is self.transitions)
+
+    @cached_property
+    def _popularity_is_small(self) -> bool:
+        return fits_broadcast(self.popularity)
+
+
+def _evidence_order() -> list[Column]:
+    """Tier, then lift or share. For a fixed key, lift rises exactly as n_item / n falls."""
+    n, tier = F.col("n"), F.col("tier")
+    return [tier, F.when(tier == 1, fraction_key(F.col("n_item"), n)), F.when(tier == 2, -n)]
 
 
 def lift_fraction() -> tuple[Column, Column]:

@@ -11,7 +11,7 @@ from nextoffer.functions.numeric import fraction_key
 from nextoffer.operators.cleaning import clean_subscriptions
 from nextoffer.operators.histories import build_histories, owned_items
 from nextoffer.operators.joins import fits_broadcast, lookup_join
-from nextoffer.operators.matrix import key_columns, matrix_lists, rank_columns
+from nextoffer.operators.matrix import matrix_lists, rank_columns, scoring_matrix
 from nextoffer.operators.ordering import explode_ranked, top_per_group
 from nextoffer.operators.ranking import Ranking, lift_fraction
 from nextoffer.operators.transitions import count_transitions
@@ -22,21 +22,18 @@ from nextoffer.session import checkpoint
 def score_customers(histories: DataFrame, model: DataFrame, how: str = "inner") -> DataFrame:
     """Give each customer the row of a stored ``model`` for exactly their history.
 
-    A trained model matches slot by slot on ``prefix``, a matrix on the text ``history_key``. If a
-    matrix has a ``level``, customers get the row for their own number of products. With
+    A trained model matches slot by slot on ``prefix``, a matrix on the text ``history_key``. With
     ``how="left"`` unmatched customers stay. There is no fallback.
     """
-    on = ["prefix"] if "prefix" in model.columns else key_columns(model)
-    customers = histories.withColumn("level", F.size("prefix") + 1)
-    customers = customers.select(*dict.fromkeys(["customer_id", "history_key", *on]))
-    return lookup_join(customers, model, on, how)
+    on = "prefix" if "prefix" in model.columns else "history_key"
+    customers = histories.select(*dict.fromkeys(["customer_id", "history_key", on]))
+    return lookup_join(customers, model, [on], how)
 
 
 def matrix_rows(histories: DataFrame, matrix: DataFrame) -> DataFrame:
     """Ranks, key and customer for everyone whose key a wide matrix has. Cells stay unchanged."""
-    ranks = rank_columns(matrix)
-    scored = score_customers(histories, matrix.select(*key_columns(matrix), *ranks))
-    return scored.select(*ranks, "history_key", "customer_id")
+    scored = score_customers(histories, scoring_matrix(matrix))
+    return scored.select(*rank_columns(matrix), "history_key", "customer_id")
 
 
 def recommend(records: DataFrame, matrix: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

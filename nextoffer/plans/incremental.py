@@ -9,10 +9,11 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextoffer.operators.cleaning import deciding_records, offerable
+from nextoffer.functions.billing import is_excluded
+from nextoffer.operators.cleaning import alias_items, deciding_records, offerable
 from nextoffer.operators.histories import build_histories
-from nextoffer.operators.matrix import matrix_lists, rank_columns, without_levels
-from nextoffer.operators.scoring import score_customers
+from nextoffer.operators.joins import lookup_join
+from nextoffer.operators.matrix import matrix_lists, rank_columns, scoring_matrix
 from nextoffer.operators.transitions import count_transitions
 from nextoffer.rules import DEFAULT_RULES, Rules
 from nextoffer.session import checkpoint
@@ -50,6 +51,14 @@ def superseding(rows: DataFrame, table: KeyedTable, precedence: Column) -> DataF
     )
 
 
+def absent_from(table: KeyedTable, rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored ``rows`` that the table has no row for; ``keys`` holds their distinct keys."""
+    if not table.has(0):
+        return rows
+    known = checkpoint(table.read(matching=keys).select(*table.keys))
+    return lookup_join(rows, known, table.keys, "left_anti", facts_stored=True)
+
+
 class SubscriptionTable:
     """The cleaned subscriptions, under records that arrive late, twice or in any batches.
 
@@ -74,38 +83,87 @@ class SubscriptionTable:
             former = F.col("replaced.customer_id")
         self.table.commit(version, rows.select(*self.COLUMNS, former.alias("former_customer_id")))
 
-    def cleaned(self, as_of: int | None = None, customers: DataFrame | None = None) -> DataFrame:
-        """What cleaning gives for the records up to a version, for all or some customers."""
-        return offerable(self.table.read(as_of, customers).select(*self.COLUMNS), self.rules)
+    def cleaned(self) -> DataFrame:
+        """What cleaning gives for all records so far."""
+        return offerable(self.table.read().select(*self.COLUMNS), self.rules)
+
+
+class CustomerPurchases:
+    """The cleaned subscriptions once more, stored by customer so that a history is a lookup."""
+
+    _KEYS = ("customer_id", "subscription_id")
+
+    def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
+        self.rules = rules
+        self.subscriptions = SubscriptionTable(spark, folder, rules)
+        self.table = KeyedTable(spark, f"{folder}/purchases", self._KEYS, lookup=["customer_id"])
+
+    def upsert(self, version: int, records: DataFrame) -> None:
+        """Apply records; a subscription that changes hands leaves its former customer."""
+        self.subscriptions.upsert(version, records)
+        customer, holder = F.col("customer_id"), F.col("holder")
+        holders = F.array_distinct(F.array_compact(F.array(customer, "former_customer_id")))
+        gone = ~holder.eqNullSafe(customer) | is_excluded(F.col("item"), self.rules)
+        rows = (
+            self.subscriptions.table.changes(version)
+            .withColumn("holder", F.explode(holders))
+            .withColumns({"customer_id": holder, "deleted": gone})
+            .transform(alias_items, self.rules)
+        )
+        self.table.commit(version, rows.select(*self._KEYS, "item", "installed_at", "deleted"))
 
     def affected_customers(self, version: int) -> DataFrame:
         """The customers who gained, changed or lost a subscription in ``version``."""
-        both = F.explode(F.array("customer_id", "former_customer_id")).alias("customer_id")
-        return checkpoint(self.table.changes(version).select(both).dropna().distinct())
+        return checkpoint(self.table.changes(version).select("customer_id").distinct())
 
     def histories(self, as_of: int, customers: DataFrame | None = None) -> DataFrame:
         """Histories at a version, of all customers or only the given ones."""
-        return build_histories(self.cleaned(as_of, customers), self.rules)
+        return build_histories(self.table.read(as_of, customers), self.rules)
+
+    def changed_histories(self, version: int) -> tuple[DataFrame, DataFrame]:
+        """The affected customers' histories before and after ``version``, from one lookup."""
+        before = checkpoint(self.table.read(version - 1, self.affected_customers(version)))
+        changes = self.table.changes(version)
+        same = [before[key].eqNullSafe(changes[key]) for key in self._KEYS]
+        added = changes.where(~F.col("deleted")).drop("deleted")
+        after = before.join(changes, same, "left_anti").unionByName(added)
+        return build_histories(before, self.rules), build_histories(after, self.rules)
+
+
+class StoredLists:
+    """A copy of a matrix's lists in which a few customers' keys can be looked up without a scan."""
+
+    def __init__(self, lists: DataFrame, folder: str):
+        self._lists = lists
+        self._table = KeyedTable(lists.sparkSession, f"{folder}/lists", ["history_key"])
+
+    def attach(self, customers: DataFrame, how: str = "inner") -> DataFrame:
+        """Add ``recs`` to rows with a ``history_key``. The first call stores the copy."""
+        self._table.commit(0, self._lists)
+        customers = checkpoint(customers)
+        keys = checkpoint(customers.select("history_key").distinct())
+        lists = checkpoint(self._table.read(matching=keys))
+        return lookup_join(customers, lists, ["history_key"], how, facts_stored=True)
 
 
 class TransitionCounts:
-    """Transition counts that follow a ``SubscriptionTable`` version by version."""
+    """Transition counts that follow the ``CustomerPurchases`` version by version."""
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
         self.folder = folder
         self.rules = rules
-        self.subscriptions = SubscriptionTable(spark, folder, rules)
+        self.purchases = CustomerPurchases(spark, folder, rules)
         self.table = KeyedTable(spark, f"{folder}/transition_counts", _PAIR)
 
     def apply(self, version: int, records: DataFrame) -> None:
         """Take back the affected customers' old transitions and add their new ones."""
-        self.subscriptions.upsert(version, records)
+        self.purchases.upsert(version, records)
         if self.table.has(version):
             return
         if self.table.has(0):
-            counts = self._moved_counts(self.table.version(), version)
+            counts = self._moved_counts(version)
         else:
-            counts = count_transitions(self.subscriptions.histories(version), self.rules)
+            counts = count_transitions(self.purchases.histories(version), self.rules)
             counts = counts.withColumn("n_before", F.lit(0).cast("long"))
         self.table.commit(version, counts.withColumn("deleted", F.col("n") == 0))
 
@@ -117,13 +175,10 @@ class TransitionCounts:
         """The counts that ``version`` changed, before and after."""
         return self.table.changes(version).select(*_PAIR, "n_before", F.col("n").alias("n_after"))
 
-    def _moved_counts(self, before: int, after: int) -> DataFrame:
-        customers = self.subscriptions.affected_customers(after)
-        old, new = (
-            self.subscriptions.histories(as_of, customers).withColumn("sign", F.lit(sign))
-            for as_of, sign in [(before, -1), (after, 1)]
-        )
-        net = count_transitions(old.union(new), self.rules, weight=F.col("sign"))
+    def _moved_counts(self, version: int) -> DataFrame:
+        old, new = self.purchases.changed_histories(version)
+        signed = old.withColumn("sign", F.lit(-1)).union(new.withColumn("sign", F.lit(1)))
+        net = count_transitions(signed, self.rules, weight=F.col("sign"))
         net = checkpoint(net.where(F.col("n") != 0))
         stored = self.table.read(matching=net.select(*_PAIR)).select(*_PAIR, "n")
         return (
@@ -135,7 +190,7 @@ class TransitionCounts:
 
 
 class Recommendations:
-    """Each matched customer's list from a wide matrix, following a ``SubscriptionTable``.
+    """Each matched customer's list from a wide matrix, following the ``CustomerPurchases``.
 
     Only changed customers are looked up again, so a new matrix needs a new ``folder``.
     """
@@ -143,20 +198,19 @@ class Recommendations:
     def __init__(self, matrix: DataFrame, folder: str, rules: Rules = DEFAULT_RULES):
         spark = matrix.sparkSession
         self.folder = folder
-        self.lists = matrix_lists(matrix)
-        self.subscriptions = SubscriptionTable(spark, folder, rules)
+        self.lists = StoredLists(matrix_lists(matrix), folder)
+        self.purchases = CustomerPurchases(spark, folder, rules)
         self.table = KeyedTable(spark, f"{folder}/recommendations", ["customer_id"])
 
     def apply(self, version: int, records: DataFrame) -> None:
         """Rescore the affected customers, and commit those whose matched key changed."""
-        self.subscriptions.upsert(version, records)
+        self.purchases.upsert(version, records)
         if self.table.has(version):
             return
         if self.table.has(0):
             rows = self._rescored(version)
         else:
-            rows = score_customers(self.subscriptions.histories(version), self.lists)
-            rows = rows.withColumn("old_key", F.lit(None).cast("string"))
+            rows = self._scored(version).withColumn("old_key", F.lit(None).cast("string"))
         self.table.commit(version, rows.withColumn("deleted", F.isnull("history_key")))
 
     def read(self) -> DataFrame:
@@ -174,11 +228,15 @@ class Recommendations:
             F.get("recs", 0).alias("top_item"),
         )
 
+    def _scored(self, version: int, customers: DataFrame | None = None) -> DataFrame:
+        histories = self.purchases.histories(version, customers)
+        return self.lists.attach(histories.select("customer_id", "history_key"))
+
     def _rescored(self, version: int) -> DataFrame:
-        customers = self.subscriptions.affected_customers(version)
+        customers = self.purchases.affected_customers(version)
         published = self.table.read(matching=customers)
         old = published.select("customer_id", F.col("history_key").alias("old_key"))
-        new = score_customers(self.subscriptions.histories(version, customers), self.lists)
+        new = self._scored(version, customers)
         changed = ~F.col("old_key").eqNullSafe(F.col("history_key"))
         return new.join(old, "customer_id", "full").where(changed)
 
@@ -186,11 +244,15 @@ class Recommendations:
 def merge_updates(
     export: DataFrame, deliveries: Iterable[DataFrame], folder: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Store the export as version 0, upsert each delivery, and return the cleaned table."""
+    """Store the export, the first time, upsert each delivery, and return the cleaned table.
+
+    Every delivery is applied, as the next version. Only records newer than the stored ones count,
+    so it is harmless to pass a delivery again, or the same updates cut up in another way.
+    """
     subscriptions = SubscriptionTable(export.sparkSession, folder, rules)
     subscriptions.upsert(0, from_export(export))
-    for version, updates in enumerate(deliveries, start=1):
-        subscriptions.upsert(version, from_updates(updates))
+    for updates in deliveries:
+        subscriptions.upsert(subscriptions.table.version() + 1, from_updates(updates))
     return subscriptions.cleaned()
 
 
@@ -204,7 +266,7 @@ def merge_matrix(matrix: DataFrame, version: int, folder: str) -> DataFrame:
         known = (table.read() if table.has(0) else matrix.limit(0)).select(
             "history_key", F.lit("replaced").alias("action")
         )
-        rows = without_levels(matrix).join(known, "history_key", "left")
+        rows = scoring_matrix(matrix).join(known, "history_key", "left")
         rows = rows.fillna("inserted", ["action"])
         table.commit(version, rows.withColumn("merged_in", F.lit(version)))
     merged = table.read(version)

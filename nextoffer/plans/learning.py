@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from nextoffer.functions.dates import add_months
 from nextoffer.learning.classifiers import (
@@ -19,7 +18,7 @@ from nextoffer.learning.classifiers import (
     fit_and_save,
     load_saved,
 )
-from nextoffer.learning.factors import Factors, customer_baskets
+from nextoffer.learning.factors import Factors
 from nextoffer.learning.products import ItemPropensity
 from nextoffer.learning.propensity import (
     base_rate,
@@ -28,7 +27,6 @@ from nextoffer.learning.propensity import (
     with_label,
 )
 from nextoffer.learning.segments import segment_customers, segment_profiles
-from nextoffer.operators.bookings import catalogue
 from nextoffer.operators.features import customer_features, purchased_before
 from nextoffer.operators.metrics import classifier_quality
 from nextoffer.session import checkpoint
@@ -101,10 +99,10 @@ def fit_item_propensity(
 ) -> tuple[ItemPropensity, DataFrame]:
     """A per-product model for the window from ``cutoff``, and the customers to score with it."""
     purchases = checkpoint(purchases.drop("subscription_id"))
-    items = catalogue(purchased_before(purchases, cutoff))
+    catalogue = purchased_before(purchases, cutoff).select("item").distinct()
     training = customer_features(purchases, add_months(cutoff, -months), months, with_items=True)
     customers = customer_features(purchases, cutoff, months, with_items=True)
-    return ItemPropensity.fit(training, items), customers
+    return ItemPropensity.fit(training, catalogue), customers
 
 
 def item_propensity(purchases: DataFrame, folder: str, cutoff: date, months: int) -> DataFrame:
@@ -112,19 +110,17 @@ def item_propensity(purchases: DataFrame, folder: str, cutoff: date, months: int
     output = OutputFolder(purchases.sparkSession, folder)
     model, customers = fit_item_propensity(purchases, cutoff, months)
     scores = output.write("item_scores", model.score(customers))
-    # Scores within 0.1% of each other count as tied, so the report sorts a small histogram.
-    binned = scores.withColumn("score", F.floor(F.log1p(F.col("score") * 1e12) * 1000))
-    output.write("item_quality", classifier_quality(binned, ["item"]).drop("f1"))
+    output.write("item_quality", classifier_quality(scores, ["item"]).drop("f1"))
     return scores
 
 
 def latent_factor_offers(purchases: DataFrame, folder: str, places: int = 5) -> DataFrame:
     """Write ``customer_factors`` and ``product_factors``; return the best unowned products."""
     output = OutputFolder(purchases.sparkSession, folder)
-    baskets, items = customer_baskets(purchases)
-    factors = Factors.fit(baskets, items)
-    output.write("product_factors", factors.product_table(output.spark))
-    return factors.offers(output.write("customer_factors", factors.customer_table(baskets)), places)
+    factors = Factors.fit(purchases)
+    output.write("product_factors", factors.products)
+    output.write("customer_factors", factors.customer_factors())
+    return factors.offers(places)
 
 
 def customer_segments(customers: DataFrame, folder: str, segments: int = 6) -> DataFrame:

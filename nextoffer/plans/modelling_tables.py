@@ -5,15 +5,21 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from nextoffer.operators.bookings import bookings, one_hot_counts, rolling_booking_counts
+from nextoffer.operators.bookings import BookingCounts, bookings, rolling_booking_counts
 from nextoffer.operators.features import complete_purchases, customer_features
 from nextoffer.sources.storage import OutputFolder
 
 
-def store_booking_counts(cleaned: DataFrame, folder: str, cutoff: date, months: int) -> DataFrame:
-    """Write ``booking_counts``: the purchases in the window, as a customer-by-product table."""
-    wide = one_hot_counts(bookings(cleaned, cutoff, months))
-    return OutputFolder(cleaned.sparkSession, folder).write("booking_counts", wide)
+def store_booking_counts(
+    cleaned: DataFrame, folder: str, cutoff: date, months: int
+) -> tuple[DataFrame, DataFrame]:
+    """Write ``booking_counts``: the purchases in the window, as a customer-by-product table.
+
+    Returns that table, and the same counts with a row per cell.
+    """
+    counts = BookingCounts(bookings(cleaned, cutoff, months))
+    wide = OutputFolder(cleaned.sparkSession, folder).write("booking_counts", counts.wide())
+    return wide, counts.cells()
 
 
 def store_customer_features(

@@ -8,8 +8,8 @@ from nextoffer.operators.histories import as_of, build_histories, wide_histories
 from nextoffer.operators.timeline import subscription_timeline
 from nextoffer.rules import DEFAULT_RULES, Rules
 from nextoffer.sources.export_files import Export, read_export
-from nextoffer.sources.export_format import DEFAULT_FORMAT, ExportFormat
-from nextoffer.sources.storage import OutputFolder
+from nextoffer.sources.export_format import DEFAULT_FORMAT, REJECTED_SHAPES, ExportFormat
+from nextoffer.sources.storage import OutputFolder, hidden_files, observed
 
 CLEAN_COLUMNS = (
     "source_order",
@@ -28,7 +28,7 @@ def ingest_export(
     """Load export files into ``records``, set bad lines aside, and count unreadable values."""
     output = OutputFolder(spark, folder)
     export = read_export(spark, export_folder, layout)
-    store_rejected_lines(export, output)
+    store_load_problems(export, output)
     records = output.write("records", export.numbered_records())
 
     unreadable = records.select(F.explode("unreadable").alias("name")).groupBy("name").count()
@@ -36,11 +36,21 @@ def ingest_export(
     return records.drop("unreadable")
 
 
-def store_rejected_lines(export: Export, output: OutputFolder) -> DataFrame:
-    """Write the skipped lines as ``rejected_lines``, and report how many there are per reason."""
-    rejected = output.write("rejected_lines", export.rejected())
-    output.report("rejected_lines", dict(rejected.groupBy("reason").count().collect()))
-    return rejected
+def store_load_problems(export: Export, output: OutputFolder) -> None:
+    """Keep whatever loading left out or doubts, so that nothing is lost in silence.
+
+    These are the tables ``rejected_lines`` and ``header_differences``, each with a report of its
+    size, and the report ``hidden_files``.
+    """
+    per_reason = {shape: F.count_if(F.col("reason") == shape) for shape in REJECTED_SHAPES}
+    problems = {
+        "rejected_lines": observed(export.rejected(), **per_reason),
+        "header_differences": observed(export.header_differences(), files=F.count("*")),
+    }
+    for name, (rows, figures) in problems.items():
+        output.publish(name, rows.write.parquet)
+        output.report(name, figures.get)
+    output.report("hidden_files", {"not_loaded": hidden_files(output.spark, export.folder)})
 
 
 def store_clean(records: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

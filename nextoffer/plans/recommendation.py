@@ -1,20 +1,27 @@
 """Jobs that publish recommendations."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nextoffer.functions.dates import date_stamp
 from nextoffer.operators.cleaning import clean_subscriptions
-from nextoffer.operators.histories import as_of, build_histories
-from nextoffer.operators.matrix import list_width, matrix_lists, rank_columns, widen
+from nextoffer.operators.histories import build_histories
+from nextoffer.operators.matrix import matrix_lists, rank_columns, widen
+from nextoffer.operators.offer_value import offers_by_value
 from nextoffer.operators.ranking import train_model
+from nextoffer.operators.retention import survival_curves
 from nextoffer.operators.scoring import campaign_audiences, matrix_rows, score_customers
-from nextoffer.plans.preparation import store_rejected_lines
+from nextoffer.operators.smoothing import smoothed_offers
+from nextoffer.plans.preparation import store_load_problems
 from nextoffer.rules import DEFAULT_RULES, Rules
 from nextoffer.session import checkpoint
 from nextoffer.sources.export_files import LINE_ORDER, read_export
 from nextoffer.sources.export_format import DEFAULT_FORMAT, ExportFormat
+from nextoffer.sources.matrices import DEFAULT_MATRIX_FORMAT, MatrixFormat, load_matrix
 from nextoffer.sources.models import MODEL_TABLE, load_model, save_model
-from nextoffer.sources.storage import OutputFolder, fingerprint
+from nextoffer.sources.storage import OutputFolder, fingerprint, observed
 
 _SCORING_FIELDS = ("customer_id", "subscription_id", "item", "status", "price", "installed_at")
 
@@ -31,15 +38,17 @@ def recommend_from_files(
     folder: str,
     rules: Rules = DEFAULT_RULES,
     layout: ExportFormat = DEFAULT_FORMAT,
+    matrix_layout: MatrixFormat = DEFAULT_MATRIX_FORMAT,
 ) -> DataFrame:
     """The scoring job: export files and a wide matrix in, a dated CSV of ranked products out.
 
     Returns the exported rows with the date ``stamp``. Customers whose key the matrix lacks get no
-    row. The rejected lines and the reports are stored beside the CSV.
+    row. The rejected lines and the reports are stored beside the CSV. ``matrix_path`` may be a
+    release folder.
     """
-    matrix = spark.read.parquet(matrix_path)
+    matrix = load_matrix(spark, matrix_path, matrix_layout)
     export = read_export(spark, export_folder, layout, _SCORING_FIELDS)
-    store_rejected_lines(export, OutputFolder(spark, folder))
+    store_load_problems(export, OutputFolder(spark, folder))
     cleaned = clean_subscriptions(export.records(), rules, order=LINE_ORDER)
     return export_recommendations(cleaned, matrix, folder, rules)
 
@@ -49,8 +58,9 @@ def export_recommendations(
 ) -> DataFrame:
     """Score cleaned subscriptions with a wide matrix, write the dated CSV and read it back."""
     output = OutputFolder(cleaned.sparkSession, folder)
-    histories = checkpoint(build_histories(cleaned, rules).drop("items"))
-    stamp = as_of(histories).first().stamp
+    histories, figures = observed(build_histories(cleaned, rules), stamp=_newest_stamp())
+    histories = checkpoint(histories.select("customer_id", "history_key"))
+    stamp = figures.get["stamp"]
     return _stamped(_publish(matrix_rows(histories, matrix), output, stamp), stamp)
 
 
@@ -59,24 +69,39 @@ def train_and_recommend(
 ) -> DataFrame:
     """Clean a Parquet export, train on it, score it and write the dated CSV.
 
-    The histories, the model and the CSV are stages. A rerun skips those that finished, unless the
-    export's files or the rules have changed. Returns each matched customer's ``recs``.
+    The histories, the model, the scores and the CSV are stages. A rerun skips those that finished,
+    unless the export's files or the rules have changed. Returns each matched customer's ``recs``.
     """
     output = OutputFolder(spark, folder)
     inputs = (fingerprint(spark, export_path), rules)
-
     built = build_histories(clean_subscriptions(spark.read.parquet(export_path), rules), rules)
-    output.run_once("histories", inputs, lambda: output.write("histories", built))
-    histories = output.read_like("histories", built)
-    stamp = as_of(histories).first().stamp
-
-    output.run_once(MODEL_TABLE, inputs, lambda: save_model(train_model(histories, rules), folder))
-    model = load_model(spark, folder).drop("level")
 
-    scored = score_customers(histories, model).select("customer_id", "history_key", "recs")
-    wide = widen(scored, list_width(model))
-    output.run_once(export_name(stamp), inputs, lambda: _publish(wide, output, stamp))
-    return _stamped(scored, stamp)
+    def prepare() -> None:
+        histories, figures = observed(built, stamp=_newest_stamp())
+        output.publish("histories", histories.write.parquet)
+        output.report("histories", figures.get)
+
+    def train() -> None:
+        model = train_model(output.read_like("histories", built), rules)
+        model, figures = observed(model, width=F.zeroifnull(F.max(F.size("recs"))))
+        save_model(model, folder)
+        output.report(MODEL_TABLE, figures.get)
+
+    def score() -> None:
+        model = load_model(spark, folder).drop("level")
+        scores = score_customers(output.read_like("histories", built), model).drop("prefix")
+        output.publish("scores", scores.write.parquet)
+
+    for name, stage in (("histories", prepare), (MODEL_TABLE, train), ("scores", score)):
+        output.run_once(name, inputs, stage)
+    stamp, width = output.read_report("histories")["stamp"], output.read_report(MODEL_TABLE)[
+        "width"
+    ]
+    scores = spark.read.parquet(output.path("scores"))
+    output.run_once(
+        export_name(stamp), inputs, lambda: _publish(widen(scores, width), output, stamp)
+    )
+    return _stamped(scores, stamp)
 
 
 def store_scores(histories: DataFrame, matrix: DataFrame, folder: str) -> DataFrame:
@@ -84,14 +109,27 @@ def store_scores(histories: DataFrame, matrix: DataFrame, folder: str) -> DataFr
     output = OutputFolder(histories.sparkSession, folder)
     matched = F.col("recs").isNotNull().alias("matched")
     scored = score_customers(histories, matrix_lists(matrix), how="left")
-    scores = output.write("scores", scored.select("customer_id", "history_key", matched, "recs"))
-    counts = scores.agg(
-        F.count_if("matched").alias("matched"), F.count_if(~F.col("matched")).alias("unmatched")
+    scored, figures = observed(
+        scored.select("customer_id", "history_key", matched, "recs"),
+        matched=F.count_if("matched"),
+        unmatched=F.count_if(~F.col("matched")),
     )
-    output.report("score_report", counts.first().asDict())
+    scores = output.write("scores", scored)
+    output.report("score_report", figures.get)
     return scores
 
 
+def store_offers_by_value(
+    records: DataFrame, folder: str, as_of: date, candidates: int = 3, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Write ``offers_by_value``: the most valuable of each customer's likeliest ``candidates``."""
+    columns = ["customer_id", "subscription_id", "item", "price", "installed_at"]
+    cleaned = checkpoint(clean_subscriptions(records, rules).select(*columns))
+    chances = smoothed_offers(build_histories(cleaned, rules), candidates, rules=rules)
+    offers = offers_by_value(chances, cleaned, survival_curves(records, as_of, rules))
+    return OutputFolder(records.sparkSession, folder).write("offers_by_value", offers)
+
+
 def store_audiences(
     cleaned: DataFrame,
     folder: str,
@@ -115,16 +153,21 @@ def load_audience(spark: SparkSession, folder: str, item: str) -> DataFrame:
 
 def _campaign(item: Column) -> Column:
     """A folder name for a product, whose own name may be empty or too long for one."""
-    return F.concat(F.lit("for-"), F.left(F.url_encode(item), F.lit(64)))
+    return F.concat_ws("-", F.lit("for"), F.left(F.url_encode(item), F.lit(48)), F.md5(item))
 
 
 def _publish(wide: DataFrame, output: OutputFolder, stamp: str | None) -> DataFrame:
     rows = wide.select(*rank_columns(wide), "history_key", "customer_id")
+    rows, figures = observed(rows, rows=F.count("*"))
     written = output.write_csv(export_name(stamp), rows)
-    shape = {"name": export_name(stamp), "rows": rows.count(), "columns": len(rows.columns)}
+    shape = {"name": export_name(stamp), "rows": figures.get["rows"], "columns": len(rows.columns)}
     output.report("export_report", shape)
     return written
 
 
+def _newest_stamp() -> Column:
+    return date_stamp(F.max("latest_at"))
+
+
 def _stamped(rows: DataFrame, stamp: str | None) -> DataFrame:
     return rows.withColumn("stamp", F.lit(stamp).cast("string"))

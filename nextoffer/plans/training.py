@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from nextoffer.operators.cleaning import clean_subscriptions
 from nextoffer.operators.histories import build_histories
-from nextoffer.operators.matrix import matrix_issues, unpivot_matrix
+from nextoffer.operators.matrix import matrix_issues, unpivot_matrix, widen
 from nextoffer.operators.ranking import Ranking, train_model
 from nextoffer.operators.transitions import count_transitions, pool_by_text_key
 from nextoffer.rules import DEFAULT_RULES, Rules
@@ -27,10 +28,37 @@ def train(
 
 
 def train_wide_matrix(records: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Write ``matrix``: level, text key and one column per rank, as wide as the longest list."""
+    """Write the scoring ``matrix``, and write and return all levels' lists as ``matrix_levels``.
+
+    Keys whose text occurs at several levels are listed in ``shared_keys``.
+    """
+    output = OutputFolder(records.sparkSession, folder)
     histories = build_histories(clean_subscriptions(records, rules), rules)
+    levels = output.write("matrix_levels", wide_ranking(histories, rules))
+    output.write("matrix", serving_rows(levels))
+    by_key = levels.groupBy("history_key").agg(
+        F.sort_array(F.collect_list("level")).alias("levels"),
+        F.max_by("level", "serves").alias("serving_level"),
+    )
+    output.write("shared_keys", by_key.where(F.size("levels") > 1))
+    return levels
+
+
+def wide_ranking(histories: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Level, text key and one column per rank, as wide as the longest list.
+
+    Of the levels that share a text, the one that most customers went past ``serves``; ties go to
+    the lowest.
+    """
     ranking = Ranking(pool_by_text_key(count_transitions(histories, rules)), key="history_key")
-    return OutputFolder(records.sparkSession, folder).write("matrix", ranking.wide())
+    place = F.row_number().over(Window.partitionBy("history_key").orderBy(F.desc("n_key"), "level"))
+    lists = ranking.orderings().select("level", "history_key", (place == 1).alias("serves"), "recs")
+    return widen(lists, max(ranking.width(), 1))
+
+
+def serving_rows(levels: DataFrame) -> DataFrame:
+    """The scoring matrix within a ``wide_ranking``."""
+    return levels.where("serves").drop("level", "serves")
 
 
 def import_matrix(matrix: DataFrame, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextoffer.functions.billing import state_of
-from nextoffer.operators import accounts, cleaning
+from nextoffer.operators import accounts, cleaning, spellings
 from nextoffer.operators.ordering import keep_last
 from nextoffer.plans.incremental import from_export
 from nextoffer.plans.preparation import store_clean
@@ -186,3 +186,20 @@ def drop_null_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DROP_NULL_ITEMS_SQL = """
 SELECT source_order, subscription_id, customer_id, item FROM subscriptions WHERE item IS NOT NULL"""
+
+
+def label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product, status and billing labels that differ only in case, accents or spaces."""
+    return spellings.label_spellings(subscriptions(spark, data_dir))
+
+
+LABEL_SPELLINGS_SQL = """
+SELECT field, spelling, folded,
+       first(spelling) OVER (same ORDER BY records DESC, spelling) AS usual,
+       records, (sum(records) OVER same)::BIGINT AS group_records
+FROM (
+    SELECT field, spelling, count(*) AS records,
+           regexp_replace(trim(lower(strip_accents(spelling)), ' '), ' +', ' ', 'g') AS folded
+    FROM (UNPIVOT subscriptions ON item, status, billing_period INTO NAME field VALUE spelling)
+    GROUP BY field, spelling
+) WINDOW same AS (PARTITION BY field, folded) QUALIFY count(*) OVER same > 1"""

@@ -3,12 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nextoffer.operators import evaluation
+from nextoffer.plans import release
 from nextoffer.queries import inputs
 from nextoffer.queries.cleaning import ACTIVE_SQL, CLEANED_SQL, ITEM_SQL, PRICE_SQL
 from nextoffer.queries.features import IN_WINDOW_SQL, PURCHASES_SQL
 from nextoffer.queries.histories import HISTORIES_OF_CLEANED_SQL, HISTORIES_SQL
-from nextoffer.queries.matrix import IMPORT_STORED_MATRIX_SQL
-from nextoffer.queries.training import RANKING_OF_TRANSITIONS_SQL, TRANSITIONS_OF_HISTORIES_SQL
+from nextoffer.queries.matrix import IMPORT_STORED_MATRIX_SQL, RANKS_OF_MATRIX_SQL
+from nextoffer.queries.training import (
+    RANKING_OF_TRANSITIONS_SQL,
+    TRAIN_WIDE_MATRIX_SQL,
+    TRANSITIONS_OF_HISTORIES_SQL,
+)
+from nextoffer.session import fresh_folder
 from nextoffer.sources import tables
 
 NEW_PURCHASES_SQL = f"""
@@ -99,3 +105,39 @@ SELECT item, sum(offers)::BIGINT AS offers, sum(converted)::BIGINT AS converted,
        2 * sum(if(rank <= 3, converted, 0))
            / nullif(sum(if(rank <= 3, offers, 0)) + sum(converted), 0) AS f1
 FROM conversions JOIN areas USING (item) GROUP BY item, auc"""
+
+
+def promote_best_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The release job: the stored, a retrained and the prior matrix tested on later purchases."""
+    return release.promote_best_matrix(
+        spark,
+        tables.table_path(data_dir, "subscriptions"),
+        tables.table_path(data_dir, "subscription_updates"),
+        {name: tables.table_path(data_dir, f"{name}_matrix") for name in ("stored", "prior")},
+        fresh_folder(spark, "releases"),
+    )
+
+
+PROMOTE_BEST_MATRIX_SQL = f"""
+WITH cases AS (
+    SELECT history_key, arg_min(item, update_id) AS item
+    FROM ({NEW_PURCHASES_SQL}) JOIN ({HISTORIES_SQL}) USING (customer_id)
+    WHERE item IS NOT NULL GROUP BY customer_id, history_key
+), ranks AS (
+    SELECT 'stored' AS version, history_key, rank, item FROM ({IMPORT_STORED_MATRIX_SQL})
+    UNION ALL
+    SELECT 'prior', history_key, rank, item
+    FROM (WITH matrix AS (FROM prior_matrix) {RANKS_OF_MATRIX_SQL})
+    UNION ALL
+    SELECT 'trained', history_key, generate_subscripts(items, 1), unnest(items)
+    FROM (SELECT *, recs::JSON::VARCHAR[] AS items FROM ({TRAIN_WIDE_MATRIX_SQL}) WHERE serves)
+)
+SELECT version, count(item) AS cases, count(listed) AS covered,
+       count(*) FILTER (rank <= 1) AS hits_1, count(*) FILTER (rank <= 3) AS hits_3,
+       sum(coalesce(1 / rank, 0)) / nullif(count(item), 0) AS mrr,
+       row_number() OVER (ORDER BY hits_3 DESC, precedence) = 1 AS promoted
+FROM (VALUES ('stored', 1), ('trained', 2), ('prior', 3)) versions(version, precedence)
+LEFT JOIN cases ON true LEFT JOIN ranks USING (version, history_key, item)
+LEFT JOIN (SELECT DISTINCT version, history_key, true AS listed FROM ranks)
+    USING (version, history_key)
+GROUP BY version, precedence"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextoffer.functions.dates import add_months, in_month_window
-from nextoffer.operators import bookings, features
+from nextoffer.operators import features
 from nextoffer.operators.correlation import kendall_tau
 from nextoffer.plans import modelling_tables
 from nextoffer.queries import inputs
@@ -36,15 +36,21 @@ FILTER_MONTH_WINDOW_SQL = f"""
 SELECT source_order, customer_id, item, installed_at FROM subscriptions WHERE {IN_WINDOW_SQL}"""
 
 
-def one_hot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchases in the booking window, with a row per customer and a column per product."""
+def _booking_counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     cleaned, folder = inputs.cleaned(spark, data_dir), fresh_folder(spark, "bookings")
     return modelling_tables.store_booking_counts(cleaned, folder, CUTOFF, WINDOW_MONTHS)
 
 
+def one_hot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases in the booking window, with a row per customer and a column per product."""
+    wide, _ = _booking_counts(spark, data_dir)
+    return wide
+
+
 def booking_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's purchases of each product in the booking window, zeros included."""
-    return bookings.unpivot_counts(one_hot_counts(spark, data_dir))
+    _, cells = _booking_counts(spark, data_dir)
+    return cells
 
 
 BOOKING_COUNTS_SQL = f"""

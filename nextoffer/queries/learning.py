@@ -5,7 +5,7 @@ Forecasts learn only from before the cut-off. Cross-validation holds out custome
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nextoffer.learning import churn, neighbours, products
+from nextoffer.learning import churn, neighbours, next_item
 from nextoffer.operators.features import purchased_before
 from nextoffer.plans import learning
 from nextoffer.queries.inputs import CUTOFF, WINDOW_MONTHS, customers, purchases
@@ -45,7 +45,7 @@ def propensity_feature_importance(spark: SparkSession, data_dir: str) -> DataFra
 
 def next_item_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's three likeliest next products, also for histories never seen before."""
-    return products.predict_next_items(purchased_before(purchases(spark, data_dir), CUTOFF))
+    return next_item.predict_next_items(purchased_before(purchases(spark, data_dir), CUTOFF))
 
 
 def latent_factor_offers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,8 +121,7 @@ FROM ({RANKING_SQL}) WHERE tier < 3"""
 
 def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranks that rest on a history's own evidence: its first two tiers."""
-    table = inputs.ranking(spark, data_dir).table()
-    return _pairs(table.where(F.col("tier") < 3), "tier", "rank")
+    return _pairs(inputs.ranking(spark, data_dir).candidates(), "tier", "rank")
 
 
 RANK_CANDIDATES_SQL = f"SELECT {_PAIR_SQL}, tier, rank FROM ({RANKING_SQL}) WHERE tier < 3"

@@ -10,6 +10,7 @@ from nextoffer.queries import inputs
 from nextoffer.queries.cleaning import CLEANED_SQL, EXCLUDED_SQL
 from nextoffer.queries.histories import AS_OF_DATE_SQL, HISTORIES_SQL
 from nextoffer.queries.matrix import IMPORT_STORED_MATRIX_SQL, STORED_LISTS_SQL
+from nextoffer.queries.revenue import AFTER_EXPORT, SUBSCRIPTION_SURVIVAL_SQL
 from nextoffer.queries.training import MODEL_SQL, RANKING_SQL, TRANSITIONS_SQL
 from nextoffer.session import fresh_folder
 from nextoffer.sources.tables import stored_matrix, subscriptions, table_path
@@ -159,6 +160,30 @@ SELECT customer_id,
 FROM chances QUALIFY place <= 3"""
 
 
+def offers_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's likeliest unowned products, ordered by their expected first-year revenue."""
+    folder = fresh_folder(spark, "offers-by-value")
+    return recommendation.store_offers_by_value(
+        subscriptions(spark, data_dir), folder, AFTER_EXPORT
+    )
+
+
+OFFERS_BY_VALUE_SQL = f"""
+WITH worth AS (
+    SELECT item, price, sum(coalesce(survival, 1)) AS months
+    FROM (SELECT item, avg(price) AS price, unnest(range(12)) AS age_months
+          FROM ({CLEANED_SQL}) GROUP BY item)
+    ASOF LEFT JOIN ({SUBSCRIPTION_SURVIVAL_SQL}) USING (item, age_months) GROUP BY ALL
+), valued AS (
+    SELECT *, chance * price * months AS value FROM ({SMOOTHED_OFFERS_SQL}) JOIN worth USING (item)
+    ANTI JOIN ({CLEANED_SQL}) USING (customer_id, item)
+)
+SELECT customer_id,
+       row_number() OVER (PARTITION BY customer_id ORDER BY value DESC, item)::INT AS place,
+       item, chance, price, months, value
+FROM valued"""
+
+
 def explain_top_offer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's first recommendation, with the evidence behind it."""
     return scoring.explain_top_offer(inputs.cleaned(spark, data_dir))

@@ -115,11 +115,11 @@ FROM ({MODEL_SQL})"""
 
 
 def train_wide_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lists of a matrix trained in the layout that the scoring job loads."""
+    """Every level's lists by text key, and whether each ``serves`` in the scoring matrix."""
     export = tables.subscriptions(spark, data_dir)
     wide = training.train_wide_matrix(export, fresh_folder(spark, "matrix"))
     return wide.withColumn("recs", filled_cells(wide)).select(
-        "level", "history_key", F.size("recs").alias("width"), as_json("recs")
+        "level", "history_key", F.size("recs").alias("width"), as_json("recs"), "serves"
     )
 
 
@@ -131,8 +131,10 @@ WITH transitions AS (
            next_item, sum(n)::BIGINT AS n
     FROM ({TRANSITIONS_SQL}) GROUP BY ALL
 ), ranking AS ({RANKING_OF_TRANSITIONS_SQL})
-SELECT level, prefix AS history_key, len(recs)::INT AS width, to_json(recs)::VARCHAR AS recs
-FROM ({LISTS_OF_RANKING_SQL})"""
+SELECT level, prefix AS history_key, len(recs)::INT AS width, to_json(recs)::VARCHAR AS recs,
+       row_number() OVER (PARTITION BY prefix ORDER BY n_key DESC, level) = 1 AS serves
+FROM ({LISTS_OF_RANKING_SQL})
+JOIN (SELECT DISTINCT level, prefix, n_key FROM ranking) USING (level, prefix)"""
 
 
 def train_band_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from nextoffer.functions.numeric import quotient
 from nextoffer.operators.joins import lookup_join
+from nextoffer.operators.ordering import over_ordered_groups, rows_before
 from nextoffer.session import checkpoint
 from nextoffer.sources.export_format import (
     DEFAULT_FORMAT,
@@ -21,14 +22,22 @@ def unpack_archive(
 ) -> str:
     """Turn the archive back into files in a new ``folder``, byte for byte, to load them again.
 
-    A long file is written as several volumes, so that no task has to write all of it.
+    A long file is written as volumes of ``lines_per_volume``, so that no task has to write all of
+    it. Only such files are sorted across tasks, to count their lines whatever gaps ``line_no`` has.
     """
-    volumes = F.ceil(F.col("file_lines") / lines_per_volume)
-    numbers_per_volume = quotient(F.col("last_no") - F.col("header_no"), volumes) + 1
+    volumes = archive.withColumn("volume", F.lit(0))
+    long_files = archive.groupBy("file_name").count().where(F.col("count") > lines_per_volume)
+    if not long_files.isEmpty():
+        long_files = checkpoint(long_files)
+        short, long = (
+            lookup_join(volumes, long_files, ["file_name"], how, facts_stored=True)
+            for how in ("left_anti", "left_semi")
+        )
+        long = over_ordered_groups(long, ["file_name"], ["line_no"], earlier=rows_before())
+        long = long.withColumn("volume", quotient(F.col("earlier"), F.lit(lines_per_volume)))
+        volumes = short.unionByName(long.drop("earlier"))
     (
-        _with_file_extent(archive)
-        .withColumn("volume", quotient(F.col("line_no") - F.col("header_no"), numbers_per_volume))
-        .repartition("file_name", "volume")
+        volumes.repartition("file_name", "volume")
         .sortWithinPartitions("file_name", "volume", "line_no")
         .select(F.col("raw_line").cast("string"), "file_name", "volume")
         .write.partitionBy("file_name", "volume")
@@ -39,7 +48,9 @@ def unpack_archive(
 
 def archived_records(archive: DataFrame, layout: ExportFormat = DEFAULT_FORMAT) -> DataFrame:
     """The lines that hold a record, parsed where they are, without unpacking the files."""
-    body = _with_file_extent(archive).where(F.col("line_no") > F.col("header_no"))
+    headers = checkpoint(archive.groupBy("file_name").agg(F.min("line_no").alias("header_no")))
+    lines = lookup_join(archive, headers, ["file_name"], facts_stored=True)
+    body = lines.where(F.col("line_no") > F.col("header_no"))
     return parse_lines(body, layout).where(is_kept()).select("file_name", "line_no", *layout.names)
 
 
@@ -59,12 +70,3 @@ def audit_archive(archive: DataFrame, layout: ExportFormat = DEFAULT_FORMAT) ->
         .groupBy("file_name")
         .agg(*[(F.sum(name) - F.min_by(name, "line_no")).alias(name) for name in kinds])
     )
-
-
-def _with_file_extent(archive: DataFrame) -> DataFrame:
-    extents = archive.groupBy("file_name").agg(
-        F.min("line_no").alias("header_no"),
-        F.max("line_no").alias("last_no"),
-        F.count("*").alias("file_lines"),
-    )
-    return lookup_join(archive, checkpoint(extents), ["file_name"], facts_stored=True)

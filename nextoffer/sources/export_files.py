@@ -1,4 +1,4 @@
-"""Export files in a folder, read in parallel splits without losing the order of their lines."""
+"""Export files in a folder tree, read in parallel splits without losing their line order."""
 
 from collections.abc import Sequence
 
@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from nextoffer.operators.joins import lookup_join
-from nextoffer.session import checkpoint
+from nextoffer.session import checkpoint, stored
 from nextoffer.sources.export_format import (
     DEFAULT_FORMAT,
     ExportFormat,
+    header_names,
     is_kept,
     is_rejected,
     parse_lines,
 )
+from nextoffer.sources.storage import folder_depth
 
 LINE_ORDER = ("file_name", "volume", "block", "seq")
 
-_VOLUME_PATH = r"/file_name=([^/]+)/volume=([0-9]+)/[^/]+\z"
+_VOLUME_PATH = r"file_name=([^/]+)/volume=([0-9]+)/[^/]+\z"
 
 
 def scan_files(
@@ -26,33 +28,51 @@ def scan_files(
 ) -> DataFrame:
     """Each ``raw_line`` under ``folder``, with its file's ``path`` and the ``block`` it lies in.
 
-    Any file there is an export file. One that is stored in pieces lies in
+    A carriage return before the line end is dropped. Any file is an export file, unless Spark hides
+    it; see ``storage.hidden_files``. One that is stored in pieces lies in
     ``file_name=<name>/volume=<n>/``, and only its volume 0 starts with a header.
     """
+    text, raw = F.col("value"), F.col("value").cast("binary")
+    line = F.when(text.endswith("\r"), F.substring(raw, 1, F.octet_length(raw) - 1)).otherwise(raw)
     return reader.text(folder, lineSep=layout.line_end, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").cast("binary").alias("raw_line"),
+        line.alias("raw_line"),
     )
 
 
 class Export:
-    """The lines of a file scan, parsed once, as records and rejected lines.
+    """The lines of a scan of ``folder``, parsed once, as records and rejected lines.
 
-    Records have the typed fields and the names of the ``unreadable`` ones, or only ``columns``.
+    A ``file_name`` is the file's path within the folder. Records have the typed fields and the
+    names of the ``unreadable`` ones, or only ``columns``.
     """
 
     def __init__(
         self,
         scanned: DataFrame,
+        folder: str,
         layout: ExportFormat = DEFAULT_FORMAT,
         columns: Sequence[str] | None = None,
     ):
+        self.folder = folder
+        self._layout = layout
         self._columns = columns or [*layout.names, "unreadable"]
-        lines = parse_lines(scanned.withColumn("seq", F.monotonically_increasing_id()), layout)
-        lines = lines.select("path", "block", "seq", "shape", "line", *self._columns)
-        self._lines = checkpoint(lines)
-        self._files = checkpoint(_describe_files(self._lines))
+        self._depth = folder_depth(scanned.sparkSession, folder)
+
+        raw, in_first_block = F.col("raw_line"), F.col("block") == 0
+        lines = scanned.withColumn("seq", F.monotonically_increasing_id())
+        if layout.by_header:
+            # Parsing needs the headers, so they are fetched by a pass of their own.
+            lines = lines.withColumn("opening", F.when(in_first_block, raw))
+            headers = checkpoint(_with_file_headers(self._describe_files(lines)))
+            lines = lookup_join(lines.drop("opening"), headers, ["path"])
+        # A header can be told from a record only after the scan, so lines that may be one are kept.
+        may_be_header = in_first_block & ~F.substring(raw, 1, 1).between(F.lit(b"0"), F.lit(b"9"))
+        lines = parse_lines(lines.withColumn("opening", F.when(may_be_header, raw)), layout)
+        lines = lines.select("path", "block", "seq", "opening", "shape", "line", *self._columns)
+        self._lines = stored(lines, "export-lines")
+        self._files = checkpoint(self._describe_files(self._lines))
 
     def files(self) -> DataFrame:
         """The ``file_name`` of each file or volume that was read."""
@@ -65,21 +85,25 @@ class Export:
     def numbered_records(self) -> DataFrame:
         """The kept lines, with their ``file_name`` and a ``record_no`` from 1 in each file.
 
-        The checkpoint holds each block's lines in order, so only per-block counts are shuffled.
+        Each task reads a run of a block's lines in order, so only the runs' sizes are shuffled.
         """
-        kept = self._lines.where(is_kept()).withColumn("ordinal", F.monotonically_increasing_id())
-        up_to_here = F.sum("count").over(Window.partitionBy("file_name").orderBy("volume", "block"))
-        header = F.when((F.col("block") == 0) & F.col("header_kept"), 1).otherwise(0)
-        blocks = checkpoint(
-            kept.groupBy("path", "block")
-            .agg(F.count("*").alias("count"), F.max("ordinal").alias("last"))
+        marks = {"task": F.spark_partition_id(), "ordinal": F.monotonically_increasing_id()}
+        kept, run = self._lines.where(is_kept()).withColumns(marks), ["path", "block", "task"]
+        in_order = Window.partitionBy("file_name").orderBy("volume", "block", "seq")
+        up_to_here = F.sum(F.col("size") - _is_header().cast("int")).over(in_order)
+        runs = checkpoint(
+            kept.groupBy(*run)
+            .agg(
+                F.count("*").alias("size"),
+                F.min("seq").alias("seq"),
+                F.max("ordinal").alias("last"),
+            )
             .join(self._files, "path")
-            .withColumn("count", F.col("count") - header)
-            .withColumn("shift", up_to_here - F.col("last"))
+            .select(*run, "file_name", "header_seq", (up_to_here - F.col("last")).alias("shift"))
         )
         record_no = (F.col("ordinal") + F.col("shift")).alias("record_no")
         return (
-            lookup_join(kept, blocks, ["path", "block"], facts_stored=True)
+            lookup_join(kept, runs, run, facts_stored=True)
             .where(~_is_header())
             .select("file_name", record_no, *self._columns)
         )
@@ -89,10 +113,43 @@ class Export:
         reason = F.col("shape").alias("reason")
         return self._after_header(is_rejected()).select("file_name", reason, "line")
 
+    def header_differences(self) -> DataFrame:
+        """Each file whose header has ``missing``, ``unknown`` or ``moved`` columns."""
+        expected, header = F.lit(self._layout.names), F.coalesce("header", F.array())
+        moved = F.filter(expected, lambda name, i: ~F.array_position(header, name).isin(0, i + 1))
+        return (
+            self._files.where(F.col("header_seq").isNotNull())
+            .select(
+                "file_name",
+                F.array_except(expected, header).alias("missing"),
+                F.array_except(header, expected).alias("unknown"),
+                moved.alias("moved"),
+            )
+            .where(F.size(F.concat("missing", "unknown", "moved")) > 0)
+        )
+
     def _after_header(self, wanted: Column) -> DataFrame:
-        lines = lookup_join(self._lines.where(wanted), self._files, ["path"], facts_stored=True)
+        files = self._files.drop("header")
+        lines = lookup_join(self._lines.where(wanted), files, ["path"], facts_stored=True)
         return lines.where(~_is_header())
 
+    def _describe_files(self, lines: DataFrame) -> DataFrame:
+        """Per path: file name, volume, which line is a header, and the names in that."""
+        within = F.regexp_extract("path", rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{self._depth}}}/(.+)", 1)
+        within = F.when(within != "", within).otherwise(F.substring_index("path", "/", -1))
+        volume = F.regexp_extract(within, _VOLUME_PATH, 2).try_cast("long")
+        pieced_name = _unescape(_unescape(F.regexp_extract(within, _VOLUME_PATH, 1)))
+        file_name = F.concat(_unescape(F.regexp_replace(within, _VOLUME_PATH, "")), pieced_name)
+        place = F.when(F.col("block") == 0, F.col("seq"))
+        header = header_names(F.min_by("opening", place), self._layout)
+        has_header = F.coalesce(volume, F.lit(0)) == 0
+        return lines.groupBy("path").agg(
+            file_name.alias("file_name"),
+            F.coalesce(volume, F.lit(0)).alias("volume"),
+            F.when(has_header, F.min(place)).alias("header_seq"),
+            F.when(has_header, header).alias("header"),
+        )
+
 
 def read_export(
     spark: SparkSession,
@@ -100,23 +157,15 @@ def read_export(
     layout: ExportFormat = DEFAULT_FORMAT,
     columns: Sequence[str] | None = None,
 ) -> Export:
-    """Read all export files in ``folder``."""
-    return Export(scan_files(spark.read, folder, layout), layout, columns)
-
-
-def _describe_files(lines: DataFrame) -> DataFrame:
-    """Per path: file name, volume, which line is a header, and whether it looks like a record."""
-    volume = F.regexp_extract("path", _VOLUME_PATH, 2).try_cast("long")
-    pieced_name = _unescape(_unescape(F.regexp_extract("path", _VOLUME_PATH, 1)))
-    plain_name = _unescape(F.substring_index("path", "/", -1))
-    opening = F.when(F.col("block") == 0, F.col("seq"))
-    has_header = F.coalesce(volume, F.lit(0)) == 0
-    return lines.groupBy("path").agg(
-        F.when(volume.isNull(), plain_name).otherwise(pieced_name).alias("file_name"),
-        F.coalesce(volume, F.lit(0)).alias("volume"),
-        F.when(has_header, F.min(opening)).alias("header_seq"),
-        F.when(has_header, F.min_by(is_kept(), opening)).alias("header_kept"),
-    )
+    """Read all export files in ``folder`` and its subfolders."""
+    return Export(scan_files(spark.read, folder, layout), folder, layout, columns)
+
+
+def _with_file_headers(files: DataFrame) -> DataFrame:
+    """``path, header``, where later volumes get the header of their file's first."""
+    header = F.max("header").over(Window.partitionBy("file_name"))
+    absent = F.raise_error(F.concat(F.lit("no first volume to read the header of "), "file_name"))
+    return files.select("path", F.coalesce(header, absent).alias("header"))
 
 
 def _is_header() -> Column:

@@ -30,6 +30,9 @@ RECORD_FIELDS = (
     T.StructField("first_service_at", T.TimestampNTZType()),
 )
 
+# Names that headers use for a field, where they are not the field's own.
+HEADER_ALIASES = {"monthly_price": "price"}
+
 # Field values that stand for a missing value.
 NULL_TOKENS = ("", "NA", "N/A", "NULL", "NaN", "nan", "null")
 
@@ -39,7 +42,11 @@ KEPT_SHAPES = ("too_short", "complete")
 
 @dataclass(frozen=True)
 class ExportFormat:
-    """How the files are written. ``time_pattern`` defaults to ISO dates, time optional."""
+    """How the files are written. ``time_pattern`` defaults to ISO dates, time optional.
+
+    Fields are bound by position. With ``by_header`` each file's header binds them by name instead:
+    unknown names are ignored, absent fields are null, and the header sets the length of a line.
+    """
 
     fields: tuple[T.StructField, ...] = RECORD_FIELDS
     separator: str = ";"
@@ -47,6 +54,7 @@ class ExportFormat:
     line_end: str = "\n"
     null_tokens: tuple[str, ...] = NULL_TOKENS
     time_pattern: str | None = None
+    by_header: bool = False
 
     @classmethod
     def with_columns(cls, columns: Sequence[str], **options) -> "ExportFormat":
@@ -67,9 +75,13 @@ DEFAULT_FORMAT = ExportFormat()
 def parse_lines(lines: DataFrame, layout: ExportFormat = DEFAULT_FORMAT) -> DataFrame:
     """Turn ``raw_line`` bytes into a ``shape``, typed fields and the names of ``unreadable`` ones.
 
-    Short lines are padded with nulls. Only rejected lines keep their text, as ``line``.
+    Short lines are padded with nulls. Only rejected lines keep their text, as ``line``. Binding by
+    header needs the names in a column ``header``.
     """
-    count, expected = F.array_size("fields"), len(layout.fields)
+    count, expected, places = F.array_size("fields"), len(layout.fields), range(len(layout.fields))
+    if layout.by_header:
+        expected = F.size("header")
+        places = [F.array_position("header", name).cast("int") - 1 for name in layout.names]
     shape = (
         F.when(F.col("line") == "", "empty")
         .when(count.isNull(), "bad_quotes")
@@ -81,7 +93,7 @@ def parse_lines(lines: DataFrame, layout: ExportFormat = DEFAULT_FORMAT) -> Data
         split_fields(F.col("line"), layout.separator),
         lambda text: F.when(~text.isin(*layout.null_tokens), text),
     )
-    texts = {name: F.get("fields", index) for index, name in enumerate(layout.names)}
+    texts = {name: F.get("fields", index) for index, name in zip(places, layout.names)}
     values = {field.name: _typed(texts[field.name], field, layout) for field in layout.fields}
     failed = [F.when(is_unreadable(texts[name], F.col(name)), name) for name in texts]
     return (
@@ -94,6 +106,17 @@ def parse_lines(lines: DataFrame, layout: ExportFormat = DEFAULT_FORMAT) -> Data
     )
 
 
+def header_names(raw_line: Column, layout: ExportFormat) -> Column:
+    """The field names in a header line; none if it is null or its quotes are broken."""
+    names = split_fields(F.decode(raw_line, layout.encoding), layout.separator)
+    aliases = [pair for pair in HEADER_ALIASES.items() if pair[0] not in layout.names]
+
+    def own_name(name: Column) -> Column:
+        return F.coalesce(*(F.when(name == alias, own) for alias, own in aliases), name)
+
+    return F.coalesce(F.transform(names, own_name), F.array())
+
+
 def is_kept() -> Column:
     """Whether a parsed line has the shape of a record."""
     return F.col("shape").isin(*KEPT_SHAPES)

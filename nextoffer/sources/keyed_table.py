@@ -3,32 +3,49 @@
 A commit writes only its changed rows, into a folder of its own, and counts once Spark has marked
 that folder complete. So a stop during a commit leaves the previous version readable, and a
 replayed commit is skipped. One process writes a table at a time.
+
+Rows are sorted by a hash of their lookup columns. A lookup of few keys hands their hashes to the
+scan, and Parquet's page statistics then skip the rest of the table.
 """
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nextoffer.operators.joins import lookup_join
-from nextoffer.sources.storage import OutputFolder, is_complete, list_folder
+from nextoffer.sources.storage import OutputFolder, is_complete, list_folder, stored_bytes
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+# One commit's rows; all changes since the last snapshot; and the whole table.
+_CHANGES, _ROLLUP, _SNAPSHOT = "changes", "rollup", "snapshot"
+_SNAPSHOT_AT_CHANGED_SHARE = 0.25
+_PAGE_ROWS = 1_000
+_PUSHED_KEYS = 500
+# Spark turns a longer IN list into one range, which would skip nothing.
+_KEYS_PER_LIST = 10
 
 
 class KeyedTable:
     """One row per value of ``keys``; null keys are equal.
 
-    After ``compact_after`` commits a full snapshot is written, which bounds the work of a read.
-    Older folders are kept, so earlier versions stay readable until the storage expires them.
+    ``lookup`` names the keys that rows are found by; by default all. After ``compact_after``
+    commits the changes are merged, which bounds the work of a read. The whole table is rewritten
+    only once they amount to a quarter of it. Older folders are kept, so earlier versions stay
+    readable until the storage expires them.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        lookup: Sequence[str] | None = None,
+        compact_after: int = 16,
     ):
         self.spark = spark
         self.keys = list(keys)
+        self.lookup = list(lookup or keys)
         self._folder = OutputFolder(spark, path)
         self._compact_after = compact_after
         self._schemas: dict[str, StructType] = {}
@@ -51,7 +68,7 @@ class KeyedTable:
             return
         if "deleted" not in rows.columns:
             rows = rows.withColumn("deleted", F.lit(False))
-        rows = rows.withColumn("version", F.lit(version).cast("long"))
+        rows = rows.withColumns({"version": F.lit(version).cast("long"), "bucket": self._bucket()})
         needed = self._needed()
         if not needed:
             self._write(version, _SNAPSHOT, rows)
@@ -59,50 +76,75 @@ class KeyedTable:
         known_columns = self._scan(needed[:1]).limit(0)
         self._write(version, _CHANGES, known_columns.unionByName(rows, allowMissingColumns=True))
         if len(needed) >= self._compact_after:
-            self._write(version, _SNAPSHOT, self._resolve(version))
+            self._compact(version)
 
     def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows after version ``as_of``; by default the current ones.
 
-        ``matching`` is a stored table of distinct values of some columns. Only rows with one of
-        them are read on, so the rest of the table is never shuffled for a small lookup.
+        ``matching`` is a stored table of distinct values of the lookup columns. Only rows with one
+        of them are read on, so the rest of the table is never shuffled for a small lookup.
         """
-        return self._resolve(as_of, matching).drop("deleted", "version")
+        needed = self._needed(as_of)
+        if not needed:
+            raise FileNotFoundError(f"nothing is committed in {self._folder.root}")
+        rows = self._latest(needed, matching).where(~F.col("deleted"))
+        return rows.drop("deleted", "version", "bucket")
 
     def changes(self, version: int) -> DataFrame:
         """The rows that ``version`` committed, with their ``deleted`` flag."""
         name = min(name for found, name in self._newest_first(version, version))
-        return self._scan([name]).drop("version")
+        return self._scan([name]).drop("version", "bucket")
 
-    def _resolve(self, as_of: int | None, matching: DataFrame | None = None) -> DataFrame:
-        needed = self._needed(as_of)
-        if not needed:
-            raise FileNotFoundError(f"nothing is committed in {self._folder.root}")
-        rows = self._scan(needed).where(~F.col("deleted"))
+    def _latest(self, names: list[str], matching: DataFrame | None = None) -> DataFrame:
+        """The newest row of each key in the given folders, deletions included."""
+        nearby = F.lit(True) if matching is None else self._in_buckets_of(matching)
+        rows = self._scan(names).where(nearby)
         if matching is not None:
-            value = F.struct(*matching.columns).alias("_value")
+            value = F.struct(*self.lookup).alias("_value")
             rows, wanted = rows.select("*", value), matching.select(value)
             rows = lookup_join(rows, wanted, ["_value"], "left_semi", facts_stored=True)
-        if commits := needed[:-1]:
+        if commits := names[:-1]:
             key = F.struct(*self.keys)
-            later = self._scan(commits).select(key.alias("_key"), F.col("version").alias("_later"))
+            later = self._scan(commits).where(nearby)
+            later = later.select(key.alias("_key"), F.col("version").alias("_later"))
             replaced = (key == F.col("_key")) & (F.col("version") < F.col("_later"))
             rows = rows.join(later, replaced, "left_anti")
         return rows.drop("_value")
 
+    def _bucket(self) -> Column:
+        return F.xxhash64(*(F.col(name).cast("string") for name in self.lookup))
+
+    def _in_buckets_of(self, matching: DataFrame) -> Column:
+        """A filter for the scan that keeps every matching row; for many keys it keeps all rows."""
+        buckets = [f"{b}L" for (b,) in matching.select(self._bucket()).take(_PUSHED_KEYS + 1)]
+        if len(buckets) > _PUSHED_KEYS:
+            return F.lit(True)
+        starts = range(0, len(buckets), _KEYS_PER_LIST)
+        lists = [f"bucket IN ({', '.join(buckets[at : at + _KEYS_PER_LIST])})" for at in starts]
+        return F.expr(" OR ".join(lists) or "false")
+
+    def _compact(self, version: int) -> None:
+        needed = self._needed(version)
+        *changed, whole = (stored_bytes(self.spark, self._folder.path(name)) for name in needed)
+        if sum(changed) < _SNAPSHOT_AT_CHANGED_SHARE * whole:
+            self._write(version, _ROLLUP, self._latest(needed[:-1]))
+        else:
+            self._write(version, _SNAPSHOT, self._latest(needed).where(~F.col("deleted")))
+
     def _needed(self, as_of: int | None = None) -> list[str]:
         """The folders that make up a version, newest first, down to a snapshot."""
         names = []
         for _, name in self._newest_first(as_of):
-            names.append(name)
             if name.endswith(_SNAPSHOT):
-                break
+                return [*names, name]
+            if not (names and names[-1].endswith(_ROLLUP)):
+                names.append(name)
         return names
 
     def _newest_first(self, last: int | None = None, first: int = 0) -> Iterator[tuple[int, str]]:
         for name in reversed(list_folder(self.spark, self._folder.root)):
             number, _, kind = name.partition("-")
-            if kind not in (_SNAPSHOT, _CHANGES):
+            if kind not in (_CHANGES, _ROLLUP, _SNAPSHOT):
                 continue
             version = int(number)
             in_range = first <= version and (last is None or version <= last)
@@ -117,4 +159,11 @@ class KeyedTable:
 
     def _write(self, version: int, kind: str, rows: DataFrame) -> None:
         name = f"{version:010d}-{kind}"
-        self._schemas[name] = self._folder.write(name, rows).schema
+        if kind != _CHANGES:
+            # Each key's rows gather in one file, except that Spark splits those of a hot key.
+            rows = rows.hint("rebalance", "bucket")
+        writer = rows.sortWithinPartitions("bucket").write
+        self._folder.publish(
+            name, writer.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet
+        )
+        self._schemas[name] = rows.schema.toNullable()

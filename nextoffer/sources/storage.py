@@ -6,8 +6,9 @@ import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -36,6 +37,36 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(folder))
 
 
+def folder_depth(spark: SparkSession, path: str) -> int:
+    """The number of names in the absolute form of ``path``."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).depth()
+
+
+def hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """What Spark's readers pass over in a folder tree, as paths within it.
+
+    These are files and folders whose names start with a point or an underscore. The marks that
+    Spark's own writers leave are not listed.
+    """
+    hidden = []
+    for depth in count():
+        parents = folder + "/*" * depth
+        if not _glob(spark, f"{parents}/*"):
+            return sorted(hidden)
+        for entry in _glob(spark, f"{parents}/[._]*"):
+            *above, name = entry.getPath().toUri().getPath().split("/")[-depth - 1 :]
+            is_partition = name.startswith("_") and "=" in name
+            if not (is_partition or name == "_SUCCESS" or name.endswith(".crc")):
+                hidden.append("/".join([*above, name]))
+
+
+def observed(df: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
+    """``df`` with aggregates that its next action computes on the way, at no extra pass."""
+    observation = Observation()
+    return df.observe(observation, *(m.alias(name) for name, m in measures.items())), observation
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
     file_system, hadoop_path = _locate(spark, path)
@@ -107,6 +138,17 @@ class OutputFolder:
         log.info("%s: %s", name, text)
         _write_text(self.spark, self.path(f"{name}.json"), text)
 
+    def report_once(self, name: str, figures: dict) -> None:
+        """Like ``report`` for a new name, but readers see the whole file or none."""
+        staged = self._unused_path("_staging")
+        _write_text(self.spark, staged, json.dumps(figures, ensure_ascii=False))
+        _move_if_there(self.spark, staged, self.path(f"{name}.json"))
+        log.info("%s: %s", name, figures)
+
+    def has_report(self, name: str) -> bool:
+        """Whether figures were reported under ``name``."""
+        return _exists(self.spark, self.path(f"{name}.json"))
+
     def read_report(self, name: str) -> dict:
         """The figures that were reported under ``name``."""
         return json.loads(_read_text(self.spark, self.path(f"{name}.json")))
@@ -141,6 +183,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def _glob(spark: SparkSession, pattern: str):
+    file_system, hadoop_path = _locate(spark, pattern)
+    return file_system.globStatus(hadoop_path) or ()
+
+
 def _make_folder(spark: SparkSession, path: str) -> None:
     file_system, hadoop_path = _locate(spark, path)
     file_system.mkdirs(hadoop_path)

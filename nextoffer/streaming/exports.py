@@ -1,5 +1,7 @@
 """Load export files as they arrive in a folder, each exactly once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +11,7 @@ from nextoffer.rules import DEFAULT_RULES, Rules
 from nextoffer.sources.export_files import Export, scan_files
 from nextoffer.sources.export_format import DEFAULT_FORMAT, ExportFormat
 from nextoffer.sources.keyed_table import KeyedTable
-from nextoffer.sources.storage import OutputFolder
+from nextoffer.sources.storage import OutputFolder, hidden_files
 from nextoffer.streaming import feeds
 
 _TOTALS_SCHEMA = (
@@ -18,9 +20,9 @@ _TOTALS_SCHEMA = (
 
 
 class ExportLoader:
-    """Appends to ``records`` and ``rejected_lines``, a partition per batch, and keeps file totals.
+    """Appends to ``records``, ``rejected_lines`` and ``header_differences``, and keeps file totals.
 
-    A repeated batch rewrites its own partitions, so no file is loaded twice.
+    Each batch has its own partitions and rewrites them if repeated, so no file is loaded twice.
     """
 
     def __init__(
@@ -38,12 +40,17 @@ class ExportLoader:
     def start(
         self, export_folder: str, files_per_batch: int = 1000, interval: str | None = None
     ) -> StreamingQuery:
-        """Watch ``export_folder``. Files must appear there whole, for example by a rename."""
+        """Watch ``export_folder``. Files must appear there whole, such as by losing a hidden name.
+
+        Those that are hidden when the stream starts are reported as ``hidden_files``.
+        """
         reader = self.output.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         # By default Spark ignores a file whose timestamp is a week older than the newest one.
         reader = reader.option("maxFileAge", "36500d")
         lines = scan_files(reader, export_folder, self.layout)
-        return feeds.start(lines, self._load, self.output.root, interval)
+        hidden = hidden_files(self.output.spark, export_folder)
+        self.output.report("hidden_files", {"not_loaded": hidden})
+        return feeds.start(lines, partial(self._load, export_folder), self.output.root, interval)
 
     def read(self) -> DataFrame:
         """Per file and state: its records, those that are paid, and the latest installation."""
@@ -51,10 +58,11 @@ class ExportLoader:
             return self.output.spark.createDataFrame([], _TOTALS_SCHEMA)
         return self.table.read()
 
-    def _load(self, lines: DataFrame, batch: int) -> None:
+    def _load(self, export_folder: str, lines: DataFrame, batch: int) -> None:
         if self.table.has(batch):
             return
-        export = Export(lines, self.layout)
+        export = Export(lines, export_folder, self.layout)
+        self.output.write(f"header_differences/batch={batch}", export.header_differences())
         self.output.write(f"rejected_lines/batch={batch}", export.rejected())
         records = self.output.write(f"records/batch={batch}", export.records())
         counted = records.select(

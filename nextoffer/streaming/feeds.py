@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nextoffer.functions.dates import midnight
+from nextoffer.sources.storage import OutputFolder
 
 
 def start(
@@ -21,18 +22,26 @@ def start(
 
     With an ``interval`` such as ``"5 minutes"`` the query keeps running; without one it handles
     what has arrived and stops. After a stop Spark repeats the unfinished batch under the same
-    number, so the handler must be idempotent.
+    number, so the handler must be idempotent. If ``progress`` is reset the numbers start again and
+    new batches would pass for repeats, so the query then fails instead.
     """
+    output = OutputFolder(stream.sparkSession, folder)
+
+    def handle_own_batch(rows: DataFrame, batch: int) -> None:
+        identity = {"id": rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")}
+        if not output.has_report("stream"):
+            output.report_once("stream", identity)
+        if output.read_report("stream") != identity:
+            raise RuntimeError(f"{folder} belongs to another stream; restore its progress folder")
+        handle_batch(rows, batch)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(**trigger)
-    return writer.start(checkpointLocation=f"{folder}/progress")
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_own_batch)
+    return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/progress")
 
 
 def replay_deliveries(feed: DataFrame, arrival: str, batches: int) -> list[DataFrame]:
-    """Cut a stored feed into deliveries that cover equal spans of the time column ``arrival``.
-
-    The cuts depend on the data alone, so a restarted backfill meets the same deliveries.
-    """
+    """Cut a stored feed into deliveries that cover equal spans of the time column ``arrival``."""
     seconds = F.timestamp_diff("second", midnight(date.min), F.col(arrival))
     first, last = feed.agg(F.min(seconds), F.max(seconds)).first()
     if first is None:

@@ -1,8 +1,8 @@
 """Tables kept current from a stream of subscription records.
 
 No result depends on arrival order, batch boundaries or redeliveries, and nothing is dropped for
-being late. That rules out watermarks, so state grows with the feed; ``build_session`` selects the
-RocksDB state store to keep it off the heap.
+being late. That rules out watermarks, so what must be remembered grows with the feed. It lives in
+the keyed tables themselves, where a batch looks up only its own keys.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 from nextoffer.functions.billing import is_active, is_active_paid, state_of
 from nextoffer.functions.lists import place_in
 from nextoffer.operators.cleaning import clean_subscriptions, with_price
-from nextoffer.operators.evaluation import new_purchases
+from nextoffer.operators.evaluation import first_new_purchases, paid_updates
 from nextoffer.operators.histories import build_histories
-from nextoffer.operators.joins import lookup_join
 from nextoffer.operators.matrix import matrix_lists
-from nextoffer.operators.ordering import top_per_group
+from nextoffer.operators.ordering import keep_last
 from nextoffer.plans.incremental import (
     Recommendations,
+    StoredLists,
     TransitionCounts,
+    absent_from,
     from_export,
     from_updates,
     superseding,
@@ -40,20 +41,24 @@ class SubscriptionStates:
 
     def start(self, updates: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of updates."""
-        state = state_of(F.col("status"), self.rules).alias("state")
-        record = F.struct("update_id", "customer_id", "item", state, "price", "changed_at")
-        latest = (
-            with_price(updates.dropna(subset=["subscription_id"]))
-            .groupBy("subscription_id")
-            .agg(F.max_by(record, "update_id").alias("latest"))
-            .select("subscription_id", "latest.*")
-        )
-        return _upsert(latest, self.table, self.folder, interval)
+        return feeds.start(updates, self._record, self.folder, interval)
 
     def read(self) -> DataFrame:
         """The current states."""
         return self.table.read()
 
+    def _record(self, updates: DataFrame, batch: int) -> None:
+        if self.table.has(batch):
+            return
+        state = state_of(F.col("status"), self.rules).alias("state")
+        records = with_price(updates.dropna(subset="subscription_id")).select(
+            "subscription_id", "update_id", "customer_id", "item", state, "price", "changed_at"
+        )
+        latest = keep_last(records, ["subscription_id"], ["update_id"])
+        if self.table.has(0):
+            latest = superseding(latest, self.table, F.col("update_id")).drop("replaced")
+        self.table.commit(batch, latest)
+
 
 class DailyActivity:
     """Updates per day and product: all, the active and paid, the inactive and the late ones."""
@@ -64,6 +69,7 @@ class DailyActivity:
         self.folder = folder
         self.late_hours = late_hours
         self.rules = rules
+        self.counted = KeyedTable(spark, f"{folder}/counted_updates", ["update_id"])
         self.table = KeyedTable(spark, f"{folder}/daily_activity", ["day", "item"])
 
     def start(self, updates: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -71,30 +77,38 @@ class DailyActivity:
         status = F.col("status")
         due = F.col("changed_at") + F.make_dt_interval(hours=F.lit(self.late_hours))
         flags = {
+            "updates": F.lit(True),
             "active_paid": is_active_paid(status, F.col("price"), self.rules),
             "inactive": ~is_active(status, self.rules),
             "late": F.col("delivered_at") > due,
         }
-        rows = (
-            with_price(updates.dropna(subset=["item"]))
-            .withColumns(flags)
-            .select("update_id", F.col("changed_at").cast("date").alias("day"), "item", *flags)
-        )
-        # Streaming deduplication has no map-side step, so a flood of copies is thinned out first.
-        thinned = rows.mapInPandas(
-            lambda batches: (batch.drop_duplicates("update_id") for batch in batches), rows.schema
+        rows = with_price(updates.dropna(subset=["item"])).select(
+            "update_id",
+            F.col("changed_at").cast("date").alias("day"),
+            "item",
+            *(F.when(flag, 1).otherwise(0).alias(name) for name, flag in flags.items()),
         )
-        counts = (
-            thinned.dropDuplicates(["update_id"])
-            .groupBy("day", "item")
-            .agg(F.count("*").alias("updates"), *[F.count_if(name).alias(name) for name in flags])
-        )
-        return _upsert(counts, self.table, self.folder, interval)
+        return feeds.start(rows, self._record, self.folder, interval)
 
     def read(self) -> DataFrame:
         """The current counts."""
         return self.table.read()
 
+    def _record(self, rows: DataFrame, batch: int) -> None:
+        if not self.counted.has(batch):
+            rows = checkpoint(rows.distinct())
+            self.counted.commit(batch, absent_from(self.counted, rows, rows.select("update_id")))
+        if self.table.has(batch):
+            return
+        counts = checkpoint(self._totals(self.counted.changes(batch).drop("update_id", "deleted")))
+        if self.table.has(0):
+            counts = self._totals(counts.unionByName(self.table.read(matching=counts)))
+        self.table.commit(batch, counts)
+
+    def _totals(self, rows: DataFrame) -> DataFrame:
+        measures = [name for name in rows.columns if name not in self.table.keys]
+        return rows.groupBy(*self.table.keys).agg(*(F.sum(name).alias(name) for name in measures))
+
 
 class OfferHits:
     """Each known customer's first new purchase, and the rank that the matrix had given it."""
@@ -102,17 +116,20 @@ class OfferHits:
     def __init__(
         self, export: DataFrame, matrix: DataFrame, folder: str, rules: Rules = DEFAULT_RULES
     ):
+        spark = export.sparkSession
         self.export = export
-        self.lists = matrix_lists(matrix, distinct=True)
+        self.lists = StoredLists(matrix_lists(matrix, distinct=True), folder)
         self.folder = folder
         self.rules = rules
-        self.customers = KeyedTable(export.sparkSession, f"{folder}/customers", ["customer_id"])
-        self.table = KeyedTable(export.sparkSession, f"{folder}/offer_hits", ["customer_id"])
+        self.exported = KeyedTable(spark, f"{folder}/exported_subscriptions", ["subscription_id"])
+        self.customers = KeyedTable(spark, f"{folder}/customers", ["customer_id"])
+        self.table = KeyedTable(spark, f"{folder}/offer_hits", ["customer_id"])
 
     def start(self, updates: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Store the export's lookup keys, the first time, and follow a stream of updates."""
+        """Store the export's ids and lookup keys, the first time, and follow the updates."""
         histories = build_histories(clean_subscriptions(self.export, self.rules), self.rules)
         self.customers.commit(0, histories.select("customer_id", "history_key"))
+        self.exported.commit(0, self.export.select("subscription_id").distinct())
         return feeds.start(updates, self._record, self.folder, interval)
 
     def read(self) -> DataFrame:
@@ -122,17 +139,15 @@ class OfferHits:
     def _record(self, updates: DataFrame, batch: int) -> None:
         if self.table.has(batch):
             return
-        columns = ["customer_id", "update_id", "item", "changed_at"]
-        purchases = new_purchases(updates, self.export, self.rules).select(*columns).dropna()
-        first = top_per_group(purchases, ["customer_id"], [F.asc("update_id")], 1).select(*columns)
+        paid = paid_updates(updates, self.rules)
+        ids = checkpoint(paid.select("subscription_id").distinct())
+        first = first_new_purchases(absent_from(self.exported, paid, ids))
         if self.table.has(0):
-            first = superseding(first, self.table, -F.col("update_id")).select(*columns)
-        keyed = lookup_join(
-            self.customers.read(), checkpoint(first), ["customer_id"], facts_stored=True
-        )
+            first = superseding(first, self.table, -F.col("update_id")).drop("replaced")
+        first = checkpoint(first)
+        keyed = first.join(self.customers.read(matching=first), "customer_id")
         rank = place_in(F.col("recs"), F.col("item")).alias("rank")
-        hits = lookup_join(keyed, self.lists, ["history_key"], "left").select(*columns, rank)
-        self.table.commit(batch, hits)
+        self.table.commit(batch, self.lists.attach(keyed, "left").select(*first.columns, rank))
 
 
 def follow_updates(
@@ -161,16 +176,3 @@ def follow_export(
         counts.folder,
         interval,
     )
-
-
-def _upsert(
-    changes: DataFrame, table: KeyedTable, folder: str, interval: str | None
-) -> StreamingQuery:
-    def commit(rows: DataFrame, batch: int) -> None:
-        if table.has(batch):
-            # Spark saves a batch's state only when its rows are computed, also in a replay.
-            rows.write.save(format="noop", mode="append")
-        else:
-            table.commit(batch, rows)
-
-    return feeds.start(changes, commit, folder, interval)

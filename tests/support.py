@@ -2,6 +2,7 @@
 
 import json
 import math
+import uuid
 from datetime import datetime, timedelta
 from itertools import combinations
 from pathlib import Path
@@ -138,3 +139,16 @@ def kendall_by_pairs(columns):
 
 def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_read_by(spark, action):
+    """How many rows the tasks of ``action`` read from files."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    action()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)

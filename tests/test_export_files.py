@@ -1,6 +1,7 @@
 import random
 from datetime import datetime
 
+import pytest
 from pyspark.sql import types as T
 
 from nextoffer.plans.preparation import ingest_export
@@ -101,6 +102,64 @@ def test_an_archive_unpacks_into_volumes_that_read_as_one_file(spark, tmp_path):
     )
 
 
+def test_volumes_are_even_despite_a_huge_gap_in_line_numbers(spark, tmp_path):
+    rows = [("long", number, b"x") for number in [*range(11), 10**15]] + [("short", 0, b"x")]
+    unpack_archive(frame(spark, rows, ARCHIVE_SCHEMA), str(tmp_path / "files"), 4)
+    sizes = [
+        len(volume.read_text().splitlines()) for volume in sorted(tmp_path.glob("files/*/*/*.txt"))
+    ]
+    assert sizes == [4, 4, 4, 1]
+
+
+def test_files_of_one_name_stay_apart_and_hidden_ones_are_reported(spark, tmp_path):
+    folder = tmp_path / "in put"
+    for name, lines in {
+        "2016/x.csv": ["1;9", "2;9"],
+        "2017/x.csv": ["3;9"],
+        "2017/_late.csv": [],
+        ".x": [],
+    }.items():
+        write_lines(folder / name, lines)
+    records = ingest_export(spark, str(folder), str(tmp_path))
+    expected = [("2016/x.csv", 1, 1), ("2016/x.csv", 2, 2), ("2017/x.csv", 1, 3)]
+    assert_rows(records.select("file_name", "record_no", "customer_id"), expected)
+    assert report(tmp_path, "hidden_files") == {"not_loaded": [".x", "2017/_late.csv"]}
+
+
+@pytest.mark.parametrize("by_header", [False, True])
+def test_mixed_line_ends_load_and_differing_headers_are_reported(spark, tmp_path, by_header):
+    files = {
+        "usual": b'customer_id;subscription_id;monthly_price\n1;2;"3,5"\n',
+        "swapped": b'subscription_id;customer_id;"monthly_price"\r\n1;2;"3,5"\r\n\r\n',
+        "short": b"customer_id;note\r\n1;2\r\n1;2;3\r\n",
+    }
+    (tmp_path / "in").mkdir()
+    for name, content in files.items():
+        (tmp_path / "in" / name).write_bytes(content)
+    layout = ExportFormat.with_columns(
+        ["customer_id", "subscription_id", "price"], by_header=by_header
+    )
+    records = ingest_export(spark, str(tmp_path / "in"), str(tmp_path), layout)
+
+    by_name = [("swapped", 1, 2, 1, 3.5), ("short", 1, 1, None, None)]
+    by_position = [("swapped", 1, 1, 2, 3.5), ("short", 1, 1, 2, None), ("short", 2, 1, 2, 3.0)]
+    assert_rows(records, [("usual", 1, 1, 2, 3.5), *(by_name if by_header else by_position)])
+    assert report(tmp_path, "rejected_lines") == {"bad_quotes": 0, "too_long": int(by_header)}
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "header_differences")),
+        [
+            ("swapped", [], [], ["customer_id", "subscription_id"]),
+            ("short", ["subscription_id", "price"], ["note"], []),
+        ],
+    )
+
+
+def test_an_empty_folder_loads_as_no_records(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    assert ingest_export(spark, str(tmp_path / "in"), str(tmp_path)).collect() == []
+    assert report(tmp_path, "header_differences") == {"files": 0}
+
+
 def test_the_audit_counts_each_line_once(spark):
     rows = [("a", i, line.encode("latin-1")) for i, line in enumerate(["x", *DAMAGED_LINES])]
     audit = audit_archive(frame(spark, [*rows, ("b", 5, b"")], ARCHIVE_SCHEMA))

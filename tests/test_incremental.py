@@ -13,6 +13,7 @@ from nextoffer.plans.incremental import (
     merge_updates,
 )
 from nextoffer.sources.keyed_table import KeyedTable
+from nextoffer.streaming.feeds import replay_deliveries
 from tests.support import (
     assert_rows,
     by_key,
@@ -22,6 +23,7 @@ from tests.support import (
     matrix_of,
     purchases_of,
     record,
+    rows_read_by,
     update,
     updates_of,
 )
@@ -105,12 +107,56 @@ def test_rescoring_inserts_updates_and_deletes_once(spark, tmp_path):
     assert_rows(published.read(), [(1, "ab", ["z"]), (3, "a", ["x", "y"]), (4, "a", ["x", "y"])])
 
 
-def test_text_at_two_levels_of_a_matrix_gives_one_list(spark, tmp_path):
-    rows = [(3, "ab", "long"), (2, "ab", "short")]
-    matrix = frame(spark, rows, "level int, history_key string, rec_1 string")
-    published = Recommendations(matrix, str(tmp_path))
-    published.apply(0, from_export(export_of(spark, [record(1, 1, "ab")])))
-    assert_rows(published.read(), [(1, "ab", ["short"])])
+def test_no_update_is_lost_when_a_feed_grows_or_later_deliveries_come_alone(spark, tmp_path):
+    records = [record(1, 1, "old")]
+    feed = [update(i, i, i % 6, f"item {i}", delivered_at=day(700 + i)) for i in range(8)]
+    export = export_of(spark, records)
+
+    def deliveries(count):
+        return replay_deliveries(updates_of(spark, feed[:count]), "delivered_at", 2)
+
+    def assert_rebuilt(merged, count):
+        rebuilt = clean_subscriptions(export_of(spark, records + feed[:count]))
+        assert by_key(merged, "subscription_id", "item") == by_key(
+            rebuilt, "subscription_id", "item"
+        )
+
+    merge_updates(export, deliveries(3)[:1], str(tmp_path))
+    assert_rebuilt(merge_updates(export, deliveries(6), str(tmp_path)), 6)
+    assert_rebuilt(merge_updates(export, [updates_of(spark, feed[6:])], str(tmp_path)), 8)
+
+
+def test_few_changes_are_merged_without_rewriting_the_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], compact_after=2)
+    table.commit(0, spark.range(20_000))
+    for version in (1, 2, 3):
+        table.commit(
+            version, frame(spark, [(version, True), (-version, False)], "id long, deleted boolean")
+        )
+    assert_rows(table.read().where("id < 5"), [(-3,), (-2,), (-1,), (0,), (4,)])
+    folders_read = {path.split("/")[-2] for path in table.read().inputFiles()}
+    assert folders_read == {"0000000000-snapshot", "0000000003-rollup"}
+
+
+def test_a_small_batch_reads_a_small_part_of_the_stored_rows(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", "2")
+    size, number = 400_000, F.col("id")
+    export = spark.range(size).select(
+        number.alias("source_order"),
+        number.alias("subscription_id"),
+        (number % (size // 2)).alias("customer_id"),
+        *(F.lit(value).alias(name) for name, value in record(0, 0, "a").items() if "_" not in name),
+        F.lit("1").alias("monthly_price"),
+        F.lit(None).cast("timestamp_ntz").alias("installed_at"),
+    )
+    counts = TransitionCounts(spark, str(tmp_path))
+    counts.apply(0, from_export(export))
+
+    batch = from_updates(updates_of(spark, [update(1, 7, size, "b")]))
+    assert 0 < rows_read_by(spark, lambda: counts.apply(1, batch)) < size / 50
+    assert_rows(
+        counts.read().where("level = 2"), [(2, ["a"], "a", size // 2 - 1), (2, ["b"], "a", 1)]
+    )
 
 
 def test_matrix_versions_merge_by_whole_rows(spark, tmp_path):

@@ -6,11 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from nextoffer import cli
-from nextoffer.operators.bookings import unpivot_counts
 from nextoffer.operators.cleaning import clean_subscriptions
 from nextoffer.operators.histories import build_histories
-from nextoffer.plans import modelling_tables, preparation, recommendation, training
+from nextoffer.operators.scoring import recommend
+from nextoffer.plans import modelling_tables, preparation, recommendation, release, training
+from nextoffer.plans.incremental import Recommendations, from_export
 from nextoffer.session import shared_folder, size_shuffles
+from nextoffer.sources.matrices import MatrixFormat, Releases, load_matrix
 from nextoffer.sources.models import load_model
 from nextoffer.sources.storage import OutputFolder
 from tests.support import (
@@ -19,9 +21,12 @@ from tests.support import (
     export_of,
     frame,
     matrix_of,
+    physical_plan,
     purchases_of,
     record,
     report,
+    update,
+    updates_of,
     write_lines,
 )
 
@@ -42,6 +47,10 @@ def stored(df, path):
     return str(path)
 
 
+def stop(*args):
+    raise InterruptedError
+
+
 def test_an_output_stays_until_its_successor_is_complete_and_is_never_deleted(spark, tmp_path):
     output = OutputFolder(spark, str(tmp_path))
     first = output.write("table", spark.range(1))
@@ -93,9 +102,6 @@ def test_a_stopped_run_resumes_and_a_changed_export_starts_over(spark, tmp_path,
     export = stored(export_of(spark, purchases_of(HISTORIES)), tmp_path / "export")
     out = tmp_path / "out"
 
-    def stop(*args):
-        raise InterruptedError
-
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(recommendation, "_publish", stop)
         recommendation.train_and_recommend(spark, export, str(out))
@@ -108,6 +114,12 @@ def test_a_stopped_run_resumes_and_a_changed_export_starts_over(spark, tmp_path,
         {"rec_1": "b", "rec_2": "c", "history_key": "a", "customer_id": "4"}
     ]
 
+    with monkeypatch.context() as patch:
+        patch.setattr(recommendation, "score_customers", stop)
+        assert "Join" not in physical_plan(
+            recommendation.train_and_recommend(spark, export, str(out))
+        )
+
     stored(export_of(spark, purchases_of({1: "az", 4: "a"})), export)
     redone = recommendation.train_and_recommend(spark, export, str(out))
     assert_rows(redone, [(4, "a", ["z"], "2016_1_2")])
@@ -129,8 +141,73 @@ def test_a_model_loads_by_level_and_only_when_complete(spark, tmp_path):
 def test_the_wide_matrix_pools_equal_text_and_pads(spark, tmp_path):
     histories = {1: ["AB", "C", "x"], 2: ["A", "BC", "x"], 3: [None, "C"]}
     wide = training.train_wide_matrix(export_of(spark, purchases_of(histories)), str(tmp_path))
-    expected = [(2, key, "C", "BC") for key in ("AB", "A", "fim")] + [(3, "ABC", "x", None)]
-    assert_rows(wide, expected)
+    expected = [(2, key, True, "C", "BC") for key in ("AB", "A", "fim")]
+    assert_rows(wide, [*expected, (3, "ABC", True, "x", None)])
+
+
+def test_text_at_two_levels_means_one_list_to_every_job(spark, tmp_path):
+    bought = {1: ["ab", "x"], 2: "aby", 3: "aby", 4: "ab", 5: ["ab"], 6: ["cd", "x"], 7: "cdy"}
+    export, folder = export_of(spark, purchases_of(bought)), str(tmp_path)
+    levels = training.train_wide_matrix(export, folder)
+    assert_rows(spark.read.parquet(f"{folder}/shared_keys"), [("ab", [2, 3], 3), ("cd", [2, 3], 2)])
+
+    matrix, lists = load_matrix(spark, f"{folder}/matrix"), {4: ["y"], 5: ["y"]}
+    published = Recommendations(matrix, folder)
+    published.apply(0, from_export(export))
+    scores = recommendation.store_scores(
+        build_histories(clean_subscriptions(export)), matrix, folder
+    )
+    assert by_key(recommend(export, matrix), "customer_id", "rec_1") == {4: "y", 5: "y"}
+    assert by_key(scores.where("matched"), "customer_id", "recs") == lists
+    assert by_key(published.read(), "customer_id", "recs") == lists
+    assert_rows(
+        training.import_matrix(matrix, folder).where("history_key = 'ab'"), [("ab", 1, "y", 1)]
+    )
+    with pytest.raises(ValueError, match="all levels"):
+        recommend(export, levels)
+
+
+def test_other_matrix_column_names_are_a_setting_or_an_error(spark, tmp_path):
+    path = stored(
+        frame(spark, [("a", "y", "x")], "chave string, top2 string, top1 string"), tmp_path
+    )
+    assert_rows(load_matrix(spark, path, MatrixFormat("chave", "top")), [("a", "x", "y")])
+    for layout in (MatrixFormat(key="chave"), MatrixFormat(rank_prefix="top")):
+        with pytest.raises(ValueError, match="a matrix needs"):
+            load_matrix(spark, path, layout)
+
+
+def test_a_release_resumes_publishes_once_and_rolls_back(spark, tmp_path, monkeypatch):
+    export = stored(export_of(spark, purchases_of({1: "ab", 2: "a", 3: "z"})), tmp_path / "export")
+    bought = [update(1, 2, 7, "b"), update(2, 2, 8, "x"), update(3, 3, 9, "x")]
+    updates = stored(updates_of(spark, bought), tmp_path / "updates")
+    lists = {"live": {"a": "x", "z": []}, "older": {"a": "xxb"}}
+    paths = {name: stored(matrix_of(spark, rows), tmp_path / name) for name, rows in lists.items()}
+    folder = tmp_path / "releases"
+
+    def promote():
+        return release.promote_best_matrix(spark, export, updates, paths, str(folder))
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Releases, "make_current", stop)
+        promote()
+    assert_rows(
+        promote(),
+        [
+            ("live", 2, 1, 0, 0, 0.0, False),
+            ("trained", 2, 1, 1, 1, 0.5, True),
+            ("older", 2, 1, 0, 1, 0.25, False),
+        ],
+    )
+    assert_rows(load_matrix(spark, str(folder)), [("a", "b")])
+
+    (current,) = Releases(spark, str(folder)).history()
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    cli.main(["make-current", str(folder), current.replace("trained", "live")])
+    files = set(folder.rglob("*"))
+    promote()
+    assert set(folder.rglob("*")) == files
+    assert by_key(load_matrix(spark, str(folder)), "history_key", "rec_1") == {"a": "x", "z": None}
 
 
 def test_importing_reports_flawed_lists(spark, tmp_path):
@@ -186,15 +263,23 @@ def test_each_audience_reads_alone(spark, tmp_path):
     assert_rows(named, [(long_name, 1, 11, 3.0)])
 
 
+def test_long_product_names_with_the_same_start_get_their_own_audience_folders(spark, tmp_path):
+    one, other = "x" * 300 + "1", "x" * 300 + "2"
+    histories = [["a", one], ["a", one], ["a", other], ["b", other], ["b", other], ["b", one]]
+    cleaned = clean_subscriptions(
+        export_of(spark, purchases_of(dict(enumerate([*histories, *"ab"]))))
+    )
+    recommendation.store_audiences(cleaned, str(tmp_path), min_customers=2)
+    assert len(list(tmp_path.glob("audiences/campaign=*"))) == 2
+
+
 def test_booking_counts_have_a_column_for_any_product_name(spark, tmp_path):
     bought = [(1, "Site", 1), (1, "Site", 2), (2, "SITE", 2), (2, "late", 3), (None, "a.`b`", 1)]
     records = [record(c, i, item, datetime(2017, m, 1)) for i, (c, item, m) in enumerate(bought)]
     cleaned = clean_subscriptions(export_of(spark, records))
-    wide = modelling_tables.store_booking_counts(cleaned, str(tmp_path), date(2017, 1, 1), 2)
+    wide, cells = modelling_tables.store_booking_counts(cleaned, str(tmp_path), date(2017, 1, 1), 2)
     assert wide.columns == ["customer_id", "bought_SITE", "bought_Site_", "bought_a.`b`"]
     assert_rows(wide, [(1, 0, 2, 0), (2, 1, 0, 0)])
-
-    cells = unpivot_counts(spark.read.parquet(str(tmp_path / "booking_counts")))
     assert by_key(cells.where("customer_id = 1"), "item", "bought") == {
         "Site": 2,
         "SITE": 0,
@@ -202,6 +287,13 @@ def test_booking_counts_have_a_column_for_any_product_name(spark, tmp_path):
     }
 
 
+def test_booking_counts_for_any_window_from_the_command_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    export = stored(export_of(spark, purchases_of({1: "abb"})), tmp_path / "export")
+    cli.main(["booking-counts", export, str(tmp_path), "--cutoff", "2016-01-02", "--months", "1"])
+    assert_rows(spark.read.parquet(str(tmp_path / "booking_counts")), [(1, 2)])
+
+
 def test_redoing_cutoffs_replaces_only_their_rows(spark, tmp_path):
     january, february, march = (date(2017, month, 1) for month in (1, 2, 3))
 
@@ -227,7 +319,7 @@ def test_a_trained_matrix_scores_files_from_the_command_line(spark, tmp_path, mo
     rows = csv_rows(tmp_path / "recommendations_undated")
     assert sorted((row["customer_id"], row["rec_1"], row["rec_2"]) for row in rows) == [
         ("7", "b", "x"),
-        ("8", "y", ""),
+        ("8", "b", "x"),
     ]
 
 

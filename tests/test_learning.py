@@ -7,18 +7,20 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from nextoffer.learning import kdtree
+from nextoffer.learning import factors, kdtree
 from nextoffer.learning.churn import churn_propensity
 from nextoffer.learning.classifiers import Forest, Logistic, Neighbours, fit_and_save, load_saved
 from nextoffer.learning.neighbours import nearest, similar_customers
-from nextoffer.learning.products import predict_next_items
+from nextoffer.learning.next_item import predict_next_items
 from nextoffer.learning.propensity import with_label
+from nextoffer.operators.bookings import BookingCounts
 from nextoffer.operators.cleaning import clean_subscriptions
 from nextoffer.operators.features import FEATURES, complete_purchases, purchased_before
 from nextoffer.plans import learning as jobs
 from nextoffer.queries import inputs, learning
 from nextoffer.queries.features import CUSTOMER_FEATURES_SQL, IN_WINDOW_SQL, PURCHASES_SQL
 from nextoffer.queries.revenue import PERIOD_SQL
+from nextoffer.session import checkpoint
 from nextoffer.sources.storage import OutputFolder
 from tests.support import (
     assert_rows,
@@ -94,14 +96,20 @@ def test_folds_are_stratified_and_beat_recency(spark, sample, customers, tmp_pat
     assert by_key(reported, "fold", "auc") == pytest.approx(areas)
 
 
-def test_product_scores_beat_recency(spark, sample, customers, earlier):
-    scored = customers.merge(learning.item_propensity(spark, sample).toPandas())
+def test_product_scores_beat_recency(spark, sample, customers, earlier, tmp_path):
+    scores = jobs.item_propensity(inputs.purchases(spark, sample), str(tmp_path), CUTOFF, 6)
+    scored = customers.merge(scores.toPandas())
     assert len(scored) == len(customers) * earlier.item.nunique()
     assert scored.score.between(0, 1).all()
     assert scored.score.mean() == pytest.approx(scored.label.mean(), rel=0.2)
     common = [rows for _, rows in scored.groupby("item") if rows.label.sum() >= 100]
     gains = [roc_area(r.score, r.label) - roc_area(r.recent, r.label) for r in common]
     assert np.mean(gains) >= 0.02
+    areas = {
+        item: roc_area(r.score, r.label) for item, r in scored.groupby("item") if r.label.any()
+    }
+    reported = spark.read.parquet(str(tmp_path / "item_quality")).dropna()
+    assert by_key(reported, "item", "auc") == pytest.approx(areas, abs=1e-12)
 
 
 def test_next_products_beat_the_best_sellers(spark, sample, earlier, later):
@@ -124,6 +132,23 @@ def test_a_product_owned_earlier_decides_the_next_in_a_large_catalogue(spark, ma
     assert by_key(waiting, "customer_id", "item") == {50: "after a", 51: "after z"}
 
 
+def test_over_ten_thousand_product_names_are_no_obstacle(spark, monkeypatch):
+    monkeypatch.setattr(factors, "_BLOCK_PRODUCTS", 4_000)
+    size, people = 10_020, 30
+    records = [
+        record(i % people, i, f"p{i}", datetime(2016, 1 + 7 * (i < 60), 1)) for i in range(size)
+    ]
+    purchases = checkpoint(purchases_from(spark, records))
+
+    cells = BookingCounts(purchases).cells()
+    assert_rows(cells.groupBy("bought").count(), [(0, size * (people - 1)), (1, size)])
+    model, customers = jobs.fit_item_propensity(purchases, CUTOFF, 6)
+    assert model.score(customers).where("score BETWEEN 0 AND 1").count() == size * people
+    assert model.importance(customers).select("item").distinct().count() == size
+    assert predict_next_items(purchases).count() == 3 * people
+    assert factors.Factors.fit(purchases, passes=1).offers(5).count() == 5 * people
+
+
 def test_factor_offers_follow_the_saved_factors(spark, sample, earlier, later, tmp_path):
     known = purchased_before(inputs.purchases(spark, sample), CUTOFF)
     offers = jobs.latent_factor_offers(known, str(tmp_path)).toPandas().sort_values("place")
@@ -225,6 +250,17 @@ def test_selection_saves_the_model_that_fits_the_pattern(spark, tmp_path):
     assert roc_area(scored.score, scored.bought) > 0.95
 
 
+def test_the_usual_candidates_are_all_cross_validated(spark, tmp_path):
+    rows = [(i, 1, 0, 100, i % 60, 1, int(10 <= i % 60 < 30)) for i in range(600)]
+    ranked = jobs.select_propensity_model(
+        frame(spark, rows, CUSTOMER_SCHEMA), str(tmp_path), folds=2
+    )
+    ranked = ranked.toPandas().sort_values("place")
+    assert sorted(ranked.model) == sorted(map(repr, jobs.CANDIDATES))
+    assert ranked.auc.min() > 0.95 and ranked.auc.is_monotonic_decreasing
+    assert list(ranked.selected) == [True, False, False, False]
+
+
 def test_neighbour_scores_survive_saving(spark, tmp_path):
     spends = [(1, 1), (1, 0), (1, 1), (40, 0), (900, 1), (1000, 1)]
     rows = [(i, 1, 0, spend, 1, 1, bought) for i, (spend, bought) in enumerate(spends)]

@@ -2,12 +2,15 @@
 
 import inspect
 import json
+import re
+import traceback
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from nextoffer.queries import inputs, named_queries
 from tests.support import (
@@ -29,6 +32,8 @@ STATED_IN_SQL = {
     if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
 
+SLOW_OPERATORS = re.compile("Cartesian|NestedLoop|EvalPython|InPandas|InArrow")
+
 AWKWARD_RECORDS = [
     *purchases_of({-7: [None], -6: [None, "Email", None, "Site"], -5: ["", "🙂", "￮", "fim"]}),
     *purchases_of({1: ["Cloud", "Backup", "Site"], 2: ["CloudBackup", "Site"], 3: ["Email"] * 14}),
@@ -83,7 +88,29 @@ def data_dir(data_root, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def results(spark, data_dir, request):
+def slow_steps(spark):
+    """The callers that checkpoint or write a plan with a slow operator, while queries run."""
+    callers = []
+
+    def watched(method, frame_of):
+        def call(self, *args, **options):
+            if SLOW_OPERATORS.search(physical_plan(frame_of(self))):
+                callers.append({frame.name for frame in traceback.extract_stack()})
+            return method(self, *args, **options)
+
+        return call
+
+    frame = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "checkpoint", watched(frame.checkpoint, lambda df: df))
+        for name in ("parquet", "csv", "text"):
+            write = getattr(DataFrameWriter, name)
+            patch.setattr(DataFrameWriter, name, watched(write, lambda writer: writer._df))
+        yield callers
+
+
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request, slow_steps):
     """The selected queries, run side by side because small ones mostly wait on Spark's planning."""
 
     def run(name):
@@ -102,9 +129,11 @@ def test_a_query_equals_its_sql_and_needs_no_slow_operator(results, data_dir, na
     expected = database(data_dir).execute(STATED_IN_SQL[name])
     assert result.columns == [column[0] for column in expected.description]
     assert_rows(rows, expected.fetchall())
+    assert not SLOW_OPERATORS.search(physical_plan(result))
+
 
-    plan = physical_plan(result)
-    assert not any(slow in plan for slow in ("Cartesian", "NestedLoop", "EvalPython"))
+def test_no_stored_step_needs_a_slow_operator_but_the_folding_of_labels(results, slow_steps):
+    assert [callers for callers in slow_steps if "label_spellings" not in callers] == []
 
 
 def test_the_wide_ranking_holds_the_model(spark, data_dir):

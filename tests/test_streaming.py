@@ -1,5 +1,6 @@
 """Every stream is stopped in the middle of a batch and must come to the same result."""
 
+import shutil
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -155,6 +156,14 @@ def test_each_file_is_loaded_once(spark, tmp_path):
     assert spark.read.parquet(str(out / "rejected_lines")).count() == 1
 
 
+def test_a_reset_progress_folder_fails_instead_of_skipping_batches(spark, tmp_path):
+    stream = stream_of(spark, tmp_path, [[update(1, 1, 1, "a")]])
+    streams.SubscriptionStates(spark, str(tmp_path / "job")).start(stream).awaitTermination()
+    shutil.copytree(tmp_path / "job", tmp_path / "reset", ignore=shutil.ignore_patterns("progress"))
+    with pytest.raises(StreamingQueryException, match="belongs to another stream"):
+        streams.SubscriptionStates(spark, str(tmp_path / "reset")).start(stream).awaitTermination()
+
+
 def test_deliveries_keep_every_row_in_arrival_order(spark):
     times = [day(1) + timedelta(milliseconds=700 * i) for i in range(100)]
     feed = frame(spark, [(time,) for time in reversed(times)], "at timestamp_ntz")
