@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextoffer.llm.batches import hash_values, list_array, offsets_of, scramble
-from nextoffer.llm.tables import stored
+from nextoffer.session import stored
 
 _WORD_BITS = 64
 

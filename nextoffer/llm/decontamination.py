@@ -24,8 +24,9 @@ from nextoffer.llm.batches import (
 )
 from nextoffer.llm.fm_index import FMIndex
 from nextoffer.llm.spans import merge_spans, replace_spans, with_text
-from nextoffer.llm.tables import id_and_text, one_row_per_id, stored, valid_text
+from nextoffer.llm.tables import id_and_text, one_row_per_id, valid_text
 from nextoffer.operators.joins import lookup_join
+from nextoffer.session import stored
 
 # Words are runs of ASCII letters, digits and any characters beyond ASCII.
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -76,7 +77,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     docs = one_row_per_id(docs, "doc_id")
     found = find_contamination(docs, benchmark, window).where(F.col("n_hit") > 0)
     leaks = stored(found.select("doc_id"), "contaminated")
-    return lookup_join(docs, leaks, ["doc_id"], "left_anti", facts_stored=True).to(docs.schema)
+    clean = lookup_join(docs, leaks, ["doc_id"], "left_anti", facts_stored=True)
+    return clean.to(docs.schema.toNullable())
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -86,12 +88,8 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) ->
     leaks = stored(found.select("doc_id", "spans"), "contaminated")
     packed = docs.select("doc_id", valid_text(), F.struct("*").alias("row"))
     cut = replace_spans(F.col("text"), F.col("spans"), lambda _: F.lit(" "))
-    return (
-        lookup_join(packed, leaks, ["doc_id"], "left", facts_stored=True)
-        .select(F.col("row").withField("text", cut).alias("row"))
-        .select("row.*")
-        .transform(with_text, F.col("text"))
-    )
+    marked = lookup_join(packed, leaks, ["doc_id"], "left", facts_stored=True)
+    return marked.select(with_text(F.col("row"), cut, docs.columns))
 
 
 def _combined(hits: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Near-duplicate embeddings: learned binary codes retrieve candidates, and the vectors decide."""
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -15,13 +14,18 @@ from pyspark.sql.types import FloatType
 
 from nextoffer.llm.batches import list_array, run_starts
 from nextoffer.llm.quantisation import Quantiser, fit_quantiser
-from nextoffer.llm.tables import bounded_sample, one_row_per_id, stored
-from nextoffer.llm.tiles import block_of, components_of, map_tiles, tiles_with, unite
+from nextoffer.llm.tables import bounded_sample, one_row_per_id
+from nextoffer.llm.tiles import components_of, map_tiles, stray_tiles, unite
 from nextoffer.operators.joins import lookup_join
+from nextoffer.session import stored
 
 _BUCKET_VECTORS = 128
 _BLOCK_VECTORS = 1024
 _FEWEST_BITS = 4
+_SAMPLED_PER_CROWD = 8
+_NO_CROWD = -1
+_ROUNDING_MARGIN = 1e-9
+_FOUND = "high long, low long, links long"
 _QUERY_BLOCK_BYTES = 16 * 2**20
 
 
@@ -36,6 +40,10 @@ def near_duplicate_vectors(
     tables as it takes to find the share ``recall`` of the pairs that lie exactly at the threshold.
     ``component_id`` is the smallest id reachable by links, and that vector is ``kept``.
 
+    Where the sample shows a crowd of near copies, all vectors within half the threshold angle of
+    its centre are linked by the triangle inequality. They are counted instead of compared, so such
+    a crowd costs linear time. Any other large bucket is compared block by block.
+
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing;
     nor do vectors of different lengths link. Equal vectors are searched once. Rows that share a
     ``vec_id`` count as one, and rows without are left out.
@@ -43,13 +51,13 @@ def near_duplicate_vectors(
     if not 0 < cosine <= 1:
         raise ValueError("cosine must be above 0 and at most 1")
     rows = _vectors(embeddings)
-    originals = rows.where(_is_usable()).groupBy("embedding")
-    originals = stored(originals.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
-    quantiser = _fit(originals, cosine, recall, sample_rows)
-    indexed = stored(originals.withColumn("keys", _table_keys(originals, quantiser)), "codes")
+    equal = rows.where(_is_usable()).groupBy("embedding")
+    originals = equal.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
+    originals = stored(originals, "vectors")
+    indexed = stored(_index(originals, cosine, recall, sample_rows), "codes")
 
-    rerank = partial(_rerank, cosine=cosine)
-    found = stored(map_tiles(_placed(indexed), rerank, "high long, low long, links long"), "found")
+    reranked = map_tiles(_placed(indexed), partial(_rerank, cosine=cosine), _FOUND)
+    found = stored(reranked.union(_links_within_crowds(indexed)), "found")
     degrees = found.groupBy("high").agg(F.sum("links").alias("links"))
     linked = stored(degrees.join(components_of(found.drop("links")), "high", "left"), "linked")
 
@@ -79,7 +87,9 @@ def measure_recall(
     size = rows.where(is_query).agg(F.sum(F.size("embedding") * 8)).first()[0] or 0
     blocks = math.ceil(size / _QUERY_BLOCK_BYTES)
     true_links = sum(
-        _count_links(rows.where(is_query & (F.pmod(F.xxhash64("vec_id"), blocks) == block)), rows, cosine)
+        _count_links(
+            rows.where(is_query & (F.pmod(F.xxhash64("vec_id"), blocks) == block)), rows, cosine
+        )
         for block in range(blocks)
     )
     found = result.where(is_query).agg(F.sum("n_links")).first()[0]
@@ -107,46 +117,87 @@ def _units(vectors: pa.ListArray) -> np.ndarray:
 
 def _units_by_length(vectors: pa.ListArray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     lengths = pc.list_value_length(vectors).to_numpy()
-    rows = {length: np.flatnonzero(lengths == length) for length in Counter(lengths.tolist())}
+    rows = {length: np.flatnonzero(lengths == length) for length in np.unique(lengths).tolist()}
     return {length: (chosen, _units(vectors.take(chosen))) for length, chosen in rows.items()}
 
 
-def _fit(originals: DataFrame, cosine: float, recall: float, sample_rows: int) -> Quantiser:
+def _index(originals: DataFrame, cosine: float, recall: float, sample_rows: int) -> DataFrame:
+    """Add each vector's ``keys`` in the Hamming tables, and its ``crowd`` if it is in one."""
     sample = bounded_sample(originals, "id", sample_rows).toArrow()["embedding"].combine_chunks()
     by_length = [units for _, units in _units_by_length(sample).values()]
+    sample = max(by_length, key=len, default=np.ones((1, 1)))
     bits = max(_FEWEST_BITS, (originals.count() // _BUCKET_VECTORS).bit_length())
-    return fit_quantiser(max(by_length, key=len, default=np.ones((1, 1))), bits, cosine, recall)
-
-
-def _table_keys(originals: DataFrame, quantiser: Quantiser) -> Column:
-    fields = originals.sparkSession.sparkContext.broadcast(vars(quantiser))
-
-    @F.arrow_udf("array<long>")
-    def table_keys(vectors: pa.Array) -> pa.Array:
-        shared = Quantiser(**fields.value)
-        keys = np.zeros((len(vectors), shared.tables), np.int64)
-        for rows, units in _units_by_length(vectors).values():
-            keys[rows] = shared.substrings(units)
-        return list_array(np.arange(len(vectors) + 1) * shared.tables, keys.ravel())
-
-    return table_keys("embedding")
+    learned = (vars(fit_quantiser(sample, bits, cosine, recall)), _crowd_centres(sample, cosine))
+    shared = originals.sparkSession.sparkContext.broadcast(learned)
+    half_angle = math.sqrt((1 + cosine) / 2) + _ROUNDING_MARGIN
+
+    @F.arrow_udf("keys array<long>, crowd long")
+    def coded(vectors: pa.Array) -> pa.Array:
+        quantiser, centres = Quantiser(**shared.value[0]), shared.value[1]
+        keys = np.zeros((len(vectors), quantiser.tables), np.int64)
+        crowds = np.full(len(vectors), _NO_CROWD)
+        for length, (rows, units) in _units_by_length(vectors).items():
+            keys[rows] = quantiser.substrings(units)
+            for crowd, centre in enumerate(centres if length == len(quantiser.centre) else ()):
+                crowds[rows[(units @ centre >= half_angle) & (crowds[rows] == _NO_CROWD)]] = crowd
+        keys = list_array(np.arange(len(vectors) + 1) * quantiser.tables, keys.ravel())
+        return pa.StructArray.from_arrays([keys, pa.array(crowds)], ["keys", "crowd"])
+
+    return originals.withColumn("coded", coded("embedding")).select(*originals.columns, "coded.*")
+
+
+def _crowd_centres(units: np.ndarray, cosine: float) -> list[np.ndarray]:
+    """The mean directions of the sample's groups of close vectors, the largest group first."""
+    parts = np.array_split(units, len(units) // 256 + 1)
+    neighbours = np.concatenate([(part @ units.T >= cosine).sum(axis=1) for part in parts])
+    centres = []
+    while neighbours.max() >= _SAMPLED_PER_CROWD:
+        close = units @ units[neighbours.argmax()] >= cosine - _ROUNDING_MARGIN
+        mean = units[close].mean(axis=0)
+        centres.append(mean / np.linalg.norm(mean))
+        neighbours[close] = 0
+    return centres
+
+
+def _links_within_crowds(indexed: DataFrame) -> DataFrame:
+    members = indexed.where(F.col("crowd") != _NO_CROWD).select("id", "copies", "crowd")
+    crowds = members.groupBy("crowd").agg(F.min("id").alias("low"), F.sum("copies").alias("size"))
+    # There are fewer crowds than sampled rows.
+    joined = members.join(F.broadcast(crowds), "crowd")
+    return joined.select("id", "low", F.col("size") - F.col("copies"))
 
 
 def _placed(indexed: DataFrame) -> DataFrame:
-    """Each vector once per Hamming table, with its tiles; a crowded bucket is cut into blocks."""
+    """Each vector once per Hamming table, with its tiles. A large bucket is cut into blocks.
+
+    Its biggest crowd is its ``core``, whose blocks need not meet each other.
+    """
     entries = indexed.select("*", F.posexplode("keys").alias("table", "key"))
     entries = entries.withColumn("group", F.xxhash64("table", "key", F.size("embedding")))
-    crowded = entries.groupBy("group").agg(F.ceil(F.count("*") / _BLOCK_VECTORS).alias("blocks"))
-    crowded = stored(crowded.where(F.col("blocks") > 1), "crowded-buckets")
-    blocks = F.coalesce("blocks", F.lit(1))
-    return lookup_join(entries, crowded, ["group"], "left", facts_stored=True).select(
-        *indexed.columns, "table", tiles_with(block_of(blocks), blocks).alias("tiles")
+    crowd_size = F.when(F.col("crowd") != _NO_CROWD, F.col("count"))
+    core_size, size = F.zeroifnull(F.max(crowd_size)), F.sum("count")
+    large = (
+        entries.groupBy("group", "crowd")
+        .count()
+        .groupBy("group")
+        .agg(
+            size.alias("size"),
+            F.max_by("crowd", crowd_size).alias("core"),
+            F.ceil(core_size / _BLOCK_VECTORS).alias("core_blocks"),
+            F.ceil((size - core_size) / _BLOCK_VECTORS).alias("stray_blocks"),
+        )
+        .where(F.col("size") > _BLOCK_VECTORS)
     )
+    entries = lookup_join(entries, stored(large, "buckets"), ["group"], "left", facts_stored=True)
+    blocks = (F.coalesce("stray_blocks", F.lit(1)), F.zeroifnull("core_blocks"))
+    tiles = stray_tiles(F.col("crowd") == F.col("core"), *blocks)
+    return entries.select(*indexed.columns, "table", tiles.alias("tiles"))
 
 
 def _rerank(rows: pa.RecordBatch, cosine: float) -> pa.RecordBatch:
     """For each vector linked in these tiles, its number of links and its smallest relative."""
-    sides, tables, copies = (rows[name].to_numpy() for name in ("side", "table", "copies"))
+    sides, tables = rows["side"].to_numpy(), rows["table"].to_numpy()
+    copies, crowds = rows["copies"].to_numpy(), rows["crowd"].to_numpy()
     keys = rows["keys"].flatten().to_numpy().reshape(len(rows), -1)
     ids, nodes = np.unique(rows["id"].to_numpy(), return_inverse=True)
     roots, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
@@ -154,9 +205,13 @@ def _rerank(rows: pa.RecordBatch, cosine: float) -> pa.RecordBatch:
     for start, stop in pairwise([*np.flatnonzero(run_starts(rows["tile"].to_numpy())), len(rows)]):
         units = _units(rows["embedding"][start:stop])
         left, right = np.flatnonzero(sides[start:stop] <= 0), np.flatnonzero(sides[start:stop] >= 0)
-        first, second = np.nonzero((units[left] @ units[right].T >= cosine) & (left[:, None] < right))
+        first, second = np.nonzero(
+            (units[left] @ units[right].T >= cosine) & (left[:, None] < right)
+        )
         first, second = start + left[first], start + right[second]
-        # A pair counts only in the first table that it shares.
+        # A pair counts only in the first table that it shares, and not at all within a crowd.
+        new = (crowds[first] != crowds[second]) | (crowds[first] == _NO_CROWD)
+        first, second = first[new], second[new]
         for earlier in range(tables[start]):
             new = keys[first, earlier] != keys[second, earlier]
             first, second = first[new], second[new]

@@ -125,7 +125,9 @@ def _grow(
     columns, values = features.shape[1], features.max() + 1
     cells = (features + np.arange(columns) * values).ravel()
     low_total, low_weight = (
-        np.bincount(cells, np.repeat(part, columns), columns * values).reshape(columns, -1).cumsum(1)
+        np.bincount(
+            cells, np.repeat(part, columns), columns * values
+        ).reshape(columns, -1).cumsum(1)
         for part in (residuals, curvatures)
     )
     fit = low_total**2 / (low_weight + 1) + (total - low_total) ** 2 / (weight - low_weight + 1)

@@ -31,9 +31,10 @@ from nextoffer.llm.batches import (
     text_chunks,
     word_windows,
 )
-from nextoffer.llm.tables import id_and_text, one_row_per_id, stored
+from nextoffer.llm.tables import id_and_text, one_row_per_id
 from nextoffer.llm.tiles import link_within_groups
 from nextoffer.operators.joins import lookup_join
+from nextoffer.session import stored
 
 SAMPLES = 256
 SKETCH_BITS = 512
@@ -47,7 +48,9 @@ _BLOCK_TEXTS, _BLOCK_BYTES = 512, 2 * 2**20
 _PROBED_SHINGLES = 2**20
 _MULTIPLIERS = (scramble(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | 1).astype(np.uint32)
 _SHINGLE_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_SKETCHED = "doc_id long, digest binary, bytes int, n_shingles long, bands array<long>, sketch binary"
+_SKETCHED = (
+    "doc_id long, digest binary, bytes int, n_shingles long, bands array<long>, sketch binary"
+)
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -66,7 +69,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         raise ValueError("shingle_words must be positive, and percent from 1 to 100")
     texts = one_row_per_id(id_and_text(docs), "doc_id")
     sketched = _with_originals(stored(_sketch(texts, shingle_words, percent / 100), "sketches"))
-    originals = sketched.where("doc_id = original AND n_shingles > 0").withColumn("id", F.col("doc_id"))
+    originals = sketched.where("doc_id = original AND n_shingles > 0").withColumn(
+        "id", F.col("doc_id")
+    )
 
     families = link_within_groups(
         originals.select(F.explode("bands").alias("group"), "id", F.lit(1).alias("weight")),
@@ -95,7 +100,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     docs = one_row_per_id(docs, "doc_id")
     surplus = near_duplicates(docs, shingle_words, percent).where(~F.col("kept")).select("doc_id")
     kept = lookup_join(docs, stored(surplus, "surplus"), ["doc_id"], "left_anti", facts_stored=True)
-    return kept.to(docs.schema)
+    return kept.to(docs.schema.toNullable())
 
 
 def band_width(similarity: float) -> int:
@@ -174,7 +179,9 @@ def _with_originals(sketched: DataFrame) -> DataFrame:
 def _family_members(families: DataFrame, originals: DataFrame) -> DataFrame:
     members = families.select("low", "high").union(families.select("low", "low").distinct())
     weight = F.greatest("bytes", F.lit(_BLOCK_BYTES // _BLOCK_TEXTS)).alias("weight")
-    return stored(members.toDF("group", "id").join(originals.select("id", weight), "id"), "families")
+    return stored(
+        members.toDF("group", "id").join(originals.select("id", weight), "id"), "families"
+    )
 
 
 def _with_texts(placed: DataFrame, texts: DataFrame) -> DataFrame:

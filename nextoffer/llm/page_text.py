@@ -17,7 +17,8 @@ _BLOCKS = (
     "footer|blockquote|pre|form|figure|body"
 )
 _HIDDEN = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)|(script|style|template|noscript)(?![\w-]).*?(?:</\1\s*>|\Z))", re.I | re.S
+    r"<(?:!--.*?(?:-->|\Z)|(script|style|template|noscript)(?![\w-]).*?(?:</\1\s*>|\Z))",
+    re.I | re.S,
 )
 _TITLE = re.compile(rf"<title(?![\w-]){_REST_OF_TAG}([^<]*)(?:</title\s*>)?", re.I)
 _ANCHOR = re.compile(rf"<a\s({_REST_OF_TAG})", re.I)
@@ -31,11 +32,13 @@ _CHUNK_SIZE = re.compile(rb"(?:\r\n)?([0-9A-Fa-f]+)(?:;[^\r\n]*)? *\r\n")
 def read_page(payload: bytes | None, content_type: str | None, codings: str) -> dict:
     """The ``title``, ``text`` and ``links`` of a payload; the text is None if it has none to give.
 
-    ``codings`` names its transfer and content encodings. Without a content type it is taken as HTML.
+    ``codings`` names its transfer and content encodings. Without a content type it is HTML.
     """
     media_type = (content_type or "text/html").partition(";")[0].strip().lower()
     is_html = media_type in ("text/html", "application/xhtml+xml")
-    body = _unpacked(payload or b"", codings.lower()) if is_html or media_type == "text/plain" else None
+    body = _unpacked(
+        payload or b"", codings.lower()
+    ) if is_html or media_type == "text/plain" else None
     if body is None:
         return {"title": None, "text": None, "links": []}
     content = _decoded(body, content_type or "")

@@ -27,7 +27,7 @@ RULE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*RULE_KINDS, "national_id", "iban")
 
 _DIGITS = "[0-9][0-9]"
-# Possessive loops and start guards change no match; they keep very long runs linear and off the stack.
+# Possessive loops and start guards change no match; they keep long runs linear and off the stack.
 RULES = (
     Pattern(
         "email",
@@ -52,7 +52,9 @@ GENERATORS = (
     Pattern("card", r"(?<!\d)\d{12,19}+(?!\d)", _DIGITS),
     Pattern("card", r"(?<!\d)\d{4}([ .-])\d{4,6}+(?:\1\d{4,5}+){1,2}(?!\d)", _DIGITS),
     Pattern("phone", r"(?<!\d)[+(]{0,2}\d(?:[ ()./-]{0,2}\d){6,14}(?!\d)", _DIGITS),
-    Pattern("phone", r"(?<!\d)(?:\+?1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)", _DIGITS),
+    Pattern(
+        "phone", r"(?<!\d)(?:\+?1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)", _DIGITS
+    ),
     Pattern("national_id", r"(?<!\d)\d{3}(?:-\d\d-\d{4}|\.\d{3}\.\d{3}-\d\d)(?!\d)", _DIGITS),
     Pattern("iban", r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?(?!\w)", "[A-Z][0-9]"),
 )
@@ -141,7 +143,9 @@ def train_span_model(
     slope, intercept = fitting.fit_calibration(margins[:, None], labels).tolist()
     chances = fitting.sigmoid(slope * margins + intercept)
     thresholds = {k: _threshold(chances[kinds == k], labels[kinds == k], precision) for k in KINDS}
-    return SpanModel(forest, slope, intercept, {k: t for k, t in thresholds.items() if t is not None})
+    return SpanModel(
+        forest, slope, intercept, {k: t for k, t in thresholds.items() if t is not None}
+    )
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
@@ -158,7 +162,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 
 def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     """Every row, with a placeholder like ``[EMAIL]`` for each span and ``n_chars`` recounted."""
-    return with_text(docs, replace_spans(valid_text(), _spans(model), placeholder))
+    redacted = replace_spans(valid_text(), _spans(model), placeholder)
+    return docs.select(with_text(F.struct("*"), redacted, docs.columns))
 
 
 def _spans(model: SpanModel) -> Column:
@@ -184,7 +189,10 @@ def _matches(patterns: tuple[Pattern, ...]) -> Column:
 
 
 def _bounds(span: Column) -> list[Column]:
-    return [span["kind"].alias("kind"), *(span[end].cast("int").alias(end) for end in ("start", "end"))]
+    return [
+        span["kind"].alias("kind"),
+        *(span[end].cast("int").alias(end) for end in ("start", "end")),
+    ]
 
 
 def _passes_rule(match: Column) -> Column:

@@ -18,7 +18,7 @@ _PERSONAL = {
         "write to|mail:|contact|reach me at|from",
     ),
     "ip": (
-        "&.&.&.&|&[.]&[.]&[.]&|2001:^^^:^^^^::^^^:^^^^|fe80::^^^^|2^^^:^^^^:^^^:^:^^^^:^^:^^^^:^^^^",
+        "&.&.&.&|&[.]&[.]&[.]&|2001:^^^:^^^^::^^:^^^^|fe80::^^^^|2^^^:^^^^:^^^:^:^^^^:^^:^^^^:^^^^",
         "login from|client|IP|host",
     ),
     "card": (
@@ -44,7 +44,10 @@ _HARMLESS = (
     ("20##-0%-1#|1#.0%.19##|0%/2#/20##|20##-0%-2# 1#:3#|19##-20##|200# 201# 202#", "on|date|in"),
     ("1#:3#:5#|%:0#:2#|^^:^^:^^:^^:^^:^^|add::face|1:%:%", "time|at|MAC"),
     ("% ### ###|%#.###.###|%######|###.######|0.#############|%.###.###.###", "total|price|about"),
-    ("1%########|1%###########|1%#################|## ## ## ##|# # # # # # # #", "timestamp|id|got"),
+    (
+        "1%########|1%###########|1%#################|## ## ## ##|# # # # # # # #",
+        "timestamp|id|got",
+    ),
     ("~@~|~ @ ~|~@#.#.#|# @ #.##|~ (at) ~|~ @~", "install|see|follow"),
 )
 # Numbers that could be personal, but that the phrase before them explains otherwise.
@@ -86,7 +89,9 @@ def _mention(chance: random.Random) -> tuple[str | None, str, str]:
         kind = chance.choice([*_PERSONAL, "phone", "card"])
         formats, phrases = _PERSONAL[kind]
         value = _filled(pick(formats), chance)
-        return kind, pick(phrases) * announced, _with_check_digit(value) if kind == "card" else value
+        return kind, pick(phrases) * announced, _with_check_digit(
+            value
+        ) if kind == "card" else value
     if draw < 0.58:
         kind = chance.choice(list(_ANNOUNCED))
         return kind, pick(_PERSONAL[kind][1]), _filled(pick(_ANNOUNCED[kind]), chance)

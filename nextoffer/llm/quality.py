@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextoffer.llm import batches, fitting
-from nextoffer.llm.tables import bounded_sample, one_row_per_id, stored, valid_text
+from nextoffer.llm.tables import bounded_sample, one_row_per_id, valid_text
+from nextoffer.session import stored
 
 VIEWS = ("text", "metadata")
 _WORD_BUCKETS = 256
@@ -158,7 +159,9 @@ def _can_calibrate(calibration: pa.Table) -> bool:
 
 def _fit_view(view: str, lessons: pa.Table, calibration: pa.Table) -> np.ndarray:
     """The view's weights, scaled so that its margins are calibrated log-odds."""
-    weights = fitting.fit_logistic(_matrix(view, lessons), lessons["label"].to_numpy(), _PENALTY[view])
+    weights = fitting.fit_logistic(
+        _matrix(view, lessons), lessons["label"].to_numpy(), _PENALTY[view]
+    )
     if _can_calibrate(calibration):
         margins = _margin(view, calibration, weights)[:, None]
         slope, shift = fitting.fit_calibration(margins, calibration["label"].to_numpy())
@@ -180,7 +183,9 @@ def _margins(features: DataFrame, weights: dict[str, np.ndarray]) -> DataFrame:
             margins = {view: _margin(view, rows, weights[view]) for view in VIEWS}
             yield pa.record_batch({"doc_id": rows["doc_id"], **margins})
 
-    return features.select("doc_id", *VIEWS).mapInArrow(score, "doc_id long, text double, metadata double")
+    return features.select("doc_id", *VIEWS).mapInArrow(
+        score, "doc_id long, text double, metadata double"
+    )
 
 
 def _chance(margin: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Binary codes by iterative quantisation (Gong and Lazebnik, 2011), cut up for multi-index search."""
+"""Binary codes by iterative quantisation (Gong and Lazebnik, 2011), for multi-index search."""
 
 import math
 from dataclasses import dataclass
@@ -48,7 +48,9 @@ def fit_quantiser(units: np.ndarray, bits: int, cosine: float, recall: float) ->
             while projection.shape[1] < tables * length:
                 projection = np.hstack([projection, axes @ learn_rotation(centred @ axes, random)])
             planes = projection[:, (tables - 1) * length : tables * length]
-            found |= (((probes - centre) @ planes > 0) == ((neighbours - centre) @ planes > 0)).all(1)
+            found |= (
+                ((probes - centre) @ planes > 0) == ((neighbours - centre) @ planes > 0)
+            ).all(1)
             if found.mean() >= recall:
                 return Quantiser(centre, projection[:, : tables * length], tables, length)
     return Quantiser(centre, projection[:, :0], 1, 0)

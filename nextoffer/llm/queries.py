@@ -148,9 +148,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 URL_VERDICTS_SQL = f"""
 WITH rules(domain, start, verdict) AS (VALUES {", ".join(map(str, URL_RULES))}), urls AS (
     SELECT page_id, {_LOWER_SQL.format("parts.host")} AS host, parts.path
-    FROM (SELECT page_id,
-                 regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS parts
-          FROM pages)
+    FROM (SELECT page_id, regexp_extract(url, '://([^/?#]*)([^?#]*)', ['host', 'path']) AS parts
+          FROM (SELECT page_id, coalesce(url, '') AS url FROM pages))
 )
 SELECT page_id, host, path, domain || start AS rule, coalesce(verdict, 'allow') AS verdict
 FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, start)

@@ -36,7 +36,10 @@ def battery(token: Column) -> Column:
     The encoding is the smallest alphabet that holds the token; both fields are null if none does.
     """
     encodings = F.array(
-        *(F.struct(F.lit(k).alias("name"), F.lit(v).alias("alphabet")) for k, v in ENCODINGS.items())
+        *(
+            F.struct(F.lit(k).alias("name"), F.lit(v).alias("alphabet"))
+            for k, v in ENCODINGS.items()
+        )
     )
     fitting = F.filter(encodings, lambda encoding: F.btrim(token, encoding["alphabet"]) == "")
 
@@ -62,7 +65,9 @@ def battery(token: Column) -> Column:
 def symbol_uniformity(token: Column, alphabet: Column) -> Column:
     """Pearson's chi-squared test that all symbols of the alphabet are equally frequent."""
     length, size = F.octet_length(token), F.length(alphabet)
-    counts = F.transform(F.split(alphabet, ""), lambda s: length - F.octet_length(F.replace(token, s)))
+    counts = F.transform(
+        F.split(alphabet, ""), lambda s: length - F.octet_length(F.replace(token, s))
+    )
     squares = _total(F.transform(counts, lambda count: F.pow(count, 2)))
     return _chi_squared_tail(squares * size / length - length, size - 1)
 
@@ -86,7 +91,9 @@ def class_uniformity(token: Column, alphabet: Column) -> Column:
 
 def runs(values: Column, size: Column) -> Column:
     """The test that neighbours change between the alphabet's halves as often as fair coins do."""
-    changes = _over_neighbours(values, lambda a, b: ((2 * a < size) != (2 * b < size)).cast("double"))
+    changes = _over_neighbours(
+        values, lambda a, b: ((2 * a < size) != (2 * b < size)).cast("double")
+    )
     pairs = F.size(values) - 1
     return 2 * _normal_tail(F.abs(2 * changes - pairs) / F.sqrt(pairs))
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from nextoffer.llm.randomness import battery
 from nextoffer.llm.spans import Pattern, find_matches, let, outermost, sort_spans
-from nextoffer.llm.tables import id_and_text, stored
+from nextoffer.llm.tables import id_and_text
+from nextoffer.session import stored
 
 RULE_KINDS = ("assign", "access", "hex")
 KINDS = (*RULE_KINDS, "random")
@@ -59,7 +60,9 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     random = F.filter("tested", lambda span: span["p_value"] >= cutoffs[span["stratum"]])
     random = F.transform(random, lambda span: span.dropFields("stratum"))
     found = outermost(F.concat("known", random), keep=lambda span: span["p_value"].isNull())
-    ordered = sort_spans(found, lambda s: [s["start"], F.array_position(F.lit(list(KINDS)), s["kind"])])
+    ordered = sort_spans(
+        found, lambda s: [s["start"], F.array_position(F.lit(list(KINDS)), s["kind"])]
+    )
     return scanned.select("doc_id", ordered.alias("spans"))
 
 
@@ -84,7 +87,9 @@ def _cutoffs(tested: DataFrame, false_discovery_rate: float) -> dict[str, float]
     """A cut-off per stratum, from a histogram of at most a few thousand cells."""
     level = F.array_max(F.filter(F.lit(list(CUTOFFS)), lambda cutoff: cutoff <= F.col("p_value")))
     strata = defaultdict(dict)
-    for stratum, cutoff, count in tested.groupBy("stratum", level.alias("level")).count().dropna().collect():
+    for stratum, cutoff, count in tested.groupBy(
+        "stratum", level.alias("level")
+    ).count().dropna().collect():
         strata[stratum][cutoff] = count
     return {name: choose_cutoff(counts, false_discovery_rate) for name, counts in strata.items()}
 

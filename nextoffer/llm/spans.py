@@ -9,7 +9,7 @@ import operator
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MARK, _MARK_STAND_IN = "\x01", "\x02"
@@ -124,7 +124,9 @@ def merge_spans(spans: Column) -> Column:
         opening = F.filter(ordered, lambda span, i: span["start"] >= reach[i])
         closing = F.filter(reach, lambda end, i: (i > 0) & (ordered[i]["start"] >= end))
         last = F.array_max(F.transform(ordered, lambda span: span["end"]))
-        return F.zip_with(opening, closing, lambda s, end: s.withField("end", F.coalesce(end, last)))
+        return F.zip_with(
+            opening, closing, lambda s, end: s.withField("end", F.coalesce(end, last))
+        )
 
     return let(
         sort_spans(spans, lambda span: [span["start"], -span["end"]]),
@@ -163,13 +165,16 @@ def placeholder(span: Column) -> Column:
     return F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
 
 
-def with_text(docs: DataFrame, text: Column) -> DataFrame:
-    """Replace the ``text`` column, and bring ``n_chars`` up to date if there is one."""
-    docs = docs.withColumn("text", text)
-    if "n_chars" not in docs.columns:
-        return docs
-    length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return docs.withColumn("n_chars", F.coalesce(length, "n_chars"))
+def with_text(row: Column, text: Column, columns: Sequence[str]) -> Column:
+    """The fields of a ``row`` with another text, and ``n_chars`` recounted if need be."""
+
+    def changed(new: Column) -> Column:
+        if "n_chars" not in columns:
+            return row.withField("text", new)
+        length = F.when(new != row["text"], F.length(new)).otherwise(row["n_chars"])
+        return row.withField("text", new).withField("n_chars", length)
+
+    return F.inline(F.transform(F.array(text), changed))
 
 
 def spans_as_text(spans: Column) -> Column:

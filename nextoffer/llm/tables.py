@@ -1,10 +1,10 @@
-"""Reading corpus tables, and keeping intermediate results where a lost executor cannot hurt."""
+"""Reading corpus tables, and bringing their odd rows into a defined form."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextoffer.operators.joins import lookup_join
-from nextoffer.session import fresh_folder
+from nextoffer.session import stored
 from nextoffer.sources.tables import table_path
 
 
@@ -13,13 +13,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Compute ``df`` once into a Parquet table in the shared folder, and return that table."""
-    path = fresh_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def valid_text(column: str = "text") -> Column:
     """A text column in which bytes that are not UTF-8 have become replacement characters."""
     return F.make_valid_utf8(F.col(column).cast("string")).alias(column)
@@ -54,7 +47,7 @@ def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
 
 
 def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
-    """All rows if there are at most ``limit``, else about that many, chosen by a hash of ``key``."""
+    """All rows if there are at most ``limit``, else about that many, by a hash of ``key``."""
     total = max(rows.count(), 1)
     return rows.where(F.pmod(F.xxhash64(key), F.lit(total)) < limit).orderBy(key).limit(limit)
 

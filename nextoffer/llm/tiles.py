@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextoffer.llm.batches import run_starts
-from nextoffer.llm.tables import stored
 from nextoffer.operators.accounts import connected_components
 from nextoffer.operators.joins import lookup_join
+from nextoffer.session import stored
 
 # A graph of up to this many links (16 bytes each) is contracted in one step instead of in passes.
 TASK_LINKS_SETTING = "spark.nextoffer.taskLinks"
@@ -52,7 +52,9 @@ def link_within_groups(
     divided = stored(_divided_groups(labelled, block_weight), "divided-groups")
     if divided.count() == 0:
         return components
-    placed = _strays_with_all(lookup_join(labelled, divided, ["group"], facts_stored=True))
+    tiles = stray_tiles(F.expr("label = core"), F.col("stray_blocks"), F.col("core_blocks"))
+    placed = lookup_join(labelled, divided, ["group"], facts_stored=True)
+    placed = placed.select("id", "label", tiles.alias("tiles"))
     return components_of(components.union(_compare(attach(placed), judge)))
 
 
@@ -65,14 +67,14 @@ def components_of(links: DataFrame) -> DataFrame:
     return stored(links.coalesce(1).mapInArrow(_contract, _LINKS), "components")
 
 
-def block_of(blocks: Column) -> Column:
-    """The block, of so many, that a member falls in; the same whenever a task is run again."""
-    return F.pmod(F.xxhash64("group", "id"), blocks)
-
-
-def tiles_with(block: Column, partners: Column) -> Column:
-    """The tiles that pair ``block`` with each of the first ``partners`` blocks of its group."""
-    return F.transform(F.sequence(F.lit(0), partners - 1), lambda partner: _tile(block, partner))
+def stray_tiles(in_core: Column, stray_blocks: Column, core_blocks: Column) -> Column:
+    """A member's tiles when every pair of its group must meet, except those within the core."""
+    block = F.when(in_core, stray_blocks + _block_of(core_blocks)).otherwise(
+        _block_of(stray_blocks)
+    )
+    partners = F.when(in_core, stray_blocks).otherwise(stray_blocks + core_blocks)
+    numbers = F.when(partners > 0, F.sequence(F.lit(0), partners - 1))
+    return F.transform(numbers, lambda partner: _tile(block, partner))
 
 
 def map_tiles(
@@ -100,6 +102,11 @@ def unite(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarra
     return roots
 
 
+def _block_of(blocks: Column) -> Column:
+    """The block, of so many, that a member falls in; the same whenever a task is run again."""
+    return F.pmod(F.xxhash64("group", "id"), blocks)
+
+
 def _tile(block: Column, partner: Column) -> Column:
     tile = F.xxhash64("group", F.least(block, partner), F.greatest(block, partner))
     return F.struct(tile.alias("tile"), F.signum(block - partner).cast("byte").alias("side"))
@@ -108,7 +115,7 @@ def _tile(block: Column, partner: Column) -> Column:
 def _own_blocks(members: DataFrame) -> DataFrame:
     size, blocks = F.col("size"), F.col("blocks")
     is_anchor = F.pmod(F.xxhash64("id", "group"), size) < F.least(F.lit(_ANCHORS), size / blocks)
-    own = F.when(is_anchor, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(block_of(blocks)))
+    own = F.when(is_anchor, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block_of(blocks)))
     tiles = F.transform(own, lambda block: _tile(block, block))
     return members.select("id", F.col("id").alias("label"), tiles.alias("tiles"))
 
@@ -128,16 +135,9 @@ def _divided_groups(labelled: DataFrame, block_weight: int) -> DataFrame:
     )
 
 
-def _strays_with_all(members: DataFrame) -> DataFrame:
-    strays, core = F.col("stray_blocks"), F.col("core_blocks")
-    tiles = F.when(F.col("label") == F.col("core"), tiles_with(strays + block_of(core), strays))
-    tiles = tiles.otherwise(tiles_with(block_of(strays), strays + core))
-    return members.select("id", "label", tiles.alias("tiles"))
-
-
 def _compare(placed: DataFrame, judge: Judge) -> DataFrame:
     def compare(rows: pa.RecordBatch) -> pa.RecordBatch:
-        # Every row meets the one 1, 2, ... places on in its tile, unless the two are united by then.
+        # Every row meets the one 1, 2, ... places on in its tile, unless they are united by then.
         linked = judge(rows)
         tiles, sides = rows["tile"].to_numpy(), rows["side"].to_numpy()
         tile_ends = np.searchsorted(tiles, tiles, "right")
@@ -169,7 +169,7 @@ def _stars(ids: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
 
 
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup sorted batches so that no tile is cut and several share one only if they are small."""
+    """Regroup sorted batches so that no tile is cut, and only small tiles share a batch."""
     held = []
     for batch in filter(len, batches):
         step = max(1, len(batch) * _BATCH_BYTES // batch.nbytes)

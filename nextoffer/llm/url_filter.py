@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextoffer.llm.bloom import build_cascade
-from nextoffer.llm.tables import stored, valid_text
+from nextoffer.llm.tables import valid_text
 from nextoffer.operators.joins import lookup_join
+from nextoffer.session import stored
 
 ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -101,5 +102,7 @@ def _joined_to_rules(urls: DataFrame, keys: Column, rules: DataFrame) -> DataFra
     asked = urls.select("host", "path", F.explode(keys).alias("key"))
     fitting = lookup_join(asked, rules, ["key"], facts_stored=True).groupBy("host", "path")
     best = F.max_by(F.struct(F.col("key").alias("rule"), "blocks"), _specificity(F.col("key")))
-    decided = stored(fitting.agg(best.alias("best")).select("host", "path", "best.*"), "url-verdicts")
+    decided = stored(
+        fitting.agg(best.alias("best")).select("host", "path", "best.*"), "url-verdicts"
+    )
     return lookup_join(urls, decided, ["host", "path"], "left", facts_stored=True)

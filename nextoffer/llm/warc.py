@@ -41,7 +41,9 @@ def build_derivatives(records: DataFrame, carry: Sequence[str] = ()) -> DataFram
     """
     responses = _parse_responses(records.select(F.struct(*carry).alias("carried"), "record"))
     warc, http, page = F.col("warc"), F.col("http"), F.col("page")
-    codings = F.concat_ws(",", _header(http, "Transfer-Encoding"), _header(http, "Content-Encoding"))
+    codings = F.concat_ws(
+        ",", _header(http, "Transfer-Encoding"), _header(http, "Content-Encoding")
+    )
     content_type = F.when(F.col("status_line").isNotNull(), _header(http, "Content-Type"))
     content_type = content_type.otherwise(_header(warc, "Content-Type"))
     source = F.coalesce(_header(warc, "WARC-Record-ID"), F.sha1("record"))
@@ -92,7 +94,9 @@ def format_record(headers: dict[str, Column], block: Column) -> Column:
     """The bytes of a WARC 1.1 record. Null headers are left out, and the length is added."""
     block = block.cast("binary")
     fields = headers | {"Content-Length": F.octet_length(block).cast("string")}
-    lines = [F.concat(F.lit(f"{name}: "), F.translate(v, _LINE_END, "  ")) for name, v in fields.items()]
+    lines = [
+        F.concat(F.lit(f"{name}: "), F.translate(v, _LINE_END, "  ")) for name, v in fields.items()
+    ]
     head = F.concat_ws(_LINE_END, F.lit("WARC/1.1"), *lines).cast("binary")
     return F.concat(head, F.lit(_BLANK_LINE.encode()), block, F.lit(_BLANK_LINE.encode()))
 
@@ -101,9 +105,13 @@ def digest(data: Column) -> Column:
     """``sha1:`` and the Base32 digest, as web archives write it."""
 
     def in_base32(hexadecimal: Column) -> Column:
-        parts = [F.conv(F.substring(hexadecimal, 1 + start, 10), 16, 32) for start in range(0, 40, 10)]
+        parts = [
+            F.conv(F.substring(hexadecimal, 1 + start, 10), 16, 32) for start in range(0, 40, 10)
+        ]
         digits = F.concat(*(F.lpad(part, 8, "0") for part in parts))
-        return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+        return F.translate(
+            digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+        )
 
     return F.concat(F.lit("sha1:"), let(F.sha1(data), in_base32))
 
@@ -113,7 +121,9 @@ def record_id(name: Column) -> Column:
 
     def formatted(hashed: Column) -> Column:
         variant = F.translate(F.substring(hashed, 17, 1), "0123456789abcdef", "89ab" * 4)
-        parts = [F.substring(hashed, *place) for place in ((1, 8), (9, 4), (14, 3), (18, 3), (21, 12))]
+        parts = [
+            F.substring(hashed, *place) for place in ((1, 8), (9, 4), (14, 3), (18, 3), (21, 12))
+        ]
         return F.format_string("<urn:uuid:%s-%s-5%s-%s%s-%s>", *parts[:3], variant, *parts[3:])
 
     return let(F.sha1(F.concat(F.lit(uuid.NAMESPACE_URL.bytes), name.cast("binary"))), formatted)
@@ -155,7 +165,9 @@ def _parse_responses(records: DataFrame) -> DataFrame:
     rest = F.octet_length(record) - F.octet_length(warc_head) - 2 * len(_BLANK_LINE)
     block_start = F.octet_length(warc_head) + len(_BLANK_LINE) + 1
 
-    first_lines = F.substring_index(F.substring_index(block.cast("string"), _BLANK_LINE, 1), "\n\n", 1)
+    first_lines = F.substring_index(
+        F.substring_index(block.cast("string"), _BLANK_LINE, 1), "\n\n", 1
+    )
     head_end = F.octet_length(http_head) + 1
     gap = F.when(F.substring(block, head_end, 2) == F.lit(b"\n\n"), 2).otherwise(len(_BLANK_LINE))
     payload = F.coalesce(F.substring(block, head_end + gap, F.octet_length(block)), block)
@@ -216,7 +228,9 @@ def _metadata_json() -> Column:
     return F.to_json(F.struct(*(F.col(column).alias(name) for name, column in fields.items())))
 
 
-def _derivative(warc_type: str, content_type: str, content: Column, concurrent_to: Column) -> Column:
+def _derivative(
+    warc_type: str, content_type: str, content: Column, concurrent_to: Column
+) -> Column:
     return F.struct(
         F.lit(warc_type).alias("warc_type"),
         F.col(f"{warc_type}_id").alias("record_id"),

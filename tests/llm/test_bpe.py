@@ -26,7 +26,15 @@ def assert_like_tiktoken(spark, vocabulary, texts):
 
 
 def test_awkward_texts_encode_like_tiktoken_and_come_back(spark, vocabulary):
-    pieces = [*"  \n\t\r\x00\x1c\x85\xa0 ﻿'’.é漢🙂٣½", "'s", "'LL", "the", "aa", "123", "é"]
+    pieces = [
+        *"  \n\t\r\x00\x1c\x85\xa0\u2003\ufeff'’.é漢🙂٣½",
+        "'s",
+        "'LL",
+        "the",
+        "aa",
+        "123",
+        "e\u0301",
+    ]
     texts = [None, "", "<|endoftext|>", "same", "same", *jumble(pieces, 600, 30)]
     assert_like_tiktoken(spark, vocabulary, texts)
 
@@ -59,5 +67,5 @@ def test_broken_bytes_repeated_rows_and_no_rows(spark, vocabulary):
     # A deliberately corrupted text, made up for the test.
     docs = documents(spark, [(1, ""), (1, "")]).withColumn("text", F.lit(b"a\xff").cast("string"))
     decoded = bpe.encode(docs, vocabulary, decode_again=True).select("doc_id", "decoded")
-    assert_rows(decoded, [(1, "a�".encode())] * 2)
+    assert_rows(decoded, [(1, "a\ufffd".encode())] * 2)
     assert bpe.encode(documents(spark, []), vocabulary).collect() == []

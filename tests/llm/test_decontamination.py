@@ -39,7 +39,9 @@ def brute_force(doc_id, text, items, window):
 
 
 @settings(max_examples=150, deadline=None, database=None)
-@given(st.lists(st.integers(1, 5), max_size=200), st.lists(st.integers(0, 5), min_size=1, max_size=4))
+@given(
+    st.lists(st.integers(1, 5), max_size=200), st.lists(st.integers(0, 5), min_size=1, max_size=4)
+)
 def test_the_index_locates_every_occurrence(tail, phrase):
     sequence = [1, 2, 3, 4, 5, *tail, *tail]
     index = FMIndex(np.array(sequence))
@@ -48,25 +50,34 @@ def test_the_index_locates_every_occurrence(tail, phrase):
     assert sorted(index.locate(np.arange(first, first + count))) == expected
 
 
-@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 999, "block_bytes": 600}], ids=["whole", "cut"])
+@pytest.mark.parametrize(
+    "sizes", [{}, {"shard_bytes": 999, "block_bytes": 600}], ids=["whole", "cut"]
+)
 def test_hits_equal_brute_force(spark, sizes):
     items = list(enumerate(jumble(PIECES, 12, 9, seed=3)))
     items += [(20, None), (21, "?!"), (None, "z"), (9, "b b b b b"), items[0], (100, items[1][1])]
     texts = [None, "", "...", "z y Z", "b b", "b b b", *jumble(PIECES, 150, 40)]
     found = find_contamination(documents(spark, texts), benchmark_of(spark, items), 5, **sizes)
-    assert sorted(found.collect()) == [brute_force(i, text, items, 5) for i, text in enumerate(texts)]
+    assert sorted(found.collect()) == [
+        brute_force(i, text, items, 5) for i, text in enumerate(texts)
+    ]
 
 
 def test_a_very_long_repetitive_text_is_searched_to_its_end(spark):
     benchmark = benchmark_of(spark, [(1, "a " * 9 + "end"), (2, "b " * 12)])
     docs = documents(spark, ["a " * 200_000 + "end", "b " * 50_000])
-    expected = [(0, 200_001, 10, ["1"], [(399_982, 400_003)]), (1, 50_000, 50_000, ["2"], [(0, 99_999)])]
+    expected = [
+        (0, 200_001, 10, ["1"], [(399_982, 400_003)]),
+        (1, 50_000, 50_000, ["2"], [(0, 99_999)]),
+    ]
     assert sorted(find_contamination(docs, benchmark).collect()) == expected
 
 
 def test_leaks_are_dropped_or_cut_out_and_other_rows_stay(spark):
     benchmark = benchmark_of(spark, [(1, "one two three")])
-    docs = documents(spark, ["🙂 One, two; three! Rest", "one two", None, (1, "one two"), (None, "x")])
+    docs = documents(
+        spark, ["🙂 One, two; three! Rest", "one two", None, (1, "one two"), (None, "x")]
+    )
     assert_rows(drop_contaminated(docs, benchmark), docs.collect()[1:3])
     expected = documents(spark, ["🙂  ! Rest", "one two", None]).collect()
     assert_rows(remove_passages(docs, benchmark), expected)

@@ -2,10 +2,12 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from nextoffer.llm import embeddings
 from nextoffer.llm.embeddings import measure_recall, near_duplicate_vectors
 from nextoffer.llm.quantisation import fit_quantiser, learn_rotation
+from nextoffer.llm.tiles import map_tiles
 from tests.llm.support import smallest_reachable, with_clashes
 from tests.support import assert_rows, frame
 
@@ -24,26 +26,47 @@ def true_links(vectors):
     return (unit(vectors) @ unit(vectors).T >= 0.95) & ~np.eye(len(vectors), dtype=bool)
 
 
-def test_a_crowd_cut_into_blocks_matches_brute_force(spark, monkeypatch, nothing_broadcast):
-    monkeypatch.setattr(embeddings, "_BLOCK_VECTORS", 16)
+def test_a_crowd_with_a_fringe_matches_brute_force(spark, monkeypatch, nothing_broadcast):
+    monkeypatch.setattr(embeddings, "_BLOCK_VECTORS", 8)
     random = np.random.default_rng(0)
     centres = np.repeat(random.normal(size=(103, 32)), [90, 5, 2, *[1] * 100], axis=0)
-    vectors = centres + 0.08 * random.normal(size=centres.shape)
+    vectors = centres + random.uniform(0, 0.3, (len(centres), 1)) * random.normal(
+        size=centres.shape
+    )
     vectors = random.permutation(np.vstack([vectors, vectors[:3], vectors[:2], 3 * vectors[-2:]]))
     links = true_links(vectors)
     labels = smallest_reachable(range(len(vectors)), np.argwhere(links).tolist())
     expected = [(i, int(links[i].sum()), low, i == low) for i, low in labels.items()]
-    assert_rows(near_duplicate_vectors(table(spark, vectors.tolist())), expected)
+    assert_rows(near_duplicate_vectors(table(spark, vectors.tolist()), recall=1), expected)
+
+
+def test_a_tight_crowd_is_counted_without_pairing_its_blocks(spark, monkeypatch):
+    placements = []
+
+    def counting(placed, *arguments):
+        placements.append(placed.agg(F.avg(F.zeroifnull(F.array_size("tiles")))).first()[0])
+        return map_tiles(placed, *arguments)
+
+    monkeypatch.setattr(embeddings, "_BLOCK_VECTORS", 32)
+    monkeypatch.setattr(embeddings, "map_tiles", counting)
+    vectors = 1 + 0.05 * np.random.default_rng(3).normal(size=(3000, 16))
+    result = near_duplicate_vectors(table(spark, vectors.tolist()), sample_rows=200)
+    assert_rows(result, [(i, 2999, 0, i == 0) for i in range(3000)])
+    assert placements[0] <= 1
 
 
 def test_recall_near_the_threshold_in_a_lopsided_space(spark):
     random = np.random.default_rng(1)
     spread = np.linspace(0.2, 2, 96)
     originals = 1 + spread * random.normal(size=(2000, 96))
-    vectors = np.vstack([originals, originals + 0.42 * spread * random.normal(size=originals.shape)])
+    vectors = np.vstack(
+        [originals, originals + 0.42 * spread * random.normal(size=originals.shape)]
+    )
     rows = table(spark, vectors.tolist())
     result = near_duplicate_vectors(rows, sample_rows=500)
-    found, true = result.toPandas().sort_values("vec_id").n_links.to_numpy(), true_links(vectors).sum(1)
+    found, true = result.toPandas().sort_values("vec_id").n_links.to_numpy(), true_links(
+        vectors
+    ).sum(1)
     assert 1000 < true.sum() < 3600 and (found <= true).all()
     assert found.sum() >= 0.98 * true.sum()
     assert measure_recall(rows, result) == pytest.approx(found[::50].sum() / true[::50].sum())
@@ -51,7 +74,10 @@ def test_recall_near_the_threshold_in_a_lopsided_space(spark):
 
 def test_odd_vectors_link_with_nothing_and_extreme_ones_still_link(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
-    rows = [*enumerate([*odd, [1e300, 1e300], [1e-300, 1e-300], [1.0, 1.0, 0.0]]), (None, [1.0, 1.0])]
+    rows = [
+        *enumerate([*odd, [1e300, 1e300], [1e-300, 1e-300], [1.0, 1.0, 0.0]]),
+        (None, [1.0, 1.0]),
+    ]
     result = near_duplicate_vectors(frame(spark, rows + rows[-3:], SCHEMA))
     alone = [(i, 0, i, True) for i in [*range(12), 14]]
     assert_rows(result, [*alone, (12, 1, 12, True), (13, 1, 12, False)])

@@ -33,7 +33,9 @@ def test_scores_equal_naive_bayes_on_unhashed_ngrams(spark):
     def joint(text, lang, prior):
         total = counts[lang].total() + 0.1 * len(seen)
         known = {gram: n for gram, n in ngrams(text).items() if gram in seen}
-        evidence = sum(n * math.log((counts[lang][gram] + 0.1) / total) for gram, n in known.items())
+        evidence = sum(
+            n * math.log((counts[lang][gram] + 0.1) / total) for gram, n in known.items()
+        )
         return prior * math.exp(evidence / 4)
 
     texts, expected = ["b", "CÉ", "ab 🙂", "q"], []
@@ -54,12 +56,25 @@ def test_held_out_documents_are_identified(spark, data_root):
 
 
 def test_odd_rows_and_the_end_of_a_very_long_text_count(spark, model):
-    texts = [None, "", "12 %", "abc " * 50_000 + "жзий " * 150_000, (4, "abe"), (4, "abe"), (None, "ж")]
+    texts = [
+        None,
+        "",
+        "12 %",
+        "abc " * 50_000 + "жзий " * 150_000,
+        (4, "abe"),
+        (4, "abe"),
+        (None, "ж"),
+    ]
     found = identify_languages(documents(spark, texts), model)
     assert model.languages == ["aa", "zz"]
     assert_rows(
         found.select("doc_id", "lang_pred", F.round("score")),
-        [*[(i, "und", 0.0) for i in range(3)], (3, "zz", 1.0), *[(4, "aa", 1.0)] * 2, (None, "zz", 1.0)],
+        [
+            *[(i, "und", 0.0) for i in range(3)],
+            (3, "zz", 1.0),
+            *[(4, "aa", 1.0)] * 2,
+            (None, "zz", 1.0),
+        ],
     )
 
 
@@ -88,4 +103,6 @@ def test_many_languages_share_a_bounded_matrix(spark):
     docs = documents(spark, [letter * 9 for letter in letters], letters)
     model = train_language_model(docs)
     assert model.log_likelihoods.size <= language.MODEL_CELLS
-    assert by_key(identify_languages(docs, model), "doc_id", "lang_pred") == dict(enumerate(letters))
+    assert by_key(identify_languages(docs, model), "doc_id", "lang_pred") == dict(
+        enumerate(letters)
+    )

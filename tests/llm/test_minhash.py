@@ -58,7 +58,11 @@ ODD_TEXTS = [
 def test_word_pairs_match_brute_force_with_odd_and_very_long_texts(spark):
     long = made_up_words(random.Random(1), 150_000)
     same_start = long[:100_000] + made_up_words(random.Random(2), 50_000)
-    texts = [*corpus_around_the_threshold(7), *ODD_TEXTS, *map(" ".join, (long, long[9:], same_start))]
+    texts = [
+        *corpus_around_the_threshold(7),
+        *ODD_TEXTS,
+        *map(" ".join, (long, long[9:], same_start)),
+    ]
     assert_rows(near_duplicates(documents(spark, texts), 2), brute_force(texts, 2))
 
 
@@ -89,7 +93,9 @@ def test_odd_sketches_estimate_high_similarities(similarity):
     samples = minhash._minhash_samples(split_words(pa.array(texts), b" "), 1)
     sketches = minhash._odd_sketches(samples)
     ones = np.bitwise_count(sketches[::2] ^ sketches[1::2]).sum(axis=1)
-    estimates = 1 + minhash.SKETCH_BITS / 4 / minhash.SAMPLES * np.log(1 - 2 * ones / minhash.SKETCH_BITS)
+    estimates = 1 + minhash.SKETCH_BITS / 4 / minhash.SAMPLES * np.log(
+        1 - 2 * ones / minhash.SKETCH_BITS
+    )
     assert estimates.mean() == pytest.approx(similarity, abs=0.007)
     assert estimates.std() < 1.4 * (similarity * (1 - similarity) / minhash.SAMPLES) ** 0.5
     assert ones.max() <= minhash.most_differing_bits(similarity)

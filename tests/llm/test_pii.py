@@ -44,7 +44,17 @@ def model(spark):
 
 
 def test_rule_spans_equal_plain_regular_expressions(spark, model):
-    pieces = [*"@@...--+  ()_\n\x01🙂é07", "ab", "a@b.c", "255", "256", "0001", "1.2.3", "+1 ", "555"]
+    pieces = [
+        *"@@...--+  ()_\n\x01🙂é07",
+        "ab",
+        "a@b.c",
+        "255",
+        "256",
+        "0001",
+        "1.2.3",
+        "+1 ",
+        "555",
+    ]
     texts = [None, "", "a@b.c_d@e.f", *jumble([*pieces, "4111 1111 1111 1111", "٣"], 1500, 25)]
     found = by_key(find_personal_data(documents(spark, texts), model), "doc_id", "spans")
     strict = [[span[:3] for span in found[i] if span.chance is None] for i in range(len(texts))]
@@ -67,12 +77,17 @@ def test_the_model_finds_what_the_rules_miss_in_unseen_sentences(spark, model):
 def test_redaction_follows_format_and_context(spark, model):
     redacted = {
         "🙂 Mail jo.e@example.org, or call (415) 555-0132.": "🙂 Mail [EMAIL], or call [PHONE].",
-        "﻿sam [at] example [dot] org﻿": "﻿[EMAIL]﻿",
+        "\ufeffsam [at] example [dot] org\ufeff": "\ufeff[EMAIL]\ufeff",
         "Pay 4111111111111111 5500005555555559 now": "Pay [CARD] [CARD] now",
         "seen 10.0.0.7 4111111111111111 +1 (415) 555-0132": "seen [IP] [CARD] [PHONE]",
         "Her SSN is 219-09-9999.": "Her SSN is [NATIONAL_ID].",
     }
-    clean = ["Order 415-555-0132 left on 2021-03-14 at 10:30:00.", "About 8 500 000 in 1999.", "", None]
+    clean = [
+        "Order 415-555-0132 left on 2021-03-14 at 10:30:00.",
+        "About 8 500 000 in 1999.",
+        "",
+        None,
+    ]
     docs = documents(spark, [*redacted, *clean])
     expected = documents(spark, [*redacted.values(), *clean]).collect()
     result = redact_personal_data(docs.union(docs), model)

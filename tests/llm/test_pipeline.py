@@ -19,10 +19,19 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, monkeypatch)
     chance = random.Random(0)
     clean, copied, leak, other = (" ".join(made_up_words(chance, 120)) for _ in range(4))
     long = " ".join(made_up_words(chance, 30_000))
-    texts = [clean, copied, f"{copied} more", f"{leak[:100]} {other}", "write to jo@example.org", long]
+    texts = [
+        clean,
+        copied,
+        f"{copied} more",
+        f"{leak[:100]} {other}",
+        "write to jo@example.org",
+        long,
+    ]
     docs = documents(spark, [*texts, None, "", "404", (0, clean)], ["en", None, *["en"] * 8])
     outputs, store = {}, corpus_pipeline.stored
-    monkeypatch.setattr(corpus_pipeline, "stored", lambda df, name: outputs.setdefault(name, store(df, name)))
+    monkeypatch.setattr(
+        corpus_pipeline, "stored", lambda df, name: outputs.setdefault(name, store(df, name))
+    )
 
     tokens = corpus_pipeline.run(spark, data_folder(spark, tmp_path, docs, leak))
 

@@ -33,7 +33,9 @@ def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-@pytest.mark.parametrize("name", ["near_duplicate_documents", "benchmark_contamination", "url_verdicts"])
+@pytest.mark.parametrize(
+    "name", ["near_duplicate_documents", "benchmark_contamination", "url_verdicts"]
+)
 def test_a_query_equals_its_sql(spark, folder, database, name):
     result = getattr(queries, name)(spark, folder)
     expected = database.execute(getattr(queries, f"{name.upper()}_SQL"))
@@ -42,7 +44,10 @@ def test_a_query_equals_its_sql(spark, folder, database, name):
 
 
 @pytest.mark.parametrize(
-    ("query", "plain"), [(queries.personal_data, test_pii), (queries.leaked_secrets, test_secret_scan)]
+    ("query", "plain"), [
+        (queries.personal_data, test_pii),
+        (queries.leaked_secrets, test_secret_scan),
+    ]
 )
 def test_span_reports_count_and_digest_the_rule_spans(spark, folder, texts, query, plain):
     def report(doc_id, text):
@@ -55,7 +60,11 @@ def test_span_reports_count_and_digest_the_rule_spans(spark, folder, texts, quer
 
 def test_token_digests_are_those_of_tiktoken(spark, folder, texts):
     ranks = bpe.load_vocabulary(queries.VOCABULARY_FILE).ranks
-    library = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding(
+        "test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     encoded = [(doc_id, text, library.encode_ordinary(text)) for doc_id, text in texts]
-    expected = [(i, len(ids), sha256(",".join(map(str, ids))), sha256(text)) for i, text, ids in encoded]
+    expected = [
+        (i, len(ids), sha256(",".join(map(str, ids))), sha256(text)) for i, text, ids in encoded
+    ]
     assert_rows(queries.byte_pair_tokens(spark, folder), expected)

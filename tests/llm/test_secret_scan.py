@@ -14,7 +14,10 @@ from tests.llm.support import documents, jumble
 from tests.support import assert_rows, by_key, frame
 
 PLAIN_RULES = {
-    "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
+    "assign": (
+        r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        6,
+    ),
     "access": (r"(AKIA[A-Z0-9]+)", 20),
     "hex": (r"([0-9a-f]+)", 24),
 }
@@ -41,7 +44,15 @@ def identifier(chance):
 
 def test_rule_spans_equal_plain_regular_expressions(spark):
     names = ["Token", "API_KEY", "apikey", "passwd", "ſecret", "password=", "secret: '"]
-    pieces = [*names, *"==:  \"'.\n\x01🙂", "AKIA", "QRSTUVWX", "0123456789ab", "cafe1", "abcdef012345"]
+    pieces = [
+        *names,
+        *"==:  \"'.\n\x01🙂",
+        "AKIA",
+        "QRSTUVWX",
+        "0123456789ab",
+        "cafe1",
+        "abcdef012345",
+    ]
     texts = [None, "", "token=a token=token=abcdef", f"AKIA{'Q' * 15} AKIA{'Q' * 16}"]
     texts += jumble(pieces, 1500, 20)
     found = by_key(find_secrets(documents(spark, texts)), "doc_id", "spans")
@@ -52,9 +63,16 @@ def test_rule_spans_equal_plain_regular_expressions(spark):
 
 def test_keys_are_told_from_identifiers_and_patterns(spark):
     chance = random.Random(1)
-    keys = [key(chance, e, n) for e in randomness.ENCODINGS for n in (22, 32, 64) for _ in range(15)]
+    keys = [
+        key(chance, e, n) for e in randomness.ENCODINGS for n in (22, 32, 64) for _ in range(15)
+    ]
     harmless = [identifier(chance) for _ in range(800)]
-    harmless += ["0123456789ABCDEF" * 2, "ab12" * 5, "docs/2024/annual-report-2024", "incomprehensibilities"]
+    harmless += [
+        "0123456789ABCDEF" * 2,
+        "ab12" * 5,
+        "docs/2024/annual-report-2024",
+        "incomprehensibilities",
+    ]
     found = find_secrets(documents(spark, [f"see {token}." for token in keys + harmless]))
     flagged = {row.doc_id for row in found.collect() if row.spans}
     assert sum(i < len(keys) for i in flagged) >= 0.95 * len(keys)
@@ -78,7 +96,7 @@ def test_each_test_on_a_hand_worked_token(spark):
         randomness.runs(values, F.lit(4)),
         randomness.serial_correlation(values, F.lit(4)),
     ]
-    # Chi-squared is 8 on 3 degrees of freedom; 1 of 7 neighbours changes half; 5 more agree than not.
+    # Chi-squared is 8 on 3 degrees of freedom, and 1 of the 7 neighbours changes half.
     deviations = [5 / math.sqrt(7), 5 * 1.5**2 / 1.25 / math.sqrt(7)]
     expected = [0.046, *(2 * NormalDist().cdf(-z) for z in deviations)]
     assert spark.range(1).select(*tests).first() == pytest.approx(expected, abs=0.001)

@@ -11,7 +11,12 @@ from tests.support import assert_rows, frame, physical_plan
 
 RULES = [
     *URL_RULES,
-    *[("A.ORG", None, "block"), ("net", "/es/", "allow"), ("a.net", "/", "allow"), ("net", "/en", "block")],
+    *[
+        ("A.ORG", None, "block"),
+        ("net", "/es/", "allow"),
+        ("a.net", "/", "allow"),
+        ("net", "/en", "block"),
+    ],
 ]
 IGNORED_RULES = [(None, "/", "block"), ("", "", "block"), ("org", "/", None), ("co", "m/", "block")]
 
@@ -37,7 +42,13 @@ def brute_force(page_id, url):
 def test_verdicts_equal_brute_force(spark, max_bytes):
     hosts = jumble(["www.", "a.", "Example.", "com", "net", "org", "É", ":80"], 3000, 3)
     paths = jumble(["/", "/en", "/es/", "/EN/", "?", "#", "/en/"], 3000, 2, seed=1)
-    urls = [None, "", "example.com/en/", "x?://a.com/ ://b", "http://" + "a." * 50_000 + "com/" * 50_000]
+    urls = [
+        None,
+        "",
+        "example.com/en/",
+        "x?://a.com/ ://b",
+        "http://" + "a." * 50_000 + "com/" * 50_000,
+    ]
     urls += ["http://www.example.com/en/", *(f"https://{h}{p}" for h, p in zip(hosts, paths))]
     pages, rules = tables(spark, urls, RULES + IGNORED_RULES)
     judged = judge_urls(pages.union(pages), rules, max_bytes=max_bytes)

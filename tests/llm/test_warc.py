@@ -30,7 +30,12 @@ def http(payload, *headers):
 
 
 def warc(name, block, *headers, kind="response"):
-    lines = [f"WARC-Type: {kind}", f"WARC-Record-ID: {name}", *headers, f"Content-Length: {len(block)}"]
+    lines = [
+        f"WARC-Type: {kind}",
+        f"WARC-Record-ID: {name}",
+        *headers,
+        f"Content-Length: {len(block)}",
+    ]
     return "\r\n".join(["WARC/1.0", *lines, "", ""]).encode() + block + b"\r\n\r\n"
 
 
@@ -50,9 +55,13 @@ def test_derivatives_are_linked_and_keep_headers_and_digests(spark):
     payload = PAGE.encode("latin-1")
     block = http(payload, "content-type: text/html;", "\tcharset=ISO-8859-1", "X: a:1", "X: 2")
     stated = ["WARC-Date: 2020-02-02T00:00:00Z", "WARC-Target-URI: http://a.example/é"]
-    result = derivatives_of(spark, [warc("<urn:1>", block, *stated, f"WARC-Block-Digest: {sha1(block)}")])
+    result = derivatives_of(
+        spark, [warc("<urn:1>", block, *stated, f"WARC-Block-Digest: {sha1(block)}")]
+    )
     rows = {row.warc_type: row for row in result.collect()}
-    (about, metadata), (converted, text) = (parsed(rows[k].record) for k in ("metadata", "conversion"))
+    (about, metadata), (converted, text) = (
+        parsed(rows[k].record) for k in ("metadata", "conversion")
+    )
 
     assert text == TEXT and "Exchange" not in physical_plan(result)
     assert about["WARC-Concurrent-To"] == converted["WARC-Record-ID"]
@@ -64,7 +73,11 @@ def test_derivatives_are_linked_and_keep_headers_and_digests(spark):
 
     metadata = json.loads(metadata)
     assert [f"{h['name']}: {h['value']}" for h in metadata.pop("warc_headers")][2:4] == stated
-    assert [h["value"] for h in metadata.pop("http_headers")] == ["text/html; charset=ISO-8859-1", "a:1", "2"]
+    assert [h["value"] for h in metadata.pop("http_headers")] == [
+        "text/html; charset=ISO-8859-1",
+        "a:1",
+        "2",
+    ]
     assert metadata == {
         "status_line": "HTTP/1.1 200 OK",
         "block_digest": sha1(block),
@@ -83,7 +96,9 @@ def test_odd_records_have_defined_results(spark):
         *[warc("twice", http(b"")), warc("twice", http(b""))],
         warc("chunked", http(chunks, "Transfer-Encoding: chunked", "Content-Encoding: gzip")),
         warc("image", http(b"\x89PNG\r\n\r\n\xff", "Content-Type: image/png")),
-        warc("bare line feeds", b"HTTP/1.0 200 OK\nX: \xe9\nContent-Type: text/plain\n\n<a>\r\n\r\nb"),
+        warc(
+            "bare line feeds", b"HTTP/1.0 200 OK\nX: \xe9\nContent-Type: text/plain\n\n<a>\r\n\r\nb"
+        ),
         warc("no http", b"a.example. IN A", "Content-Type: text/dns"),
         warc("altered", http(b"new"), f"WARC-Payload-Digest: {sha1(b'old')}"),
         warc("cut off", http(b"whole text"))[:-9],
@@ -115,10 +130,14 @@ def test_archives_are_read_converted_written_and_read_again(spark, tmp_path):
     derivatives = build_derivatives(responses, carry=["file"])
     write_archives(derivatives, str(tmp_path / "out"))
     reread = read_archives(spark, str(tmp_path / "out")).collect()
-    assert sorted(row.record for row in reread) == sorted(row.record for row in derivatives.collect())
+    assert sorted(row.record for row in reread) == sorted(
+        row.record for row in derivatives.collect()
+    )
 
 
-@pytest.mark.parametrize("broken", ["<a ", "<!--", "<script>", '<p x="', "<title>", "<", "<a href='"])
+@pytest.mark.parametrize(
+    "broken", ["<a ", "<!--", "<script>", '<p x="', "<title>", "<", "<a href='"]
+)
 def test_endlessly_broken_markup_takes_linear_time(broken):
     assert read_page(f"start {broken * 100_000}".encode(), None, "")["text"].startswith("start")
 
