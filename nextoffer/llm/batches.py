@@ -32,6 +32,8 @@ def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[p
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + ROW_BYTES
         for start, stop in portions(sizes, max_bytes):
             yield batch.slice(start, stop - start)
+        # Python workers outlive their tasks, and would otherwise keep their peak memory for good.
+        pa.default_memory_pool().release_unused()
 
 
 def portions(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:

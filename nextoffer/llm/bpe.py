@@ -21,9 +21,9 @@ from nextoffer.llm.tables import id_and_text
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The recursion takes a pass per merge, so its cost grows with the square of a word's length.
 LONGEST_SQL_WORD = 256
-_CHUNK_BYTES = 2 * 2**20
-_QUERY_ROWS = 400_000
-_REMEMBERED_BYTES = 16 * 2**20
+_CHUNK_BYTES = 512 * 1024
+_QUERY_ROWS = 100_000
+_REMEMBERED_BYTES = 8 * 2**20
 
 # A row is a token of a word and the token after it. Contracting a pair drops its left row, gives
 # the merged token to its right row, and tells the row before. A word without a pair is finished.
@@ -108,6 +108,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, decode_again: bool = False)
                 if decode_again:
                     columns["decoded"] = _decode(database, columns["token_ids"])
                 yield pa.record_batch(columns)
+                pa.default_memory_pool().release_unused()
 
     schema = "doc_id long, token_ids array<int>" + ", decoded binary" * decode_again
     return id_and_text(docs).mapInArrow(run, schema)
