@@ -23,8 +23,8 @@ from nextoffer.llm.batches import (
     word_windows,
 )
 from nextoffer.llm.fm_index import FMIndex
-from nextoffer.llm.spans import merge_spans, replace_spans, with_text
-from nextoffer.llm.tables import id_and_text, one_row_per_id, valid_text
+from nextoffer.llm.spans import merge_spans
+from nextoffer.llm.tables import id_and_text, one_row_per_id, valid_text, with_spans_replaced
 from nextoffer.operators.joins import lookup_join
 from nextoffer.session import stored
 
@@ -84,12 +84,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
 def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """Every document, one row per id, with a space in place of each benchmark passage."""
     docs = one_row_per_id(docs, "doc_id")
-    found = find_contamination(docs, benchmark, window).where(F.col("n_hit") > 0)
-    leaks = stored(found.select("doc_id", "spans"), "contaminated")
-    packed = docs.select("doc_id", valid_text(), F.struct("*").alias("row"))
-    cut = replace_spans(F.col("text"), F.col("spans"), lambda _: F.lit(" "))
-    marked = lookup_join(packed, leaks, ["doc_id"], "left", facts_stored=True)
-    return marked.select(with_text(F.col("row"), cut, docs.columns))
+    found = find_contamination(docs, benchmark, window)
+    return with_spans_replaced(docs, found, lambda _: F.lit(" "))
 
 
 def _combined(hits: DataFrame) -> DataFrame:

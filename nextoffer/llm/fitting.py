@@ -124,12 +124,12 @@ def _grow(
 
     columns, values = features.shape[1], features.max() + 1
     cells = (features + np.arange(columns) * values).ravel()
-    low_total, low_weight = (
-        np.bincount(
-            cells, np.repeat(part, columns), columns * values
-        ).reshape(columns, -1).cumsum(1)
-        for part in (residuals, curvatures)
-    )
+
+    def up_to_each_cut(part: np.ndarray) -> np.ndarray:
+        histogram = np.bincount(cells, np.repeat(part, columns), columns * values)
+        return histogram.reshape(columns, values).cumsum(axis=1)
+
+    low_total, low_weight = up_to_each_cut(residuals), up_to_each_cut(curvatures)
     fit = low_total**2 / (low_weight + 1) + (total - low_total) ** 2 / (weight - low_weight + 1)
     if fit.max() - total**2 / (weight + 1) < 1e-2:
         return leaf

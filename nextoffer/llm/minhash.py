@@ -69,9 +69,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         raise ValueError("shingle_words must be positive, and percent from 1 to 100")
     texts = one_row_per_id(id_and_text(docs), "doc_id")
     sketched = _with_originals(stored(_sketch(texts, shingle_words, percent / 100), "sketches"))
-    originals = sketched.where("doc_id = original AND n_shingles > 0").withColumn(
-        "id", F.col("doc_id")
-    )
+    originals = sketched.where("doc_id = original AND n_shingles > 0")
+    originals = originals.withColumnRenamed("doc_id", "id")
 
     families = link_within_groups(
         originals.select(F.explode("bands").alias("group"), "id", F.lit(1).alias("weight")),
@@ -201,11 +200,19 @@ def _sketch_judge(rows: pa.RecordBatch, most_bits: int) -> Callable:
 
 def _set_judge(rows: pa.RecordBatch, shingle_words: int, percent: int) -> Callable:
     sets = _ShingleSets(split_words(rows["text"], _WHITE_SPACE), shingle_words)
+    shareable = sets.sizes - sets.unshared()
 
     def linked(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        parts = portions(sets.sizes[first], _PROBED_SHINGLES)
-        shared = np.concatenate([sets.shared(first[a:b], second[a:b]) for a, b in parts])
-        return 100 * shared >= percent * (sets.sizes[first] + sets.sizes[second] - shared)
+        def reaches(shared: np.ndarray) -> np.ndarray:
+            return 100 * shared >= percent * (sets.sizes[first] + sets.sizes[second] - shared)
+
+        # Texts that only share a template fail on this bound, without their sets being compared.
+        shared = np.minimum(shareable[first], shareable[second])
+        hopeful = np.flatnonzero(reaches(shared))
+        for start, stop in portions(sets.sizes[first[hopeful]], _PROBED_SHINGLES):
+            pairs = hopeful[start:stop]
+            shared[pairs] = sets.shared(first[pairs], second[pairs])
+        return reaches(shared)
 
     return linked
 
@@ -226,6 +233,13 @@ class _ShingleSets:
         self._starts = np.searchsorted(self._keys, np.arange(texts + 1) * self._range)
         self.sizes = np.diff(self._starts)
 
+    def unshared(self) -> np.ndarray:
+        """For each text, the number of its shingles that none of the others has."""
+        rows, numbers = np.divmod(self._keys, self._range)
+        numbers, rows = np.divmod(np.sort(numbers * len(self.sizes) + rows), len(self.sizes))
+        first = run_starts(numbers)
+        return np.bincount(rows[first & np.append(first[1:], True)], minlength=len(self.sizes))
+
     def shared(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """The size of the intersection for each pair of texts, none of which may be empty."""
         sizes = self.sizes[first]

@@ -36,9 +36,8 @@ def read_page(payload: bytes | None, content_type: str | None, codings: str) ->
     """
     media_type = (content_type or "text/html").partition(";")[0].strip().lower()
     is_html = media_type in ("text/html", "application/xhtml+xml")
-    body = _unpacked(
-        payload or b"", codings.lower()
-    ) if is_html or media_type == "text/plain" else None
+    is_text = is_html or media_type == "text/plain"
+    body = _unpacked(payload or b"", codings.lower()) if is_text else None
     if body is None:
         return {"title": None, "text": None, "links": []}
     content = _decoded(body, content_type or "")

@@ -89,9 +89,8 @@ def _mention(chance: random.Random) -> tuple[str | None, str, str]:
         kind = chance.choice([*_PERSONAL, "phone", "card"])
         formats, phrases = _PERSONAL[kind]
         value = _filled(pick(formats), chance)
-        return kind, pick(phrases) * announced, _with_check_digit(
-            value
-        ) if kind == "card" else value
+        value = _with_check_digit(value) if kind == "card" else value
+        return kind, pick(phrases) * announced, value
     if draw < 0.58:
         kind = chance.choice(list(_ANNOUNCED))
         return kind, pick(_PERSONAL[kind][1]), _filled(pick(_ANNOUNCED[kind]), chance)

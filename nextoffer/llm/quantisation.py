@@ -48,9 +48,8 @@ def fit_quantiser(units: np.ndarray, bits: int, cosine: float, recall: float) ->
             while projection.shape[1] < tables * length:
                 projection = np.hstack([projection, axes @ learn_rotation(centred @ axes, random)])
             planes = projection[:, (tables - 1) * length : tables * length]
-            found |= (
-                ((probes - centre) @ planes > 0) == ((neighbours - centre) @ planes > 0)
-            ).all(1)
+            same_bits = ((probes - centre) @ planes > 0) == ((neighbours - centre) @ planes > 0)
+            found |= same_bits.all(axis=1)
             if found.mean() >= recall:
                 return Quantiser(centre, projection[:, : tables * length], tables, length)
     return Quantiser(centre, projection[:, :0], 1, 0)

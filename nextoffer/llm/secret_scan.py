@@ -1,6 +1,6 @@
 """Secrets in texts: known formats, plus tokens that a battery of tests cannot tell from random.
 
-All of it is Spark SQL. The texts are read once and never shuffled.
+All of it is Spark SQL. To find them, the texts are read once and never shuffled.
 """
 
 import json
@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextoffer.llm.randomness import battery
-from nextoffer.llm.spans import Pattern, find_matches, let, outermost, sort_spans
-from nextoffer.llm.tables import id_and_text
+from nextoffer.llm.spans import Pattern, find_matches, let, outermost, placeholder, sort_spans
+from nextoffer.llm.tables import id_and_text, one_row_per_id, with_spans_replaced
 from nextoffer.session import stored
 
 RULE_KINDS = ("assign", "access", "hex")
@@ -66,6 +66,12 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     return scanned.select("doc_id", ordered.alias("spans"))
 
 
+def redact_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
+    """Every document, one row per id, with a placeholder like ``[HEX]`` for each secret."""
+    docs = one_row_per_id(docs, "doc_id")
+    return with_spans_replaced(docs, find_secrets(docs, false_discovery_rate), placeholder)
+
+
 def choose_cutoff(counts: dict[float, int], false_discovery_rate: float) -> float:
     """The lowest p-value at which few enough of the reported tokens are ordinary text.
 
@@ -86,10 +92,9 @@ def choose_cutoff(counts: dict[float, int], false_discovery_rate: float) -> floa
 def _cutoffs(tested: DataFrame, false_discovery_rate: float) -> dict[str, float]:
     """A cut-off per stratum, from a histogram of at most a few thousand cells."""
     level = F.array_max(F.filter(F.lit(list(CUTOFFS)), lambda cutoff: cutoff <= F.col("p_value")))
+    histogram = tested.groupBy("stratum", level.alias("level")).count().dropna()
     strata = defaultdict(dict)
-    for stratum, cutoff, count in tested.groupBy(
-        "stratum", level.alias("level")
-    ).count().dropna().collect():
+    for stratum, cutoff, count in histogram.collect():
         strata[stratum][cutoff] = count
     return {name: choose_cutoff(counts, false_discovery_rate) for name, counts in strata.items()}
 

@@ -1,8 +1,11 @@
 """Reading corpus tables, and bringing their odd rows into a defined form."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nextoffer.llm.spans import replace_spans, with_text
 from nextoffer.operators.joins import lookup_join
 from nextoffer.session import stored
 from nextoffer.sources.tables import table_path
@@ -46,6 +49,17 @@ def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
     return single.select(*columns).union(chosen)
 
 
+def with_spans_replaced(
+    docs: DataFrame, found: DataFrame, replacement: Callable[[Column], Column]
+) -> DataFrame:
+    """Every document, with the ``spans`` that ``found`` lists for its ``doc_id`` replaced."""
+    found = stored(found.where(F.size("spans") > 0).select("doc_id", "spans"), "spans")
+    packed = docs.select("doc_id", valid_text(), F.struct("*").alias("row"))
+    marked = lookup_join(packed, found, ["doc_id"], "left", facts_stored=True)
+    text = replace_spans(F.col("text"), F.col("spans"), replacement)
+    return marked.select(with_text(F.col("row"), text, docs.columns))
+
+
 def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
     """All rows if there are at most ``limit``, else about that many, by a hash of ``key``."""
     total = max(rows.count(), 1)

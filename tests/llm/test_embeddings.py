@@ -64,9 +64,8 @@ def test_recall_near_the_threshold_in_a_lopsided_space(spark):
     )
     rows = table(spark, vectors.tolist())
     result = near_duplicate_vectors(rows, sample_rows=500)
-    found, true = result.toPandas().sort_values("vec_id").n_links.to_numpy(), true_links(
-        vectors
-    ).sum(1)
+    found = result.toPandas().sort_values("vec_id").n_links.to_numpy()
+    true = true_links(vectors).sum(axis=1)
     assert 1000 < true.sum() < 3600 and (found <= true).all()
     assert found.sum() >= 0.98 * true.sum()
     assert measure_recall(rows, result) == pytest.approx(found[::50].sum() / true[::50].sum())

@@ -38,9 +38,8 @@ def test_each_view_teaches_the_other_what_no_label_shows(spark):
     def accuracy(result):
         right = (F.col("text_score") > 0.8) == (F.col("doc_id") % 2 == 1)
         sure = F.abs(F.col("text_score") - 0.5) > 0.3
-        return result.scores.where("doc_id >= 3000").agg(
-            F.avg((right & sure).cast("int"))
-        ).first()[0]
+        unseen = result.scores.where("doc_id >= 3000")
+        return unseen.where(right & sure).count() / unseen.count()
 
     alone, together = (score_quality(docs, labels, ["source"], exchanges=n) for n in (0, 3))
     assert alone.pseudo_labels == {"text": 0, "metadata": 0}

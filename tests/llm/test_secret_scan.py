@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nextoffer.llm import randomness
-from nextoffer.llm.secret_scan import CUTOFFS, choose_cutoff, find_secrets
+from nextoffer.llm.secret_scan import CUTOFFS, choose_cutoff, find_secrets, redact_secrets
 from tests.llm.support import documents, jumble
 from tests.support import assert_rows, by_key, frame
 
@@ -80,6 +80,17 @@ def test_keys_are_told_from_identifiers_and_patterns(spark):
     assert max(flagged) < len(keys) + 800
 
 
+def test_redaction_replaces_overlapping_spans_once_and_leaves_the_rest(spark):
+    chance = random.Random(4)
+    texts = [
+        f"é token = '{key(chance, 'hex', 40)}' and {key(chance, 'base62', 40)}!",
+        "clean",
+        None,
+    ]
+    expected = documents(spark, ["é [ASSIGN]' and [RANDOM]!", "clean", None]).collect()
+    assert_rows(redact_secrets(documents(spark, texts)), expected)
+
+
 def test_random_tokens_have_even_p_values(spark):
     chance = random.Random(2)
     tokens = frame(spark, [(key(chance, "base62", 40),) for _ in range(2000)], "token string")
