@@ -47,30 +47,25 @@ class Factors:
     ) -> "Factors":
         """Learn from purchases. ``trust`` is how much more a purchase weighs than its absence."""
         contents = F.sort_array(F.collect_list(F.struct("item", "count"))).alias("contents")
-        customers = purchases.groupBy(
-            "customer_id", "item"
-        ).count().groupBy("customer_id").agg(contents)
+        counts = purchases.groupBy("customer_id", "item").count()
+        customers = counts.groupBy("customer_id").agg(contents)
         customers = checkpoint(customers.withColumn("basket", F.md5(F.to_json("contents"))))
-        baskets = checkpoint(
-            customers.groupBy("basket", "contents").agg(F.count("*").alias("weight"))
-        )
-        cells = baskets.select("basket", F.col("weight").alias("customers"), F.inline("contents"))
+        baskets = customers.groupBy("basket", "contents").agg(F.count("*").alias("customers"))
+        baskets = checkpoint(baskets)
+        cells = baskets.select("basket", "customers", F.inline("contents"))
+        solver = _Solver(cells, rank, trust, penalty)
 
-        start = [F.xxhash64("item", F.lit(axis)) / 2.0**62 for axis in range(rank)]
+        start = F.array(*(F.xxhash64("item", F.lit(axis)) / 2.0**62 for axis in range(rank)))
         products = cells.select("item").distinct()
-        products = checkpoint(
-            products.withColumns({"weight": F.lit(1), "factors": F.array(*start)})
-        )
-        solver = _Solver(cells, rank, trust, penalty)
+        products = checkpoint(products.withColumns({"weight": F.lit(1), "factors": start}))
+        solved = solver.solve("basket", F.max("customers"), products)
         for _ in range(passes):
-            products = solver.solve(
-                "item", F.lit(1), solver.solve("basket", F.max("customers"), products)
-            )
-        solved = solver.solve("basket", F.max("customers"), products).drop("weight")
+            products = solver.solve("item", F.lit(1), solved)
+            solved = solver.solve("basket", F.max("customers"), products)
         owned = baskets.select("basket", F.col("contents.item").alias("owned"))
         return cls(
             customers.drop("contents"),
-            checkpoint(owned.join(solved, "basket")),
+            checkpoint(owned.join(solved.drop("weight"), "basket")),
             products.drop("weight"),
         )
 
@@ -100,9 +95,8 @@ class Factors:
             names = pd.Index(block.value["item"].to_pylist())
             if names.empty:
                 return
-            factors, step = np.array(
-                block.value["factors"].to_pylist()
-            ), _SCORED_AT_ONCE // len(names)
+            factors = np.array(block.value["factors"].to_pylist())
+            step = _SCORED_AT_ONCE // len(names)
             for rows in (b.iloc[at : at + step] for b in batches for at in range(0, len(b), step)):
                 scores = np.stack(rows.factors) @ factors.T
                 owners = np.repeat(np.arange(len(rows)), rows.owned.map(len))

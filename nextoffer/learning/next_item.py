@@ -36,9 +36,8 @@ def predict_next_items(
     customers = aged.where(F.col("age") < memory).groupBy("customer_id")
     customers = checkpoint(customers.agg(F.sort_array(F.collect_list(recent)).alias("context")))
     totals = checkpoint(steps.groupBy("distance", "earlier").agg(F.sum("n").alias("total")))
-    weight = F.pow(decay, F.col("distance") - 1) * (1 - decay) / (
-        1 - F.pow(decay, F.size("context"))
-    )
+    all_weights = (1 - F.pow(decay, F.size("context"))) / (1 - decay)
+    weight = F.pow(decay, F.col("distance") - 1) / all_weights
     opinions = customers.select("context").distinct().select("context", F.inline("context"))
     opinions = checkpoint(
         lookup_join(opinions, totals, ["distance", "earlier"], "left").withColumn(
@@ -71,14 +70,15 @@ def predict_next_items(
 
 def _count_steps(aged: DataFrame, memory: int) -> DataFrame:
     """How many customers bought ``item`` exactly ``distance`` purchases after ``earlier``."""
-    earlier = aged.withColumn(
-        "distance", F.explode(F.sequence(F.lit(1), F.lit(memory).cast("long")))
+    distances = F.explode(F.sequence(F.lit(1), F.lit(memory).cast("long")))
+    earlier = (
+        aged.withColumnRenamed("item", "earlier")
+        .withColumn("distance", distances)
+        .withColumn("age", F.col("age") - F.col("distance"))
+        .where(F.col("age") >= 0)
     )
-    earlier = earlier.withColumn("age", F.col("age") - F.col("distance"))
     return (
-        aged.join(
-            earlier.withColumnRenamed("item", "earlier").where("age >= 0"), ["customer_id", "age"]
-        )
+        aged.join(earlier, ["customer_id", "age"])
         .groupBy("distance", "earlier", "item")
         .agg(F.count_distinct("customer_id").alias("n"))
     )

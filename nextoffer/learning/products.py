@@ -168,9 +168,10 @@ def _feature_terms(
     share = (buyers + 0.5) / (total + 0.5 * size)
     intercept = common_intercept + F.log(share) - _dot(tilts, means) - _dot(tilts, shifts) / 2
     slopes = F.array(*(tilt + slope for tilt, slope in zip(tilts, common_slopes)))
-    return catalogue.join(
-        bought.groupBy("item").agg(F.count("*").alias("buyers"), *sums), "item", "left"
-    ).select("item", share.alias("share"), intercept.alias("intercept"), slopes.alias("slopes"))
+    per_product = bought.groupBy("item").agg(F.count("*").alias("buyers"), *sums)
+    return catalogue.join(per_product, "item", "left").select(
+        "item", share.alias("share"), intercept.alias("intercept"), slopes.alias("slopes")
+    )
 
 
 def _fit_activity(customers: DataFrame, bought: DataFrame) -> tuple[list[float], float]:

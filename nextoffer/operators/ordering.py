@@ -90,16 +90,6 @@ def rows_before() -> Measure:
     return total_before(F.lit(1))
 
 
-def bits_before(bits: Column) -> Measure:
-    """The bitwise OR of ``bits`` over the group's earlier rows."""
-    return Measure(
-        bits,
-        lambda v, window: F.bit_or(v).over(window.rowsBetween(Window.unboundedPreceding, -1)),
-        F.bit_or,
-        lambda local, carried: F.zeroifnull(local).bitwiseOR(F.zeroifnull(carried)),
-    )
-
-
 def previous(value: Column) -> Measure:
     """``value`` in the group's previous row."""
     return _neighbour(value, F.lag, F.max_by)

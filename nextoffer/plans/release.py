@@ -13,7 +13,13 @@ from nextoffer.operators.histories import build_histories
 from nextoffer.plans.training import serving_rows, wide_ranking
 from nextoffer.rules import DEFAULT_RULES, Rules
 from nextoffer.session import checkpoint
-from nextoffer.sources.matrices import DEFAULT_MATRIX_FORMAT, MatrixFormat, Releases, load_matrix
+from nextoffer.sources.matrices import (
+    DEFAULT_MATRIX_FORMAT,
+    MatrixFormat,
+    Releases,
+    load_matrix,
+    matrix_path,
+)
 from nextoffer.sources.storage import fingerprint, is_complete
 
 TRAINED = "trained"
@@ -41,12 +47,10 @@ def promote_best_matrix(
     if TRAINED in stored_paths:
         raise ValueError(f"the name {TRAINED!r} is kept for the new matrix")
     releases = Releases(spark, folder)
-    inputs = [
-        fingerprint(spark, path) for path in (export_path, updates_path, *stored_paths.values())
-    ]
-    run = hashlib.sha256(
-        repr((inputs, list(stored_paths), rules, layout)).encode()
-    ).hexdigest()[:12]
+    stored_paths = {name: matrix_path(spark, path) for name, path in stored_paths.items()}
+    paths = [export_path, updates_path, *stored_paths.values()]
+    inputs = ([fingerprint(spark, path) for path in paths], list(stored_paths), rules, layout)
+    run = hashlib.sha256(repr(inputs).encode()).hexdigest()[:12]
     figures_name = f"figures/{run}"
 
     def saved(name: str, make: Callable[[], DataFrame]) -> DataFrame:

@@ -49,15 +49,18 @@ class Releases:
             self.output.report_once(f"current/{len(history):010d}", {"version": version})
 
 
+def matrix_path(spark: SparkSession, path: str) -> str:
+    """Where the current matrix of a release folder lies; any other path is returned as it is."""
+    releases = Releases(spark, path)
+    history = releases.history()
+    return releases.path(history[-1]) if history else path
+
+
 def load_matrix(
     spark: SparkSession, path: str, layout: MatrixFormat = DEFAULT_MATRIX_FORMAT
 ) -> DataFrame:
     """A checked scoring matrix: the table at ``path``, or a release folder's current one."""
-    releases = Releases(spark, path)
-    if history := releases.history():
-        return scoring_matrix(spark.read.parquet(releases.path(history[-1])))
-
-    table = spark.read.parquet(path)
+    table = spark.read.parquet(matrix_path(spark, path))
     rank = re.compile(re.escape(layout.rank_prefix) + "([0-9]+)")
     names = {name: f"rec_{found[1]}" for name in table.columns if (found := rank.fullmatch(name))}
     return scoring_matrix(table.withColumnsRenamed(names | {layout.key: "history_key"}))

@@ -113,12 +113,8 @@ def test_volumes_are_even_despite_a_huge_gap_in_line_numbers(spark, tmp_path):
 
 def test_files_of_one_name_stay_apart_and_hidden_ones_are_reported(spark, tmp_path):
     folder = tmp_path / "in put"
-    for name, lines in {
-        "2016/x.csv": ["1;9", "2;9"],
-        "2017/x.csv": ["3;9"],
-        "2017/_late.csv": [],
-        ".x": [],
-    }.items():
+    files = {"2016/x.csv": ["1;9", "2;9"], "2017/x.csv": ["3;9"], "2017/_late.csv": [], ".x": []}
+    for name, lines in files.items():
         write_lines(folder / name, lines)
     records = ingest_export(spark, str(folder), str(tmp_path))
     expected = [("2016/x.csv", 1, 1), ("2016/x.csv", 2, 2), ("2017/x.csv", 1, 3)]

@@ -39,7 +39,6 @@ def test_chunked_windows_equal_plain_ones(facts):
         after=ordering.total_after(value),
         last=ordering.previous(value),
         next=ordering.following(value),
-        bits=ordering.bits_before(value),
     )
     window = Window.partitionBy("key").orderBy(*order)
     plain = facts.select(
@@ -49,7 +48,6 @@ def test_chunked_windows_equal_plain_ones(facts):
         F.zeroifnull(F.sum(value).over(window.rowsBetween(1, Window.unboundedFollowing))),
         F.lag(value).over(window),
         F.lead(value).over(window),
-        F.zeroifnull(F.bit_or(value).over(window.rowsBetween(Window.unboundedPreceding, -1))),
     )
     assert_rows(chunked, plain.collect())
 
