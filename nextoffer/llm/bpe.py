@@ -108,7 +108,6 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, decode_again: bool = False)
                 if decode_again:
                     columns["decoded"] = _decode(database, columns["token_ids"])
                 yield pa.record_batch(columns)
-                pa.default_memory_pool().release_unused()
 
     schema = "doc_id long, token_ids array<int>" + ", decoded binary" * decode_again
     return id_and_text(docs).mapInArrow(run, schema)
@@ -177,7 +176,10 @@ class _Encoder:
         return list_array(tokens.offsets.to_numpy()[words.offsets.to_numpy()], tokens.values)
 
     def _tokens_of(self, words: pa.Array) -> pa.ListArray:
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # Arrow builds a hash table of its second argument on every call, so that is the short one.
+        asked = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
         unknown = places < 0
         new_words = words.filter(unknown)
         places[unknown] = len(self._words) + np.arange(len(new_words))
