@@ -1,7 +1,9 @@
 """Operators that prepare a text corpus for training a language model.
 
-Documents are rows with an integer ``doc_id`` and a ``text``. Nothing else in the library imports
-this package.
+Documents are rows with an integer ``doc_id`` and a ``text``. Texts of any length are read whole,
+with bytes that are not UTF-8 taken as replacement characters. Other columns, whatever their names,
+are ignored by reports and passed through by filters and redactions. An empty table gives an empty
+result. Nothing else in the library imports this package.
 """
 
 import sys

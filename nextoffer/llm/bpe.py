@@ -96,6 +96,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, decode_again: bool = False)
     A word that is a token stays whole. In any other, the leftmost pair of lowest rank is merged
     until none is left. There are no special tokens. ``decode_again`` adds the column ``decoded``,
     as ``decode`` would, without a second trip to Python. Nothing is shuffled.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     tables = docs.sparkSession.sparkContext.broadcast(vocabulary.tables())
     pattern = vocabulary.pattern

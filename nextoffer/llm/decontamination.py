@@ -53,6 +53,7 @@ def find_contamination(
     A null text has no words. Rows that share a ``doc_id`` count as one, and rows without are left
     out. Texts are never shuffled: each task indexes ``shard_bytes`` of them at a time. The
     benchmark is measured and broadcast in blocks of about ``block_bytes``, with one pass each.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     texts = one_row_per_id(id_and_text(docs), "doc_id")
     items = benchmark.select(valid_text("item_id"), valid_text()).dropna(subset="text").distinct()

@@ -46,7 +46,8 @@ def near_duplicate_vectors(
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing;
     nor do vectors of different lengths link. Equal vectors are searched once. Rows that share a
-    ``vec_id`` count as one, and rows without are left out.
+    ``vec_id`` count as one, and rows without are left out. Other columns are ignored, and no rows
+    give no rows.
     """
     if not 0 < cosine <= 1:
         raise ValueError("cosine must be above 0 and at most 1")

@@ -82,6 +82,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is the posterior probability of the language; ties go to the first name. A text that
     is null or has no letter gets ``und`` and 0, as does every text under an empty model.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     texts = id_and_text(docs)
     return texts.select("doc_id", _best_language(texts, model).alias("best")).select(

@@ -64,6 +64,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     A text that is null or has no word is linked with nothing. Rows that share a ``doc_id`` count
     as one, and rows without are left out.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingle_words must be positive, and percent from 1 to 100")

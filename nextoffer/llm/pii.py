@@ -156,6 +156,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     e-mail addresses, IPv4 addresses, 13 to 19 digits that pass the Luhn check, and a plus sign with
     9 to 15 digits. Their spans always stay. An accepted candidate is added unless it lies within
     another span. Spans are ordered by kind, as in ``KINDS``, and then by place.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     return id_and_text(docs).select("doc_id", _spans(model).alias("spans"))
 

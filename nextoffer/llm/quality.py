@@ -52,6 +52,7 @@ def score_quality(
     A null text counts as empty. Null and contradictory labels are ignored; with no label, every
     score is 0.5. Rows that share a ``doc_id`` count as one, and rows without are left out. The
     texts are read once; the exchanges read only their stored features.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     known = labels.groupBy("doc_id").agg(F.avg((F.col("quality") > 0).cast("int")).alias("label"))
     known = known.where(F.col("label").isin(0, 1))

@@ -48,6 +48,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     encoding and length, and does not lie within such a span. Spans are ordered by start, then kind.
 
     The cut-offs come from all candidates of the corpus; see ``choose_cutoff``.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     text = F.col("text")
     known = F.transform(F.filter(find_matches(text, RULES), _passes_rule), _rule_span)

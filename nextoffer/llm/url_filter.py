@@ -23,7 +23,7 @@ def judge_urls(
     A row of ``rules`` (``host, path, verdict``) fits its host and all subdomains, if the URL's
     path starts with its own; a null path fits all. The longest rule wins, then the one with the
     longer host, then block. Without one the verdict is ``default``. Rules that lack a host or a
-    known verdict are ignored.
+    known verdict are ignored, as are other columns. No pages give no rows.
 
     The cascades are exact for these pages, which are therefore read twice but never shuffled. If
     one would exceed ``max_bytes``, which is tens of millions of rules, a join gives the same rows.

@@ -37,7 +37,7 @@ def build_derivatives(records: DataFrame, carry: Sequence[str] = ()) -> DataFram
     Null records and those of other types yield nothing. A response that is not text, or cannot be
     unpacked, yields only metadata; an empty page yields an empty text. A missing header is left
     out of the derivatives too. Ids follow from the response's, so a repeated row or a task that
-    runs again gives the same records.
+    runs again gives the same records. Other columns are ignored, and no rows give no rows.
     """
     responses = _parse_responses(records.select(F.struct(*carry).alias("carried"), "record"))
     warc, http, page = F.col("warc"), F.col("http"), F.col("page")
