@@ -10,7 +10,7 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextoffer.functions.lists import collect_ordered
@@ -35,9 +35,14 @@ def nearest(
     """Each query's ``k`` nearest points, as ``id, point_id, distance, place``.
 
     Both inputs have a long ``id`` and an array ``vector``, should hold each vector once, and are
-    read several times.
+    read several times. The tree of cells is bounded. If its cells would exceed ``cell_size``, both
+    inputs are dealt into random parts, and each pair of parts is searched on its own.
     """
-    cells = _cut_into_cells(points, cell_size)
+    cells, parts = _cut_into_cells(points, cell_size)
+    own_part = F.pmod(F.xxhash64("id"), F.lit(parts))
+    all_parts = F.sequence(F.lit(0), F.lit(parts - 1))
+    query_pairings = F.transform(all_parts, lambda part: own_part * parts + part)
+    point_pairings = F.transform(all_parts, lambda part: part * parts + own_part)
 
     @F.pandas_udf("long")
     def home_cell(vectors: pd.Series) -> pd.Series:
@@ -54,8 +59,10 @@ def nearest(
                 yield visitors[visitors.cell != cell.start].assign(cell=cell.start)
 
     def search(asking: pd.DataFrame, present: pd.DataFrame) -> pd.DataFrame:
-        if asking.empty or present.empty:
+        if asking.empty:
             return pd.DataFrame()
+        if present.empty:
+            return asking.assign(radius=np.inf, point_id=None, distance=None)
         present = present.sort_values("id")
         rows, distances = kdtree.nearest(np.stack(present.vector), np.stack(asking.vector), k)
         return asking.assign(
@@ -64,19 +71,20 @@ def nearest(
             distance=list(distances),
         )
 
-    def placed(vectors: DataFrame) -> DataFrame:
-        return vectors.select("id", "vector", home_cell("vector")).toDF("id", "vector", "cell")
+    def placed(vectors: DataFrame, pairings: Column) -> DataFrame:
+        columns = ["id", "vector", home_cell("vector"), F.explode(pairings)]
+        return vectors.select(*columns).toDF("id", "vector", "cell", "pairing")
 
     def searched(asking: DataFrame) -> DataFrame:
         schema = (
-            "id long, vector array<double>, cell long, radius double,"
+            "id long, vector array<double>, cell long, pairing long, radius double,"
             " point_id array<long>, distance array<double>"
         )
-        present = placed(points).groupBy("cell")
-        return asking.groupBy("cell").cogroup(present).applyInPandas(search, schema)
+        present = placed(points, point_pairings).groupBy("cell", "pairing")
+        return asking.groupBy("cell", "pairing").cogroup(present).applyInPandas(search, schema)
 
-    at_home = checkpoint(searched(placed(queries)))
-    bounded = at_home.select("id", "vector", "cell", "radius")
+    at_home = checkpoint(searched(placed(queries, query_pairings)))
+    bounded = at_home.drop("point_id", "distance")
     away = searched(bounded.mapInPandas(visits, bounded.schema))
     candidates = (
         at_home.unionByName(away)
@@ -118,11 +126,12 @@ def similar_customers(customers: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def _cut_into_cells(points: DataFrame, cell_size: int | None) -> kdtree.Node:
+def _cut_into_cells(points: DataFrame, cell_size: int | None) -> tuple[kdtree.Node, int]:
     total = max(points.count(), 1)
     per_core = total // points.sparkSession.sparkContext.defaultParallelism
     cell_size = cell_size or int(np.clip(per_core, *_CELL_SIZES))
     cells = min(math.ceil(total / cell_size), _MAX_CELLS)
     fraction = min(cells * _SAMPLE_PER_CELL / total, 1.0)
     sample = [row.vector for row in points.select("vector").sample(fraction, seed=0).collect()]
-    return kdtree.build(np.array(sample), math.ceil(len(sample) / cells))[0]
+    tree, _ = kdtree.build(np.array(sample), math.ceil(len(sample) / cells))
+    return tree, math.ceil(total / cells / cell_size)

@@ -2,7 +2,7 @@
 
 A customer's purchase rate for a product is the product of three parts: how many products such a
 customer buys, how much this product's buyers resemble them, and its lift among the owners of what
-they own. Only the first has parameters on the driver. The others are tables with a row per product
+they own. The first has one coefficient per feature. The others are tables with a row per product
 and per observed pair of products, so the catalogue may be of any size.
 """
 

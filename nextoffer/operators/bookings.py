@@ -39,7 +39,7 @@ class BookingCounts:
     def wide(self, items: Sequence[str] | None = None) -> DataFrame:
         """A row per customer and a ``bought_<item>`` column for each product, or each of ``items``.
 
-        Columns are part of the plan, so the names come to the driver. Each column's metadata holds
+        Columns are part of the plan, so the names are collected. Each column's metadata holds
         its exact product, because names that differ only in case need a suffix to be distinct.
         """
         if items is None:

@@ -71,7 +71,9 @@ class Export:
         may_be_header = in_first_block & ~F.substring(raw, 1, 1).between(F.lit(b"0"), F.lit(b"9"))
         lines = parse_lines(lines.withColumn("opening", F.when(may_be_header, raw)), layout)
         lines = lines.select("path", "block", "seq", "opening", "shape", "line", *self._columns)
-        self._lines = stored(lines, "export-lines")
+        # The counter advances only where it is evaluated, so a block's kept lines have no gaps.
+        ordinal = F.when(is_kept(), F.monotonically_increasing_id())
+        self._lines = stored(lines.withColumn("ordinal", ordinal), "export-lines")
         self._files = checkpoint(self._describe_files(self._lines))
 
     def files(self) -> DataFrame:
@@ -85,25 +87,24 @@ class Export:
     def numbered_records(self) -> DataFrame:
         """The kept lines, with their ``file_name`` and a ``record_no`` from 1 in each file.
 
-        Each task reads a run of a block's lines in order, so only the runs' sizes are shuffled.
+        Each block's lines were counted as they were read, so only the blocks' sizes are shuffled.
         """
-        marks = {"task": F.spark_partition_id(), "ordinal": F.monotonically_increasing_id()}
-        kept, run = self._lines.where(is_kept()).withColumns(marks), ["path", "block", "task"]
-        in_order = Window.partitionBy("file_name").orderBy("volume", "block", "seq")
+        kept, block = self._lines.where(is_kept()), ["path", "block"]
+        in_order = Window.partitionBy("file_name").orderBy("volume", "block")
         up_to_here = F.sum(F.col("size") - _is_header().cast("int")).over(in_order)
-        runs = checkpoint(
-            kept.groupBy(*run)
+        blocks = checkpoint(
+            kept.groupBy(*block)
             .agg(
                 F.count("*").alias("size"),
                 F.min("seq").alias("seq"),
                 F.max("ordinal").alias("last"),
             )
             .join(self._files, "path")
-            .select(*run, "file_name", "header_seq", (up_to_here - F.col("last")).alias("shift"))
+            .select(*block, "file_name", "header_seq", (up_to_here - F.col("last")).alias("shift"))
         )
         record_no = (F.col("ordinal") + F.col("shift")).alias("record_no")
         return (
-            lookup_join(kept, runs, run, facts_stored=True)
+            lookup_join(kept, blocks, block, facts_stored=True)
             .where(~_is_header())
             .select("file_name", record_no, *self._columns)
         )

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from nextoffer.learning import factors, kdtree
+from nextoffer.learning import factors, kdtree, neighbours
 from nextoffer.learning.churn import churn_propensity
 from nextoffer.learning.classifiers import Forest, Logistic, Neighbours, fit_and_save, load_saved
 from nextoffer.learning.neighbours import nearest, similar_customers
@@ -283,7 +283,9 @@ def test_the_tree_finds_the_true_neighbours(seed, size, k, levels):
     assert all(len(set(row)) == len(row) for row in found)
 
 
-def test_neighbours_are_exact_across_cells(spark):
+@pytest.mark.parametrize("most_cells", [100, 7], ids=["small cells", "cells dealt into parts"])
+def test_neighbours_are_exact_across_cells(spark, monkeypatch, most_cells):
+    monkeypatch.setattr(neighbours, "_MAX_CELLS", most_cells)
     generator = np.random.default_rng(7)
     points, queries = generator.lognormal(size=(400, 3)), generator.normal(size=(150, 3)) * 4
     asking, present = (
