@@ -5,6 +5,9 @@ that the stage before it kept. All but the last return the columns that they wer
 included. An empty table stays empty; the operators' docstrings state the other edge cases.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +15,9 @@ from nextoffer.llm import bpe, decontamination, language, minhash, pii
 from nextoffer.llm.pii_examples import starter_annotations
 from nextoffer.llm.queries import VOCABULARY_FILE
 from nextoffer.llm.tables import read_table
-from nextoffer.session import stored
+from nextoffer.session import build_session, size_shuffles, stored
+from nextoffer.sources.storage import stored_bytes
+from nextoffer.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +74,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages on a data folder and write the token ids to a new folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output")
+    args = parser.parse_args(argv)
+    spark = build_session()
+    size_shuffles(spark, stored_bytes(spark, table_path(args.data_dir, "documents")))
+    run(spark, args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
