@@ -44,6 +44,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, monkeypatch)
     assert by_key(tokens, "doc_id", "decoded_sha256") == digests
 
 
-def test_an_empty_corpus_stays_empty(spark, tmp_path):
+def test_an_empty_corpus_stays_empty_from_the_command_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
     folder = data_folder(spark, tmp_path, documents(spark, []), None)
-    assert corpus_pipeline.run(spark, folder).collect() == []
+    corpus_pipeline.main([folder, f"{folder}/tokens"])
+    assert spark.read.parquet(f"{folder}/tokens").collect() == []
