@@ -5,6 +5,7 @@ same group, and is compared inside one task, which reports at most one link per
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from nextoffer.session import stored
 TASK_LINKS_SETTING = "spark.nextoffer.taskLinks"
 _DEFAULT_TASK_LINKS = 1_000_000
 _ANCHORS = 16
+_NEAR_NEIGHBOURS = 8
 _BATCH_BYTES = 2**20
 _LINKS = "high long, low long"
 
@@ -136,24 +138,46 @@ def _divided_groups(labelled: DataFrame, block_weight: int) -> DataFrame:
 
 
 def _compare(placed: DataFrame, judge: Judge) -> DataFrame:
-    def compare(rows: pa.RecordBatch) -> pa.RecordBatch:
-        # Every row meets the one 1, 2, ... places on in its tile, unless they are united by then.
-        linked = judge(rows)
-        tiles, sides = rows["tile"].to_numpy(), rows["side"].to_numpy()
-        tile_ends = np.searchsorted(tiles, tiles, "right")
-        labels, nodes = np.unique(rows["label"].to_numpy(), return_inverse=True)
-        roots, active, distance = np.arange(len(labels)), np.arange(len(rows)), 1
-        while len(active := active[active + distance < tile_ends[active]]):
-            others = active + distance
-            facing = sides[active] * sides[others] <= 0
-            asked = active[facing & (roots[nodes[active]] != roots[nodes[others]])]
-            if len(asked):
-                found = asked[linked(asked, asked + distance)]
-                roots = unite(roots, nodes[found], nodes[found + distance])
-            distance += 1
-        return _stars(labels, roots)
+    return map_tiles(placed, partial(_links_in_tiles, judge=judge), _LINKS)
+
+
+def _links_in_tiles(rows: pa.RecordBatch, judge: Judge) -> pa.RecordBatch:
+    """Let every two rows of a tile meet, unless they are united by then.
 
-    return map_tiles(placed, compare, _LINKS)
+    Meeting near neighbours unites most of a crowd. After that only the rest has to meet everyone.
+    """
+    linked = judge(rows)
+    tiles, sides = rows["tile"].to_numpy(), rows["side"].to_numpy()
+    tile_ends = np.searchsorted(tiles, tiles, "right")
+    labels, nodes = np.unique(rows["label"].to_numpy(), return_inverse=True)
+
+    def sweep(roots: np.ndarray, order: np.ndarray, places: np.ndarray, reach: int) -> np.ndarray:
+        for distance in range(1, reach + 1):
+            places = places[places + distance < tile_ends[places]]
+            if not len(places):
+                break
+            first, second = order[places], order[places + distance]
+            facing = sides[first] * sides[second] <= 0
+            asked = np.flatnonzero(facing & (roots[nodes[first]] != roots[nodes[second]]))
+            if len(asked):
+                found = asked[linked(first[asked], second[asked])]
+                roots = unite(roots, nodes[first[found]], nodes[second[found]])
+        return roots
+
+    everyone = np.arange(len(rows))
+    roots = sweep(np.arange(len(labels)), everyone, everyone, _NEAR_NEIGHBOURS)
+    in_crowd = _in_largest_component(tiles, roots[nodes])
+    crowd_last = np.lexsort((in_crowd, tiles))
+    roots = sweep(roots, crowd_last, np.flatnonzero(~in_crowd[crowd_last]), len(rows))
+    return _stars(labels, roots)
+
+
+def _in_largest_component(tiles: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    opens = run_starts(tiles)
+    numbers = np.cumsum(opens) - 1
+    _, component, sizes = np.unique(numbers << 32 | roots, return_inverse=True, return_counts=True)
+    standing = sizes[component] << 32 | roots
+    return standing == np.maximum.reduceat(standing, np.flatnonzero(opens))[numbers]
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
