@@ -24,8 +24,13 @@ from nextoffer.llm.batches import (
 )
 from nextoffer.llm.fm_index import FMIndex
 from nextoffer.llm.spans import merge_spans
-from nextoffer.llm.tables import id_and_text, one_row_per_id, valid_text, with_spans_replaced
-from nextoffer.operators.joins import lookup_join
+from nextoffer.llm.tables import (
+    id_and_text,
+    one_row_per_id,
+    valid_text,
+    with_spans_replaced,
+    without_documents,
+)
 from nextoffer.session import stored
 
 # Words are runs of ASCII letters, digits and any characters beyond ASCII.
@@ -76,10 +81,7 @@ def find_contamination(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The documents, unchanged and one row per id, in which no benchmark phrase occurs."""
     docs = one_row_per_id(docs, "doc_id")
-    found = find_contamination(docs, benchmark, window).where(F.col("n_hit") > 0)
-    leaks = stored(found.select("doc_id"), "contaminated")
-    clean = lookup_join(docs, leaks, ["doc_id"], "left_anti", facts_stored=True)
-    return clean.to(docs.schema.toNullable())
+    return without_documents(docs, find_contamination(docs, benchmark, window).where("n_hit > 0"))
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:

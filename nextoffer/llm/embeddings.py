@@ -206,9 +206,8 @@ def _rerank(rows: pa.RecordBatch, cosine: float) -> pa.RecordBatch:
     for start, stop in pairwise([*np.flatnonzero(run_starts(rows["tile"].to_numpy())), len(rows)]):
         units = _units(rows["embedding"][start:stop])
         left, right = np.flatnonzero(sides[start:stop] <= 0), np.flatnonzero(sides[start:stop] >= 0)
-        first, second = np.nonzero(
-            (units[left] @ units[right].T >= cosine) & (left[:, None] < right)
-        )
+        close = units[left] @ units[right].T >= cosine
+        first, second = np.nonzero(close & (left[:, None] < right))
         first, second = start + left[first], start + right[second]
         # A pair counts only in the first table that it shares, and not at all within a crowd.
         new = (crowds[first] != crowds[second]) | (crowds[first] == _NO_CROWD)

@@ -3,7 +3,7 @@
 Documents that agree in a band of MinHash samples are candidates. An odd sketch (Mitzenmacher,
 Pagh and Pham, 2014) folds all samples into a parity bitmap, so the ones in the XOR of two sketches
 tell how many samples differ; that sorts candidates into families without touching a text. Only the
-members of a family have their texts shuffled, to be compared shingle by shingle.
+members of a family are joined to their texts, to be compared shingle by shingle.
 """
 
 import math
@@ -31,7 +31,7 @@ from nextoffer.llm.batches import (
     text_chunks,
     word_windows,
 )
-from nextoffer.llm.tables import id_and_text, one_row_per_id
+from nextoffer.llm.tables import id_and_text, one_row_per_id, without_documents
 from nextoffer.llm.tiles import link_within_groups
 from nextoffer.operators.joins import lookup_join
 from nextoffer.session import stored
@@ -98,9 +98,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The document with the smallest id of each group of near duplicates, unchanged and once."""
     docs = one_row_per_id(docs, "doc_id")
-    surplus = near_duplicates(docs, shingle_words, percent).where(~F.col("kept")).select("doc_id")
-    kept = lookup_join(docs, stored(surplus, "surplus"), ["doc_id"], "left_anti", facts_stored=True)
-    return kept.to(docs.schema.toNullable())
+    return without_documents(docs, near_duplicates(docs, shingle_words, percent).where("NOT kept"))
 
 
 def band_width(similarity: float) -> int:

@@ -27,7 +27,7 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 
 
 def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
-    """Drop rows without an id, and keep the greatest row of those that share one.
+    """Drop rows without an id, and of those that share one keep the last in text order.
 
     Only the ids and the rows of repeated ids are shuffled.
     """
@@ -37,16 +37,20 @@ def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
         return rows
 
     repeated = stored(repeated, "repeated-ids")
-    columns = [_quoted(name) for name in rows.columns]
-    order = F.struct(*(F.col(name).cast("string") for name in columns))
-    chosen = (
-        lookup_join(rows, repeated, [key], "left_semi", facts_stored=True)
-        .groupBy(key)
-        .agg(F.max_by(F.struct(*columns), order).alias("row"))
-        .select("row.*")
+    packed = rows.select(key, F.struct("*").alias("row"))
+    single, several = (
+        lookup_join(packed, repeated, [key], how, facts_stored=True)
+        for how in ("left_anti", "left_semi")
     )
-    single = lookup_join(rows, repeated, [key], "left_anti", facts_stored=True)
-    return single.select(*columns).union(chosen)
+    chosen = several.groupBy(key).agg(F.max_by("row", F.col("row").cast("string")))
+    return single.union(chosen).select("row.*")
+
+
+def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents, unchanged, whose ``doc_id`` is not in ``unwanted``."""
+    ids = stored(unwanted.select("doc_id"), "unwanted")
+    packed = docs.select("doc_id", F.struct("*").alias("row"))
+    return lookup_join(packed, ids, ["doc_id"], "left_anti", facts_stored=True).select("row.*")
 
 
 def with_spans_replaced(
@@ -64,7 +68,3 @@ def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
     """All rows if there are at most ``limit``, else about that many, by a hash of ``key``."""
     total = max(rows.count(), 1)
     return rows.where(F.pmod(F.xxhash64(key), F.lit(total)) < limit).orderBy(key).limit(limit)
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

@@ -71,9 +71,8 @@ def components_of(links: DataFrame) -> DataFrame:
 
 def stray_tiles(in_core: Column, stray_blocks: Column, core_blocks: Column) -> Column:
     """A member's tiles when every pair of its group must meet, except those within the core."""
-    block = F.when(in_core, stray_blocks + _block_of(core_blocks)).otherwise(
-        _block_of(stray_blocks)
-    )
+    core_block = stray_blocks + _block_of(core_blocks)
+    block = F.when(in_core, core_block).otherwise(_block_of(stray_blocks))
     partners = F.when(in_core, stray_blocks).otherwise(stray_blocks + core_blocks)
     numbers = F.when(partners > 0, F.sequence(F.lit(0), partners - 1))
     return F.transform(numbers, lambda partner: _tile(block, partner))

@@ -10,7 +10,7 @@ from tests.support import frame
 # Names that the operators use for columns of their own.
 CLASHING = (
     "id group label row spans count score key keys high low weight page block host path rule lines "
-    "digest bands known tiles copies warc_type"
+    "digest bands known tiles copies warc_type _salt _hot"
 ).split()
 _LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

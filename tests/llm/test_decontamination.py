@@ -73,7 +73,7 @@ def test_a_very_long_repetitive_text_is_searched_to_its_end(spark):
     assert sorted(find_contamination(docs, benchmark).collect()) == expected
 
 
-def test_leaks_are_dropped_or_cut_out_and_other_rows_stay(spark):
+def test_leaks_are_dropped_or_cut_out_and_other_rows_stay(spark, nothing_broadcast):
     benchmark = benchmark_of(spark, [(1, "one two three")])
     docs = documents(
         spark, ["🙂 One, two; three! Rest", "one two", None, (1, "one two"), (None, "x")]
