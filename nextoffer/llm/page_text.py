@@ -5,9 +5,13 @@ import re
 import zlib
 from contextlib import suppress
 
+import pyarrow as pa
+
 PAGE_SCHEMA = "title string, text string, links array<string>"
 # Real pages inflate some ten times. A payload that goes past this is a decompression bomb.
 _MOST_INFLATED_BYTES = 256 * 2**20
+# Content encodings by their HTTP and their Arrow names.
+_ARROW_CODECS = {"br": "brotli", "zstd": "zstd"}
 
 # Attributes up to the end of a tag. This and the other patterns accept a missing end, so that
 # broken markup is passed over once instead of being retried from every place.
@@ -57,7 +61,30 @@ def _unpacked(payload: bytes, codings: str) -> bytes | None:
             inflater = zlib.decompressobj(zlib.MAX_WBITS | 32)
             inflated = inflater.decompress(payload, _MOST_INFLATED_BYTES)
             return None if inflater.unconsumed_tail else inflated
-    return None if re.search(r"\b(?:br|zstd|compress)\b", codings) else payload
+    if "deflate" in codings:
+        with suppress(zlib.error):
+            # Some servers leave out the header. Only a proper end tells that from plain text.
+            inflater = zlib.decompressobj(-zlib.MAX_WBITS)
+            inflated = inflater.decompress(payload, _MOST_INFLATED_BYTES)
+            if inflater.eof and not inflater.unused_data:
+                return inflated
+            if len(inflated) == _MOST_INFLATED_BYTES:
+                return None
+    if named := re.search(r"\b(?:br|zstd)\b", codings):
+        return _decompressed(payload, _ARROW_CODECS[named[0]])
+    return None if re.search(r"\bcompress\b", codings) else payload
+
+
+def _decompressed(payload: bytes, codec: str) -> bytes | None:
+    """What the codec cannot read was unpacked before if it is UTF-8, and else is damaged."""
+    with suppress(OSError), pa.CompressedInputStream(pa.BufferReader(payload), codec) as stream:
+        body = bytearray()
+        while len(body) <= _MOST_INFLATED_BYTES and (piece := stream.read(2**16)):
+            body += piece
+        return bytes(body) if len(body) <= _MOST_INFLATED_BYTES else None
+    with suppress(UnicodeDecodeError):
+        return payload.decode().encode()
+    return None
 
 
 def _decoded(body: bytes, content_type: str) -> str:

@@ -11,6 +11,8 @@ import uuid
 import zlib
 from collections.abc import Iterator, Sequence
 from contextlib import suppress
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -129,22 +131,29 @@ def record_id(name: Column) -> Column:
     return let(F.sha1(F.concat(F.lit(uuid.NAMESPACE_URL.bytes), name.cast("binary"))), formatted)
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, skip_damage: bool = False) -> DataFrame:
     """``file, record`` for every record of the plain or gzipped WARC files under ``path``.
 
-    A task takes a whole file, since archives are cut at about a gigabyte. Stray bytes between
-    records are passed over, and a file that breaks off yields what came before.
+    A task takes a whole file, since archives are cut at about a gigabyte. It streams those named
+    ``*.gz``, holding a batch of records at a time, and loads any other file at once. Stray bytes
+    between records are passed over, and a file that breaks off yields what came before. A damaged
+    ``*.gz`` file cannot be told from a failed read, so it stops the job unless ``skip_damage``.
     """
 
-    def split(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in files:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                records = _split_records(pa.BufferReader(content.as_buffer()))
-                while some := _next_records(records):
-                    yield pa.record_batch({"file": [name] * len(some), "record": some})
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch["file"].to_pylist(), batch["piece"]))
+        for name, pieces in groupby(rows, itemgetter(0)):
+            records = _split_records(io.BufferedReader(_Rejoined(map(itemgetter(1), pieces))))
+            while some := _next_records(records):
+                yield pa.record_batch({"file": [name] * len(some), "record": some})
 
-    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-    return files.select("path", "content").mapInArrow(split, "file string, record binary")
+    file = F.col("_metadata.file_path").alias("file")
+    reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=skip_damage)
+    streamed = reader.text(path, lineSep=_BLANK_LINE, pathGlobFilter="*.gz")
+    streamed = streamed.select(file, F.col("value").cast("binary").alias("piece"))
+    loaded = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    loaded = loaded.where(~file.endswith(".gz")).select(file, "content")
+    return streamed.union(loaded).mapInArrow(split, "file string, record binary")
 
 
 def write_archives(derivatives: DataFrame, path: str) -> None:
@@ -246,8 +255,30 @@ def _read_pages(payloads: pa.Array, content_types: pa.Array, codings: pa.Array)
     return pa.array(map(read_page, bodies, content_types.to_pylist(), codings.to_pylist()), kind)
 
 
-def _split_records(file: pa.BufferReader) -> Iterator[bytes]:
-    stream = gzip.open(file) if file.read_at(2, 0) == b"\x1f\x8b" else io.BufferedReader(file)
+class _Rejoined(io.RawIOBase):
+    """A file's bytes, from the pieces between its blank lines."""
+
+    def __init__(self, pieces: Iterator[pa.BinaryScalar]):
+        self._parts = (
+            memoryview(part).cast("B")
+            for number, piece in enumerate(pieces)
+            for part in (_BLANK_LINE.encode() * (number > 0), piece.as_buffer())
+            if len(part)
+        )
+        self._rest = b""
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        rest = self._rest or next(self._parts, b"")
+        size = min(len(buffer), len(rest))
+        buffer[:size], self._rest = rest[:size], rest[size:]
+        return size
+
+
+def _split_records(file: io.BufferedReader) -> Iterator[bytes]:
+    stream = gzip.open(file) if file.peek(2).startswith(b"\x1f\x8b") else file
     head = []
     with suppress(EOFError, gzip.BadGzipFile, zlib.error):
         while line := stream.readline():

@@ -4,8 +4,11 @@ import base64
 import gzip
 import hashlib
 import json
+import random
 import uuid
+import zlib
 
+import pyarrow as pa
 import pytest
 
 from nextoffer.llm import page_text
@@ -135,6 +138,51 @@ def test_archives_are_read_converted_written_and_read_again(spark, tmp_path):
     )
 
 
+def test_streamed_archives_keep_binary_and_empty_blocks(spark, tmp_path, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    chance = random.Random(0)
+    pieces = [b"\r", b"\n", b"\r\n", b"\r\n\r\n", b"WARC/1.0", b"\xff\x00", chance.randbytes(9000)]
+    blocks = [b"".join(chance.choices(pieces, k=chance.randint(0, 30))) for _ in range(200)]
+    records = [warc(f"<urn:{i}>", block) for i, block in enumerate([*blocks, b""])]
+    files = {"a.gz": records[:90], "b.gz": records[100:], "empty.gz": []}
+    files |= {f"last-{i}.gz": records[i : i + 1] for i in range(90, 100)}
+    for name, some in files.items():
+        (tmp_path / name).write_bytes(b"".join(map(gzip.compress, some)))
+    rows = read_archives(spark, str(tmp_path)).collect()
+    assert {name: [r.record for r in rows if r.file.endswith(name)] for name in files} == files
+
+
+def test_a_damaged_archive_stops_the_job_unless_damage_is_skipped(spark, tmp_path):
+    records = [warc(f"<urn:{i}>", random.Random(i).randbytes(5000)) for i in range(3)]
+    (tmp_path / "cut.warc.gz").write_bytes(b"".join(map(gzip.compress, records))[:-2000])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_archives(spark, str(tmp_path)).collect()
+    rows = read_archives(spark, str(tmp_path), skip_damage=True).collect()
+    assert [row.record for row in rows[:2]] == records[:2]
+
+
+PACKERS = {
+    "br": lambda data: pa.compress(data, "brotli", asbytes=True),
+    "zstd": lambda data: pa.compress(data, "zstd", asbytes=True),
+    "deflate": lambda data: zlib.compress(data, wbits=-zlib.MAX_WBITS),
+}
+
+
+@pytest.mark.parametrize("coding", PACKERS)
+def test_content_encodings_are_undone_unless_the_crawler_did_so(coding, monkeypatch):
+    monkeypatch.setattr(page_text, "_MOST_INFLATED_BYTES", 1000)
+    pack = PACKERS[coding]
+    assert read_page(pack(PAGE.encode()), "text/html", coding)["text"] == TEXT
+    assert read_page(PAGE.encode(), "text/html", coding)["text"] == TEXT
+    assert read_page(b"", "text/html", coding)["text"] == ""
+    assert read_page(pack(b"a" * 10**6), "text/html", coding)["text"] is None
+
+
+@pytest.mark.parametrize("coding", ["br", "zstd"])
+def test_a_payload_that_cannot_be_unpacked_gives_no_text(coding):
+    assert read_page(PACKERS[coding](PAGE.encode())[:-20], "text/html", coding)["text"] is None
+
+
 @pytest.mark.parametrize(
     "broken", ["<a ", "<!--", "<script>", '<p x="', "<title>", "<", "<a href='"]
 )
