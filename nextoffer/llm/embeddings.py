@@ -1,7 +1,7 @@
 """Near-duplicate embeddings: learned binary codes retrieve candidates, and the vectors decide."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
-from nextoffer.llm.batches import list_array, run_starts
-from nextoffer.llm.quantisation import Quantiser, fit_quantiser
+from nextoffer.llm.batches import binary_matrix, binary_rows, list_array, run_starts
+from nextoffer.llm.quantisation import Quantiser, fit_quantiser, table_keys
 from nextoffer.llm.tables import bounded_sample, one_row_per_id
 from nextoffer.llm.tiles import components_of, map_tiles, stray_tiles, unite
 from nextoffer.operators.joins import lookup_join
@@ -25,6 +25,7 @@ _FEWEST_BITS = 4
 _SAMPLED_PER_CROWD = 8
 _NO_CROWD = -1
 _ROUNDING_MARGIN = 1e-9
+_SHORTLISTED = "id long, code binary, crowd long, table int, tile long, side byte"
 _FOUND = "high long, low long, links long"
 _QUERY_BLOCK_BYTES = 16 * 2**20
 
@@ -34,10 +35,11 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """Per row of ``vec_id, embedding``: ``vec_id, n_links, component_id, kept``.
 
-    Vectors that share a substring of their codes are linked if their cosine, in double precision,
-    is at least ``cosine``. The codes are learned from up to ``sample_rows`` vectors, and every row
-    is indexed. Substrings grow with the table, so buckets stay small, and there are as many Hamming
-    tables as it takes to find the share ``recall`` of the pairs that lie exactly at the threshold.
+    Vectors whose codes share a substring and are close as a whole are candidates, and only those
+    are fetched. They are linked if their cosine, in double precision, is at least ``cosine``. The
+    codes are learned from up to ``sample_rows`` vectors, and every row is indexed. Substrings grow
+    with the table, so buckets stay small, and there are as many Hamming tables as it takes to find
+    the share ``recall`` of the pairs that lie exactly at the threshold.
     ``component_id`` is the smallest id reachable by links, and that vector is ``kept``.
 
     Where the sample shows a crowd of near copies, all vectors within half the threshold angle of
@@ -55,9 +57,15 @@ def near_duplicate_vectors(
     equal = rows.where(_is_usable()).groupBy("embedding")
     originals = equal.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     originals = stored(originals, "vectors")
-    indexed = stored(_index(originals, cosine, recall, sample_rows), "codes")
-
-    reranked = map_tiles(_placed(indexed), partial(_rerank, cosine=cosine), _FOUND)
+    quantiser, centres = _learn(originals, cosine, recall, sample_rows)
+    indexed = stored(_index(originals, quantiser, centres, cosine), "codes")
+
+    keys_of = partial(table_keys, tables=quantiser.tables, bits=quantiser.bits)
+    shortlist = partial(_shortlist, keys_of=keys_of, radius=quantiser.radius)
+    shortlisted = stored(map_tiles(_placed(indexed), shortlist, _SHORTLISTED), "shortlisted")
+    fetched = lookup_join(originals, shortlisted, ["id"], facts_stored=True)
+    fetched = fetched.withColumn("tiles", F.array(F.struct("tile", "side"))).drop("tile", "side")
+    reranked = map_tiles(fetched, partial(_rerank, keys_of=keys_of, cosine=cosine), _FOUND)
     found = stored(reranked.union(_links_within_crowds(indexed)), "found")
     degrees = found.groupBy("high").agg(F.sum("links").alias("links"))
     linked = stored(degrees.join(components_of(found.drop("links")), "high", "left"), "linked")
@@ -122,29 +130,41 @@ def _units_by_length(vectors: pa.ListArray) -> dict[int, tuple[np.ndarray, np.nd
     return {length: (chosen, _units(vectors.take(chosen))) for length, chosen in rows.items()}
 
 
-def _index(originals: DataFrame, cosine: float, recall: float, sample_rows: int) -> DataFrame:
-    """Add each vector's ``keys`` in the Hamming tables, and its ``crowd`` if it is in one."""
+def _learn(
+    originals: DataFrame, cosine: float, recall: float, sample_rows: int
+) -> tuple[Quantiser, list[np.ndarray]]:
+    """The quantiser and the centres of crowds, from the sample's commonest vector length."""
     sample = bounded_sample(originals, "id", sample_rows).toArrow()["embedding"].combine_chunks()
     by_length = [units for _, units in _units_by_length(sample).values()]
     sample = max(by_length, key=len, default=np.ones((1, 1)))
     bits = max(_FEWEST_BITS, (originals.count() // _BUCKET_VECTORS).bit_length())
-    learned = (vars(fit_quantiser(sample, bits, cosine, recall)), _crowd_centres(sample, cosine))
-    shared = originals.sparkSession.sparkContext.broadcast(learned)
+    return fit_quantiser(sample, bits, cosine, recall), _crowd_centres(sample, cosine)
+
+
+def _index(
+    originals: DataFrame, quantiser: Quantiser, centres: list[np.ndarray], cosine: float
+) -> DataFrame:
+    """In place of each vector its ``length``, ``code``, table ``keys`` and ``crowd``, if any."""
+    shared = originals.sparkSession.sparkContext.broadcast((vars(quantiser), centres))
     half_angle = math.sqrt((1 + cosine) / 2) + _ROUNDING_MARGIN
+    words = math.ceil(quantiser.projection.shape[1] / 64)
 
-    @F.arrow_udf("keys array<long>, crowd long")
+    @F.arrow_udf("code binary, keys array<long>, crowd long")
     def coded(vectors: pa.Array) -> pa.Array:
         quantiser, centres = Quantiser(**shared.value[0]), shared.value[1]
-        keys = np.zeros((len(vectors), quantiser.tables), np.int64)
+        codes = np.zeros((len(vectors), words), np.uint64)
         crowds = np.full(len(vectors), _NO_CROWD)
         for length, (rows, units) in _units_by_length(vectors).items():
-            keys[rows] = quantiser.substrings(units)
+            codes[rows] = quantiser.codes(units)
             for crowd, centre in enumerate(centres if length == len(quantiser.centre) else ()):
                 crowds[rows[(units @ centre >= half_angle) & (crowds[rows] == _NO_CROWD)]] = crowd
+        keys = table_keys(codes, quantiser.tables, quantiser.bits)
         keys = list_array(np.arange(len(vectors) + 1) * quantiser.tables, keys.ravel())
-        return pa.StructArray.from_arrays([keys, pa.array(crowds)], ["keys", "crowd"])
+        fields = [binary_rows(codes), keys, pa.array(crowds)]
+        return pa.StructArray.from_arrays(fields, ["code", "keys", "crowd"])
 
-    return originals.withColumn("coded", coded("embedding")).select(*originals.columns, "coded.*")
+    measured = originals.withColumns({"length": F.size("embedding"), "coded": coded("embedding")})
+    return measured.select("id", "copies", "length", "coded.*")
 
 
 def _crowd_centres(units: np.ndarray, cosine: float) -> list[np.ndarray]:
@@ -169,12 +189,12 @@ def _links_within_crowds(indexed: DataFrame) -> DataFrame:
 
 
 def _placed(indexed: DataFrame) -> DataFrame:
-    """Each vector once per Hamming table, with its tiles. A large bucket is cut into blocks.
+    """Each code once per Hamming table, with its tiles. A large bucket is cut into blocks.
 
     Its biggest crowd is its ``core``, whose blocks need not meet each other.
     """
     entries = indexed.select("*", F.posexplode("keys").alias("table", "key"))
-    entries = entries.withColumn("group", F.xxhash64("table", "key", F.size("embedding")))
+    entries = entries.withColumn("group", F.xxhash64("table", "key", "length"))
     crowd_size = F.when(F.col("crowd") != _NO_CROWD, F.col("count"))
     core_size, size = F.zeroifnull(F.max(crowd_size)), F.sum("count")
     large = (
@@ -192,29 +212,60 @@ def _placed(indexed: DataFrame) -> DataFrame:
     entries = lookup_join(entries, stored(large, "buckets"), ["group"], "left", facts_stored=True)
     blocks = (F.coalesce("stray_blocks", F.lit(1)), F.zeroifnull("core_blocks"))
     tiles = stray_tiles(F.col("crowd") == F.col("core"), *blocks)
-    return entries.select(*indexed.columns, "table", tiles.alias("tiles"))
+    return entries.select("id", "code", "crowd", "table", tiles.alias("tiles"))
 
 
-def _rerank(rows: pa.RecordBatch, cosine: float) -> pa.RecordBatch:
-    """For each vector linked in these tiles, its number of links and its smallest relative."""
-    sides, tables = rows["side"].to_numpy(), rows["table"].to_numpy()
-    copies, crowds = rows["copies"].to_numpy(), rows["crowd"].to_numpy()
-    keys = rows["keys"].flatten().to_numpy().reshape(len(rows), -1)
-    ids, nodes = np.unique(rows["id"].to_numpy(), return_inverse=True)
-    roots, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
+def _close_pairs(
+    rows: pa.RecordBatch, keys_of: Callable, are_close: Callable
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Tile by tile, the pairs of rows that ``are_close`` marks in its matrix of left by right.
 
+    A pair counts only in the first table that it shares, and not at all within a crowd.
+    """
+    sides, tables, crowds = (rows[name].to_numpy() for name in ("side", "table", "crowd"))
+    keys = keys_of(binary_matrix(rows["code"], np.uint64))
     for start, stop in pairwise([*np.flatnonzero(run_starts(rows["tile"].to_numpy())), len(rows)]):
-        units = _units(rows["embedding"][start:stop])
-        left, right = np.flatnonzero(sides[start:stop] <= 0), np.flatnonzero(sides[start:stop] >= 0)
-        close = units[left] @ units[right].T >= cosine
-        first, second = np.nonzero(close & (left[:, None] < right))
-        first, second = start + left[first], start + right[second]
-        # A pair counts only in the first table that it shares, and not at all within a crowd.
+        left = start + np.flatnonzero(sides[start:stop] <= 0)
+        right = start + np.flatnonzero(sides[start:stop] >= 0)
+        if not len(left) or not len(right):
+            continue
+        first, second = np.nonzero(are_close(left, right) & (left[:, None] < right))
+        first, second = left[first], right[second]
         new = (crowds[first] != crowds[second]) | (crowds[first] == _NO_CROWD)
         first, second = first[new], second[new]
         for earlier in range(tables[start]):
             new = keys[first, earlier] != keys[second, earlier]
             first, second = first[new], second[new]
+        yield first, second
+
+
+def _shortlist(rows: pa.RecordBatch, keys_of: Callable, radius: int) -> pa.RecordBatch:
+    """The rows that have another code within the Hamming ``radius`` in their tile."""
+    words = binary_matrix(rows["code"], np.uint64).T
+
+    def are_close(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        distances = np.zeros((len(left), len(right)), np.uint16)
+        for word in words:
+            distances += np.bitwise_count(word[left, None] ^ word[right])
+        return distances <= radius
+
+    wanted = np.zeros(len(rows), bool)
+    for first, second in _close_pairs(rows, keys_of, are_close):
+        wanted[first] = wanted[second] = True
+    return rows.filter(wanted)
+
+
+def _rerank(rows: pa.RecordBatch, keys_of: Callable, cosine: float) -> pa.RecordBatch:
+    """For each vector linked in these tiles, its number of links and its smallest relative."""
+    vectors, copies = rows["embedding"], rows["copies"].to_numpy()
+    ids, nodes = np.unique(rows["id"].to_numpy(), return_inverse=True)
+    roots, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
+
+    def are_close(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        units = _units(vectors[left[0] : right[-1] + 1])
+        return units[left - left[0]] @ units[right - left[0]].T >= cosine
+
+    for first, second in _close_pairs(rows, keys_of, are_close):
         np.add.at(links, nodes[first], copies[second])
         np.add.at(links, nodes[second], copies[first])
         roots = unite(roots, nodes[first], nodes[second])

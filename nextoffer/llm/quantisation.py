@@ -5,25 +5,42 @@ from dataclasses import dataclass
 
 import numpy as np
 
-CODE_BITS = 64
+ROTATION_BITS = 64
 MOST_TABLES = 64
+_FEWEST_CODE_BITS = 128
+_RADIUS_DEVIATIONS = 5
 _ITERATIONS = 20
 _PROBES = 4_000
 
 
 @dataclass(frozen=True)
 class Quantiser:
-    """Maps a unit vector to one substring of ``bits`` code bits for each Hamming table."""
+    """Maps unit vectors to binary codes, whose first bits are the keys of the Hamming tables.
+
+    The codes of neighbours almost surely differ in at most ``radius`` bits.
+    """
 
     centre: np.ndarray
     projection: np.ndarray
     tables: int
     bits: int
+    radius: int
+
+    def codes(self, units: np.ndarray) -> np.ndarray:
+        """A row of 64-bit words for each vector."""
+        signs = (folded(units, len(self.centre)) - self.centre) @ self.projection > 0
+        filled = np.pad(signs, ((0, 0), (0, -signs.shape[1] % 64)))
+        return np.ascontiguousarray(np.packbits(filled, axis=1)).view(np.uint64)
 
     def substrings(self, units: np.ndarray) -> np.ndarray:
         """A row of table keys for each vector."""
-        signs = (folded(units, len(self.centre)) - self.centre) @ self.projection > 0
-        return signs.reshape(len(units), self.tables, self.bits) @ (1 << np.arange(self.bits))
+        return table_keys(self.codes(units), self.tables, self.bits)
+
+
+def table_keys(codes: np.ndarray, tables: int, bits: int) -> np.ndarray:
+    """The consecutive substrings of each code, as numbers."""
+    signs = np.unpackbits(codes.view(np.uint8), axis=1)[:, : tables * bits]
+    return signs.reshape(len(codes), tables, bits) @ (1 << np.arange(bits))
 
 
 def fit_quantiser(units: np.ndarray, bits: int, cosine: float, recall: float) -> Quantiser:
@@ -38,21 +55,32 @@ def fit_quantiser(units: np.ndarray, bits: int, cosine: float, recall: float) ->
     deepest = max(0.0, 1 - math.sqrt(2 - 2 * cosine))
     centre *= min(1.0, deepest / max(np.linalg.norm(centre), 1e-12))
     centred = units - centre
-    axes = np.linalg.eigh(centred.T @ centred)[1][:, ::-1][:, :CODE_BITS]
+    axes = np.linalg.eigh(centred.T @ centred)[1][:, ::-1][:, :ROTATION_BITS]
     probes, neighbours = _neighbours_at(units, cosine, random)
 
-    projection = np.zeros((len(centre), 0))
+    rotations = []
+
+    def planes(count: int) -> np.ndarray:
+        while len(rotations) * axes.shape[1] < count:
+            rotations.append(axes @ learn_rotation(centred @ axes, random))
+        return np.hstack(rotations)[:, :count]
+
+    def flipped(projection: np.ndarray) -> np.ndarray:
+        return ((probes - centre) @ projection > 0) != ((neighbours - centre) @ projection > 0)
+
+    def quantiser(tables: int, length: int) -> Quantiser:
+        projection = planes(max(tables * length, _FEWEST_CODE_BITS))
+        distances = flipped(projection).sum(axis=1)
+        radius = max(distances.max(), distances.mean() + _RADIUS_DEVIATIONS * distances.std())
+        return Quantiser(centre, projection, tables, length, math.ceil(radius))
+
     for length in range(bits, 0, -1):
         found = np.zeros(len(probes), bool)
         for tables in range(1, MOST_TABLES + 1):
-            while projection.shape[1] < tables * length:
-                projection = np.hstack([projection, axes @ learn_rotation(centred @ axes, random)])
-            planes = projection[:, (tables - 1) * length : tables * length]
-            same_bits = ((probes - centre) @ planes > 0) == ((neighbours - centre) @ planes > 0)
-            found |= same_bits.all(axis=1)
+            found |= ~flipped(planes(tables * length)[:, -length:]).any(axis=1)
             if found.mean() >= recall:
-                return Quantiser(centre, projection[:, : tables * length], tables, length)
-    return Quantiser(centre, projection[:, :0], 1, 0)
+                return quantiser(tables, length)
+    return quantiser(1, 0)
 
 
 def learn_rotation(points: np.ndarray, random: np.random.Generator) -> np.ndarray:

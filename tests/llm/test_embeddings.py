@@ -55,6 +55,22 @@ def test_a_tight_crowd_is_counted_without_pairing_its_blocks(spark, monkeypatch)
     assert placements[0] <= 1
 
 
+def test_only_vectors_with_a_close_code_are_fetched(spark, monkeypatch):
+    shipped = []
+
+    def counting(placed, *arguments):
+        shipped.append(placed.count() if "embedding" in placed.columns else 0)
+        return map_tiles(placed, *arguments)
+
+    monkeypatch.setattr(embeddings, "map_tiles", counting)
+    random = np.random.default_rng(4)
+    vectors = random.normal(size=(3000, 64))
+    vectors[-50:] = vectors[:50] + 0.1 * random.normal(size=(50, 64))
+    result = near_duplicate_vectors(table(spark, vectors.tolist()), sample_rows=500)
+    assert_rows(result.where("NOT kept"), [(2950 + i, 1, i, False) for i in range(50)])
+    assert 100 <= sum(shipped) < len(vectors) / 2
+
+
 def test_recall_near_the_threshold_in_a_lopsided_space(spark):
     random = np.random.default_rng(1)
     spread = np.linspace(0.2, 2, 96)
