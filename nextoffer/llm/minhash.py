@@ -4,6 +4,9 @@ Documents that agree in a band of MinHash samples are candidates. An odd sketch
 Pagh and Pham, 2014) folds all samples into a parity bitmap, so the ones in the XOR of two sketches
 tell how many samples differ; that sorts candidates into families without touching a text. Only the
 members of a family are joined to their texts, to be compared shingle by shingle.
+
+Pages of one template crowd the same bands without being duplicates. Such a crowd is regrouped by
+its rarest shingles, with the exact prefix and position filters of Xiao et al. (2008).
 """
 
 import math
@@ -12,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextoffer.llm.batches import (
@@ -72,18 +75,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     sketched = _with_originals(stored(_sketch(texts, shingle_words, percent / 100), "sketches"))
     originals = sketched.where("doc_id = original AND n_shingles > 0")
     originals = originals.withColumnRenamed("doc_id", "id")
+    regroup = partial(_by_rare_shingles, texts=texts, shingle_words=shingle_words, percent=percent)
 
     families = link_within_groups(
         originals.select(F.explode("bands").alias("group"), "id", F.lit(1).alias("weight")),
         lambda placed: placed.join(originals.select("id", "sketch"), "id"),
         partial(_sketch_judge, most_bits=most_differing_bits(percent / 100)),
         _BLOCK_SKETCHES,
+        regroup,
     )
     components = link_within_groups(
         _family_members(families, originals),
         partial(_with_texts, texts=texts),
         partial(_set_judge, shingle_words=shingle_words, percent=percent),
         _BLOCK_BYTES,
+        regroup,
     )
     documents = sketched.select("doc_id", "n_shingles", F.col("original").alias("high"))
     component = F.coalesce("low", "high")
@@ -141,16 +147,21 @@ def _sketch(texts: DataFrame, shingle_words: int, similarity: float) -> DataFram
     return texts.withColumns(measured).mapInArrow(sketch, _SKETCHED)
 
 
-def _minhash_samples(words: Words, shingle_words: int) -> np.ndarray:
-    """Per text and permutation, a hash of the permutation's number and its smallest shingle."""
+def _shingle_hashes(words: Words, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the 64-bit hash of every shingle, repeated or not."""
     rows, starts, lengths = word_windows(words, shingle_words)
     word_hashes = hash_values(words.vocabulary)[words.codes]
     hashes = np.zeros(len(starts), np.uint64)
     for place in range(shingle_words):
         word = word_hashes.take(starts + place, mode="clip") * (place < lengths)
         hashes = hashes * _SHINGLE_FACTOR + word
-    hashes = scramble(hashes).astype(np.uint32)
+    return rows, scramble(hashes)
+
 
+def _minhash_samples(words: Words, shingle_words: int) -> np.ndarray:
+    """Per text and permutation, a hash of the permutation's number and its smallest shingle."""
+    rows, hashes = _shingle_hashes(words, shingle_words)
+    hashes = hashes.astype(np.uint32)
     firsts = np.flatnonzero(run_starts(rows))
     smallest = np.zeros((len(words.offsets) - 1, SAMPLES), np.uint64)
     minima = [np.minimum.reduceat(hashes * multiplier, firsts) for multiplier in _MULTIPLIERS]
@@ -176,7 +187,7 @@ def _with_originals(sketched: DataFrame) -> DataFrame:
 
 def _family_members(families: DataFrame, originals: DataFrame) -> DataFrame:
     members = families.select("low", "high").union(families.select("low", "low").distinct())
-    weight = F.greatest("bytes", F.lit(_BLOCK_BYTES // _BLOCK_TEXTS)).alias("weight")
+    weight = (F.col("bytes").cast("long") + _BLOCK_BYTES // _BLOCK_TEXTS).alias("weight")
     return stored(
         members.toDF("group", "id").join(originals.select("id", weight), "id"), "families"
     )
@@ -187,6 +198,47 @@ def _with_texts(placed: DataFrame, texts: DataFrame) -> DataFrame:
     return lookup_join(by_id, stored(placed, "placed"), ["id"], facts_stored=True)
 
 
+def _by_rare_shingles(
+    members: DataFrame, texts: DataFrame, shingle_words: int, percent: int
+) -> DataFrame:
+    """Each member under those of its shingles that can be the rarest it shares with a duplicate.
+
+    From that shingle on, a text has ``left`` shingles that are as common or more so. The two can
+    share no more than these, which also bounds the size of the other.
+    """
+
+    @F.arrow_udf("array<long>")
+    def hashed(batch: pa.Array) -> pa.Array:
+        lists = []
+        for chunk in text_chunks([pa.record_batch({"text": batch})], _CHUNK_BYTES):
+            rows, hashes = _shingle_hashes(split_words(chunk["text"], _WHITE_SPACE), shingle_words)
+            offsets = np.searchsorted(rows, np.arange(len(chunk) + 1))
+            lists.append(list_array(offsets, hashes.view(np.int64)))
+        return pa.concat_arrays(lists)
+
+    sets = _with_texts(members, texts).withColumn("set", F.array_distinct(hashed("text")))
+    sets = stored(sets.drop("text").withColumn("size", F.size("set").cast("long")), "shingles")
+    shingles = sets.select(*members.columns, "size", F.explode("set").alias("group"))
+    shared = stored(shingles.groupBy("group").count().where("count > 1"), "shared-shingles")
+
+    size, left = F.col("size"), F.col("left")
+    commonest_first = Window.partitionBy("id").orderBy(F.desc("count"), F.desc("group"))
+    rarest = stored(
+        lookup_join(shingles, shared, ["group"], facts_stored=True)
+        .withColumn("left", F.row_number().over(commonest_first).cast("long"))
+        .where(100 * left >= percent * size)
+        .withColumn("largest_partner", F.floor(left * (100 + percent) / percent) - size),
+        "rare-shingles",
+    )
+    bounds = rarest.groupBy("group").agg(
+        F.min(size).alias("smallest"), F.max("largest_partner").alias("largest")
+    )
+    bounds = stored(bounds.where("smallest <= largest"), "size-bounds")
+    bounded = lookup_join(rarest, bounds, ["group"], facts_stored=True)
+    hopeful = bounded.where("smallest <= largest_partner AND size <= largest")
+    return hopeful.select("group", *members.columns)
+
+
 def _sketch_judge(rows: pa.RecordBatch, most_bits: int) -> Callable:
     sketches = binary_matrix(rows["sketch"], np.uint64)
 

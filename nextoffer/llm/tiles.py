@@ -21,6 +21,8 @@ from nextoffer.session import stored
 TASK_LINKS_SETTING = "spark.nextoffer.taskLinks"
 _DEFAULT_TASK_LINKS = 1_000_000
 _ANCHORS = 16
+# Pairing more blocks than this costs more than looking for a finer grouping does.
+_REGROUP_BLOCKS = 16
 _NEAR_NEIGHBOURS = 8
 _BATCH_BYTES = 2**20
 _LINKS = "high long, low long"
@@ -30,7 +32,11 @@ Judge = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray
 
 
 def link_within_groups(
-    members: DataFrame, attach: Callable[[DataFrame], DataFrame], judge: Judge, block_weight: int
+    members: DataFrame,
+    attach: Callable[[DataFrame], DataFrame],
+    judge: Judge,
+    block_weight: int,
+    regroup: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The components of all links between members of a group, as in ``components_of``.
 
@@ -38,6 +44,9 @@ def link_within_groups(
     with an ``id`` whatever ``judge`` needs. Blocks are compared on their own first, each with a
     few anchors that all blocks of the group share, which unites a crowd of near copies in linear
     time. Whoever is then outside a group's largest component meets every block, so no link is lost.
+
+    Where very many are left outside, ``regroup`` is given the members of those groups. It returns
+    them under any number of new ``group`` values, such that every linked pair shares one.
     """
     sizes = members.groupBy("group").agg(
         F.count("*").alias("size"), F.ceil(F.sum("weight") / block_weight).alias("blocks")
@@ -54,6 +63,8 @@ def link_within_groups(
     divided = stored(_divided_groups(labelled, block_weight), "divided-groups")
     if divided.count() == 0:
         return components
+    if regroup and (finer := _regrouped(labelled, divided, regroup, block_weight)):
+        labelled, divided = finer
     tiles = stray_tiles(F.expr("label = core"), F.col("stray_blocks"), F.col("core_blocks"))
     placed = lookup_join(labelled, divided, ["group"], facts_stored=True)
     placed = placed.select("id", "label", tiles.alias("tiles"))
@@ -116,26 +127,58 @@ def _tile(block: Column, partner: Column) -> Column:
 def _own_blocks(members: DataFrame) -> DataFrame:
     size, blocks = F.col("size"), F.col("blocks")
     is_anchor = F.pmod(F.xxhash64("id", "group"), size) < F.least(F.lit(_ANCHORS), size / blocks)
-    own = F.when(is_anchor, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block_of(blocks)))
-    tiles = F.transform(own, lambda block: _tile(block, block))
-    return members.select("id", F.col("id").alias("label"), tiles.alias("tiles"))
+    every = F.sequence(F.lit(0), blocks - 1)
+    own = F.when(is_anchor, every).otherwise(F.array(_block_of(blocks)))
+    # A bare template can be linked with all of its filled-in forms while no two of them are.
+    lightest = F.min_by("id", F.struct("weight", "id")).alias("id")
+    hubs = members.where(blocks > 1).groupBy("group", "blocks").agg(lightest)
+    dealt = members.select("group", "id", own.alias("own")).union(hubs.select("group", "id", every))
+    tiles = F.transform("own", lambda block: _tile(block, block))
+    return dealt.select("id", F.col("id").alias("label"), tiles.alias("tiles"))
 
 
 def _divided_groups(labelled: DataFrame, block_weight: int) -> DataFrame:
-    """The groups that still hold several components, of which the heaviest is the ``core``."""
+    """The groups that still hold several components, of which the heaviest is the ``core``.
+
+    ``load`` is the weight that all tiles of the group would hold together.
+    """
+    core, strays = F.max("weight"), F.sum("weight") - F.max("weight")
+    core_blocks, stray_blocks = F.ceil(core / block_weight), F.ceil(strays / block_weight)
+    load = strays.cast("double") * (stray_blocks + core_blocks) + core.cast("double") * stray_blocks
     return (
         labelled.groupBy("group", "label")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("group")
         .agg(
             F.max_by("label", "weight").alias("core"),
-            F.ceil(F.max("weight") / block_weight).alias("core_blocks"),
-            F.ceil((F.sum("weight") - F.max("weight")) / block_weight).alias("stray_blocks"),
+            core_blocks.alias("core_blocks"),
+            stray_blocks.alias("stray_blocks"),
+            load.alias("load"),
         )
         .where(F.col("stray_blocks") > 0)
     )
 
 
+def _regrouped(
+    labelled: DataFrame,
+    divided: DataFrame,
+    regroup: Callable[[DataFrame], DataFrame],
+    block_weight: int,
+) -> tuple[DataFrame, DataFrame] | None:
+    """Both tables with finer groups in place of the widest, if there are any and it saves work."""
+    is_wide = F.col("stray_blocks") > _REGROUP_BLOCKS
+    wide = divided.where(is_wide)
+    if wide.isEmpty():
+        return None
+    crowded = lookup_join(labelled, wide, ["group"], "left_semi", facts_stored=True)
+    finer = stored(regroup(crowded.drop("group").distinct()), "regrouped")
+    parts = stored(_divided_groups(finer, block_weight), "divided-groups")
+    before, after = (groups.agg(F.sum("load")).first()[0] or 0 for groups in (wide, parts))
+    if after >= before:
+        return None
+    return labelled.unionByName(finer), divided.where(~is_wide).union(parts)
+
+
 def _compare(placed: DataFrame, judge: Judge) -> DataFrame:
     return map_tiles(placed, partial(_links_in_tiles, judge=judge), _LINKS)
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from nextoffer.llm import minhash
+from nextoffer.llm import minhash, tiles
 from nextoffer.llm.batches import split_words
 from nextoffer.llm.minhash import drop_near_duplicates, near_duplicates
 from nextoffer.llm.tiles import TASK_LINKS_SETTING, components_of, link_within_groups
@@ -73,6 +73,56 @@ def test_split_groups_lose_no_link(spark, monkeypatch, nothing_broadcast):
     assert_rows(near_duplicates(documents(spark, texts)), brute_force(texts, 5))
 
 
+def filled_in(chance, template, own_sizes):
+    return [template + made_up_words(chance, size) for size in own_sizes]
+
+
+@pytest.fixture
+def shipped_texts(monkeypatch):
+    """How many texts each comparison sends to its tiles, with blocks of about eight."""
+    counts, map_tiles = [], tiles.map_tiles
+
+    def counting(placed, *arguments):
+        if "text" in placed.columns:
+            counts.append(placed.select(F.explode("tiles")).count())
+        return map_tiles(placed, *arguments)
+
+    monkeypatch.setattr(minhash, "_BLOCK_TEXTS", 8)
+    monkeypatch.setattr(tiles, "map_tiles", counting)
+    return counts
+
+
+def test_pages_of_one_template_keep_their_links_without_all_meeting(spark, shipped_texts):
+    chance = random.Random(6)
+    pages = filled_in(chance, made_up_words(chance, 100), chance.choices(range(14, 30), k=400))
+    pages += [edited(chance, page, chance.randint(1, 3)) for page in pages[:30]]
+    texts = [" ".join(page) for page in pages]
+    expected = brute_force(texts, 5)
+    assert 15 < sum(not kept for *_, kept in expected) < 30
+    assert_rows(near_duplicates(documents(spark, texts)), expected)
+    assert sum(shipped_texts) < 6 * len(texts)
+
+
+def test_a_bare_template_unites_its_pages_in_one_pass(spark, shipped_texts):
+    chance = random.Random(7)
+    pages = filled_in(chance, made_up_words(chance, 100), [*[20] * 200, 0])
+    texts = [" ".join(page) for page in pages]
+    assert_rows(near_duplicates(documents(spark, texts)), brute_force(texts, 5))
+    assert len(shipped_texts) == 1
+
+
+def test_every_linked_pair_shares_a_rare_shingle(spark, nothing_broadcast):
+    chance = random.Random(8)
+    sets = [set(chance.sample("abcdefghijklmn", chance.randint(1, 14))) for _ in range(250)]
+    texts = documents(spark, [" ".join(words) for words in sets]).select("doc_id", "text")
+    groups = [set() for _ in sets]
+    for group, member in minhash._by_rare_shingles(spark.range(len(sets)), texts, 1, 80).collect():
+        groups[member].add(group)
+    pairs = combinations(range(len(sets)), 2)
+    linked = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    assert len(linked) > 500 and all(groups[a] & groups[b] for a, b in linked)
+
+
 def test_one_row_of_each_group_stays_unchanged(spark):
     docs = documents(spark, [(7, "a b"), (7, "a b"), (9, "A  b"), (3, None), (None, "no id")])
     assert_rows(drop_near_duplicates(docs), [docs.collect()[i] for i in (0, 3)])
