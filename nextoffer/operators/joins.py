@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,19 +11,20 @@ from nextoffer.session import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.nextoffer.broadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+_HOT_KEYS_BYTES = 64 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 32
 _FIRST_ROWS = 2_000
 _SAMPLE_PER_SALT = 100
 _SHELF_PRODUCTS = 1_000
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure the uncompressed size of ``table`` against the session's broadcast limit.
+def fits_broadcast(table: DataFrame, limit: int | None = None) -> bool:
+    """Measure the uncompressed size of ``table`` against ``limit``, by default the session's.
 
     Spark's own estimate goes by file size, which understates repetitive product lists many times
     over. Measuring scans the table, so pass one that is stored or checkpointed.
     """
-    limit = _broadcast_limit(table)
+    limit = _broadcast_limit(table) if limit is None else limit
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
     first_bytes = [size for (size,) in table.select(row_bytes).take(_FIRST_ROWS)]
     if len(first_bytes) < _FIRST_ROWS:
@@ -77,16 +79,19 @@ def _hot_keys(keys: DataFrame, total: int) -> DataFrame:
     """The keys that fill over a quarter of an average partition, with the salts that each needs.
 
     There can be only about four such keys per shuffle partition. They are estimated from a sample,
-    which affects how evenly the join is spread but never its rows.
+    and the mildest stay unsalted if the list is too large to broadcast. Both affect how evenly the
+    join is spread, but never its rows.
     """
     quarters = 4 * int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sampled = min(total, quarters * _SAMPLE_PER_SALT)
-    return checkpoint(
+    hot = checkpoint(
         keys.sample(sampled / total, seed=0)
         .groupBy(F.struct(*keys.columns).alias("_hot"))
         .agg(F.ceil(F.count("*") / math.ceil(sampled / quarters)).alias("_salts"))
         .where(F.col("_salts") > 1)
     )
+    shorter_lists = (hot.where(F.col("_salts") > 2**step) for step in count())
+    return next(hottest for hottest in shorter_lists if fits_broadcast(hottest, _HOT_KEYS_BYTES))
 
 
 def _salted_join(

@@ -12,10 +12,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from nextoffer.operators.joins import lookup_join
 from nextoffer.session import checkpoint
 
 _SMALL_LIMIT = 64
 _TOP_SALTS = 256
+# The summaries of this many chunks are at most 512 rows, which are not worth a job to measure.
+_FEW_CHUNKS = 256
 # Spark documents a rising id as the partition number, followed by this many bits of row number.
 _ROW_ID_BITS = 33
 
@@ -112,30 +115,37 @@ def over_ordered_groups(
         {name: m.over(m.value, inside) for name, m in measures.items()}
     )
     whole = [m.combine(F.col(name), F.col(f"_{name}")).alias(name) for name, m in measures.items()]
-    return (
-        local.withColumn("_group", F.struct(*group))
-        .join(F.broadcast(_carried(chunks, group, measures)), ["_group", "_chunk"], "left")
-        .select(*df.columns, *whole)
-    )
+    local, chunks = (rows.withColumn("_group", F.struct(*group)) for rows in (local, chunks))
+    carried = _carried(chunks, chunk_count, measures)
+    joined = _join_summaries(local, carried, ["_group", "_chunk"], "left", chunk_count)
+    return joined.select(*df.columns, *whole)
 
 
-def _carried(chunks: DataFrame, group: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
+def _carried(chunks: DataFrame, chunk_count: int, measures: dict[str, Measure]) -> DataFrame:
     """For each chunk of a group that spans several, what the other chunks add to each measure.
 
-    Such a group opens at least one chunk, so there are at most two rows per chunk to broadcast.
+    Such a group opens at least one chunk, so there are at most two rows per chunk.
     """
-    chunks = chunks.withColumn("_group", F.struct(*group))
     opening = chunks.where(F.col("_row") == 0).select("_group")
     across = Window.partitionBy("_group").orderBy("_chunk")
     from_others = [m.over(F.col(name), across).alias(f"_{name}") for name, m in measures.items()]
     return (
-        chunks.join(F.broadcast(opening), "_group", "left_semi")
+        _join_summaries(chunks, opening, ["_group"], "left_semi", chunk_count)
         .groupBy("_group", "_chunk")
         .agg(*[m.summarise_chunk(m.value).alias(name) for name, m in measures.items()])
         .select("_group", "_chunk", *from_others)
     )
 
 
+def _join_summaries(
+    rows: DataFrame, summaries: DataFrame, on: list[str], how: str, chunk_count: int
+) -> DataFrame:
+    """Join a table of at most two rows per chunk, which is measured unless chunks are few."""
+    if chunk_count <= _FEW_CHUNKS:
+        return rows.join(F.broadcast(summaries), on, how)
+    return lookup_join(rows, checkpoint(summaries.dropDuplicates(on)), on, how, facts_stored=True)
+
+
 def _sorted_chunks(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort, and pin each row's chunk and its number there, since a rerun could cut elsewhere."""
     row = F.monotonically_increasing_id() % 2**_ROW_ID_BITS

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from nextoffer.operators import ordering
+from nextoffer.operators import joins, ordering
 from nextoffer.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup_join
 from tests.support import assert_rows, frame, physical_plan
 
@@ -28,7 +28,12 @@ def largest_partition_share(df):
     return max(sizes) / sum(sizes)
 
 
-def test_chunked_windows_equal_plain_ones(facts):
+@pytest.mark.parametrize("summaries", ["few", "measured", "too_large"])
+def test_chunked_windows_equal_plain_ones(facts, summaries, monkeypatch, request):
+    if summaries != "few":
+        monkeypatch.setattr(ordering, "_FEW_CHUNKS", 0)
+    if summaries == "too_large":
+        request.getfixturevalue("nothing_broadcast")
     order, value = [F.asc_nulls_last("value"), F.desc("id")], F.col("value")
     chunked = ordering.over_ordered_groups(
         facts,
@@ -49,6 +54,7 @@ def test_chunked_windows_equal_plain_ones(facts):
         F.lag(value).over(window),
         F.lead(value).over(window),
     )
+    assert ("SortMergeJoin" in physical_plan(chunked)) == (summaries == "too_large")
     assert_rows(chunked, plain.collect())
 
 
@@ -85,6 +91,19 @@ def test_salting_spreads_a_hot_key(spark, facts, nothing_broadcast):
     assert largest_partition_share(lookup_join(facts, table, ["key"])) < 0.4
 
 
+def test_only_the_hottest_keys_are_salted_if_the_list_is_too_large(spark, monkeypatch):
+    keys = spark.range(2000).select(F.when(F.col("id") < 1800, 1).otherwise(2).alias("key"))
+    assert sorted(joins._hot_keys(keys, 2000).select("_hot.key").collect()) == [(1,), (2,)]
+    monkeypatch.setattr(joins, "_HOT_KEYS_BYTES", 60)
+    assert joins._hot_keys(keys, 2000).select("_hot.key").collect() == [(1,)]
+
+
+def test_unsalted_hot_keys_lose_no_row(spark, facts, nothing_broadcast, monkeypatch):
+    monkeypatch.setattr(joins, "_HOT_KEYS_BYTES", 0)
+    table = frame(spark, [(7, "a"), (3, "b")], "key long, name string")
+    assert_rows(lookup_join(facts, table, ["key"]), facts.join(table, "key").collect())
+
+
 def test_few_facts_filter_a_large_table_before_its_shuffle(spark, facts, configure):
     configure(BROADCAST_LIMIT_SETTING, "100000")
     table = spark.range(5, 50_000).select(F.col("id").alias("key"), F.hex("id").alias("name"))
