@@ -6,6 +6,7 @@ included. An empty table stays empty; the operators' docstrings state the other
 """
 
 import argparse
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from nextoffer.llm.pii_examples import starter_annotations
 from nextoffer.llm.queries import VOCABULARY_FILE
 from nextoffer.llm.tables import read_table
 from nextoffer.session import build_session, size_shuffles, stored
-from nextoffer.sources.storage import stored_bytes
+from nextoffer.sources.storage import OutputFolder, fingerprint, stored_bytes
 from nextoffer.sources.tables import table_path
 
 
@@ -76,15 +77,46 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Like ``run``, but keep each stage's table in ``folder``, with its rows in ``funnel.json``.
+
+    A rerun skips the stages that finished, up to the first whose input has changed. A new benchmark
+    thus repeats only the last three, and a new vocabulary only the last.
+    """
+    output = OutputFolder(spark, folder)
+    first_read_by = {
+        "language_id": fingerprint(spark, table_path(data_dir, "documents")),
+        "decontamination": fingerprint(spark, table_path(data_dir, "benchmark")),
+        "byte_pair_encoding": zlib.crc32(repr(bpe.load_vocabulary(VOCABULARY_FILE)).encode()),
+    }
+    docs = read_table(spark, data_dir, "documents")
+    inputs, funnel = [], {"documents": docs.count()}
+    for name, stage in STAGES:
+        inputs.append((name, first_read_by.get(name)))
+        output.run_once(name, inputs, lambda: output.write(name, stage(spark, docs, data_dir)))
+        docs = spark.read.parquet(output.path(name))
+        funnel[name] = docs.count()
+    output.report("funnel", funnel)
+    return docs
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the stages on a data folder and write the token ids to a new folder."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
     parser.add_argument("output")
+    parser.add_argument(
+        "--resumable",
+        action="store_true",
+        help="keep a table per stage in the output folder, and skip those that are up to date",
+    )
     args = parser.parse_args(argv)
     spark = build_session()
     size_shuffles(spark, stored_bytes(spark, table_path(args.data_dir, "documents")))
-    run(spark, args.data_dir).write.parquet(args.output)
+    if args.resumable:
+        run_resumably(spark, args.data_dir, args.output)
+    else:
+        run(spark, args.data_dir).write.parquet(args.output)
 
 
 if __name__ == "__main__":
