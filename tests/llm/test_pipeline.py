@@ -1,8 +1,12 @@
 """The stages on a made-up corpus with planted copies, leaks and personal data."""
 
 import hashlib
+import json
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.support import documents, made_up_words
 from tests.support import by_key, frame
@@ -44,6 +48,43 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, monkeypatch)
     assert by_key(tokens, "doc_id", "decoded_sha256") == digests
 
 
+def test_a_rerun_repeats_only_unfinished_and_outdated_stages(spark, tmp_path, monkeypatch):
+    chance = random.Random(1)
+    clean, leak, later_leak = (" ".join(made_up_words(chance, 40)) for _ in range(3))
+    docs = documents(spark, [clean, clean, leak, later_leak, None], ["en"] * 5)
+    folder, output = data_folder(spark, tmp_path, docs, leak), tmp_path / "output"
+    names, started, broken = [name for name, _ in corpus_pipeline.STAGES], [], {"decontamination"}
+
+    def watched(name, stage):
+        def run(spark, docs, sf_dir):
+            started.append(name)
+            if name in broken:
+                return docs.withColumn("text", F.raise_error("stopped").cast("string"))
+            return stage(spark, docs, sf_dir)
+
+        return name, run
+
+    def rerun():
+        started.clear()
+        corpus_pipeline.main([folder, str(output), "--resumable"])
+        tokens = spark.read.parquet(str(output / names[-1]))
+        return started, sorted(row.doc_id for row in tokens.collect())
+
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*s) for s in corpus_pipeline.STAGES])
+    with pytest.raises(Exception, match="stopped"):
+        rerun()
+    broken.clear()
+    assert rerun() == (names[2:], [0, 3])
+    assert rerun() == ([], [0, 3])
+
+    added = frame(spark, [(2, later_leak)], "item_id long, text string")
+    added.write.parquet(f"{folder}/benchmark.parquet", mode="append")
+    assert rerun() == (names[2:], [0])
+    funnel = json.loads((output / "funnel.json").read_text())
+    assert funnel == dict(zip(["documents", *names], [5, 4, 3, 1, 1, 1]))
+
+
 def test_an_empty_corpus_stays_empty_from_the_command_line(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
     folder = data_folder(spark, tmp_path, documents(spark, []), None)
