@@ -47,7 +47,8 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     digits. Their spans always stay. A ``random`` token is added if it reaches the cut-off for its
     encoding and length, and does not lie within such a span. Spans are ordered by start, then kind.
 
-    The cut-offs come from all candidates of the corpus; see ``choose_cutoff``.
+    The cut-offs come from all distinct candidates of the corpus, so copies of a text or a passage
+    change no spans; see ``choose_cutoff``.
     Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     text = F.col("text")
@@ -59,7 +60,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     cutoffs = _cutoffs(scanned.select(F.inline("tested")), false_discovery_rate)
     cutoffs = F.from_json(F.lit(json.dumps(cutoffs)), "map<string, double>")
     random = F.filter("tested", lambda span: span["p_value"] >= cutoffs[span["stratum"]])
-    random = F.transform(random, lambda span: span.dropFields("stratum"))
+    random = F.transform(random, lambda span: span.dropFields("stratum", "digest"))
     found = outermost(F.concat("known", random), keep=lambda span: span["p_value"].isNull())
     ordered = sort_spans(
         found, lambda s: [s["start"], F.array_position(F.lit(list(KINDS)), s["kind"])]
@@ -76,10 +77,10 @@ def redact_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataF
 def choose_cutoff(counts: dict[float, int], false_discovery_rate: float) -> float:
     """The lowest p-value at which few enough of the reported tokens are ordinary text.
 
-    ``counts`` tells how many tokens fall between each of ``CUTOFFS`` and the next. Random tokens
-    have uniform p-values, so those above the last cut-off tell how many there are, as in Storey
-    (2002); any excess nearer to 0 is false discoveries. The estimate is raised by its sampling
-    error, so that a stratum with a handful of tokens is not judged on noise.
+    ``counts`` tells how many distinct tokens fall between each of ``CUTOFFS`` and the next. Random
+    tokens have uniform p-values, so those above the last cut-off tell how many there are, as in
+    Storey (2002); any excess nearer to 0 is false discoveries. The estimate is raised by its
+    sampling error, so that a stratum with a handful of tokens is not judged on noise.
     """
     clear = counts.get(CUTOFFS[-1], 0)
     random_tokens = (clear + 2 * math.sqrt(clear * CUTOFFS[-1]) + 1) / (1 - CUTOFFS[-1])
@@ -93,7 +94,9 @@ def choose_cutoff(counts: dict[float, int], false_discovery_rate: float) -> floa
 def _cutoffs(tested: DataFrame, false_discovery_rate: float) -> dict[str, float]:
     """A cut-off per stratum, from a histogram of at most a few thousand cells."""
     level = F.array_max(F.filter(F.lit(list(CUTOFFS)), lambda cutoff: cutoff <= F.col("p_value")))
-    histogram = tested.groupBy("stratum", level.alias("level")).count().dropna()
+    # Copies of a token share one p-value; counted apart, they would pile up like ordinary text.
+    tokens = tested.select("stratum", level.alias("level"), "digest").dropna().distinct()
+    histogram = tokens.groupBy("stratum", "level").count()
     strata = defaultdict(dict)
     for stratum, cutoff, count in histogram.collect():
         strata[stratum][cutoff] = count
@@ -119,7 +122,9 @@ def _tested_span(match: Column) -> Column:
     band = F.floor(2 * F.log2(match["end"] - match["start"]))
     return let(
         battery(match["value"]),
-        lambda result: _span(match, result["p_value"]).withField(
-            "stratum", F.concat(result["encoding"], F.lit("/"), band.cast("string"))
+        lambda result: (
+            _span(match, result["p_value"])
+            .withField("stratum", F.concat(result["encoding"], F.lit("/"), band.cast("string")))
+            .withField("digest", F.xxhash64(match["value"]))
         ),
     )

@@ -121,6 +121,16 @@ def test_the_cutoff_rises_where_ordinary_text_crowds_in():
     assert choose_cutoff(crowded, 0.05) == CUTOFFS[3]
 
 
+def test_copies_of_a_document_change_no_spans(spark):
+    chance = random.Random(5)
+    texts = [f"see {key(chance, 'base62', 40)}." for _ in range(200)]
+    alone = by_key(find_secrets(documents(spark, texts)), "doc_id", "spans")
+    weak = next(i for i in sorted(alone) if alone[i] and 0.1 <= alone[i][0].p_value < CUTOFFS[-1])
+    copies = [texts[weak]] * 50 + [f"{texts[weak]} Copy {number}." for number in range(50)]
+    found = by_key(find_secrets(documents(spark, texts + copies)), "doc_id", "spans")
+    assert found == alone | dict.fromkeys(range(200, 300), alone[weak])
+
+
 def test_very_long_repeated_and_no_rows(spark):
     blob = key(random.Random(3), "base64", 200_000)
     texts = [f"{'z' * 300_000} {blob}", "token=abcdef " * 5_000, (2, "none"), (2, "none")]
