@@ -3,19 +3,24 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from nextoffer.functions.lists import collect_ordered
 from nextoffer.operators.joins import lookup_join
-from nextoffer.operators.ordering import top_per_group
 from nextoffer.session import checkpoint
 
 
 def offers_by_value(
-    chances: DataFrame, cleaned: DataFrame, survival: DataFrame, offers: int = 3, horizon: int = 12
+    histories: DataFrame,
+    chances: DataFrame,
+    cleaned: DataFrame,
+    survival: DataFrame,
+    offers: int = 3,
+    horizon: int = 12,
 ) -> DataFrame:
     """Each customer's unowned products with the highest ``value``: chance times price times months.
 
-    ``chances`` has the candidates as ``customer_id, item, chance``. ``price`` is the product's mean
-    over the ``cleaned`` subscriptions, and ``months`` how many of the first ``horizon`` it is
-    expected to last by its ``survival`` curve; without a curve it lasts them all.
+    ``chances`` has ``prefix, item, chance`` for the prefixes of ``histories``. ``price`` is the
+    product's mean over the ``cleaned`` subscriptions, and ``months`` how many of the first
+    ``horizon`` it is expected to last by its ``survival`` curve; without a curve it lasts them all.
     """
     cleaned = checkpoint(cleaned.select("customer_id", "item", "price"))
     worth = (
@@ -24,14 +29,23 @@ def offers_by_value(
         .join(expected_months(survival, horizon), "item", "left")
         .fillna(float(horizon), ["months"])
     )
-    owned = cleaned.select("customer_id", "item").distinct()
-    valued = (
+    offer = F.struct("item", "chance", "price", "months", "value")
+    lists = checkpoint(
         lookup_join(chances, checkpoint(worth), ["item"])
-        .join(owned, ["customer_id", "item"], "left_anti")
         .withColumn("value", F.col("chance") * F.col("price") * F.col("months"))
+        .groupBy("prefix")
+        .agg(collect_ordered(offer, -F.col("value")).alias("ranked"))
+    )
+    owned = cleaned.groupBy("customer_id").agg(F.collect_set("item").alias("owned"))
+    customers = histories.select("customer_id", "prefix").join(owned, "customer_id")
+    # Owning k products rules out at most k entries, so later entries are never chosen.
+    leading = F.slice("ranked", 1, F.size("owned") + offers)
+    unowned = F.filter(leading, lambda entry: ~F.array_contains("owned", entry["item"]))
+    return (
+        lookup_join(customers, lists, ["prefix"])
+        .select("customer_id", F.posexplode(F.slice(unowned, 1, offers)).alias("index", "offer"))
+        .select("customer_id", (F.col("index") + 1).alias("place"), "offer.*")
     )
-    best = top_per_group(valued, ["customer_id"], [F.desc("value"), F.asc("item")], offers)
-    return best.select("customer_id", "place", "item", "chance", "price", "months", "value")
 
 
 def expected_months(survival: DataFrame, horizon: int) -> DataFrame:

@@ -14,15 +14,31 @@ from nextoffer.operators.transitions import count_transitions
 from nextoffer.rules import DEFAULT_RULES, Rules
 from nextoffer.session import checkpoint
 
+PRIOR_WEIGHT = 50
+
 
 def smoothed_offers(
-    histories: DataFrame, offers: int = 3, prior_weight: float = 50, rules: Rules = DEFAULT_RULES
+    histories: DataFrame,
+    offers: int = 3,
+    prior_weight: float = PRIOR_WEIGHT,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Every customer's likeliest next products, as ``customer_id, place, item, chance``."""
+    customers = checkpoint(histories.select("customer_id", "items", "prefix"))
+    chances = smoothed_chances(customers, prior_weight, rules)
+    best = checkpoint(top_per_group(chances, ["prefix"], [F.desc("chance"), F.asc("item")], offers))
+    scored = lookup_join(customers.drop("items"), best, ["prefix"], facts_stored=True)
+    return scored.select("customer_id", "place", "item", "chance")
+
+
+def smoothed_chances(
+    customers: DataFrame, prior_weight: float = PRIOR_WEIGHT, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Every customer's likeliest next products, as ``customer_id, place, item, chance``.
+    """``prefix, item, chance`` for each distinct prefix and every product ever bought next.
 
-    The coarser estimate counts as much as ``prior_weight`` customers at each step.
+    ``customers`` are stored or checkpointed histories. The coarser estimate counts as much as
+    ``prior_weight`` customers at each step.
     """
-    customers = checkpoint(histories.select("customer_id", "items", "prefix"))
     last_item = F.try_element_at("prefix", F.lit(-1)).alias("last_item")
     transitions = checkpoint(count_transitions(customers, rules).select("*", last_item))
 
@@ -42,13 +58,10 @@ def smoothed_offers(
     prefixes = customers.select("prefix", last_item).distinct()
     chance = blend("after_prefix", blend("after_item", F.col("n") / F.col("overall.total")))
     after_item = checkpoint(evidence("after_item", "last_item"))
-    chances = (
+    return (
         lookup_join(prefixes, after_item, ["last_item"], "left")
         .join(evidence("after_prefix", "prefix"), "prefix", "left")
         .withColumn("overall", evidence("overall").scalar())
         .select("*", F.explode("overall.counts").alias("item", "n"))
         .select("prefix", "item", chance.alias("chance"))
     )
-    best = checkpoint(top_per_group(chances, ["prefix"], [F.desc("chance"), F.asc("item")], offers))
-    scored = lookup_join(customers.drop("items"), best, ["prefix"], facts_stored=True)
-    return scored.select("customer_id", "place", "item", "chance")

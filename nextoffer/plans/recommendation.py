@@ -13,7 +13,7 @@ from nextoffer.operators.offer_value import offers_by_value
 from nextoffer.operators.ranking import train_model
 from nextoffer.operators.retention import survival_curves
 from nextoffer.operators.scoring import campaign_audiences, matrix_rows, score_customers
-from nextoffer.operators.smoothing import smoothed_offers
+from nextoffer.operators.smoothing import smoothed_chances
 from nextoffer.plans.preparation import store_load_problems
 from nextoffer.rules import DEFAULT_RULES, Rules
 from nextoffer.session import checkpoint
@@ -120,13 +120,14 @@ def store_scores(histories: DataFrame, matrix: DataFrame, folder: str) -> DataFr
 
 
 def store_offers_by_value(
-    records: DataFrame, folder: str, as_of: date, candidates: int = 3, rules: Rules = DEFAULT_RULES
+    records: DataFrame, folder: str, as_of: date, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Write ``offers_by_value``: the most valuable of each customer's likeliest ``candidates``."""
+    """Write ``offers_by_value``: each customer's three unowned products of the highest value."""
     columns = ["customer_id", "subscription_id", "item", "price", "installed_at"]
     cleaned = checkpoint(clean_subscriptions(records, rules).select(*columns))
-    chances = smoothed_offers(build_histories(cleaned, rules), candidates, rules=rules)
-    offers = offers_by_value(chances, cleaned, survival_curves(records, as_of, rules))
+    histories = checkpoint(build_histories(cleaned, rules).select("customer_id", "items", "prefix"))
+    chances = smoothed_chances(histories, rules=rules)
+    offers = offers_by_value(histories, chances, cleaned, survival_curves(records, as_of, rules))
     return OutputFolder(records.sparkSession, folder).write("offers_by_value", offers)
 
 

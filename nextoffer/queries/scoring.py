@@ -139,7 +139,7 @@ def smoothed_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return smoothing.smoothed_offers(inputs.histories(spark, data_dir))
 
 
-SMOOTHED_OFFERS_SQL = f"""
+CHANCES_SQL = f"""
 WITH counts AS (SELECT prefix, prefix[-1] AS last, next_item AS item, n FROM ({TRANSITIONS_SQL})),
 chances AS (
     SELECT customer_id, item,
@@ -154,14 +154,17 @@ chances AS (
     LEFT JOIN (SELECT prefix, item, n FROM counts) USING (prefix, item)
     LEFT JOIN (SELECT prefix, sum(n) AS all_own FROM counts GROUP BY ALL) USING (prefix)
 )
+SELECT customer_id, item, chance FROM chances"""
+
+SMOOTHED_OFFERS_SQL = f"""
 SELECT customer_id,
        row_number() OVER (PARTITION BY customer_id ORDER BY chance DESC, item)::INT AS place,
        item, chance
-FROM chances QUALIFY place <= 3"""
+FROM ({CHANCES_SQL}) QUALIFY place <= 3"""
 
 
 def offers_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's likeliest unowned products, ordered by their expected first-year revenue."""
+    """Each customer's three unowned products with the highest expected first-year revenue."""
     folder = fresh_folder(spark, "offers-by-value")
     return recommendation.store_offers_by_value(
         subscriptions(spark, data_dir), folder, AFTER_EXPORT
@@ -175,13 +178,13 @@ WITH worth AS (
           FROM ({CLEANED_SQL}) GROUP BY item)
     ASOF LEFT JOIN ({SUBSCRIPTION_SURVIVAL_SQL}) USING (item, age_months) GROUP BY ALL
 ), valued AS (
-    SELECT *, chance * price * months AS value FROM ({SMOOTHED_OFFERS_SQL}) JOIN worth USING (item)
+    SELECT *, chance * price * months AS value FROM ({CHANCES_SQL}) JOIN worth USING (item)
     ANTI JOIN ({CLEANED_SQL}) USING (customer_id, item)
 )
 SELECT customer_id,
        row_number() OVER (PARTITION BY customer_id ORDER BY value DESC, item)::INT AS place,
        item, chance, price, months, value
-FROM valued"""
+FROM valued QUALIFY place <= 3"""
 
 
 def explain_top_offer(spark: SparkSession, data_dir: str) -> DataFrame:

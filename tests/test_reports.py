@@ -229,3 +229,21 @@ def test_bundles_ignore_order_and_sequences_allow_gaps(spark, tmp_path):
         queries["frequent_sequences"](spark, str(tmp_path)),
         [(listed(p), len(p), n, n / 8) for p, n in {"ab": 5, "aa": 5, "ba": 6, "aba": 5}.items()],
     )
+
+
+def test_offers_by_value_choose_among_all_unowned_products(spark, tmp_path):
+    histories = ["ab"] * 5 + ["ac"] * 4 + ["ad"] * 3 + ["ae", "af", "ag", "a", "abcd", "abcdefg"]
+    prices = dict.fromkeys("abcdef", "10,00") | {"g": "100,00"}
+    records = [
+        record(customer, 10 * customer + slot, item, day(slot), monthly_price=prices[item])
+        for customer, items in enumerate(histories)
+        for slot, item in enumerate(items)
+    ]
+    export_of(spark, records).write.parquet(str(tmp_path / "subscriptions.parquet"))
+    offers = named_queries()["offers_by_value"](spark, str(tmp_path))
+    # The likeliest are b, c and d. Customer 15 owns none of them, 16 all three, and 17 everything.
+    expected = {15: "gbc", 16: "gef"}
+    assert_rows(
+        offers.where("customer_id >= 15").select("customer_id", "place", "item"),
+        [(c, place, item) for c, items in expected.items() for place, item in enumerate(items, 1)],
+    )
