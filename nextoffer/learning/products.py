@@ -96,8 +96,8 @@ class ItemPropensity:
         """What drives each product's chance among ``customers``.
 
         ``effect`` is the change in the log purchase rate per standard deviation of an input, and
-        ``importance`` its share of the product's absolute effects. An owned product is listed if
-        its owners bought the product, or should have at least once by its share of all purchases.
+        ``importance`` its share of the product's absolute effects. Every product has a row for each
+        feature and each owned product, since owning one dilutes even what its owners never bought.
         """
         customers = checkpoint(customers)
         total, *spreads = customers.agg(F.count("*"), *map(F.stddev_pop, log_features())).first()
@@ -110,16 +110,13 @@ class ItemPropensity:
         mean, square = (F.sum(F.pow("part", power)) / max(total, 1) for power in (1, 2))
         spread = F.sqrt(F.greatest(square - mean**2, F.lit(0.0))).alias("spread")
         owners = _holdings(customers).groupBy("owned_item").agg(spread)
-        owners = checkpoint(owners.join(self._dilutions(), "owned_item"))
+        # Each of these few rows grows into one per product, so they are spread out beforehand.
+        tasks = int(customers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        owners = checkpoint(owners.join(self._dilutions(), "owned_item").repartition(tasks))
 
-        credit = PRIOR_PURCHASES * F.expm1("dilution")
-        missed = (
-            with_every_product(owners.where(credit >= 1), self.products.select("item", "share"))
-            .where(credit * F.col("share") >= 1)
-            .select("owned_item", "item")
-        )
-        pairs = self.pairs.join(missed, ["owned_item", "item"], "full")
-        effects = lookup_join(pairs, owners, ["owned_item"]).select(
+        cells = with_every_product(owners, self.products.select("item"))
+        pairs = lookup_join(cells, self.pairs, ["owned_item", "item"], "left", facts_stored=True)
+        effects = pairs.select(
             "item",
             F.concat(F.lit("owns "), "owned_item").alias("feature"),
             ((F.zeroifnull("boost") - F.col("dilution")) * F.col("spread")).alias("effect"),

@@ -221,6 +221,26 @@ def test_the_cause_of_a_purchase_is_its_top_feature_and_the_future_is_unseen(spa
     assert_rows(informed.score(same).drop("label"), model.score(scored).drop("label").collect())
 
 
+def test_importance_covers_every_input_also_for_rare_and_unsold_products(spark):
+    starts = purchases_of({customer: "ab"[customer % 2] for customer in range(80)})
+    bought = [record(c, 10**6 + c, "xy"[c == 0], datetime(2016, 9, 1)) for c in range(0, 60, 2)]
+    model, scored = jobs.fit_item_propensity(purchases_from(spark, starts + bought), CUTOFF, 6)
+    found = model.importance(scored).toPandas().sort_values("place")
+
+    baskets = [row.owned_items for row in scored.collect()]
+    dilutions = by_key(model.products, "item", "dilution")
+    boosts = {(owned, item): boost for owned, item, boost in model.pairs.collect()}
+    assert len(found) == 4 * (len(FEATURES) + 4)
+    for item, rows in found.groupby("item"):
+        effects, sizes = dict(zip(rows.feature, rows.effect)), rows.effect.abs()
+        for owned in "abxy":
+            spread = np.std([(owned in basket) / len(basket) for basket in baskets])
+            lift = boosts.get((owned, item), 0) - dilutions[owned]
+            assert effects[f"owns {owned}"] == pytest.approx(lift * spread)
+        assert list(rows.importance) == pytest.approx(list(sizes / sizes.sum()))
+        assert sizes.is_monotonic_decreasing
+
+
 @pytest.mark.parametrize("records", [[], [record(1, 1, "a")]], ids=["no rows", "one purchase"])
 def test_models_work_with_nothing_to_learn_from(spark, tmp_path, records):
     purchases, folder = purchases_from(spark, records), str(tmp_path)
