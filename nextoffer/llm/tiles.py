@@ -6,6 +6,7 @@ same group, and is compared inside one task, which reports at most one link per
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +18,8 @@ from nextoffer.operators.accounts import connected_components
 from nextoffer.operators.joins import lookup_join
 from nextoffer.session import stored
 
-# A graph of up to this many links (16 bytes each) is contracted in one step instead of in passes.
-TASK_LINKS_SETTING = "spark.nextoffer.taskLinks"
-_DEFAULT_TASK_LINKS = 1_000_000
+# A task contracts this many Arrow batches at once: by default a million links of 16 bytes each.
+_LINK_BATCHES = 100
 _ANCHORS = 16
 # Pairing more blocks than this costs more than looking for a finer grouping does.
 _REGROUP_BLOCKS = 16
@@ -74,10 +74,8 @@ def link_within_groups(
 def components_of(links: DataFrame) -> DataFrame:
     """For links ``high, low``: every id but a component's smallest as ``high``, that as ``low``."""
     links = stored(links.where(F.col("high") != F.col("low")).distinct(), "links")
-    limit = int(links.sparkSession.conf.get(TASK_LINKS_SETTING, str(_DEFAULT_TASK_LINKS)))
-    if links.count() > limit:
-        return connected_components(links).select("high", "low")
-    return stored(links.coalesce(1).mapInArrow(_contract, _LINKS), "components")
+    # Each task first unites what its own links connect, which leaves less for the passes.
+    return connected_components(links.mapInArrow(_contract, _LINKS)).select("high", "low")
 
 
 def stray_tiles(in_core: Column, stray_blocks: Column, core_blocks: Column) -> Column:
@@ -223,8 +221,8 @@ def _in_largest_component(tiles: np.ndarray, roots: np.ndarray) -> np.ndarray:
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    links = [np.stack([batch["high"].to_numpy(), batch["low"].to_numpy()]) for batch in batches]
-    if links:
+    pairs = (np.stack([batch["high"].to_numpy(), batch["low"].to_numpy()]) for batch in batches)
+    while links := list(islice(pairs, _LINK_BATCHES)):
         ids, nodes = np.unique(np.hstack(links), return_inverse=True)
         yield _stars(ids, unite(np.arange(len(ids)), *nodes.reshape(2, -1)))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from nextoffer.llm import minhash, tiles
 from nextoffer.llm.batches import split_words
 from nextoffer.llm.minhash import drop_near_duplicates, near_duplicates
-from nextoffer.llm.tiles import TASK_LINKS_SETTING, components_of, link_within_groups
+from nextoffer.llm.tiles import components_of, link_within_groups
 from tests.llm.support import documents, lower_ascii, made_up_words, smallest_reachable
 from tests.support import assert_rows, frame
 
@@ -164,10 +164,25 @@ def test_a_crowd_is_united_without_pairing_its_blocks(spark):
     assert sum(placements) < 2 * 3000
 
 
-@pytest.mark.parametrize("task_links", ["0", "1000"], ids=["in passes", "in one step"])
-def test_components_of_long_chains(spark, configure, task_links):
-    configure(TASK_LINKS_SETTING, task_links)
+@pytest.mark.parametrize("partitions", ["8", "1"], ids=["in passes", "in one step"])
+def test_components_of_long_chains(spark, configure, many_partitions, partitions):
+    configure("spark.sql.shuffle.partitions", partitions)
     ids = random.Random(3).sample(range(-50, 50), 24)
     links = [(max(pair), min(pair)) for i, pair in enumerate(zip(ids, ids[1:])) if i != 9]
     expected = [(i, low) for i, low in smallest_reachable(ids, links).items() if i != low]
     assert_rows(components_of(frame(spark, links * 2, "high long, low long")), expected)
+
+
+def test_no_task_is_given_all_links(spark, configure, many_partitions, monkeypatch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    contract, given_all = tiles._contract, spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        batches = list(batches)
+        given_all.add(int(sum(map(len, batches)) == 399))
+        return contract(iter(batches))
+
+    monkeypatch.setattr(tiles, "_contract", watched)
+    links = spark.range(1, 400).selectExpr("id AS high", "id DIV 20 AS low")
+    assert_rows(components_of(links), [(i, 0) for i in range(1, 400)])
+    assert given_all.value == 0
