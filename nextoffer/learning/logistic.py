@@ -1,14 +1,19 @@
 """Logistic regression that gives a usable model whatever the training rows hold."""
 
+from typing import TypeVar
+
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextoffer.session import checkpoint
+from nextoffer.session import checkpoint, fresh_folder
 
 _PRIOR_WEIGHT = 0.01
 
+Fitted = TypeVar("Fitted", bound=Model)
+
 
 def with_prior(examples: DataFrame, size: int) -> DataFrame:
     """Checkpointed ``features, label, weight`` rows, with a faint example of both classes.
@@ -21,10 +26,21 @@ def with_prior(examples: DataFrame, size: int) -> DataFrame:
     return checkpoint(examples.select("features", "label", "weight").union(prior))
 
 
+def without_summary(model: Fitted, spark: SparkSession) -> Fitted:
+    """The same MLlib model, saved and loaded again to shed its training summary.
+
+    Scoring sends the model to the tasks. The summary would take the whole session along, which
+    cannot be serialised once any job in it has observed a metric.
+    """
+    path = fresh_folder(spark, "model")
+    model.write().session(spark).save(path)
+    return type(model).read().session(spark).load(path)
+
+
 def fit_logistic(examples: DataFrame, size: int, penalty: float = 1e-3) -> LogisticRegressionModel:
     """Fit on feature vectors of length ``size`` with the labels 0 and 1."""
     estimator = LogisticRegression(weightCol="weight", regParam=penalty, tol=1e-4, maxIter=40)
-    return estimator.fit(with_prior(examples, size))
+    return without_summary(estimator.fit(with_prior(examples, size)), examples.sparkSession)
 
 
 def chances() -> Column:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from nextoffer.learning import factors, kdtree, neighbours
 from nextoffer.learning.churn import churn_propensity
@@ -21,7 +22,7 @@ from nextoffer.queries import inputs, learning
 from nextoffer.queries.features import CUSTOMER_FEATURES_SQL, IN_WINDOW_SQL, PURCHASES_SQL
 from nextoffer.queries.revenue import PERIOD_SQL
 from nextoffer.session import checkpoint
-from nextoffer.sources.storage import OutputFolder
+from nextoffer.sources.storage import OutputFolder, observed
 from tests.support import (
     assert_rows,
     by_key,
@@ -59,6 +60,13 @@ def later(sample):
     return database(sample).execute(in_order).df()
 
 
+@pytest.fixture
+def after_an_observation(spark):
+    """Once it has observed a metric, a session can no longer be sent to a task."""
+    rows, observation = observed(spark.range(3), rows=F.count("*"))
+    assert len(rows.collect()) == observation.get["rows"]
+
+
 def scaled(features):
     logs = np.log1p(np.asarray(features, dtype=float))
     return (logs - logs.mean(axis=0)) / np.where(np.ptp(logs, axis=0) > 0, logs.std(axis=0), np.inf)
@@ -96,6 +104,13 @@ def test_folds_are_stratified_and_beat_recency(spark, sample, customers, tmp_pat
     assert by_key(reported, "fold", "auc") == pytest.approx(areas)
 
 
+def test_folds_are_scored_after_an_observation(spark, after_an_observation, tmp_path):
+    rows = [(i, 1, i % 2, 100, 1, 1, i % 2) for i in range(20)]
+    table = frame(spark, rows, CUSTOMER_SCHEMA)
+    scored = jobs.cross_validate_propensity(table, str(tmp_path), folds=2).toPandas()
+    assert len(scored) == 20 and roc_area(scored.score, scored.label) == 1
+
+
 def test_product_scores_beat_recency(spark, sample, customers, earlier, tmp_path):
     scores = jobs.item_propensity(inputs.purchases(spark, sample), str(tmp_path), CUTOFF, 6)
     scored = customers.merge(scores.toPandas())
