@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nextoffer.learning.logistic import chances, fit_logistic, with_prior
+from nextoffer.learning.logistic import chances, fit_logistic, with_prior, without_summary
 from nextoffer.learning.neighbours import nearest
 from nextoffer.learning.scaling import Scaler, log_features
 from nextoffer.operators.features import FEATURES
@@ -102,7 +102,7 @@ class Forest:
             weightCol="weight",
             seed=self.seed,
         )
-        return MllibModel(forest.fit(examples))
+        return MllibModel(without_summary(forest.fit(examples), customers.sparkSession))
 
     def load(self, output: OutputFolder) -> MllibModel:
         return MllibModel(RandomForestClassificationModel.load(output.path(MODEL_NAME)))

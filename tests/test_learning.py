@@ -296,6 +296,13 @@ def test_the_usual_candidates_are_all_cross_validated(spark, tmp_path):
     assert list(ranked.selected) == [True, False, False, False]
 
 
+def test_forests_are_compared_after_an_observation(spark, after_an_observation, tmp_path):
+    rows = [(i, 1, i % 2, 100, 1, 1, i % 2) for i in range(40)]
+    table = frame(spark, rows, CUSTOMER_SCHEMA)
+    ranked = jobs.select_propensity_model(table, str(tmp_path), [Forest(trees=3)], folds=2)
+    assert_rows(ranked.select("auc", "selected"), [(1.0, True)])
+
+
 def test_neighbour_scores_survive_saving(spark, tmp_path):
     spends = [(1, 1), (1, 0), (1, 1), (40, 0), (900, 1), (1000, 1)]
     rows = [(i, 1, 0, spend, 1, 1, bought) for i, (spend, bought) in enumerate(spends)]
