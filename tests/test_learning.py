@@ -220,6 +220,13 @@ def test_churn_labels_on_odd_records(spark):
     assert by_key(scored.where("score BETWEEN 0 AND 1"), "subscription_id", "label") == {1: 1, 2: 0}
 
 
+def test_churn_is_scored_after_an_observation(spark, after_an_observation):
+    ended = [record(i, i, "a", deactivated_at=datetime(2016, 9, 1)) for i in range(3, 9)]
+    records = export_of(spark, [record(1, 1, "a"), record(2, 2, "b"), *ended])
+    scores = by_key(churn_propensity(records, CUTOFF, 6), "subscription_id", "score")
+    assert set(scores) == {1, 2} and 1 > scores[1] > scores[2] > 0
+
+
 def test_the_cause_of_a_purchase_is_its_top_feature_and_the_future_is_unseen(spark):
     starts = purchases_of({customer: "ab"[customer % 2] for customer in range(80)})
     caused = [record(c, 10**6 + c, "x", datetime(2016, 9, 1)) for c in range(0, 60, 2)]
