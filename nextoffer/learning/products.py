@@ -81,11 +81,12 @@ class ItemPropensity:
         rows = lookup_join(
             customers.drop("owned_items"), diluted, ["basket"], "left", facts_stored=True
         )
-        cells = with_every_product(rows, self.products.select("item", "intercept", "slopes"))
+        terms = self.products.select("item", "intercept", "slopes")
+        cells = with_every_product(rows, terms, boosts, ["basket"])
 
         linear = sum(F.col("slopes")[i] * value for i, value in enumerate(log_features()))
         log_lift = F.zeroifnull("boost") - F.zeroifnull("dilution")
-        return lookup_join(cells, boosts, ["basket", "item"], "left", facts_stored=True).select(
+        return cells.select(
             "customer_id",
             "item",
             F.array_contains("bought_items", F.col("item")).cast("int").alias("label"),

@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextoffer.session import checkpoint
@@ -60,15 +60,47 @@ def lookup_join(
     return _salted_join(facts, table, on, how, _hot_keys(keys, max(total, 1)))
 
 
-def with_every_product(rows: DataFrame, products: DataFrame) -> DataFrame:
+def with_every_product(
+    rows: DataFrame, products: DataFrame, sparse: DataFrame | None = None, on: Sequence[str] = ()
+) -> DataFrame:
     """Each of ``rows`` with each row of a stored table of ``item`` values, for a dense result.
 
     The catalogue is joined a bounded shelf at a time, so it need not fit in one task.
+
+    ``sparse`` is a stored table keyed by ``on`` and ``item``, whose one other column is added as by
+    a left join. It meets the rows before they multiply, so the dense result is not shuffled for it.
     """
     shelves = max(math.ceil(products.count() / _SHELF_PRODUCTS), 1)
     asking = rows.withColumn("_shelf", F.explode(F.sequence(F.lit(0), F.lit(shelves - 1))))
     shelved = products.withColumn("_shelf", F.pmod(F.hash("item"), F.lit(shelves)))
-    return lookup_join(asking, shelved, ["_shelf"], facts_stored=True).drop("_shelf")
+    if sparse is None:
+        return lookup_join(asking, shelved, ["_shelf"], facts_stored=True).drop("_shelf")
+
+    (name,) = sparse.drop(*on, "item").columns
+    slot = F.row_number().over(Window.partitionBy("_shelf").orderBy("item"))
+    shelved = checkpoint(shelved.withColumn("_slot", slot))
+    lists = _shelf_lists(sparse, shelved.select("item", "_shelf", "_slot"), on, name)
+    asking = lookup_join(asking, lists, [*on, "_shelf"], "left", facts_stored=True)
+    return (
+        lookup_join(asking, shelved, ["_shelf"])
+        .withColumn(name, F.try_element_at("_values", "_slot"))
+        .drop("_shelf", "_slot", "_values")
+    )
+
+
+def _shelf_lists(sparse: DataFrame, slots: DataFrame, on: Sequence[str], name: str) -> DataFrame:
+    """Per key and shelf, the column ``name`` as a list by slot, with nulls in the gaps."""
+
+    def padded(entry: Column, index: Column) -> Column:
+        gap = entry["_slot"] - F.zeroifnull(F.get("_entries", index - 1)["_slot"]) - 1
+        return F.concat(F.array_repeat(F.lit(None), gap), F.array(entry[name]))
+
+    return checkpoint(
+        lookup_join(sparse, slots, ["item"], facts_stored=True)
+        .groupBy(*on, "_shelf")
+        .agg(F.sort_array(F.collect_list(F.struct("_slot", name))).alias("_entries"))
+        .select(*on, "_shelf", F.flatten(F.transform("_entries", padded)).alias("_values"))
+    )
 
 
 def _broadcast_limit(df: DataFrame) -> int:

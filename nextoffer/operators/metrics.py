@@ -1,26 +1,60 @@
 """Exact quality measures of a score against a 0/1 label."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextoffer.operators.ordering import over_ordered_groups, total_before
+from nextoffer.session import checkpoint
+
+_ROWS_PER_TASK = 1_000_000
+_CUTS_PER_TASK = 4
+_MAX_CUTS = 16_384
+_SAMPLE_PER_CUT = 16
 
 
 def classifier_quality(
     scored: DataFrame, by: Sequence[str] = (), threshold: Column | float = 0.5
 ) -> DataFrame:
-    """``cases, positives, auc, f1`` per group of rows that have a ``score`` and a ``label``."""
+    """``cases, positives, auc, f1`` per group of rows that have a ``score`` and a ``label``.
+
+    The rows are read several times, so pass ones that are stored or checkpointed.
+    """
     group = list(by) or ["_all"]
-    histogram = (
-        scored.withColumn("_all", F.lit(0))
-        .groupBy(*group, "score", (F.col("score") >= threshold).alias("predicted"))
-        .agg(F.count("*").alias("cases"), F.sum("label").alias("positives"))
-    )
+    histogram = score_histogram(scored.withColumn("_all", F.lit(0)), group, threshold)
     return histogram_quality(histogram, group).drop("_all")
 
 
+def score_histogram(scored: DataFrame, by: Sequence[str], threshold: Column | float) -> DataFrame:
+    """``predicted, cases, positives`` per group and ``score``, with runs of negatives as one row.
+
+    Negatives between the same two positives are beaten by the same cases, so merging them changes
+    no measure. Runs are found within bands of scores, which takes one shuffle of the rows.
+    """
+    banded, tasks = _in_bands(scored)
+    score, positives, band = F.col("score"), F.col("positives"), [*by, "_band"]
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*band, "score", (score >= threshold).alias("predicted")).agg(
+            F.count("*").alias("cases"), F.sum("label").alias("positives")
+        )
+
+    one_score = F.col("_band") % 2 != 0
+    in_order = Window.partitionBy(*band).orderBy("score")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = (
+        counted(banded.where(~one_score).repartition(tasks, *band))
+        .withColumn("_run", F.sum(positives).over(so_far))
+        .groupBy(*band, "_run", positives > 0, "predicted")
+        .agg(F.min(score).alias("score"), *(F.sum(n).alias(n) for n in ("cases", "positives")))
+    )
+    ties = counted(banded.where(one_score)).drop("_band")
+    return checkpoint(runs.select(*ties.columns).union(ties))
+
+
 def histogram_quality(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
     """The same from one row per group and ``score``, with ``predicted, cases, positives``.
 
@@ -39,3 +73,26 @@ def histogram_quality(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
         F.try_divide(pairs_won, all_pairs).alias("auc"),
         F.try_divide(2 * found, claimed + F.sum(positives)).alias("f1"),
     )
+
+
+def _in_bands(scored: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with a ``_band`` that rises with the score, and how many tasks they merit.
+
+    Bands are cut at the quantiles of a bounded sample, which affects only the balance of the work.
+    A band with an odd number holds a single score: a cut, as any very common score is, null or NaN.
+    """
+    total = max(scored.count(), 1)
+    partitions = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(partitions, math.ceil(total / _ROWS_PER_TASK))
+    wanted = min(tasks * _CUTS_PER_TASK, _MAX_CUTS) * _SAMPLE_PER_CUT
+    sample = scored.select("score").dropna().sample(min(wanted / total, 1.0), seed=0).collect()
+    scores = sorted(float(score) for (score,) in sample if math.isfinite(score))
+    splits = [-math.inf]
+    for cut in scores[::_SAMPLE_PER_CUT] or [0.0]:
+        if cut > splits[-1]:
+            splits += [cut, math.nextafter(cut, math.inf)]
+    bands = Bucketizer(
+        splits=[*splits, math.inf], inputCol="score", outputCol="_band", handleInvalid="keep"
+    )
+    band = F.coalesce(F.col("_band").cast("int"), F.lit(-1))
+    return bands.transform(scored).withColumn("_band", band), tasks

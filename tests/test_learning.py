@@ -1,5 +1,6 @@
 """Learned models: held-out accuracy on the sample tables, and brute force on small rows."""
 
+import re
 from datetime import date, datetime
 
 import numpy as np
@@ -17,6 +18,7 @@ from nextoffer.learning.propensity import with_label
 from nextoffer.operators.bookings import BookingCounts
 from nextoffer.operators.cleaning import clean_subscriptions
 from nextoffer.operators.features import FEATURES, complete_purchases, purchased_before
+from nextoffer.operators.joins import BROADCAST_LIMIT_SETTING
 from nextoffer.plans import learning as jobs
 from nextoffer.queries import inputs, learning
 from nextoffer.queries.features import CUSTOMER_FEATURES_SQL, IN_WINDOW_SQL, PURCHASES_SQL
@@ -29,6 +31,7 @@ from tests.support import (
     database,
     export_of,
     frame,
+    physical_plan,
     purchases_of,
     record,
     report,
@@ -127,6 +130,20 @@ def test_product_scores_beat_recency(spark, sample, customers, earlier, tmp_path
     assert by_key(reported, "item", "auc") == pytest.approx(areas, abs=1e-12)
 
 
+def test_product_scores_are_not_shuffled_to_meet_many_baskets(spark, configure):
+    baskets = {c: [item for bit, item in enumerate("abcde") if c >> bit & 1] for c in range(1, 32)}
+    bought = [record(c, 10**6 + c, "abxy"[c % 4], datetime(2016, 9, 1)) for c in baskets]
+    purchases = purchases_from(spark, purchases_of(baskets) + bought)
+    model, customers = jobs.fit_item_propensity(purchases, CUTOFF, 6)
+    expected = model.score(customers).collect()
+
+    configure(BROADCAST_LIMIT_SETTING, "2500")
+    scores = model.score(customers)
+    shuffles = re.findall(r"hashpartitioning\(.*", physical_plan(scores))
+    assert shuffles and not any("item" in keys for keys in shuffles)
+    assert_rows(scores, expected)
+
+
 def test_next_products_beat_the_best_sellers(spark, sample, earlier, later):
     listed = learning.next_item_classifier(spark, sample).toPandas().sort_values("place")
     per_customer = listed.groupby("customer_id")

@@ -118,3 +118,19 @@ def test_broadcasting_goes_by_uncompressed_size(spark, configure, tmp_path):
     configure(BROADCAST_LIMIT_SETTING, "500000")
     assert not fits_broadcast(spark.read.parquet(path))
     assert fits_broadcast(spark.read.parquet(path).limit(100))
+
+
+@pytest.mark.parametrize("broadcast", [True, False], ids=["broadcast", "shuffled"])
+def test_sparse_values_land_in_their_cells(spark, broadcast, monkeypatch, request):
+    monkeypatch.setattr(joins, "_SHELF_PRODUCTS", 4)
+    if not broadcast:
+        request.getfixturevalue("nothing_broadcast")
+    keys, items, generator = [0, 0, 1, 2, 3, 9, None], "abcdefghij", random.Random(5)
+    values = {(key, i): generator.random() for key in range(4) for i in generator.sample(items, 4)}
+    cells = joins.with_every_product(
+        frame(spark, [(key,) for key in keys], "key long"),
+        frame(spark, [(item,) for item in items], "item string"),
+        frame(spark, [(*at, v) for at, v in values.items()], "key long, item string, v double"),
+        ["key"],
+    )
+    assert_rows(cells, [(key, item, values.get((key, item))) for key in keys for item in items])

@@ -9,7 +9,7 @@ import pytest
 from nextoffer.operators.accounts import linked_accounts
 from nextoffer.operators.correlation import kendall_tau
 from nextoffer.operators.matrix import decode_keys
-from nextoffer.operators.metrics import classifier_quality
+from nextoffer.operators.metrics import classifier_quality, score_histogram
 from nextoffer.operators.percentiles import approx_percentile_cuts, percentile_cuts
 from nextoffer.operators.reach import approx_distinct_buyers
 from tests.support import (
@@ -108,6 +108,21 @@ def test_roc_area_and_f1(spark):
     assert_rows(quality, [mixed, ("none", 1, 0, None, None)])
 
 
+def test_negatives_are_merged_without_changing_the_roc_area(spark, many_partitions):
+    generator = np.random.default_rng(4)
+    close = [0.25] * 1500 + [np.nextafter(0.25, 1)] * 500 + [0.0, 1.0] * 20
+    scores = np.concatenate([generator.random(4000).round(4), close])
+    labels = (generator.random(len(scores)) < scores / 50).astype(int)
+    rows = [("a", *case) for case in zip(scores.tolist(), labels.tolist())]
+    rows += [("b", None, 0), ("b", None, 1), ("b", 0.3, 0), ("b", float("nan"), 1)]
+    scored = frame(spark, rows, "name string, score double, label int")
+    assert score_histogram(scored, ["name"], 0.5).count() < len(set(scores)) / 10
+
+    f1 = 2 * labels[scores >= 0.5].sum() / ((scores >= 0.5).sum() + labels.sum())
+    rare = ("a", len(scores), int(labels.sum()), float(roc_area(scores, labels)), float(f1))
+    assert_rows(classifier_quality(scored, ["name"]), [rare, ("b", 4, 2, 2.5 / 4, 2 / 3)])
+
+
 def test_accounts_link_through_long_chains_and_hubs(spark, configure):
     configure("spark.sql.shuffle.partitions", "2")
     chain = random.Random(6).sample(range(-20, 40), 60)
