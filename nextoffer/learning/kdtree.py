@@ -4,9 +4,12 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _LEAF_SIZE = 128
-_MAX_BLOCK = 2_000_000
+_MAX_BLOCK = 100_000
+_ROUNDING_MARGIN = 1 + 1e-9
 
 
 class Node(NamedTuple):
@@ -20,6 +23,11 @@ class Node(NamedTuple):
     high: "Node | None" = None
 
 
+def vectors_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The ``vector`` column of one or more rows as a matrix, with no Python object per row."""
+    return np.asarray(pc.list_flatten(rows["vector"])).reshape(len(rows), -1)
+
+
 def build(points: np.ndarray, leaf_size: int) -> tuple[Node, np.ndarray]:
     """Split at the mean of the most varied axis. Returns the root and the points' tree order."""
     order = np.arange(len(points))
@@ -60,7 +68,7 @@ def within_reach(
     root: Node, queries: np.ndarray, radii: np.ndarray
 ) -> Iterator[tuple[Node, np.ndarray]]:
     """For each leaf, the numbers of the queries whose radius touches the leaf's region."""
-    limits = radii**2 * (1 + 1e-9)
+    limits = radii**2 * _ROUNDING_MARGIN
     pending = [(root, np.arange(len(queries)), np.zeros_like(queries))]
     while pending:
         node, rows, gaps = pending.pop()
@@ -76,29 +84,48 @@ def within_reach(
                 pending.append((child, rows[near], child_gaps[near]))
 
 
-def nearest(points: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each query's exact ``k`` nearest points, or all if fewer: their numbers and distances."""
+def nearest(
+    points: np.ndarray, queries: np.ndarray, k: int, radii: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's exact ``k`` nearest points, or all if fewer: their numbers and distances.
+
+    With ``radii`` a query looks only that far, and the places left over have infinite distance.
+    """
     k = min(k, len(points))
     root, order = build(points, _LEAF_SIZE)
-    points = points[order]
-
-    def blocks(visits: Iterator[tuple[Node, np.ndarray]]):
-        for node, rows in visits:
-            members = points[node.start : node.stop]
-            for part in np.array_split(rows, len(rows) * len(members) // _MAX_BLOCK + 1):
-                axes = zip(queries[part].T, members.T)
-                yield node, part, sum(np.subtract.outer(*axis) ** 2 for axis in axes)
-
-    radii = np.empty(len(queries))
-    for _, rows, squares in blocks(homes(root, queries, k)):
-        radii[rows] = np.sqrt(np.partition(squares, k - 1, axis=1)[:, k - 1])
-
+    axes = np.ascontiguousarray(points[order].T)
+
+    def blocks(node: Node, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        size = node.stop - node.start
+        step = max(_MAX_BLOCK // size, 1)
+        for start in range(0, len(rows), step):
+            part = rows[start : start + step]
+            squares = np.zeros((len(part), size))
+            for axis in zip(queries[part].T, axes[:, node.start : node.stop]):
+                gaps = np.subtract.outer(*axis)
+                squares += np.square(gaps, out=gaps)
+            yield part, squares
+
+    radii = np.full(len(queries), np.inf) if radii is None else radii.copy()
+    unbounded = np.flatnonzero(np.isinf(radii))
+    for node, at_home in homes(root, queries[unbounded], k):
+        for rows, squares in blocks(node, unbounded[at_home]):
+            radii[rows] = np.sqrt(np.partition(squares, k - 1, axis=1)[:, k - 1])
+
+    limits = radii**2 * _ROUNDING_MARGIN
     best = np.full((len(queries), k), np.inf)
     found = np.zeros((len(queries), k), dtype=np.int64)
-    for leaf, rows, squares in blocks(within_reach(root, queries, radii)):
-        members = np.broadcast_to(order[leaf.start : leaf.stop], squares.shape)
-        squares, members = np.hstack([best[rows], squares]), np.hstack([found[rows], members])
-        keep = np.argpartition(squares, k - 1, axis=1)[:, :k]
-        best[rows] = np.take_along_axis(squares, keep, axis=1)
-        found[rows] = np.take_along_axis(members, keep, axis=1)
-    return found, np.sqrt(best)
+    for leaf, visitors in within_reach(root, queries, radii):
+        # A leaf's points fill only part of its region, and limits shrink as better ones turn up.
+        members, asking = axes[:, leaf.start : leaf.stop], queries[visitors]
+        gaps = asking - np.clip(asking, members.min(axis=1), members.max(axis=1))
+        too_far = (gaps**2).sum(axis=1) > limits[visitors]
+        for rows, squares in blocks(leaf, visitors[~too_far]):
+            numbers = np.broadcast_to(order[leaf.start : leaf.stop], squares.shape)
+            squares, numbers = np.hstack([best[rows], squares]), np.hstack([found[rows], numbers])
+            keep = np.argpartition(squares, k - 1, axis=1)[:, :k]
+            best[rows] = np.take_along_axis(squares, keep, axis=1)
+            found[rows] = np.take_along_axis(numbers, keep, axis=1)
+            limits[rows] = np.minimum(limits[rows], best[rows, k - 1] * _ROUNDING_MARGIN)
+    best[best > limits[:, None]] = np.inf
+    return found, np.sqrt(best, out=best)

@@ -1,17 +1,21 @@
 """Exact nearest neighbours in a few dimensions, without comparing everything with everything.
 
-A sample cuts the space into cells of similar population. Each query searches its own cell, and then
-only those other cells that its k-th distance still reaches. The sample affects the balance of the
-work, never the result.
+A sample cuts the space into cells of similar, bounded population. Each query searches its own cell,
+and then only those other cells that its k-th distance still reaches. These lend the points found
+there to the query's cell, where the lists are drawn up, so no list is ever shuffled. The sample
+affects the balance of the work, never the result.
 """
 
 import math
+from collections.abc import Callable, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from nextoffer.functions.lists import collect_ordered
 from nextoffer.learning import kdtree
@@ -26,73 +30,46 @@ cloudpickle.register_pickle_by_value(kdtree)
 
 _SAMPLE_PER_CELL = 32
 _MAX_CELLS = 32_768
-_CELL_SIZES = (4_000, 250_000)
+_CELL_SIZES = (4_000, 20_000)
+_VISITORS_AT_ONCE = 20_000
 
 
 def nearest(
-    queries: DataFrame, points: DataFrame, k: int, cell_size: int | None = None
+    queries: DataFrame,
+    points: DataFrame,
+    k: int,
+    cell_size: int | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Each query's ``k`` nearest points, as ``id, point_id, distance, place``.
 
     Both inputs have a long ``id`` and an array ``vector``, should hold each vector once, and are
-    read several times. The tree of cells is bounded. If its cells would exceed ``cell_size``, both
-    inputs are dealt into random parts, and each pair of parts is searched on its own.
+    read several times. The columns of ``points`` named in ``carry`` are added to the result. The
+    tree of cells is bounded. If its cells would exceed ``cell_size``, each is dealt into random
+    parts, which count as cells of their own.
     """
     cells, parts = _cut_into_cells(points, cell_size)
-    own_part = F.pmod(F.xxhash64("id"), F.lit(parts))
-    all_parts = F.sequence(F.lit(0), F.lit(parts - 1))
-    query_pairings = F.transform(all_parts, lambda part: own_part * parts + part)
-    point_pairings = F.transform(all_parts, lambda part: part * parts + own_part)
-
-    @F.pandas_udf("long")
-    def home_cell(vectors: pd.Series) -> pd.Series:
-        result = np.empty(len(vectors), dtype=np.int64)
-        for cell, rows in kdtree.homes(cells, np.stack(vectors)):
-            result[rows] = cell.start
-        return pd.Series(result)
-
-    def visits(batches):
-        for batch in batches:
-            reach = kdtree.within_reach(cells, np.stack(batch.vector), batch.radius.to_numpy())
-            for cell, rows in reach:
-                visitors = batch.iloc[rows]
-                yield visitors[visitors.cell != cell.start].assign(cell=cell.start)
-
-    def search(asking: pd.DataFrame, present: pd.DataFrame) -> pd.DataFrame:
-        if asking.empty:
-            return pd.DataFrame()
-        if present.empty:
-            return asking.assign(radius=np.inf, point_id=None, distance=None)
-        present = present.sort_values("id")
-        rows, distances = kdtree.nearest(np.stack(present.vector), np.stack(asking.vector), k)
-        return asking.assign(
-            radius=distances.max(axis=1) if len(present) >= k else np.inf,
-            point_id=list(present.id.to_numpy()[rows]),
-            distance=list(distances),
-        )
-
-    def placed(vectors: DataFrame, pairings: Column) -> DataFrame:
-        columns = ["id", "vector", home_cell("vector"), F.explode(pairings)]
-        return vectors.select(*columns).toDF("id", "vector", "cell", "pairing")
-
-    def searched(asking: DataFrame) -> DataFrame:
-        schema = (
-            "id long, vector array<double>, cell long, pairing long, radius double,"
-            " point_id array<long>, distance array<double>"
-        )
-        present = placed(points, point_pairings).groupBy("cell", "pairing")
-        return asking.groupBy("cell", "pairing").cogroup(present).applyInPandas(search, schema)
-
-    at_home = checkpoint(searched(placed(queries, query_pairings)))
-    bounded = at_home.drop("point_id", "distance")
-    away = searched(bounded.mapInPandas(visits, bounded.schema))
-    candidates = (
-        at_home.unionByName(away)
-        .select("id", "radius", F.inline(F.arrays_zip("point_id", "distance")))
-        .where(F.col("distance") <= F.col("radius"))
-        .drop("radius")
-    )
-    return top_per_group(candidates, ["id"], [F.asc("distance"), F.asc("point_id")], k)
+    needed = [name for name in points.columns if name in {"id", "vector", *carry}]
+    points = checkpoint(_placed(points.select(*needed), cells, parts))
+    queries = _with_radius(_placed(queries.select("id", "vector"), cells, parts), points, k)
+    lent = _lent_points(_visits(queries, cells, parts), points, k)
+
+    def rank(asking: pa.Table, present: pa.Table) -> pa.Table | None:
+        if not len(present):
+            return None
+        radii = asking["radius"].to_numpy()
+        rows, distances = kdtree.nearest(*map(kdtree.vectors_of, (present, asking)), k, radii)
+        order = np.lexsort((rows, distances))
+        rows, distances = (np.take_along_axis(a, order, axis=1) for a in (rows, distances))
+        listed = np.isfinite(distances)
+        askers, places = np.nonzero(listed)
+        found = present.select(["id", *carry]).take(rows[listed])
+        columns = [asking["id"].take(askers), found["id"], distances[listed], places + 1]
+        return pa.table([*columns, *found.columns[1:]], names=schema.names)
+
+    lists = StructType.fromDDL("id long, point_id long, distance double, place int")
+    schema = StructType([*lists, *(points.schema[name] for name in carry)])
+    return _per_cell(queries, points.unionByName(lent), rank, schema)
 
 
 def similar_customers(customers: DataFrame, k: int = 5) -> DataFrame:
@@ -108,11 +85,9 @@ def similar_customers(customers: DataFrame, k: int = 5) -> DataFrame:
         .agg(F.min("customer_id").alias("id"), F.collect_list("customer_id").alias("members"))
         .withColumn("vector", Scaler.fit(customers).vector())
     )
-    members = profiles.select(F.col("id").alias("point_id"), "members")
     closest = collect_ordered(F.struct("distance", "neighbour_id"))
     nearby = (
-        nearest(profiles, profiles, k + 1)
-        .join(members, "point_id")
+        nearest(profiles, profiles, k + 1, carry=["members"])
         .withColumn("neighbour_id", F.explode("members"))
         .groupBy("id")
         .agg(F.slice(closest, 1, k + 1).alias("nearby"))
@@ -135,3 +110,82 @@ def _cut_into_cells(points: DataFrame, cell_size: int | None) -> tuple[kdtree.No
     sample = [row.vector for row in points.select("vector").sample(fraction, seed=0).collect()]
     tree, _ = kdtree.build(np.array(sample), math.ceil(len(sample) / cells))
     return tree, math.ceil(total / cells / cell_size)
+
+
+def _placed(vectors: DataFrame, cells: kdtree.Node, parts: int) -> DataFrame:
+    """The rows with the number of the ``cell`` that each lies in."""
+
+    def place(batches):
+        for batch in filter(len, batches):
+            numbers = batch["cell"].to_numpy().copy()
+            for leaf, rows in kdtree.homes(cells, kdtree.vectors_of(batch)):
+                numbers[rows] += leaf.start * parts
+            yield batch.drop_columns("cell").append_column("cell", pa.array(numbers))
+
+    dealt = vectors.withColumn("cell", F.pmod(F.xxhash64("id"), F.lit(parts)))
+    return dealt.mapInArrow(place, dealt.schema)
+
+
+def _with_radius(queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
+    """The queries with the ``radius`` that holds ``k`` points of their cell; infinite if fewer."""
+
+    def measure(asking: pa.Table, present: pa.Table) -> pa.Table:
+        radii = np.full(len(asking), np.inf)
+        if len(present) >= k:
+            _, distances = kdtree.nearest(*map(kdtree.vectors_of, (present, asking)), k)
+            radii = distances.max(axis=1)
+        return asking.append_column("radius", pa.array(radii))
+
+    schema = StructType([*queries.schema]).add("radius", "double")
+    return checkpoint(_per_cell(queries, points, measure, schema))
+
+
+def _visits(queries: DataFrame, cells: kdtree.Node, parts: int) -> DataFrame:
+    """A row for each ``cell`` that a query's radius reaches, other than its ``home``."""
+
+    def visit(batches):
+        for batch in filter(len, batches):
+            homes, radii = batch["home"].to_numpy(), batch["radius"].to_numpy()
+            for leaf, rows in kdtree.within_reach(cells, kdtree.vectors_of(batch), radii):
+                for cell in range(leaf.start * parts, (leaf.start + 1) * parts):
+                    visitors = batch.take(rows[homes[rows] != cell])
+                    yield visitors.append_column("cell", pa.repeat(cell, len(visitors)))
+
+    asking = queries.select("vector", "radius", F.col("cell").alias("home"))
+    return asking.mapInArrow(visit, StructType([*asking.schema]).add("cell", "long"))
+
+
+def _lent_points(visits: DataFrame, points: DataFrame, k: int) -> DataFrame:
+    """A copy of a point for each other ``cell`` in which a query may need it."""
+
+    def lend(asking: pa.Table, present: pa.Table) -> pa.Table | None:
+        if not len(present):
+            return None
+        homes, radii = asking["home"].to_numpy(), asking["radius"].to_numpy()
+        offered, vectors = map(kdtree.vectors_of, (present, asking))
+        wanted = []
+        for start in range(0, len(asking), _VISITORS_AT_ONCE):
+            some = slice(start, start + _VISITORS_AT_ONCE)
+            rows, distances = kdtree.nearest(offered, vectors[some], k, radii[some])
+            pairs = homes[some, None] * len(present) + rows
+            wanted.append(np.unique(pairs[np.isfinite(distances)]))
+        borrowers, rows = np.divmod(np.unique(np.concatenate(wanted)), len(present))
+        return present.drop_columns("cell").take(rows).append_column("cell", pa.array(borrowers))
+
+    return _per_cell(visits, points, lend, points.schema)
+
+
+def _per_cell(
+    queries: DataFrame,
+    points: DataFrame,
+    search: Callable[[pa.Table, pa.Table], pa.Table | None],
+    schema: StructType,
+) -> DataFrame:
+    """Run ``search`` on the queries of each cell that has any, and its points in order of id."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(asking: pa.Table, present: pa.Table) -> pa.Table:
+        found = search(asking, present.sort_by("id")) if len(asking) else None
+        return arrow_schema.empty_table() if found is None else found.cast(arrow_schema)
+
+    return queries.groupBy("cell").cogroup(points.groupBy("cell")).applyInArrow(run, schema)

@@ -363,6 +363,15 @@ def test_neighbours_are_exact_across_cells(spark, monkeypatch, most_cells):
     assert_rows(found, [(i, place + 1, int(point)) for (i, place), point in np.ndenumerate(true)])
 
 
+def test_cells_stay_small_among_millions_of_points(spark):
+    size, width = 2_000_000, 1_000
+    vector = F.array(F.col("id") % width, F.col("id") / width).alias("vector")
+    cells, parts = neighbours._cut_into_cells(spark.range(size).select(vector), None)
+    ids = np.arange(size)
+    homes = kdtree.homes(cells, np.column_stack([ids % width, ids / width]))
+    assert max(len(rows) for _, rows in homes) / parts < 50_000
+
+
 def test_equal_customers_are_each_others_neighbours(spark):
     generator = np.random.default_rng(8)
     features = np.vstack([np.ones((40, 5), int), generator.integers(3, size=(160, 5))])
