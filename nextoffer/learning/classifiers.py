@@ -13,7 +13,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextoffer.learning.logistic import chances, fit_logistic, with_prior, without_summary
@@ -51,12 +51,8 @@ class NeighbourModel:
 
     def score(self, customers: DataFrame) -> DataFrame:
         asking = _profiles(customers, self.scaler)
-        outcomes = self.profiles.select(F.col("id").alias("point_id"), "cases", "buyers")
-        covered = F.sum("cases").over(Window.partitionBy("id").orderBy("place"))
         scores = (
-            lookup_join(nearest(asking, self.profiles, self.k), outcomes, ["point_id"])
-            .withColumn("nearer", covered - F.col("cases"))
-            .where(F.col("nearer") < self.k)
+            nearest(asking, self.profiles, self.k, carry=["cases", "buyers"], weight="cases")
             .groupBy("id")
             .agg((F.sum("buyers") / F.sum("cases")).alias("score"))
             .join(asking, "id")

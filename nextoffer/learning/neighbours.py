@@ -40,6 +40,7 @@ def nearest(
     k: int,
     cell_size: int | None = None,
     carry: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """Each query's ``k`` nearest points, as ``id, point_id, distance, place``.
 
@@ -47,9 +48,11 @@ def nearest(
     read several times. The columns of ``points`` named in ``carry`` are added to the result. The
     tree of cells is bounded. If its cells would exceed ``cell_size``, each is dealt into random
     parts, which count as cells of their own.
+
+    A point stands for as many as its column ``weight`` says, at least one, so lists may be shorter.
     """
     cells, parts = _cut_into_cells(points, cell_size)
-    needed = [name for name in points.columns if name in {"id", "vector", *carry}]
+    needed = [name for name in points.columns if name in {"id", "vector", *carry, weight}]
     points = checkpoint(_placed(points.select(*needed), cells, parts))
     queries = _with_radius(_placed(queries.select("id", "vector"), cells, parts), points, k)
     lent = _lent_points(_visits(queries, cells, parts), points, k)
@@ -62,6 +65,9 @@ def nearest(
         order = np.lexsort((rows, distances))
         rows, distances = (np.take_along_axis(a, order, axis=1) for a in (rows, distances))
         listed = np.isfinite(distances)
+        if weight:
+            weights = present[weight].to_numpy()[rows]
+            listed &= weights.cumsum(axis=1) - weights < k
         askers, places = np.nonzero(listed)
         found = present.select(["id", *carry]).take(rows[listed])
         columns = [asking["id"].take(askers), found["id"], distances[listed], places + 1]

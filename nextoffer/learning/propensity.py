@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 from itertools import product
 
 from pyspark import inheritable_thread_target
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from nextoffer.learning.classifiers import Classifier
 from nextoffer.operators.metrics import classifier_quality
 from nextoffer.operators.ordering import number_rows
-from nextoffer.session import checkpoint
+from nextoffer.session import stored
 
 _CONCURRENT_FITS = 5
 
@@ -39,19 +39,24 @@ def out_of_fold_scores(
 ) -> DataFrame:
     """Score every customer with each ``candidate`` classifier, fitted on the other folds only."""
     folded = with_folds(labelled, folds)
+    # Scoring scans its rows several times, which is far cheaper from Parquet.
+    held_out = stored(folded, "folds")
 
-    @inheritable_thread_target(labelled.sparkSession)
-    def fit_and_score(task: tuple[int, int]) -> DataFrame:
-        candidate, fold = task
+    def fit_and_score(candidate: int, fold: int) -> DataFrame:
         model = classifiers[candidate].fit(folded.where(F.col("fold") != fold))
-        scored = model.score(folded.where(F.col("fold") == fold))
-        return scored.select(
-            F.lit(candidate).alias("candidate"), "customer_id", "fold", "label", "score"
-        )
+        scored = model.score(held_out.where(F.col("fold") == fold))
+        columns = [F.lit(candidate).alias("candidate"), "customer_id", "fold", "label", "score"]
+        # Scored in one job, every task would have to unpack the models of all folds.
+        return stored(scored.select(*columns), "fold-scores")
 
     with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        parts = list(pool.map(fit_and_score, product(range(len(classifiers)), range(folds))))
-    return checkpoint(reduce(DataFrame.union, parts))
+        # Each wrapping copies the job properties once, and concurrent fits must not share a copy.
+        fits = [
+            inheritable_thread_target(labelled.sparkSession)(partial(fit_and_score, *task))
+            for task in product(range(len(classifiers)), range(folds))
+        ]
+        parts = list(pool.map(lambda fit: fit(), fits))
+    return reduce(DataFrame.union, parts)
 
 
 def compare_classifiers(

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date, datetime
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from nextoffer.learning.churn import churn_propensity
 from nextoffer.learning.classifiers import Forest, Logistic, Neighbours, fit_and_save, load_saved
 from nextoffer.learning.neighbours import nearest, similar_customers
 from nextoffer.learning.next_item import predict_next_items
-from nextoffer.learning.propensity import with_label
+from nextoffer.learning.propensity import out_of_fold_scores, with_label
 from nextoffer.operators.bookings import BookingCounts
 from nextoffer.operators.cleaning import clean_subscriptions
 from nextoffer.operators.features import FEATURES, complete_purchases, purchased_before
@@ -114,6 +115,23 @@ def test_folds_are_scored_after_an_observation(spark, after_an_observation, tmp_
     assert len(scored) == 20 and roc_area(scored.score, scored.label) == 1
 
 
+def test_concurrent_fits_keep_their_own_job_properties(spark):
+    context, both_started = spark.sparkContext, Barrier(2, timeout=60)
+
+    class Constant:
+        def fit(self, customers):
+            context.setLocalProperty("fit", str(id(customers)))
+            both_started.wait()
+            assert context.getLocalProperty("fit") == str(id(customers))
+            return self
+
+        def score(self, customers):
+            return customers.withColumn("score", F.lit(0.5))
+
+    labelled = frame(spark, [(i, i % 2) for i in range(4)], "customer_id long, label int")
+    assert out_of_fold_scores(labelled, [Constant()], 2).count() == 4
+
+
 def test_product_scores_beat_recency(spark, sample, customers, earlier, tmp_path):
     scores = jobs.item_propensity(inputs.purchases(spark, sample), str(tmp_path), CUTOFF, 6)
     scored = customers.merge(scores.toPandas())
@@ -363,6 +381,22 @@ def test_neighbours_are_exact_across_cells(spark, monkeypatch, most_cells):
     assert_rows(found, [(i, place + 1, int(point)) for (i, place), point in np.ndenumerate(true)])
 
 
+def test_weighted_lists_end_once_they_hold_enough_cases(spark):
+    generator = np.random.default_rng(9)
+    points, cases = generator.normal(size=(200, 2)), generator.integers(1, 6, size=200).tolist()
+    rows = list(zip(range(200), points.tolist(), cases))
+    table = frame(spark, rows, "id long, vector array<double>, cases long")
+    found = nearest(table, table, k=10, cell_size=25, carry=["cases"], weight="cases")
+    expected = [
+        (i, place + 1, point, cases[point])
+        for i, order in enumerate(distances(points, points).argsort(axis=1).tolist())
+        for place, point in enumerate(order[:10])
+        if sum(cases[nearer] for nearer in order[:place]) < 10
+    ]
+    assert_rows(found.select("id", "place", "point_id", "cases"), expected)
+    assert "Window" not in physical_plan(found)
+
+
 def test_cells_stay_small_among_millions_of_points(spark):
     size, width = 2_000_000, 1_000
     vector = F.array(F.col("id") % width, F.col("id") / width).alias("vector")
