@@ -22,6 +22,8 @@ from nextoffer.sources.keyed_table import KeyedTable
 # "export" sorts before "update", so these two columns order all records of a subscription.
 RECORD_ORDER = ("origin", "record_id")
 _PAIR = ("level", "prefix", "next_item")
+# All that a history takes from a subscription's record.
+_PURCHASE = ("customer_id", "item", "installed_at")
 
 
 def from_export(export: DataFrame) -> DataFrame:
@@ -77,11 +79,13 @@ class SubscriptionTable:
         if self.table.has(version):
             return
         rows = deciding_records(records, self.rules, RECORD_ORDER).select(*self.COLUMNS)
-        former = F.col("customer_id")
+        former, same = F.col("customer_id"), F.lit(False)
         if self.table.has(0):
             rows = superseding(rows, self.table, F.struct(*RECORD_ORDER))
             former = F.col("replaced.customer_id")
-        self.table.commit(version, rows.select(*self.COLUMNS, former.alias("former_customer_id")))
+            same = F.struct(*_PURCHASE) == F.struct(*(f"replaced.{name}" for name in _PURCHASE))
+        effect = (former.alias("former_customer_id"), same.alias("same_purchase"))
+        self.table.commit(version, rows.select(*self.COLUMNS, *effect))
 
     def cleaned(self) -> DataFrame:
         """What cleaning gives for all records so far."""
@@ -99,13 +103,19 @@ class CustomerPurchases:
         self.table = KeyedTable(spark, f"{folder}/purchases", self._KEYS, lookup=["customer_id"])
 
     def upsert(self, version: int, records: DataFrame) -> None:
-        """Apply records; a subscription that changes hands leaves its former customer."""
+        """Apply records; a subscription that changes hands leaves its former customer.
+
+        A record that keeps the customer, product and time, such as a new price, affects nobody.
+        """
         self.subscriptions.upsert(version, records)
+        if self.table.has(version):
+            return
         customer, holder = F.col("customer_id"), F.col("holder")
         holders = F.array_distinct(F.array_compact(F.array(customer, "former_customer_id")))
         gone = ~holder.eqNullSafe(customer) | is_excluded(F.col("item"), self.rules)
         rows = (
             self.subscriptions.table.changes(version)
+            .where(~F.col("same_purchase"))
             .withColumn("holder", F.explode(holders))
             .withColumns({"customer_id": holder, "deleted": gone})
             .transform(alias_items, self.rules)
@@ -203,15 +213,12 @@ class Recommendations:
         self.table = KeyedTable(spark, f"{folder}/recommendations", ["customer_id"])
 
     def apply(self, version: int, records: DataFrame) -> None:
-        """Rescore the affected customers, and commit those whose matched key changed."""
+        """Upsert or delete the affected customers, without reading the published lists."""
         self.purchases.upsert(version, records)
         if self.table.has(version):
             return
-        if self.table.has(0):
-            rows = self._rescored(version)
-        else:
-            rows = self._scored(version).withColumn("old_key", F.lit(None).cast("string"))
-        self.table.commit(version, rows.withColumn("deleted", F.isnull("history_key")))
+        rows = self._rescored(version) if self.table.has(0) else self._scored(version)
+        self.table.commit(version, rows.withColumn("deleted", F.isnull("recs")))
 
     def read(self) -> DataFrame:
         """The current recommendations."""
@@ -219,26 +226,36 @@ class Recommendations:
 
     def actions(self, version: int) -> DataFrame:
         """The inserts, updates and deletes that ``version`` made."""
-        action = F.when(F.col("deleted"), "delete").when(F.isnull("old_key"), "insert")
-        return self.table.changes(version).select(
+        new = self.table.changes(version).select(
             "customer_id",
-            action.otherwise("update").alias("action"),
-            "old_key",
-            F.col("history_key").alias("new_key"),
+            F.when(~F.col("deleted"), F.col("history_key")).alias("new_key"),
             F.get("recs", 0).alias("top_item"),
         )
+        action = F.when(F.isnull("new_key"), "delete").when(F.isnull("old_key"), "insert")
+        return (
+            self._with_old_key(new, version - 1)
+            .where(~F.col("old_key").eqNullSafe(F.col("new_key")))
+            .withColumn("action", action.otherwise("update"))
+            .select("customer_id", "action", "old_key", "new_key", "top_item")
+        )
 
-    def _scored(self, version: int, customers: DataFrame | None = None) -> DataFrame:
-        histories = self.purchases.histories(version, customers)
+    def _scored(self, version: int) -> DataFrame:
+        histories = self.purchases.histories(version)
         return self.lists.attach(histories.select("customer_id", "history_key"))
 
     def _rescored(self, version: int) -> DataFrame:
+        """Every affected customer; ``recs`` is null for those without a history or a match."""
         customers = self.purchases.affected_customers(version)
-        published = self.table.read(matching=customers)
+        keys = self.purchases.histories(version, customers).select("customer_id", "history_key")
+        return self.lists.attach(customers.join(keys, "customer_id", "left"), "left")
+
+    def _with_old_key(self, customers: DataFrame, as_of: int) -> DataFrame:
+        if self.table.version(as_of) < 0:
+            return customers.withColumn("old_key", F.lit(None).cast("string"))
+        customers = checkpoint(customers)
+        published = self.table.read(as_of, matching=customers.select("customer_id"))
         old = published.select("customer_id", F.col("history_key").alias("old_key"))
-        new = self._scored(version, customers)
-        changed = ~F.col("old_key").eqNullSafe(F.col("history_key"))
-        return new.join(old, "customer_id", "full").where(changed)
+        return customers.join(old, "customer_id", "left")
 
 
 def merge_updates(

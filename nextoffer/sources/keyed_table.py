@@ -10,7 +10,7 @@ scan, and Parquet's page statistics then skip the rest of the table.
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,9 +50,9 @@ class KeyedTable:
         self._compact_after = compact_after
         self._schemas: dict[str, StructType] = {}
 
-    def version(self) -> int:
-        """The last complete version; -1 before the first commit."""
-        return next((version for version, _ in self._newest_first()), -1)
+    def version(self, as_of: int | None = None) -> int:
+        """The last complete version, or the last up to ``as_of``; -1 before the first commit."""
+        return next((version for version, _ in self._newest_first(as_of)), -1)
 
     def has(self, version: int) -> bool:
         """Whether ``version`` is committed already."""
@@ -104,13 +104,20 @@ class KeyedTable:
             rows, wanted = rows.select("*", value), matching.select(value)
             rows = lookup_join(rows, wanted, ["_value"], "left_semi", facts_stored=True)
         if commits := names[:-1]:
-            key = F.struct(*self.keys)
-            later = self._scan(commits).where(nearby)
-            later = later.select(key.alias("_key"), F.col("version").alias("_later"))
-            replaced = (key == F.col("_key")) & (F.col("version") < F.col("_later"))
-            rows = rows.join(later, replaced, "left_anti")
+            rows = self._without_replaced(rows, self._scan(commits).where(nearby))
         return rows.drop("_value")
 
+    def _without_replaced(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """Those ``rows`` that no later version replaces. Only the ``changes`` among them can."""
+        key, version = F.struct(*self.keys), F.col("version")
+        later = changes.select(key.alias("_key"), version.alias("_later"))
+        if _spark_would_broadcast(later):
+            replaced = (key == F.col("_key")) & (version < F.col("_later"))
+            return rows.join(later, replaced, "left_anti")
+        # The join would shuffle the rows as well, and read the changes a second time.
+        newest = F.max("version").over(Window.partitionBy(*self.keys))
+        return rows.withColumn("_newest", newest).where(version == F.col("_newest")).drop("_newest")
+
     def _bucket(self) -> Column:
         return F.xxhash64(*(F.col(name).cast("string") for name in self.lookup))
 
@@ -167,3 +174,9 @@ class KeyedTable:
             name, writer.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet
         )
         self._schemas[name] = rows.schema.toNullable()
+
+
+def _spark_would_broadcast(df: DataFrame) -> bool:
+    """Whether the planner's size estimate lets a join broadcast ``df``. No row is read."""
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= df.sparkSession._jconf.autoBroadcastJoinThreshold()

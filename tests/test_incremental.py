@@ -21,6 +21,7 @@ from tests.support import (
     export_of,
     frame,
     matrix_of,
+    physical_plan,
     purchases_of,
     record,
     rows_read_by,
@@ -159,6 +160,78 @@ def test_a_small_batch_reads_a_small_part_of_the_stored_rows(spark, tmp_path, co
     )
 
 
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_changes_are_broadcast_or_read_once(spark, tmp_path, configure, threshold):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    commits = [
+        [(1, "a", False), (2, "b", False), (None, "c", False), (4, "d", False), (4, "d", False)],
+        [(1, None, True), (None, "e", False)],
+        [],
+        [(1, "f", False), (2, None, True), (3, None, True)],
+    ]
+    for version, rows in enumerate(commits):
+        table.commit(version, frame(spark, rows, ROWS))
+
+    assert_rows(table.read(), [(1, "f"), (None, "e"), (4, "d"), (4, "d")])
+    assert_rows(table.read(1, matching=frame(spark, [(None,), (1,)], "key long")), [(None, "e")])
+    if threshold == "-1":
+        assert rows_read_by(spark, table.read().collect) == sum(map(len, commits))
+    else:
+        assert "Exchange hashpartitioning" not in physical_plan(table.read())
+
+
+def test_a_batch_neither_reads_the_published_lists_nor_rescores_for_a_price(
+    spark, tmp_path, monkeypatch
+):
+    published = Recommendations(matrix_of(spark, {"a": "x", "b": "y"}), str(tmp_path))
+    export = [record(1, 1, "a"), record(2, 2, "a"), record(3, None, None, None)]
+    published.apply(0, from_export(export_of(spark, export)))
+    repriced = [
+        update(1, 1, 1, "a", monthly_price="20"),
+        update(2, 3, None, None, None, monthly_price="20"),
+    ]
+    with monkeypatch.context() as patch:
+        patch.setattr(published.table, "read", lambda *_, **__: pytest.fail("lists were read"))
+        published.apply(1, from_updates(updates_of(spark, [*repriced, update(3, 2, 2, "b")])))
+
+    assert_rows(published.purchases.affected_customers(1), [(2,)])
+    assert_rows(published.read(), [(1, "a", ["x"]), (2, "b", ["y"])])
+    prices = by_key(published.purchases.subscriptions.cleaned(), "subscription_id", "price")
+    assert prices == {1: 20, 2: 10, None: 20}
+
+
+def test_rescoring_with_missing_values_repeats_and_no_match(spark, tmp_path, nothing_broadcast):
+    published = Recommendations(matrix_of(spark, {"a": "x", "": "y", "e": []}), str(tmp_path))
+    export = purchases_of({1: "a", 2: "a", 3: "a", 4: "q", 5: "a", 6: "q"})
+    export += [record(None, 70, "a"), record(8, None, "a")]
+    published.apply(0, from_export(export_of(spark, export)))
+    changes = [
+        update(1, None, 1000, "a"),
+        update(2, 2, 2000, None),
+        update(3, 3, 3000, "q"),
+        update(4, 4, 4000, "r"),
+        update(5, 5, 5000, "a", None),
+        update(6, 6, 6000, "e"),
+        update(7, 7, 70, "a"),
+        update(8, 8, None, "WR"),
+    ]
+    published.apply(1, from_updates(updates_of(spark, changes * 2)))
+    published.apply(2, from_updates(updates_of(spark, [])))
+
+    assert_rows(published.actions(0), [(c, "insert", None, "a", "x") for c in (1, 2, 3, 5, 8)])
+    assert_rows(
+        published.actions(1),
+        [
+            *[(customer, "delete", "a", None, None) for customer in (1, 3, 8)],
+            (2, "update", "a", "", "y"),
+            (6, "insert", None, "e", None),
+            (7, "insert", None, "a", "x"),
+        ],
+    )
+    assert_rows(published.read(), [(2, "", ["y"]), (5, "a", ["x"]), (6, "e", []), (7, "a", ["x"])])
+
+
 def test_matrix_versions_merge_by_whole_rows(spark, tmp_path):
     merge_matrix(matrix_of(spark, {"a": "xy", "b": "xy"}, width=2), 0, str(tmp_path))
     newer = matrix_of(spark, {"a": "z", "c": "xyz"})
