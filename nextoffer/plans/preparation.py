@@ -29,10 +29,11 @@ def ingest_export(
     output = OutputFolder(spark, folder)
     export = read_export(spark, export_folder, layout)
     store_load_problems(export, output)
-    records = output.write("records", export.numbered_records())
 
-    unreadable = records.select(F.explode("unreadable").alias("name")).groupBy("name").count()
-    output.report("unreadable_values", dict.fromkeys(layout.names, 0) | dict(unreadable.collect()))
+    per_column = [F.count_if(F.array_contains("unreadable", name)) for name in layout.names]
+    records, figures = observed(export.numbered_records(), unreadable=F.array(*per_column))
+    records = output.write("records", records)
+    output.report("unreadable_values", dict(zip(layout.names, figures.get["unreadable"])))
     return records.drop("unreadable")
 
 

@@ -20,6 +20,7 @@ from nextoffer.sources.storage import folder_depth
 
 LINE_ORDER = ("file_name", "volume", "block", "seq")
 
+_FILE_COLUMNS = ("path", "file_name", "volume", "header_seq", "header")
 _VOLUME_PATH = r"file_name=([^/]+)/volume=([0-9]+)/[^/]+\z"
 
 
@@ -64,17 +65,25 @@ class Export:
         lines = scanned.withColumn("seq", F.monotonically_increasing_id())
         if layout.by_header:
             # Parsing needs the headers, so they are fetched by a pass of their own.
-            lines = lines.withColumn("opening", F.when(in_first_block, raw))
-            headers = checkpoint(_with_file_headers(self._describe_files(lines)))
-            lines = lookup_join(lines.drop("opening"), headers, ["path"])
+            openings = lines.where(in_first_block).withColumn("opening", raw)
+            headers = checkpoint(_with_file_headers(self._describe_files(openings)))
+            lines = lookup_join(lines, headers.select("path", "header"), ["path"])
         # A header can be told from a record only after the scan, so lines that may be one are kept.
-        may_be_header = in_first_block & ~F.substring(raw, 1, 1).between(F.lit(b"0"), F.lit(b"9"))
-        lines = parse_lines(lines.withColumn("opening", F.when(may_be_header, raw)), layout)
+        opening = F.when(in_first_block & _may_be_header(raw), raw)
+        lines = parse_lines(lines.withColumn("opening", opening), layout)
         lines = lines.select("path", "block", "seq", "opening", "shape", "line", *self._columns)
         # The counter advances only where it is evaluated, so a block's kept lines have no gaps.
         ordinal = F.when(is_kept(), F.monotonically_increasing_id())
         self._lines = stored(lines.withColumn("ordinal", ordinal), "export-lines")
-        self._files = checkpoint(self._describe_files(self._lines))
+
+        if layout.by_header:
+            # The headers are known, and the pass that sizes the blocks also finds where they lie.
+            named = F.when(_may_be_header(F.col("first_line")), F.col("header"))
+            self._blocks = self._describe_blocks(headers.withColumn("header", named))
+            self._files = self._blocks.where(in_first_block).select(*_FILE_COLUMNS)
+        else:
+            self._blocks = None
+            self._files = checkpoint(self._describe_files(self._lines).select(*_FILE_COLUMNS))
 
     def files(self) -> DataFrame:
         """The ``file_name`` of each file or volume that was read."""
@@ -90,18 +99,8 @@ class Export:
         Each block's lines were counted as they were read, so only the blocks' sizes are shuffled.
         """
         kept, block = self._lines.where(is_kept()), ["path", "block"]
-        in_order = Window.partitionBy("file_name").orderBy("volume", "block")
-        up_to_here = F.sum(F.col("size") - _is_header().cast("int")).over(in_order)
-        blocks = checkpoint(
-            kept.groupBy(*block)
-            .agg(
-                F.count("*").alias("size"),
-                F.min("seq").alias("seq"),
-                F.max("ordinal").alias("last"),
-            )
-            .join(self._files, "path")
-            .select(*block, "file_name", "header_seq", (up_to_here - F.col("last")).alias("shift"))
-        )
+        blocks = self._describe_blocks(self._files) if self._blocks is None else self._blocks
+        blocks = blocks.drop("volume", "header")
         record_no = (F.col("ordinal") + F.col("shift")).alias("record_no")
         return (
             lookup_join(kept, blocks, block, facts_stored=True)
@@ -134,19 +133,40 @@ class Export:
         lines = lookup_join(self._lines.where(wanted), files, ["path"], facts_stored=True)
         return lines.where(~_is_header())
 
+    def _describe_blocks(self, files: DataFrame) -> DataFrame:
+        """Per block: its file, which line is a header, and the shift from ordinal to number."""
+        opens_file = (F.col("volume") == 0) & (F.col("block") == 0)
+        kept_header = F.when(F.col("first_kept") == F.col("header_seq"), 1).otherwise(0)
+        in_order = Window.partitionBy("file_name").orderBy("volume", "block")
+        up_to_here = F.sum(F.col("size") - kept_header).over(in_order)
+        return checkpoint(
+            self._lines.groupBy("path", "block")
+            .agg(
+                F.count_if(is_kept()).alias("size"),
+                F.min("seq").alias("first"),
+                F.min(F.when(is_kept(), F.col("seq"))).alias("first_kept"),
+                F.max("ordinal").alias("last"),
+            )
+            .join(files, "path")
+            .withColumn("header_seq", F.when(opens_file, F.col("first")))
+            .select(*_FILE_COLUMNS, "block", (up_to_here - F.col("last")).alias("shift"))
+        )
+
     def _describe_files(self, lines: DataFrame) -> DataFrame:
-        """Per path: file name, volume, which line is a header, and the names in that."""
+        """Per path: file name, volume, first line, which line is a header, and its names."""
         within = F.regexp_extract("path", rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{self._depth}}}/(.+)", 1)
         within = F.when(within != "", within).otherwise(F.substring_index("path", "/", -1))
         volume = F.regexp_extract(within, _VOLUME_PATH, 2).try_cast("long")
         pieced_name = _unescape(_unescape(F.regexp_extract(within, _VOLUME_PATH, 1)))
         file_name = F.concat(_unescape(F.regexp_replace(within, _VOLUME_PATH, "")), pieced_name)
         place = F.when(F.col("block") == 0, F.col("seq"))
-        header = header_names(F.min_by("opening", place), self._layout)
+        first_line = F.min_by("opening", place)
+        header = header_names(first_line, self._layout)
         has_header = F.coalesce(volume, F.lit(0)) == 0
         return lines.groupBy("path").agg(
             file_name.alias("file_name"),
             F.coalesce(volume, F.lit(0)).alias("volume"),
+            first_line.alias("first_line"),
             F.when(has_header, F.min(place)).alias("header_seq"),
             F.when(has_header, header).alias("header"),
         )
@@ -163,10 +183,14 @@ def read_export(
 
 
 def _with_file_headers(files: DataFrame) -> DataFrame:
-    """``path, header``, where later volumes get the header of their file's first."""
+    """The same ``files``, where later volumes get the header of their file's first."""
     header = F.max("header").over(Window.partitionBy("file_name"))
     absent = F.raise_error(F.concat(F.lit("no first volume to read the header of "), "file_name"))
-    return files.select("path", F.coalesce(header, absent).alias("header"))
+    return files.withColumn("header", F.coalesce(header, absent))
+
+
+def _may_be_header(raw_line: Column) -> Column:
+    return ~F.substring(raw_line, 1, 1).between(F.lit(b"0"), F.lit(b"9"))
 
 
 def _is_header() -> Column:

@@ -8,7 +8,7 @@ from nextoffer.plans.preparation import ingest_export
 from nextoffer.sources.export_archive import audit_archive, unpack_archive
 from nextoffer.sources.export_files import read_export
 from nextoffer.sources.export_format import ExportFormat
-from tests.support import assert_rows, frame, report, write_lines
+from tests.support import assert_rows, frame, report, rows_read_by, write_lines
 
 ARCHIVE_SCHEMA = "file_name string, line_no long, raw_line binary"
 
@@ -150,6 +150,66 @@ def test_mixed_line_ends_load_and_differing_headers_are_reported(spark, tmp_path
     )
 
 
+def test_loading_by_header_takes_five_passes_over_the_lines(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("customer_id;item\n" + "1;Email\n" * 999)
+    paths, layout = (str(tmp_path / "in"), str(tmp_path / "out")), ExportFormat(by_header=True)
+    assert 0 < rows_read_by(spark, lambda: ingest_export(spark, *paths, layout)) <= 5 * 1000
+
+
+def test_odd_files_load_by_header_in_many_splits(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "40")
+    # Made up for the test, and deliberately damaged.
+    files = {
+        "gaps": "price;customer_id\n" + "\n" * 90 + "x;1\nx;1\n" + '"\n' * 50 + ";\n2;y\n",
+        "header_only": "customer_id;price\n",
+        "no_lines": "",
+        "empty_header": "\n1\n1;2\n",
+        "broken_header": '"\n1\n',
+        "record_first": "9;9\n1;2\n",
+        "file_name=long/volume=0/part": "price;customer_id\r\n1;2\r\n",
+        "file_name=long/volume=1/part": "3;4\r\n",
+    }
+    for name, content in files.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(content.encode())
+    names = ["customer_id", "price"]
+    layout = ExportFormat.with_columns(names, by_header=True)
+
+    assert_rows(
+        ingest_export(spark, str(tmp_path / "in"), str(tmp_path), layout),
+        [
+            ("gaps", 1, 1, None),
+            ("gaps", 2, 1, None),
+            ("gaps", 3, None, None),
+            ("gaps", 4, None, 2.0),
+            ("empty_header", 1, None, None),
+            ("record_first", 1, None, None),
+            ("long", 1, 2, 1.0),
+            ("long", 2, 4, 3.0),
+        ],
+    )
+    assert report(tmp_path, "unreadable_values") == {"customer_id": 1, "price": 2}
+    assert report(tmp_path, "rejected_lines") == {"bad_quotes": 50, "too_long": 2}
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "header_differences")),
+        [
+            ("gaps", [], [], names),
+            ("long", [], [], names),
+            ("empty_header", names, [""], []),
+            ("broken_header", names, [], []),
+            ("record_first", names, [], []),
+        ],
+    )
+
+
+def test_an_empty_folder_has_no_unreadable_values(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    layout = ExportFormat(by_header=True)
+    assert ingest_export(spark, str(tmp_path / "in"), str(tmp_path), layout).collect() == []
+    assert report(tmp_path, "unreadable_values") == dict.fromkeys(layout.names, 0)
+
+
 def test_an_empty_folder_loads_as_no_records(spark, tmp_path):
     (tmp_path / "in").mkdir()
     assert ingest_export(spark, str(tmp_path / "in"), str(tmp_path)).collect() == []
