offers_by_value: shuffle only what the choice of offers needs

Symptom: Every history carried a ranked list of the whole catalogue through the last join, customers and histories were shuffled again by the same keys, and survival moved raw prices and times.
Evidence: On the large input (0.06 GB), the profiler counted 286 MB of shuffle written and 283 MB read, 26 exchanges, a broadcast of 21 MB and 0.33 GB of disk; its event log has 52 MB in the largest task.
Fix: Rows are reduced before they move: lists keep only the entries that a customer can reach, customers with one of at most 10,000 common histories join in place, steps with the same key share its partitioning, and ages are computed first.
Effect: at 1 GB of input CPU 746 -> 634 s, shuffle 2.56 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.76 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 235 -> 202 MB; at 6 GB of input CPU 2495 -> 2168 s, shuffle 14.32 -> 9.05 GB, spill 3.00 -> 2.56 GB, read 4.36 -> 4.52 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 683 -> 634 s, shuffle 2.27 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.74 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 235 -> 202 MB.

@@ -1,12 +1,39 @@
 """Offers ranked by the revenue that they should bring, not only by their chance of being taken."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextoffer.functions.lists import collect_ordered
 from nextoffer.operators.joins import lookup_join
+from nextoffer.rules import DEFAULT_RULES, Rules
 from nextoffer.session import checkpoint
 
+# A prefix is common if over one in so many customers have it, so there are never more of them.
+_COMMON_PREFIXES = 10_000
+
+
+def with_also_owned(
+    histories: DataFrame, cleaned: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Add ``also_owned``: the customer's products that their prefix does not show."""
+    beyond_prefix = (
+        cleaned.groupBy("customer_id")
+        .agg(F.collect_set("item").alias("owned"), F.count("*").alias("purchases"))
+        .where(F.col("purchases") > rules.key_slots)
+    )
+    also_owned = F.coalesce(F.array_except("owned", "prefix"), F.array()).alias("also_owned")
+    # Both sides are partitioned by customer already, and hashing the small one saves two sorts.
+    joined = histories.join(beyond_prefix.hint("shuffle_hash"), "customer_id", "left")
+    return joined.select(*histories.columns, also_owned)
+
+
+def prefix_demand() -> dict[str, Column]:
+    """Aggregates over a prefix's customers: their number, and the most that one also owns."""
+    return {
+        "n_customers": F.count("customer_id"),
+        "most_also_owned": F.max(F.array_size("also_owned")),
+    }
+
 
 def offers_by_value(
     histories: DataFrame,
@@ -18,11 +45,11 @@ def offers_by_value(
 ) -> DataFrame:
     """Each customer's unowned products with the highest ``value``: chance times price times months.
 
-    ``chances`` has ``prefix, item, chance`` for the prefixes of ``histories``. ``price`` is the
-    product's mean over the ``cleaned`` subscriptions, and ``months`` how many of the first
-    ``horizon`` it is expected to last by its ``survival`` curve; without a curve it lasts them all.
+    ``histories`` come from ``with_also_owned``, stored or checkpointed. ``chances`` has ``prefix,
+    item, chance`` and the ``prefix_demand`` for their prefixes. ``price`` is the product's mean
+    over the ``cleaned`` subscriptions, and ``months`` how many of the first ``horizon`` it is
+    expected to last by its ``survival`` curve; without a curve it lasts them all.
     """
-    cleaned = checkpoint(cleaned.select("customer_id", "item", "price"))
     worth = (
         cleaned.groupBy("item")
         .agg(F.avg("price").alias("price"))
@@ -30,19 +57,20 @@ def offers_by_value(
         .fillna(float(horizon), ["months"])
     )
     offer = F.struct("item", "chance", "price", "months", "value")
+    # Also owning k products rules out at most k entries, so later entries are never chosen.
+    needed = F.col("most_also_owned") + offers
     lists = checkpoint(
         lookup_join(chances, checkpoint(worth), ["item"])
+        .where(~F.array_contains("prefix", F.col("item")))
         .withColumn("value", F.col("chance") * F.col("price") * F.col("months"))
-        .groupBy("prefix")
+        .groupBy("prefix", *prefix_demand())
         .agg(collect_ordered(offer, -F.col("value")).alias("ranked"))
+        .select("prefix", "n_customers", F.slice("ranked", 1, needed).alias("ranked"))
     )
-    owned = cleaned.groupBy("customer_id").agg(F.collect_set("item").alias("owned"))
-    customers = histories.select("customer_id", "prefix").join(owned, "customer_id")
-    # Owning k products rules out at most k entries, so later entries are never chosen.
-    leading = F.slice("ranked", 1, F.size("owned") + offers)
-    unowned = F.filter(leading, lambda entry: ~F.array_contains("owned", entry["item"]))
+    leading = F.slice("ranked", 1, F.size("also_owned") + offers)
+    unowned = F.filter(leading, lambda entry: ~F.array_contains("also_owned", entry["item"]))
     return (
-        lookup_join(customers, lists, ["prefix"])
+        _with_lists(histories.select("customer_id", "prefix", "also_owned"), lists)
         .select("customer_id", F.posexplode(F.slice(unowned, 1, offers)).alias("index", "offer"))
         .select("customer_id", (F.col("index") + 1).alias("place"), "offer.*")
     )
@@ -61,3 +89,16 @@ def expected_months(survival: DataFrame, horizon: int) -> DataFrame:
         .groupBy("item")
         .agg((horizon - F.sum("lost")).alias("months"))
     )
+
+
+def _with_lists(customers: DataFrame, lists: DataFrame) -> DataFrame:
+    """Each customer with their prefix's list. Only those with a rare prefix are shuffled.
+
+    The lists grow with the customers, but those of common prefixes stay few enough to broadcast.
+    """
+    common = checkpoint(lists.where(F.col("n_customers") * _COMMON_PREFIXES > customers.count()))
+    served, rare = (
+        lookup_join(customers, common, ["prefix"], how, facts_stored=True)
+        for how in ("inner", "left_anti")
+    )
+    return served.unionByName(rare.join(lists, "prefix"))

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextoffer.functions.dates import midnight, month_diff
@@ -11,24 +11,30 @@ from nextoffer.operators.cleaning import last_records, offerable
 from nextoffer.rules import DEFAULT_RULES, Rules
 
 
-def lifetimes(records: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def lifetimes(
+    records: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES, **extra: Column
+) -> DataFrame:
     """Each paid subscription begun before ``as_of``: ``item, cents, started_at, stopped_at``.
 
     The last record decides, whatever its status. ``stopped_at`` is null while it runs, also after
-    a reactivation. Records that stop before they start are left out.
+    a reactivation. Records that stop before they start are left out. ``extra`` names columns
+    derived from these. All are computed before the shuffle, so it moves only those that are used.
     """
     now, started, off = midnight(as_of), F.col("installed_at"), F.col("deactivated_at")
     back_on = ((F.col("reactivated_at") >= off) & (F.col("reactivated_at") < now)).eqNullSafe(True)
+    lifetime = {
+        "cents": parse_cents(F.col("monthly_price")),
+        "started_at": started,
+        "stopped_at": F.when((off < now) & ~back_on, off),
+    }
+    # A record that is left out still overrides earlier ones, so at first it only loses its item.
+    counts = (started < now) & (off.isNull() | (off >= started)) & (F.col("cents") > 0)
+    item = F.when(counts, F.col("item"))
+    described = records.withColumns(lifetime).withColumns({"item": item, **extra})
     return (
-        offerable(last_records(records), rules)
-        .where(F.col("item").isNotNull() & (started < now) & (off.isNull() | (off >= started)))
-        .select(
-            "item",
-            parse_cents(F.col("monthly_price")).alias("cents"),
-            started.alias("started_at"),
-            F.when((off < now) & ~back_on, off).alias("stopped_at"),
-        )
-        .where(F.col("cents") > 0)
+        offerable(last_records(described), rules)
+        .where(F.col("item").isNotNull())
+        .select("item", *lifetime, *extra)
     )
 
 
@@ -41,9 +47,9 @@ def survival_curves(records: DataFrame, as_of: date, rules: Rules = DEFAULT_RULE
     same_item = Window.partitionBy("item")
     lasting = 1 - F.col("stopped") / F.col("at_risk")
     return (
-        lifetimes(records, as_of, rules)
-        .groupBy("item", age.alias("age_months"))
-        .agg(F.count("*").alias("last_seen"), F.count("stopped_at").alias("stopped"))
+        lifetimes(records, as_of, rules, age_months=age, has_stopped=F.isnotnull("stopped_at"))
+        .groupBy("item", "age_months")
+        .agg(F.count("*").alias("last_seen"), F.count_if("has_stopped").alias("stopped"))
         .withColumn("at_risk", F.sum("last_seen").over(same_item.orderBy(F.desc("age_months"))))
         .withColumn("survival", F.product(lasting).over(same_item.orderBy("age_months")))
         .select("item", "age_months", "at_risk", "stopped", "survival")

@@ -32,36 +32,52 @@ def smoothed_offers(
 
 
 def smoothed_chances(
-    customers: DataFrame, prior_weight: float = PRIOR_WEIGHT, rules: Rules = DEFAULT_RULES
+    customers: DataFrame,
+    prior_weight: float = PRIOR_WEIGHT,
+    rules: Rules = DEFAULT_RULES,
+    **extra: Column,
 ) -> DataFrame:
     """``prefix, item, chance`` for each distinct prefix and every product ever bought next.
 
     ``customers`` are stored or checkpointed histories. The coarser estimate counts as much as
-    ``prior_weight`` customers at each step.
+    ``prior_weight`` customers at each step. ``extra`` names further aggregates over a prefix's
+    customers, which must skip nulls.
     """
     last_item = F.try_element_at("prefix", F.lit(-1)).alias("last_item")
     transitions = checkpoint(count_transitions(customers, rules).select("*", last_item))
+    is_transition = F.isnotnull("next_item")
+    counts = F.map_from_entries(F.collect_list(F.when(is_transition, F.struct("next_item", "n"))))
+    followed = F.struct(counts.alias("counts"), F.sum("n").alias("total"))
 
     def evidence(name: str, *context: str) -> DataFrame:
-        counts = F.map_from_entries(F.collect_list(F.struct("next_item", "n"))).alias("counts")
         return (
             transitions.groupBy(*context, "next_item")
             .agg(F.sum("n").alias("n"))
             .groupBy(*context)
-            .agg(F.struct(counts, F.sum("n").alias("total")).alias(name))
+            .agg(followed.alias(name))
         )
 
     def blend(name: str, prior: Column) -> Column:
         seen = F.zeroifnull(F.try_element_at(f"{name}.counts", "item"))
         return (seen + prior_weight * prior) / (F.zeroifnull(f"{name}.total") + prior_weight)
 
-    prefixes = customers.select("prefix", last_item).distinct()
+    # One shuffle finds the customers' distinct prefixes and gathers what followed each of them.
+    prefixes = (
+        customers.unionByName(transitions, allowMissingColumns=True)
+        .groupBy("prefix")
+        .agg(
+            followed.alias("after_prefix"),
+            F.bool_or(~is_transition).alias("has_customers"),
+            *[aggregate.alias(name) for name, aggregate in extra.items()],
+        )
+        .where("has_customers")
+        .select("prefix", last_item, "after_prefix", *extra)
+    )
     chance = blend("after_prefix", blend("after_item", F.col("n") / F.col("overall.total")))
     after_item = checkpoint(evidence("after_item", "last_item"))
     return (
         lookup_join(prefixes, after_item, ["last_item"], "left")
-        .join(evidence("after_prefix", "prefix"), "prefix", "left")
         .withColumn("overall", evidence("overall").scalar())
         .select("*", F.explode("overall.counts").alias("item", "n"))
-        .select("prefix", "item", chance.alias("chance"))
+        .select("prefix", "item", chance.alias("chance"), *extra)
     )

@@ -9,7 +9,7 @@ from nextoffer.functions.dates import date_stamp
 from nextoffer.operators.cleaning import clean_subscriptions
 from nextoffer.operators.histories import build_histories
 from nextoffer.operators.matrix import matrix_lists, rank_columns, widen
-from nextoffer.operators.offer_value import offers_by_value
+from nextoffer.operators.offer_value import offers_by_value, prefix_demand, with_also_owned
 from nextoffer.operators.ranking import train_model
 from nextoffer.operators.retention import survival_curves
 from nextoffer.operators.scoring import campaign_audiences, matrix_rows, score_customers
@@ -125,8 +125,9 @@ def store_offers_by_value(
     """Write ``offers_by_value``: each customer's three unowned products of the highest value."""
     columns = ["customer_id", "subscription_id", "item", "price", "installed_at"]
     cleaned = checkpoint(clean_subscriptions(records, rules).select(*columns))
-    histories = checkpoint(build_histories(cleaned, rules).select("customer_id", "items", "prefix"))
-    chances = smoothed_chances(histories, rules=rules)
+    histories = build_histories(cleaned, rules).select("customer_id", "items", "prefix")
+    histories = checkpoint(with_also_owned(histories, cleaned, rules))
+    chances = smoothed_chances(histories, rules=rules, **prefix_demand())
     offers = offers_by_value(histories, chances, cleaned, survival_curves(records, as_of, rules))
     return OutputFolder(records.sparkSession, folder).write("offers_by_value", offers)
 
